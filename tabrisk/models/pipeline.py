@@ -1,0 +1,16 @@
+"""Joining preprocessing and a fitted model into one pipeline."""
+
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.wrapper import JavaEstimator
+from pyspark.sql import DataFrame
+
+
+def fit_behind(preprocessing: Transformer, estimator: JavaEstimator, examples: DataFrame) -> PipelineModel:
+    """Fit ``estimator`` on ``examples``, which ``preprocessing`` has produced, and chain the two.
+
+    The model's training summary is dropped. It holds on to the session, would travel with every scoring
+    task, and cannot be serialised at all once anything in the session has used an ``Observation``.
+    """
+    model = estimator.fit(examples)
+    model._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
+    return PipelineModel([preprocessing, model])
