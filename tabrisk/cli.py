@@ -1,0 +1,209 @@
+"""The command line: one subcommand per job, with all paths as arguments."""
+
+import argparse
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+from functools import partial
+
+from pyspark.sql import SparkSession
+
+from tabrisk.events import logged_stage, logger
+from tabrisk.formats import FILE_FORMATS
+from tabrisk.models.forest import ForestSettings
+from tabrisk.models.tuning import grid_settings, random_settings
+from tabrisk.operators.quality import QualityLimits
+from tabrisk.operators.risk import RiskRules
+from tabrisk.plans import gates, ledger_etl, loan_etl, regression, scoring, training
+from tabrisk.schemas import APPLICATION, LOAN_RECORD
+from tabrisk.session import build_session
+from tabrisk.sinks.warehouse import Warehouse
+from tabrisk.sources.files import read_files
+from tabrisk.sources.model_input import read_model_input
+from tabrisk.streaming import jobs
+from tabrisk.streaming.file_stream import FileStream
+
+Arguments = argparse.Namespace
+
+STREAM_JOBS = {
+    "clean": jobs.start_cleaning,
+    "default-rates": jobs.start_default_rates,
+    "monitor": jobs.start_feed_monitor,
+    "risk-features": jobs.start_risk_features,
+}
+
+
+def _rules(args: Arguments) -> RiskRules:
+    return RiskRules(
+        purposes=tuple(args.purposes),
+        rate_edges=tuple(args.rate_edges),
+        dti_limit=args.dti_limit,
+        fico_limit=args.fico_limit,
+        util_limit=args.util_limit,
+    )
+
+
+def _file_stream(spark: SparkSession, args: Arguments) -> FileStream:
+    return FileStream(spark, args.input, args.output, args.progress, args.files_per_batch, args.interval)
+
+
+def _loan_etl(spark: SparkSession, args: Arguments) -> None:
+    """Clean loan CSV files and store risk features and default rates as Parquet."""
+    loan_etl.run_loan_etl(spark, args.input, args.output, _rules(args))
+
+
+def _basic_risk(spark: SparkSession, args: Arguments) -> None:
+    """Store the risk features of loan CSV files as CSV, taking purposes as written."""
+    loan_etl.run_basic_risk(spark, args.input, args.output, _rules(args), args.single_file)
+
+
+def _basic_rates(spark: SparkSession, args: Arguments) -> None:
+    """Store the default rates of loan CSV files as CSV and in the warehouse."""
+    loan_etl.run_basic_rates(spark, args.input, args.output, Warehouse.from_environment(spark))
+
+
+def _check(spark: SparkSession, args: Arguments) -> None:
+    """Check a loan feed's row count and null shares."""
+    feed = read_files(spark, args.input, args.format, LOAN_RECORD)
+    limits = QualityLimits(args.min_rows, args.max_null_share)
+    gates.run_quality_gate(feed, args.output, limits=limits, enforce=args.enforce)
+
+
+def _ledger_export(spark: SparkSession, args: Arguments) -> None:
+    """Enrich a ledger and write it to a folder."""
+    ledger_etl.run_ledger_to_files(spark, args.input, args.output, args.format, args.output_format)
+
+
+def _ledger_load(spark: SparkSession, args: Arguments) -> None:
+    """Enrich a ledger and append it to a warehouse table."""
+    ledger = ledger_etl.read_ledger(spark, args.input, args.format)
+    ledger_etl.run_ledger_to_warehouse(ledger, Warehouse.from_environment(spark), args.table, args.load_id)
+
+
+def _train(spark: SparkSession, args: Arguments) -> None:
+    """Train, evaluate and save a default model from staged loans."""
+    settings = ForestSettings(max_depth=args.depth, num_trees=args.trees)
+    training.run_training(spark, args.input, args.models, args.balancing, settings, file_format=args.format)
+
+
+def _csv_to_model(spark: SparkSession, args: Arguments) -> None:
+    """Clean and stage loan CSV files, then train and save a default model."""
+    settings = ForestSettings(max_depth=args.depth, num_trees=args.trees)
+    training.run_csv_to_model(spark, args.input, args.staging, args.models, settings)
+
+
+def _tune(spark: SparkSession, args: Arguments) -> None:
+    """Cross-validate forest settings on staged loans and save the best model."""
+    space = {"max_depth": args.depths, "num_trees": args.trees, "min_leaf_rows": args.leaf_rows}
+    candidates = random_settings(space, args.trials) if args.trials else grid_settings(space)
+    loans = training.read_staged_loans(spark, args.input, args.format)
+    training.run_search(loans, args.models, candidates, args.folds)
+
+
+def _score(spark: SparkSession, args: Arguments) -> None:
+    """Score applications with a saved default model."""
+    applications = read_files(spark, args.input, args.format, APPLICATION)
+    scoring.run_scoring(applications, args.models, args.output, args.version)
+
+
+def _regress(spark: SparkSession, args: Arguments) -> None:
+    """Profile a numeric table, then fit, evaluate and save a linear regression."""
+    regression.run_regression(spark, args.input, args.models, args.format, args.target)
+
+
+def _predict(spark: SparkSession, args: Arguments) -> None:
+    """Apply a saved linear regression to the rows that have no target."""
+    rows = read_model_input(spark, args.input, args.format)
+    regression.run_valuation(rows, args.models, args.output, args.target, args.version)
+
+
+def _stream(spark: SparkSession, args: Arguments) -> None:
+    """Run a streaming job over the loan files that land in a folder."""
+    STREAM_JOBS[args.job](_file_stream(spark, args)).awaitTermination()
+
+
+def _stream_scores(spark: SparkSession, args: Arguments) -> None:
+    """Score the applications that land in a folder, each once."""
+    jobs.start_scoring(_file_stream(spark, args), args.models, args.version).awaitTermination()
+
+
+def _shared_options() -> dict[str, argparse.ArgumentParser]:
+    """Groups of options that several subcommands take."""
+    groups = {
+        name: argparse.ArgumentParser(add_help=False)
+        for name in ("format", "rules", "forest", "version", "target", "pace")
+    }
+    groups["format"].add_argument("--format", choices=FILE_FORMATS, default="parquet", help="of the input")
+    groups["rules"].add_argument("--purposes", nargs="+", default=RiskRules.purposes)
+    groups["rules"].add_argument("--rate-edges", nargs=2, type=float, default=RiskRules.rate_edges)
+    groups["rules"].add_argument("--dti-limit", type=float, default=RiskRules.dti_limit)
+    groups["rules"].add_argument("--fico-limit", type=float, default=RiskRules.fico_limit)
+    groups["rules"].add_argument("--util-limit", type=float, default=RiskRules.util_limit)
+    groups["forest"].add_argument("--trees", type=int, default=training.LARGE_FOREST.num_trees)
+    groups["forest"].add_argument("--depth", type=int, default=training.LARGE_FOREST.max_depth)
+    groups["version"].add_argument("--version", type=int, help="of the model; by default the latest")
+    groups["target"].add_argument("--target", default=regression.TARGET)
+    groups["pace"].add_argument("--interval", help='such as "1 minute"; without it, stop when caught up')
+    groups["pace"].add_argument("--files-per-batch", type=int, default=FileStream.files_per_batch)
+    return groups
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all subcommands."""
+    parser = argparse.ArgumentParser(prog="tabrisk", description=__doc__)
+    subcommands, groups = parser.add_subparsers(dest="command", required=True), _shared_options()
+
+    def command(run: Callable[[SparkSession, Arguments], None], paths: str, options: str = "") -> Callable:
+        name, summary = run.__name__.strip("_").replace("_", "-"), inspect.getdoc(run)
+        parents = [groups[group] for group in options.split()]
+        subparser = subcommands.add_parser(name, help=summary, description=summary, parents=parents)
+        for path in paths.split():
+            subparser.add_argument(path)
+        subparser.set_defaults(run=run)
+        return subparser.add_argument
+
+    command(_loan_etl, "input output", "rules")
+    command(_basic_rates, "input output")
+    command(_csv_to_model, "input staging models", "forest")
+    command(_score, "input models output", "format version")
+    command(_regress, "input models", "format target")
+    command(_predict, "input models output", "format target version")
+    command(_stream_scores, "input models output progress", "pace version")
+
+    option = command(_basic_risk, "input output", "rules")
+    option("--single-file", action="store_true")
+
+    option = command(_check, "input output", "format")
+    option("--min-rows", type=int, default=QualityLimits.min_rows)
+    option("--max-null-share", type=float, default=QualityLimits.max_null_share)
+    option("--enforce", action="store_true", help="end with an error if a check fails")
+
+    option = command(_ledger_export, "input output", "format")
+    option("--output-format", choices=FILE_FORMATS, default="parquet")
+
+    option = command(_ledger_load, "input table", "format")
+    option("--load-id", help="a name for this load, so that running it again adds nothing")
+
+    option = command(_train, "input models", "format forest")
+    option("--balancing", choices=training.BALANCING_METHODS, default="weights")
+
+    option = command(_tune, "input models", "format")
+    numbers = partial(option, nargs="+", type=int)
+    numbers("--depths", default=[4, 8])
+    numbers("--trees", default=[20, 50])
+    numbers("--leaf-rows", default=[1])
+    option("--folds", type=int, default=3)
+    option("--trials", type=int, help="try this many random settings instead of all")
+
+    option = command(_stream, "input output progress", "pace")
+    option("--job", choices=STREAM_JOBS, required=True)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, logging its events to standard error."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logger.setLevel(logging.INFO)
+    with logged_stage(args.command):
+        args.run(build_session(f"tabrisk {args.command}"), args)

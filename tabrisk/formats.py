@@ -1,4 +1,8 @@
-"""The supported file formats, with the options under which every value survives writing and reading."""
+"""The supported file formats, with the options under which values survive writing and reading.
+
+Two losses are the formats' own. CSV gives empty text back as null, and ORC moves a timestamp within the
+last second of 1969 forward by one second.
+"""
 
 _MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _CSV = {
@@ -30,7 +34,7 @@ def write_options(file_format: str) -> dict[str, str]:
 
 
 def read_back_options(file_format: str) -> dict[str, str]:
-    """Reader options for files written under ``write_options``. In CSV, empty text comes back as null."""
+    """Reader options for files written under ``write_options``."""
     if require_format(file_format) == "csv":
         return {**_CSV, "lineSep": "\n", "multiLine": "true"}
     return {}

@@ -56,7 +56,9 @@ class TrainingSet:
             featureSubsetStrategy="sqrt",
             seed=settings.seed,
         )
-        return fit_behind(self.encoder, forest, self.examples)
+        model = fit_behind(self.encoder, forest, self.examples)
+        model.stages[-1].setRawPredictionCol("").setPredictionCol("")
+        return model
 
 
 def prepare_training(
@@ -96,7 +98,7 @@ def score(model: PipelineModel, loans: DataFrame) -> DataFrame:
     """Add the ``probability`` of default and the 0/1 ``prediction``. Works on streams as well."""
     probability = vector_to_array("probability")[1]
     scores = {"probability": probability, "prediction": (probability > CUT_OFF).cast("int")}
-    return model.transform(loans).withColumns(scores).drop(FEATURES, "rawPrediction")
+    return model.transform(loans).withColumns(scores).drop(FEATURES)
 
 
 def feature_importances(model: PipelineModel) -> dict[str, float]:

@@ -9,6 +9,7 @@ from tabrisk.workspace import checkpointed
 
 BROADCAST_BYTES = 32 * 2**20
 _WORD_BYTES = 8
+_PIECES_PER_PARTITION = 16
 
 
 def _bytes_of(field: StructField) -> Column:
@@ -29,13 +30,13 @@ def _measured_bytes(table: DataFrame) -> int:
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """A shuffle join that cuts each key with more than a partition's share of the rows into pieces.
+    """A shuffle join that cuts hot keys into pieces, each a fraction of one partition's share of the rows.
 
-    Fewer keys than partitions can be that large, which bounds the list that is broadcast. Null is a key
-    like any other here, as unmatched rows would otherwise meet in one task too.
+    Fewer than ``partitions * _PIECES_PER_PARTITION`` keys can exceed one piece, which bounds the list that
+    is broadcast. Null is a key like any other here, as unmatched rows would meet in one task too.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    piece_rows = rows.count() // partitions + 1
+    piece_rows = rows.count() // (partitions * _PIECES_PER_PARTITION) + 1
     counts = rows.groupBy(column(key).alias("_hot_key")).count()
     pieces = counts.select("_hot_key", F.ceil(F.col("count") / piece_rows).alias("_pieces"))
     hot = F.broadcast(checkpointed(pieces.where(F.col("_pieces") > 1)))

@@ -3,8 +3,10 @@
 import math
 import os
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -72,3 +74,17 @@ def final_plan(rows: DataFrame) -> str:
     """The physical plan that was really run."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def largest_partition_share(rows: DataFrame) -> float:
+    sizes = rows.rdd.glom().map(len).collect()
+    return max(sizes) / sum(sizes)
+
+
+def roc_auc_by_ranks(labels: pd.Series, probabilities: pd.Series) -> float:
+    positives, negatives = (labels == 1).sum(), (labels == 0).sum()
+    return (probabilities.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+
+
+def data_files(folder: Path) -> list[Path]:
+    return sorted(folder.rglob("part-*"))
