@@ -1,26 +1,36 @@
-"""Running independent Spark actions side by side."""
+"""Running independent Spark actions side by side, so that one's tasks fill the cores another leaves idle."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item, Result = TypeVar("Item"), TypeVar("Result")
 
+_MOST_AT_ONCE = 16
+
 
 def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 4
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """``action`` for each item, in order. One action's tasks fill the cores that another leaves idle."""
+    """``action`` for each item, in order. After a failure, items that are still waiting are not started."""
 
     def in_session(item: Item) -> Result:
         # The active session is kept per thread, and MLlib looks it up.
         spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
         return action(item)
 
-    with ThreadPoolExecutor(at_once) as pool:
+    pool = ThreadPoolExecutor(min(spark.sparkContext.defaultParallelism, _MOST_AT_ONCE))
+    try:
         # Each call gets its own copy of the caller's job group and other local properties.
         futures = [pool.submit(inheritable_thread_target(spark)(in_session), item) for item in items]
         return [future.result() for future in futures]
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """The results of ``actions``, in order."""
+    return map_concurrently(spark, lambda action: action(), actions)

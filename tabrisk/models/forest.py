@@ -1,64 +1,110 @@
-"""The default model: a random forest behind its preprocessing."""
+"""The default model: a random forest behind its preprocessing.
 
-from collections.abc import Sequence
+The trees are regression trees on the 0/1 label. Variance then picks the same splits as Gini impurity, and
+the forest's mean is the probability of default (Malley et al. 2012). MLlib's classifier would merge leaves
+that vote alike, which blurs the probabilities of a rare class.
+
+MLlib visits every row once for every tree, and caches a bootstrap count for each such pair. A large table
+is therefore dealt at random into shares, each of which grows its own part of the trees (Chawla et al.
+2004). Every row is used, and on the largest tables the whole forest costs as many visits as one tree.
+"""
+
+import math
+from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabrisk.functions.draws import DEFAULT_SEED
+from tabrisk.concurrency import map_concurrently
+from tabrisk.functions.draws import DEFAULT_SEED, random_below
 from tabrisk.models.features import FEATURES, FeatureEncoder
-from tabrisk.models.pipeline import fit_behind
+from tabrisk.models.joining import JoinableForest, JoinableForestRegressor
 from tabrisk.operators.balancing import balanced_weights, class_sizes, per_class, require_both_classes
 from tabrisk.operators.cleaning import keep_labelled
 from tabrisk.schemas import LABEL, MEASURES, PURPOSE, ROW_ID
-from tabrisk.workspace import checkpointed
+from tabrisk.workspace import staged
 
 CUT_OFF = 0.5
 
-_ROWS_PER_TASK = 250_000
-_MIN_TASKS = 8
+_VISITS_PER_TASK = 250_000
 # Weights are multiples of this. Their sums are then exact, whatever the order in which tasks finish.
 _WEIGHT_STEP = 2.0**-16
-# Declaring the two classes saves MLlib a pass to find them.
-_BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of a forest. Each level of depth costs a pass over the training rows."""
+    """The size of a forest. Each level of depth costs a pass over the training rows.
+
+    No share of the rows is made so small that it has fewer than about ``min_class_rows`` of either class.
+    Raise that for very deep trees. Above the size of the table, every tree draws from all rows.
+    """
 
     max_depth: int = 6
     num_trees: int = 100
     min_leaf_rows: int = 1
+    min_class_rows: int = 1_000
     seed: int = DEFAULT_SEED
 
+    def trees_per_share(self, sizes: Mapping[int, int]) -> list[int]:
+        """The number of trees that each share grows, for a training set with these class sizes.
+
+        More shares mean fewer visits but more Spark jobs. The square root keeps the two costs level.
+        """
+        worthwhile = math.isqrt(sum(sizes.values()) * self.num_trees // _VISITS_PER_TASK)
+        shares = max(min(worthwhile, min(sizes.values()) // self.min_class_rows, self.num_trees), 1)
+        return [len(range(share, self.num_trees, shares)) for share in range(shares)]
+
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Encoded and weighted rows, on which any number of forests can be fitted."""
+    """Weighted rows with a unique ``key``, their class sizes, and the encoder that suits them."""
 
+    rows: DataFrame
+    key: Sequence[str]
+    sizes: Mapping[int, int]
     encoder: FeatureEncoder
-    examples: DataFrame
-    size: int
+
+    @property
+    def size(self) -> int:
+        """The number of rows."""
+        return sum(self.sizes.values())
 
     def fit(self, settings: ForestSettings) -> PipelineModel:
         """A pipeline of the encoder and a newly grown forest."""
-        forest = RandomForestClassifier(
-            featuresCol=FEATURES,
-            weightCol="weight",
-            maxDepth=settings.max_depth,
-            numTrees=settings.num_trees,
-            minInstancesPerNode=settings.min_leaf_rows,
-            featureSubsetStrategy="sqrt",
-            seed=settings.seed,
-        )
-        model = fit_behind(self.encoder, forest, self.examples)
-        model.stages[-1].setRawPredictionCol("").setPredictionCol("")
-        return model
+        spark, trees = self.rows.sparkSession, settings.trees_per_share(self.sizes)
+        shares = len(trees)
+        dealt = self.rows.withColumn("share", random_below(shares, self.key, settings.seed, "share"))
+        with staged(dealt, partition_by=["share"]) if shares > 1 else nullcontext(dealt) as table:
+            examples = self.encoder.transform(table).select("share", *self.key, FEATURES, LABEL, "weight")
+
+            def grow(share: int) -> JoinableForest:
+                forest = JoinableForestRegressor(
+                    featuresCol=FEATURES,
+                    labelCol=LABEL,
+                    weightCol="weight",
+                    maxDepth=settings.max_depth,
+                    numTrees=trees[share],
+                    minInstancesPerNode=settings.min_leaf_rows,
+                    featureSubsetStrategy="sqrt",
+                    seed=settings.seed + share,
+                )
+                visits = self.size * trees[share] / shares
+                return forest.fit(self._laid_out(examples.where(F.col("share") == share), visits))
+
+            forests = map_concurrently(spark, grow, range(shares))
+        return PipelineModel([self.encoder, JoinableForest.join(forests).setPredictionCol("probability")])
+
+    def _laid_out(self, examples: DataFrame, visits: float) -> DataFrame:
+        """The rows in partitions and an order that follow from their keys alone.
+
+        MLlib draws its bootstrap samples by position. This way the forest depends on neither file layout
+        nor cluster size, and a task that is lost midway reads the same rows in the same order again.
+        """
+        tasks = math.ceil(visits / _VISITS_PER_TASK)
+        return examples.repartition(tasks, *self.key).sortWithinPartitions(*self.key)
 
 
 def prepare_training(
@@ -68,37 +114,26 @@ def prepare_training(
     key: Sequence[str] = (ROW_ID,),
     encoder: FeatureEncoder | None = None,
 ) -> TrainingSet:
-    """Make the labelled ``loans`` ready for fitting, learning the encoder from them unless one is given.
-
-    MLlib draws its bootstrap samples by position within a partition. The rows are therefore laid out by
-    their unique ``key`` and checkpointed: the forest then depends on neither file layout nor cluster
-    size, and a task that is lost midway reads the same rows in the same order again.
-    """
+    """Make the labelled ``loans`` ready for fitting, learning the encoder from them unless one is given."""
     labelled = keep_labelled(loans)
     sizes = require_both_classes(class_sizes(labelled))
-    encoder = encoder or FeatureEncoder.learn(labelled)
     weights = balanced_weights(sizes) if weighted else dict.fromkeys(sizes, 1.0)
-    weight = per_class({label: round(value / _WEIGHT_STEP) * _WEIGHT_STEP for label, value in weights.items()})
-
-    size = sum(sizes.values())
-    tasks = max(2 ** (size // _ROWS_PER_TASK).bit_length(), _MIN_TASKS)
-    laid_out = labelled.repartition(tasks, *key).sortWithinPartitions(*key).select(PURPOSE, *MEASURES, LABEL)
-    examples = encoder.transform(checkpointed(laid_out)).select(
-        FEATURES, F.col(LABEL).alias("label", metadata=_BINARY_LABEL), weight.alias("weight")
-    )
-    return TrainingSet(encoder, examples, size)
+    stepped = {label: round(weight / _WEIGHT_STEP) * _WEIGHT_STEP for label, weight in weights.items()}
+    rows = labelled.select(*key, PURPOSE, *MEASURES, LABEL, per_class(stepped).alias("weight"))
+    return TrainingSet(rows, key, sizes, encoder or FeatureEncoder.learn(labelled))
 
 
-def fit_forest(loans: DataFrame, settings: ForestSettings = ForestSettings(), *, weighted: bool) -> PipelineModel:
+def fit_forest(
+    loans: DataFrame, settings: ForestSettings = ForestSettings(), *, weighted: bool
+) -> PipelineModel:
     """Fit the preprocessing and a forest on the labelled ``loans``, optionally with balanced weights."""
     return prepare_training(loans, weighted=weighted).fit(settings)
 
 
 def score(model: PipelineModel, loans: DataFrame) -> DataFrame:
     """Add the ``probability`` of default and the 0/1 ``prediction``. Works on streams as well."""
-    probability = vector_to_array("probability")[1]
-    scores = {"probability": probability, "prediction": (probability > CUT_OFF).cast("int")}
-    return model.transform(loans).withColumns(scores).drop(FEATURES)
+    prediction = (F.col("probability") > CUT_OFF).cast("int")
+    return model.transform(loans).withColumn("prediction", prediction).drop(FEATURES)
 
 
 def feature_importances(model: PipelineModel) -> dict[str, float]:

@@ -1,0 +1,31 @@
+"""Joining fitted forests into one. Only MLlib's JVM classes can do that, so the calls are kept here."""
+
+from collections.abc import Sequence
+from typing import Self
+
+from py4j.java_gateway import JavaObject
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import SparkSession
+
+
+class JoinableForest(RandomForestRegressionModel):
+    """A fitted forest that can be joined with others. It is saved and loaded as an ordinary one."""
+
+    # As a cached property this is read on construction, which takes a hundred JVM calls for every tree.
+    trees = property(RandomForestRegressionModel.trees.func)
+
+    @classmethod
+    def join(cls, forests: Sequence[Self]) -> Self:
+        """One forest with the trees of all ``forests``, which must share their features."""
+        regression, first = SparkSession.active()._jvm.org.apache.spark.ml.regression, forests[0]
+        trees = [tree for forest in forests for tree in forest._java_obj.trees()]
+        tree_array = cls._new_java_array(trees, regression.DecisionTreeRegressionModel)
+        joined = cls(regression.RandomForestRegressionModel(tree_array, first.numFeatures))
+        return joined._set(numTrees=len(trees), maxDepth=first.getMaxDepth())
+
+
+class JoinableForestRegressor(RandomForestRegressor):
+    """MLlib's forest estimator, giving a ``JoinableForest``."""
+
+    def _create_model(self, java_model: JavaObject) -> JoinableForest:
+        return JoinableForest(java_model)

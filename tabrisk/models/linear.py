@@ -3,18 +3,16 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabrisk.functions.columns import column
 from tabrisk.functions.numeric import finite_or_null
 from tabrisk.models.features import FEATURES
-from tabrisk.models.pipeline import fit_behind
 from tabrisk.operators.balancing import class_sizes, require_both_classes
 from tabrisk.operators.cleaning import keep_finite, keep_labelled
 from tabrisk.operators.scaling import Standardizer
@@ -29,9 +27,16 @@ class ConvergenceError(RuntimeError):
     """An iterative fit stopped short of its optimum."""
 
 
-def _assembler(features: Sequence[str]) -> VectorAssembler:
-    """A null feature becomes NaN, which carries through to the prediction."""
-    return VectorAssembler(inputCols=list(features), outputCol=FEATURES, handleInvalid="keep")
+def _fit(estimator: Estimator, rows: DataFrame, features: Sequence[str]) -> PipelineModel:
+    assembler = VectorAssembler(inputCols=list(features), outputCol=FEATURES, handleInvalid="keep")
+    return Pipeline(stages=[assembler, estimator]).fit(rows)
+
+
+def _weighted_sum(model: PipelineModel) -> Column:
+    """The model's linear term, null unless it is finite. As an expression it needs no vector per row."""
+    assembler, fitted = model.stages
+    slopes = zip(assembler.getInputCols(), fitted.coefficients.toArray().tolist())
+    return finite_or_null(sum((column(name) * slope for name, slope in slopes), F.lit(fitted.intercept)))
 
 
 def coefficients(model: PipelineModel) -> dict[str, float]:
@@ -49,17 +54,16 @@ def fit_least_squares(rows: DataFrame, features: Sequence[str], target: str) ->
     complete = keep_finite(rows, [*features, target])
     if complete.isEmpty():
         raise ValueError("No row has a finite target and finite features")
-    assembler = _assembler(features)
     # The tolerance matters only for collinear features, for which MLlib falls back on iteration.
     regression = LinearRegression(
         featuresCol=FEATURES, labelCol=target, solver="normal", maxIter=1_000, tol=_SOLVER_TOLERANCE
     )
-    return fit_behind(assembler, regression, assembler.transform(complete))
+    return _fit(regression, complete, features)
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add the least-squares ``prediction``, which is null if a feature is null or not finite."""
-    return model.transform(rows).withColumn("prediction", finite_or_null(F.col("prediction"))).drop(FEATURES)
+    return rows.withColumn("prediction", _weighted_sum(model))
 
 
 @dataclass(frozen=True)
@@ -72,8 +76,7 @@ class LogisticFit:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """``rows`` with scaled features and the ``probability`` of label 1, null if a feature is missing."""
-        scored = self.model.transform(self.scaler.apply(rows)).drop(FEATURES, "rawPrediction", "prediction")
-        return scored.withColumn("probability", finite_or_null(vector_to_array("probability")[1]))
+        return self.scaler.apply(rows).withColumn("probability", 1 / (1 + F.exp(-_weighted_sum(self.model))))
 
 
 def _largest_gradient(fit: LogisticFit, rows: DataFrame, label: str, penalty: float) -> float:
@@ -95,7 +98,7 @@ def fit_logistic(
     """
     complete = keep_finite(keep_labelled(rows, label), features)
     sizes = require_both_classes(class_sizes(complete, label))
-    scaler, assembler = Standardizer.learn(complete, features), _assembler(features)
+    scaler = Standardizer.learn(complete, features)
     regression = LogisticRegression(
         featuresCol=FEATURES,
         labelCol=label,
@@ -104,8 +107,7 @@ def fit_logistic(
         maxIter=max_iterations,
         tol=_SOLVER_TOLERANCE,
     )
-    model = fit_behind(assembler, regression, assembler.transform(scaler.apply(complete)))
-    fit = LogisticFit(scaler, model, sum(sizes.values()))
+    fit = LogisticFit(scaler, _fit(regression, scaler.apply(complete), features), sum(sizes.values()))
     gradient = _largest_gradient(fit, complete, label, penalty)
     if not gradient <= _GRADIENT_TOLERANCE:
         raise ConvergenceError(f"The logistic regression stopped with a gradient of {gradient:.3g}")

@@ -4,7 +4,7 @@ import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabrisk.functions.columns import column
@@ -69,21 +69,22 @@ def clean_loans(loans: DataFrame, merge_spellings: bool = False) -> DataFrame:
     return keep_real_category(loans.distinct())
 
 
-def recency(columns: Sequence[str], version: str) -> Column:
-    """A value that orders the rows of one key: by ``version``, then by the other ``columns`` in turn."""
-    return F.struct(column(version), *[column(name) for name in columns if name != version])
+def recency(columns: Sequence[str], key: str, version: str) -> list[Column]:
+    """What orders the rows of one ``key``: first ``version``, then the other ``columns`` in turn."""
+    return [column(version), *[column(name) for name in columns if name not in (key, version)]]
 
 
 def keep_latest(rows: DataFrame, key: str, version: str) -> DataFrame:
     """One row per non-null key: the one with the greatest ``version``.
 
     Ties go to the greater value in the first other column that differs, so the winner does not depend
-    on row order. Each task forwards only its own winner for a key, however many rows the key has.
+    on row order. Spark applies the limit on the row number before the shuffle as well, so each task
+    forwards only its own winner for a key, however many rows the key has.
     """
-    values = [name for name in rows.columns if name != key]
-    keyed = rows.where(column(key).isNotNull())
-    winners = keyed.groupBy(column(key)).agg(F.max(recency(values, version)).alias("_winner"))
-    return winners.select(column(key), "_winner.*").select(*map(column, rows.columns))
+    order = [value.desc_nulls_last() for value in recency(rows.columns, key, version)]
+    place = F.row_number().over(Window.partitionBy(column(key)).orderBy(*order))
+    ranked = rows.where(column(key).isNotNull()).withColumn("_place", place)
+    return ranked.where(F.col("_place") == 1).drop("_place")
 
 
 def fill_missing(rows: DataFrame, defaults: Mapping[str, float]) -> DataFrame:

@@ -10,10 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabrisk.functions.columns import as_rows, column, constant_array
+from tabrisk.functions.columns import as_rows, column
 from tabrisk.functions.numeric import is_finite, ratio_or_zero
 from tabrisk.operators.cleaning import keep_finite, keep_labelled
 from tabrisk.operators.ordering import with_running_totals
+from tabrisk.operators.quantiles import sketched_quantiles
 
 # The cells of a confusion matrix, by label and prediction.
 _CELLS = {
@@ -24,6 +25,7 @@ _CELLS = {
 }
 _CLASSES = (0, 1)
 _FIGURES = ("precision", "recall", "f1")
+_POINTS_PER_CLASS = 2_000
 
 
 def outcome_counts(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -133,36 +135,36 @@ def curve_areas(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def estimate_roc_auc(scores: DataFrame, by: Sequence[str] = (), points: int = 1_000) -> DataFrame:
-    """ROC AUC from one pass without sorting, within ``1.2 / points`` of the exact value.
+def _pairs_won(positives: Column, negatives: Column, *, ties_win: bool) -> Column:
+    """The pairs from two arrays of probabilities in which the positive is higher, from its rank sum."""
 
-    Each class is reduced to ``points`` evenly spaced quantiles by a mergeable sketch, and the area is
-    that of these two small samples. Quantiles follow the data, so the bound also holds for heavily tied
-    probabilities and for those that crowd into a narrow range.
+    def tagged(probabilities: Column, tag: int) -> Column:
+        return F.transform(probabilities, lambda p: F.struct(p.alias("p"), F.lit(tag).alias("tag")))
+
+    in_order = F.sort_array(F.concat(tagged(positives, 1 if ties_win else -1), tagged(negatives, 0)))
+    ranks = F.transform(in_order, lambda point, rank: F.when(point["tag"] != 0, rank).otherwise(0))
+    size = F.array_size(positives)
+    return F.aggregate(ranks, F.lit(0.0), lambda total, rank: total + rank) - size * (size - 1) / 2
+
+
+def estimate_roc_auc(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per model, its exact class sizes and its ``roc_auc`` to within 0.0012, from one pass without sorting.
+
+    Each class is reduced to evenly spaced quantiles by a sketch, and the area is that of these two small
+    samples. Quantiles follow the data, so the bound also holds for heavily tied probabilities and for
+    those that crowd into a narrow range.
     """
-    label, probability = F.col("label"), F.col("probability")
-    fractions = constant_array([(number + 0.5) / points for number in range(points)], "double")
-
-    def sample(of_label: int) -> Column:
-        return F.percentile_approx(F.when(label == of_label, probability), fractions, 10 * points)
-
-    def wins(positive_tag: int) -> Column:
-        """Pairs that the positives win, by their rank sum. A tag of 1 wins ties and one of -1 loses them."""
-        tagged = [
-            F.transform("_positive", lambda p: F.struct(p.alias("p"), F.lit(positive_tag).alias("tag"))),
-            F.transform("_negative", lambda p: F.struct(p.alias("p"), F.lit(0).alias("tag"))),
-        ]
-        ranks = F.transform(F.sort_array(F.concat(*tagged)), lambda point, rank: rank * F.abs(point["tag"]))
-        return F.aggregate(ranks, F.lit(0.0), lambda total, rank: total + rank) - points * (points - 1) / 2
-
-    sketched = _rankable(scores).groupBy(*by).agg(
-        F.count_if(label == 1).alias("positives"),
-        F.count_if(label == 0).alias("negatives"),
-        sample(1).alias("_positive"),
-        sample(0).alias("_negative"),
+    label, probability = F.col("label"), F.col("probability").cast("double")
+    classes = {"positive": F.when(label == 1, probability), "negative": F.when(label == 0, probability)}
+    fractions = [(number + 0.5) / _POINTS_PER_CLASS for number in range(_POINTS_PER_CLASS)]
+    samples = F.col("positive.quantiles"), F.col("negative.quantiles")
+    doubled_wins = _pairs_won(*samples, ties_win=True) + _pairs_won(*samples, ties_win=False)
+    return sketched_quantiles(_rankable(scores), by, classes, fractions).select(
+        *by,
+        F.col("positive.value_count").alias("positives"),
+        F.col("negative.value_count").alias("negatives"),
+        (doubled_wins / (2 * _POINTS_PER_CLASS**2)).alias("roc_auc"),
     )
-    area = (wins(1) + wins(-1)) / (2 * points**2)
-    return sketched.select(*by, "positives", "negatives", area.alias("roc_auc"))
 
 
 def squared_error(rows: DataFrame, actual: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, NumericType, StringType, StructField
 
 from tabrisk.functions.columns import column
+from tabrisk.session import shuffle_partitions
 from tabrisk.workspace import checkpointed
 
 BROADCAST_BYTES = 32 * 2**20
@@ -35,7 +36,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     Fewer than ``partitions * _PIECES_PER_PARTITION`` keys can exceed one piece, which bounds the list that
     is broadcast. Null is a key like any other here, as unmatched rows would meet in one task too.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     piece_rows = rows.count() // (partitions * _PIECES_PER_PARTITION) + 1
     counts = rows.groupBy(column(key).alias("_hot_key")).count()
     pieces = counts.select("_hot_key", F.ceil(F.col("count") / piece_rows).alias("_pieces"))

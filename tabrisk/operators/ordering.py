@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tabrisk.functions.columns import constant_array
 from tabrisk.functions.draws import DEFAULT_SEED, random_bits
+from tabrisk.session import shuffle_partitions
 from tabrisk.workspace import checkpointed
 
 _RANDOM_SLICES_PER_PARTITION = 16
@@ -82,7 +83,7 @@ def with_random_index(
     The order is that of a hash, whose leading bits already make even slices. Counting the slices reads
     the key alone, after which the rows are shuffled once.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     bits = min((partitions * _RANDOM_SLICES_PER_PARTITION).bit_length(), _MAX_RANDOM_SLICE_BITS)
     draw = random_bits(key, seed, name)
     slice_no = (F.shiftright(draw, 64 - bits) + 2 ** (bits - 1)).cast("int")

@@ -7,19 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
 from tabrisk.functions.columns import as_rows, column
-from tabrisk.functions.numeric import finite_or_null, is_finite, is_missing
+from tabrisk.functions.numeric import finite_or_null, is_missing
 from tabrisk.operators.ordering import with_rank
-from tabrisk.operators.quantiles import QUARTILES, exact_quantiles
+from tabrisk.operators.quantiles import QUARTILES, exact_quantiles, sketched_quantiles
 
 
-def _long_form(rows: DataFrame, by: Sequence[str], columns: Sequence[str], value_type: str) -> DataFrame:
+def _long_form(rows: DataFrame, columns: Sequence[str], value_type: str) -> DataFrame:
     """One row per input row and column, as ``column_name`` and ``value``."""
-    cast = rows.select(*by, *[column(name).cast(value_type).alias(name) for name in columns])
-    return cast.unpivot(list(by), None, "column_name", "value")
-
-
-def _finite_values(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    return _long_form(rows, by, columns, "double").where(is_finite(F.col("value")))
+    cast = rows.select(*[column(name).cast(value_type).alias(name) for name in columns])
+    return cast.unpivot([], None, "column_name", "value")
 
 
 def describe(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -42,24 +38,24 @@ def describe(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame
 
     finite = rows.select(*[finite_or_null(column(name)).alias(name) for name in columns])
     summary = finite.select(as_rows(map(moments, columns)))
-    quartiles = exact_quantiles(_finite_values(rows, [], columns), ["column_name"], "value", QUARTILES)
+    quartiles = exact_quantiles(_long_form(finite, columns, "double"), ["column_name"], "value", QUARTILES)
     return summary.join(quartiles, "column_name", "left").select(
         "column_name", "value_count", "mean", "std", "minimum", *QUARTILES, "maximum"
     )
 
 
-def approximate_quartiles(
-    rows: DataFrame, by: Sequence[str], columns: Sequence[str], accuracy: int = 4_000
-) -> DataFrame:
-    """Quartiles of each column's finite values per group, from mergeable sketches in one pass.
+def approximate_quartiles(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per group and column, the exact count and estimated quartiles of the finite values, in one pass.
 
-    An estimate's rank is off by at most ``1 / accuracy`` of the values. Their count is exact.
+    An estimate's rank is off by well under a thousandth of the values.
     """
-    sketch = F.percentile_approx("value", list(QUARTILES.values()), accuracy)
+    finite = {name: finite_or_null(column(name)) for name in columns}
+    sketched = sketched_quantiles(rows, by, finite, list(QUARTILES.values()))
+    quartiles = [F.col("found.quantiles")[place].alias(name) for place, name in enumerate(QUARTILES)]
     return (
-        _finite_values(rows, by, columns)
-        .groupBy(*by, "column_name")
-        .agg(F.count("*").alias("value_count"), *[sketch[i].alias(name) for i, name in enumerate(QUARTILES)])
+        sketched.select(*by, as_rows({"column_name": name, "found": column(name)} for name in columns))
+        .select(*by, "column_name", "found.value_count", *quartiles)
+        .where(F.col("value_count") > 0)
     )
 
 
@@ -83,7 +79,7 @@ def column_overview(rows: DataFrame) -> DataFrame:
 def count_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count every non-null value of each column and rank it: most frequent first, ties by text."""
     counts = (
-        _long_form(rows, [], columns, "string")
+        _long_form(rows, columns, "string")
         .where(F.col("value").isNotNull())
         .groupBy("column_name", F.col("value").alias("value_text"))
         .agg(F.count("*").alias("row_count"))

@@ -1,4 +1,4 @@
-"""Exact quantiles per group, however large the group.
+"""Quantiles per group, however large the group: exact ones, and estimates from one pass.
 
 Spark's ``percentile`` gathers all distinct values of a group in one task. Here values are counted, the
 counts are summed along the sorted values, and the two values around the wanted position are picked.
@@ -9,10 +9,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabrisk.functions.columns import column, constant_array
 from tabrisk.operators.ordering import with_running_totals
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
+# A sketch of this size takes 240 kB at most. Its ranks are off by under 0.03% with 99% confidence.
+_SKETCH_SIZE = 10_000
+_MERGE_GROUPS = 1_024
+
 
 def quantile_of_counts(value: str, count: str, fraction: float) -> Column:
     """An aggregate: the value at position ``fraction * (n - 1)``, interpolated linearly.
@@ -41,3 +46,30 @@ def exact_quantiles(
         .groupBy(*by)
         .agg(*[quantile_of_counts(value, "_rows", share).alias(name) for name, share in fractions.items()])
     )
+
+
+def sketched_quantiles(
+    rows: DataFrame, by: Sequence[str], values: Mapping[str, Column], fractions: Sequence[float]
+) -> DataFrame:
+    """One row per group, with a struct for each of the named double ``values``.
+
+    It holds their exact ``value_count`` without nulls and, unless that is 0, the estimated ``quantiles``.
+    Each task sums up its rows in KLL sketches (Karnin, Lang and Liberty 2016). These are merged in two
+    steps, because a large table's sketches for one group would be too much for one task. Up to 10,000
+    values are kept whole. Beyond that, estimates vary from run to run within their error.
+    """
+    measured = rows.select(*by, *[value.alias(name) for name, value in values.items()])
+    merged = (
+        measured.withColumn("_merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy(*by, "_merge_group")
+        .agg(*[F.kll_sketch_agg_double(column(name), _SKETCH_SIZE).alias(name) for name in values])
+        .groupBy(*by)
+        .agg(*[F.kll_merge_agg_double(column(name), _SKETCH_SIZE).alias(name) for name in values])
+    )
+
+    def summary(sketch: Column) -> Column:
+        count = F.kll_sketch_get_n_double(sketch)
+        quantiles = F.kll_sketch_get_quantile_double(sketch, constant_array(fractions, "double"))
+        return F.struct(count.alias("value_count"), F.when(count > 0, quantiles).alias("quantiles"))
+
+    return merged.withColumns({name: summary(column(name)) for name in values})

@@ -1,8 +1,11 @@
 """The regression jobs: profile a numeric table and fit a line to it, then value the rows without a target."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabrisk.concurrency import run_concurrently
 from tabrisk.events import log_table, logged_stage
 from tabrisk.functions.columns import column
 from tabrisk.functions.draws import DEFAULT_SEED
@@ -22,6 +25,17 @@ from tabrisk.sources.model_input import read_model_input
 TARGET = "target"
 
 
+def log_profile(rows: DataFrame, numeric_columns: Sequence[str]) -> None:
+    """Log a table's first rows, summary statistics, and column types with their non-null counts."""
+    with logged_stage("profile"):
+        run_concurrently(
+            rows.sparkSession,
+            lambda: log_table("first_rows", first_rows(rows, [ROW_ID])),
+            lambda: log_table("summary_statistics", describe(rows, numeric_columns)),
+            lambda: log_table("column_overview", column_overview(rows)),
+        )
+
+
 def run_regression(
     spark: SparkSession,
     input_path: str,
@@ -37,10 +51,7 @@ def run_regression(
     """
     rows = read_model_input(spark, input_path, file_format)
     features = [name for name in rows.columns if name not in (ROW_ID, target)]
-    with logged_stage("profile"):
-        log_table("first_rows", first_rows(rows, [ROW_ID]))
-        log_table("summary_statistics", describe(rows, [*features, target]))
-        log_table("column_overview", column_overview(rows))
+    log_profile(rows, [*features, target])
     with logged_stage("fit"):
         sided = with_exact_split(keep_finite(rows, [*features, target]), [ROW_ID], test_share, seed)
         model = fit_least_squares(side(sided, TRAIN), features, target)

@@ -7,7 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabrisk.concurrency import map_concurrently
+from tabrisk.concurrency import map_concurrently, run_concurrently
 from tabrisk.events import log_event, log_table, logged_stage
 from tabrisk.folders import child_path
 from tabrisk.functions.draws import DEFAULT_SEED
@@ -67,12 +67,17 @@ def balance(train: DataFrame, method: str, seed: int = DEFAULT_SEED) -> Training
 
 
 def _report_and_save(model: PipelineModel, sided: DataFrame, model_path: str) -> TrainingRun:
+    spark = sided.sparkSession
     scores = checkpointed(score(model, spread(sided)).drop(PURPOSE, *MEASURES))
     test = side(scores, TEST).withColumnRenamed(LABEL, "label")
-    log_table("confusion_matrix", confusion_cells(test))
-    log_table("classification_report", class_report(test))
-    (areas,) = log_table("curve_areas", curve_areas(test))
-    return TrainingRun(ModelRegistry(sided.sparkSession, model_path).save(model), scores, areas.roc_auc)
+    version, (areas,), *_ = run_concurrently(
+        spark,
+        lambda: ModelRegistry(spark, model_path).save(model),
+        lambda: log_table("curve_areas", curve_areas(test)),
+        lambda: log_table("confusion_matrix", confusion_cells(test)),
+        lambda: log_table("classification_report", class_report(test)),
+    )
+    return TrainingRun(version, scores, areas.roc_auc)
 
 
 def run_training(

@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from tabrisk.events import log_event
+from tabrisk.functions.columns import column
 from tabrisk.schemas import INT, LOAN_FEED
 from tabrisk.sinks.files import write_files
 from tabrisk.sources.files import read_back
@@ -38,15 +39,27 @@ def read_by_month(spark: SparkSession, path: str, schema: StructType = LOAN_FEED
     return read_back(spark, path, schema=stored)
 
 
+def _from_the_same_period(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The stored rows whose timestamps lie within the delivery's. No other can equal a delivered row."""
+    for field in delivered.schema:
+        if isinstance(field.dataType, TimestampType):
+            moment = column(field.name)
+            first, last = (delivered.agg(end(moment)).scalar() for end in (F.min, F.max))
+            stored = stored.where(moment.isNull() | moment.between(first, last))
+    return stored
+
+
 def add_delivery(delivery: DataFrame, path: str) -> list[tuple[int, int]]:
     """Append the delivered rows that the table lacks, and return the (year, month) pairs delivered.
 
-    Only those months are read, and no file is rewritten. A row delivered twice and stored once is added
-    once, so applying a delivery again adds nothing, and completes it if it had broken off.
+    Only those months are read, only their rows from the delivery's own period are shuffled, and no file is
+    rewritten. A row delivered twice and stored once is added once, so applying a delivery again adds
+    nothing, and completes it if it had broken off.
     """
     with staged(with_issue_month(delivery)) as delivered:
         months = sorted(map(tuple, delivered.select(*MONTH_COLUMNS).distinct().collect()))
         stored = read_by_month(delivery.sparkSession, path, delivery.schema).where(in_months(months))
-        write_files(delivered.exceptAll(stored), path, append=True, partition_by=MONTH_COLUMNS)
+        missing = delivered.exceptAll(_from_the_same_period(stored, delivered))
+        write_files(missing, path, append=True, partition_by=MONTH_COLUMNS)
     log_event("delivery_applied", path=path, months=months)
     return months

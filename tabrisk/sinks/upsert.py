@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabrisk.events import log_event
+from tabrisk.functions.columns import column
 from tabrisk.operators.cleaning import keep_latest, recency
 from tabrisk.sinks.versions import VersionedTable
 from tabrisk.workspace import staged
@@ -16,6 +17,21 @@ def create_current_rows(table: VersionedTable, rows: DataFrame, key: str, versio
     table.replace(keep_latest(rows, key, version).withColumn(ACTION, F.lit("kept")))
 
 
+def _changes(stored: DataFrame, delivered: DataFrame, key: str, version: str) -> DataFrame:
+    """The delivered rows that are new or later than the stored row of their key, with their action.
+
+    A stored row older than the whole delivery cannot win, so nothing but its key enters the join.
+    """
+    age = F.struct(*recency(stored.drop(ACTION).columns, key, version))
+    # Inside a struct a null version compares as the oldest, where a bare one would be ignored.
+    stamp = F.struct(column(version))
+    could_win = stamp >= delivered.agg(F.min(stamp)).scalar()
+    rivals = stored.select(key, F.when(could_win, age).alias("_rival"), F.lit("updated").alias(ACTION))
+    compared = delivered.join(rivals.join(delivered.select(key), key), key, "left")
+    winners = compared.where(F.col("_rival").isNull() | (age > F.col("_rival")))
+    return winners.drop("_rival").fillna({ACTION: "inserted"})
+
+
 def merge_delivery(table: VersionedTable, delivery: DataFrame, key: str, version: str) -> int:
     """Insert new keys and update those for which the delivery has a later row. Returns their number.
 
@@ -26,16 +42,13 @@ def merge_delivery(table: VersionedTable, delivery: DataFrame, key: str, version
     one is broadcast and the stored table is only scanned, a large one is joined by a shuffle.
     """
     stored = table.read()
-    age = recency([name for name in stored.columns if name not in (key, ACTION)], version)
-    with staged(keep_latest(delivery, key, version)) as delivered:
-        rivals = stored.join(delivered, key, "left_semi").select(key, age.alias("_rival"))
-        is_new = F.col("_rival").isNull()
-        winners = delivered.join(rivals, key, "left").where(is_new | (age > F.col("_rival")))
-        action = F.when(is_new, "inserted").otherwise("updated")
-        with staged(winners.withColumn(ACTION, action).drop("_rival")) as changes:
-            changed = changes.count()
-            if changed:
-                merged = stored.join(changes, key, "left_anti").unionByName(changes)
-                table.replace(merged.select(*stored.columns))
+    with (
+        staged(keep_latest(delivery, key, version)) as delivered,
+        staged(_changes(stored, delivered, key, version)) as changes,
+    ):
+        changed = changes.count()
+        if changed:
+            merged = stored.join(changes, key, "left_anti").unionByName(changes)
+            table.replace(merged.select(*map(column, stored.columns)))
     log_event("delivery_merged", changed_rows=changed)
     return changed

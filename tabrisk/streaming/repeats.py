@@ -6,23 +6,29 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, DoubleType, IntegralType, StructField, StructType, TimestampType
 
 from tabrisk.functions.columns import column
 
+# xxhash64 maps a single value of up to 64 bits one to one, and treats -0.0 as 0.0 and all NaNs as one. It
+# stands in for the value's bits, because formatting doubles and timestamps costs more than the digest.
+_FIXED_WIDTH = (IntegralType, DoubleType, DateType, TimestampType)
 
-def _canonical(field: StructField) -> Column:
+
+def _token(field: StructField) -> Column:
+    """Text that stands for this value alone, whatever follows it. Null is the empty text."""
     value = column(field.name)
-    if isinstance(field.dataType, DoubleType):
-        value = value + 0.0  # turns -0.0 into 0.0, which it equals
-    elif isinstance(field.dataType, TimestampType):
-        value = F.unix_micros(value)
-    return value.alias(field.name)
+    if isinstance(field.dataType, _FIXED_WIDTH):
+        token = F.hex(F.xxhash64(value))
+    else:
+        text = value.cast("string")
+        token = F.concat(F.hex(F.octet_length(text)), F.lit(":"), text)
+    return F.when(value.isNull(), "").otherwise(token)
 
 
 def row_digest(schema: StructType) -> Column:
     """The SHA-256 of a row's values. Remembering it takes 32 bytes however long the row's texts are."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*map(_canonical, schema))), 256))
+    return F.unhex(F.sha2(F.concat_ws(",", *map(_token, schema)), 256))
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:

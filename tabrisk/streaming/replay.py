@@ -8,15 +8,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tabrisk.folders import Folder, child_path
 from tabrisk.operators.bounded import spread
-from tabrisk.sinks.files import write_files
+from tabrisk.session import shuffle_partitions
 from tabrisk.streaming.file_stream import FileStream
 from tabrisk.workspace import new_folder
 
+_ROW_GROUP_BYTES = 4 * 2**20
+
+
+def _write_divisible(rows: DataFrame, path: str) -> None:
+    """Write Parquet in small row groups, so that a batch of few files still keeps all cores busy."""
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+
 
 def replay(
     history: DataFrame,
     start_job: Callable[[FileStream], StreamingQuery],
-    write: Callable[[DataFrame, str], None] = write_files,
+    write: Callable[[DataFrame, str], None] = _write_divisible,
     batches: int = 3,
     batches_per_run: int = 2,
 ) -> str:
@@ -38,7 +45,7 @@ def replay(
         child_path(root, "output"),
         child_path(root, "progress"),
         files_per_batch=math.ceil(len(files) / batches),
-        state_partitions=len(files),
+        state_partitions=min(len(files), shuffle_partitions(spark)),
     )
     portion = math.ceil(len(files) * batches_per_run / batches)
     for first in range(0, len(files), portion):

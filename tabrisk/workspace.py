@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,17 +46,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Hold ``rows`` as a Parquet table for the length of the block.
 
-    Suits a wide result that feeds several writes: each reads only the columns it needs, and counting
-    the rows reads none.
+    Suits a wide result that is read several times: each reader gets only the columns and the
+    ``partition_by`` folders that it needs, and counting the rows reads no column at all.
     """
     spark = rows.sparkSession
     workspace, name = Folder(spark, shared_folder(spark)), _unused_name("staged")
     path = child_path(workspace.path, name)
     try:
-        rows.write.parquet(path)
+        arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
+        arranged.write.parquet(path, partitionBy=list(partition_by))
         yield spark.read.schema(rows.schema).parquet(path)
     finally:
         workspace.remove(name)
