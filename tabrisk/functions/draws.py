@@ -9,13 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tabrisk.functions.columns import column
+
 DEFAULT_SEED = 42
 _DOUBLE_BITS = 53
 
 
 def random_bits(key: Sequence[str], seed: int, use: str) -> Column:
     """A uniform signed 64-bit number. Different values of one whole-number key never share one."""
-    return F.xxhash64(F.lit(f"{use}:{seed}"), *key)
+    return F.xxhash64(F.lit(f"{use}:{seed}"), *map(column, key))
 
 
 def random_fraction(key: Sequence[str], seed: int, use: str) -> Column:

@@ -1,4 +1,4 @@
-"""From a loan to a model's features: the six measures, then one indicator per purpose."""
+"""From a loan to a model's features: its numeric measures, then one indicator per purpose."""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -11,6 +11,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabrisk.functions.columns import column
 from tabrisk.functions.numeric import finite_or_null
 from tabrisk.functions.text import normalized
 from tabrisk.operators.cleaning import normalize_category
@@ -36,27 +37,36 @@ class FeatureEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     A null or non-finite measure gets its fill. A null or unseen purpose sets no indicator.
     """
 
+    measures = Param(Params._dummy(), "measures", "the numeric input columns", TypeConverters.toListString)
     fills = Param(Params._dummy(), "fills", "the fill of each measure", TypeConverters.toListFloat)
     purposes = Param(Params._dummy(), "purposes", "purposes with an indicator", TypeConverters.toListString)
 
     @classmethod
     def of(cls, fills: Mapping[str, float], purposes: Sequence[str]) -> Self:
-        """An encoder with the given fills and purposes."""
-        return cls()._set(fills=[fills[name] for name in MEASURES], purposes=list(purposes))
+        """An encoder for the measures that ``fills`` names, in that order, and the given purposes."""
+        return cls()._set(measures=list(fills), fills=list(fills.values()), purposes=list(purposes))
 
     @classmethod
-    def learn(cls, loans: DataFrame) -> Self:
+    def learn(cls, loans: DataFrame, measures: Sequence[str] = MEASURES) -> Self:
         """An encoder that knows the purposes of ``loans`` and fills gaps with their means."""
-        means = loans.agg(*[F.avg(finite_or_null(F.col(name))) for name in MEASURES]).first()
-        return cls.of(dict(zip(MEASURES, map(_settled, means))), list_purposes(loans))
+        means = loans.agg(*[F.avg(finite_or_null(column(name))) for name in measures]).first()
+        return cls.of(dict(zip(measures, map(_settled, means))), list_purposes(loans))
+
+    def measure_names(self) -> list[str]:
+        """The numeric columns that the encoder reads."""
+        return self.getOrDefault(self.measures)
+
+    def input_columns(self) -> list[Column]:
+        """All columns that the encoder reads."""
+        return [F.col(PURPOSE), *map(column, self.measure_names())]
 
     def feature_names(self) -> list[str]:
         """The name of each entry of the feature vector, in order."""
-        return [*MEASURES, *indicator_names(PURPOSE, self.getOrDefault(self.purposes))]
+        return [*self.measure_names(), *indicator_names(PURPOSE, self.getOrDefault(self.purposes))]
 
     def _filled_measures(self) -> dict[str, Column]:
-        fills = zip(MEASURES, self.getOrDefault(self.fills))
-        return {name: F.coalesce(finite_or_null(F.col(name)), F.lit(fill)) for name, fill in fills}
+        fills = zip(self.measure_names(), self.getOrDefault(self.fills))
+        return {name: F.coalesce(finite_or_null(column(name)), F.lit(fill)) for name, fill in fills}
 
     def fill(self, loans: DataFrame) -> DataFrame:
         """``loans`` with every measure a finite double."""

@@ -24,7 +24,7 @@ from tabrisk.models.features import FEATURES, FeatureEncoder
 from tabrisk.models.joining import JoinableForest, JoinableForestRegressor
 from tabrisk.operators.balancing import balanced_weights, class_sizes, per_class, require_both_classes
 from tabrisk.operators.cleaning import keep_labelled
-from tabrisk.schemas import LABEL, MEASURES, PURPOSE, ROW_ID
+from tabrisk.schemas import LABEL, MEASURES, ROW_ID
 from tabrisk.workspace import staged
 
 CUT_OFF = 0.5
@@ -108,26 +108,32 @@ class TrainingSet:
 
 
 def prepare_training(
-    loans: DataFrame,
-    *,
-    weighted: bool,
-    key: Sequence[str] = (ROW_ID,),
-    encoder: FeatureEncoder | None = None,
+    loans: DataFrame, encoder: FeatureEncoder, *, weighted: bool, key: Sequence[str] = (ROW_ID,)
 ) -> TrainingSet:
-    """Make the labelled ``loans`` ready for fitting, learning the encoder from them unless one is given."""
-    labelled = keep_labelled(loans)
-    sizes = require_both_classes(class_sizes(labelled))
+    """Make the labelled ``loans`` ready for fitting, optionally with balanced class weights."""
+    sizes = require_both_classes(class_sizes(loans))
     weights = balanced_weights(sizes) if weighted else dict.fromkeys(sizes, 1.0)
     stepped = {label: round(weight / _WEIGHT_STEP) * _WEIGHT_STEP for label, weight in weights.items()}
-    rows = labelled.select(*key, PURPOSE, *MEASURES, LABEL, per_class(stepped).alias("weight"))
-    return TrainingSet(rows, key, sizes, encoder or FeatureEncoder.learn(labelled))
+    weight = per_class(stepped).alias("weight")
+    rows = keep_labelled(loans).select(*key, *encoder.input_columns(), LABEL, weight)
+    return TrainingSet(rows, key, sizes, encoder)
 
 
 def fit_forest(
-    loans: DataFrame, settings: ForestSettings = ForestSettings(), *, weighted: bool
+    loans: DataFrame,
+    settings: ForestSettings = ForestSettings(),
+    *,
+    weighted: bool,
+    measures: Sequence[str] = MEASURES,
 ) -> PipelineModel:
     """Fit the preprocessing and a forest on the labelled ``loans``, optionally with balanced weights."""
-    return prepare_training(loans, weighted=weighted).fit(settings)
+    encoder = FeatureEncoder.learn(keep_labelled(loans), measures)
+    return prepare_training(loans, encoder, weighted=weighted).fit(settings)
+
+
+def encoder_of(model: PipelineModel) -> FeatureEncoder:
+    """The preprocessing of a fitted or loaded default model."""
+    return model.stages[0]
 
 
 def score(model: PipelineModel, loans: DataFrame) -> DataFrame:

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from tabrisk.concurrency import map_concurrently
 from tabrisk.functions.draws import DEFAULT_SEED
+from tabrisk.models.features import FeatureEncoder
 from tabrisk.models.forest import ForestSettings, TrainingSet, prepare_training, score
 from tabrisk.operators.cleaning import keep_labelled, stack
 from tabrisk.operators.evaluation import curve_areas
 from tabrisk.operators.splitting import with_folds
-from tabrisk.schemas import LABEL, ROW_ID
+from tabrisk.schemas import LABEL, MEASURES, ROW_ID
 from tabrisk.workspace import checkpointed
 
 
@@ -49,26 +50,32 @@ def random_settings(
 
 
 def held_out_scores(
-    loans: DataFrame, candidates: Sequence[ForestSettings], folds: int, seed: int = DEFAULT_SEED
+    loans: DataFrame,
+    candidates: Sequence[ForestSettings],
+    folds: int,
+    seed: int = DEFAULT_SEED,
+    measures: Sequence[str] = MEASURES,
 ) -> DataFrame:
     """Score every labelled loan, for each candidate, by a weighted forest that never saw its fold.
 
     Returns ``trial`` (the candidate's index), ``fold``, ``row_id``, ``label`` and ``probability``. All
-    candidates share the stratified folds, and each fold's training rows are prepared once.
+    candidates share the stratified folds, and each fold's preprocessing is learned once.
     """
     spark = loans.sparkSession
     assigned = with_folds(keep_labelled(loans), [ROW_ID], folds, seed, stratify_by=LABEL)
     columns = ["trial", "fold", ROW_ID, "label", "probability"]
 
     def prepare(fold: int) -> TrainingSet:
-        return prepare_training(assigned.where(F.col("fold") != fold), weighted=True)
+        others = assigned.where(F.col("fold") != fold)
+        return prepare_training(others, FeatureEncoder.learn(others, measures), weighted=True)
 
     training_sets = map_concurrently(spark, prepare, range(folds))
 
     def validate(run: tuple[int, int]) -> DataFrame:
         trial, fold = run
         scored = score(training_sets[fold].fit(candidates[trial]), assigned.where(F.col("fold") == fold))
-        return checkpointed(scored.withColumns({"trial": F.lit(trial), "label": F.col(LABEL)}).select(*columns))
+        labelled = scored.withColumns({"trial": F.lit(trial), "label": F.col(LABEL)})
+        return checkpointed(labelled.select(*columns))
 
     runs = itertools.product(range(len(candidates)), range(folds))
     return stack(map_concurrently(spark, validate, runs), columns)
@@ -79,11 +86,12 @@ def assess_trials(scores: DataFrame, candidates: Sequence[ForestSettings]) -> li
     areas = sorted(curve_areas(scores, ["trial", "fold"]).collect())
     if any(area.roc_auc is None for area in areas):
         raise ValueError("A fold lacks one of the classes; use fewer folds or more rows")
-    by_trial = [[area for area in areas if area.trial == trial] for trial in range(len(candidates))]
-    return [
-        Trial(settings, sum(fold.positives + fold.negatives for fold in folds), [fold.roc_auc for fold in folds])
-        for settings, folds in zip(candidates, by_trial)
-    ]
+    trials = []
+    for number, settings in enumerate(candidates):
+        folds = [area for area in areas if area.trial == number]
+        rows_validated = sum(fold.positives + fold.negatives for fold in folds)
+        trials.append(Trial(settings, rows_validated, [fold.roc_auc for fold in folds]))
+    return trials
 
 
 def best_trial(trials: Sequence[Trial]) -> Trial:

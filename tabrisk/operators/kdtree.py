@@ -36,7 +36,8 @@ class KdTree:
             axis = np.abs(part - part.mean(axis=0)).sum(axis=0).argmax()
             rows = rows[np.lexsort((ids[rows], part[:, axis]))]
             half = len(rows) // 2
-            tree.axes[node], tree.cuts[node], tree.cut_ids[node] = axis, points[rows[half], axis], ids[rows[half]]
+            median = rows[half]
+            tree.axes[node], tree.cuts[node], tree.cut_ids[node] = axis, points[median, axis], ids[median]
             members[2 * node], members[2 * node + 1] = rows[:half], rows[half:]
         return tree
 

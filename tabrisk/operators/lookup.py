@@ -20,8 +20,10 @@ def _bytes_of(field: StructField) -> Column:
         return F.lit(_WORD_BYTES)
     if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
         content = F.array_size(value) * _WORD_BYTES
+    elif isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value)
     else:
-        content = F.octet_length(value if isinstance(kind, (StringType, BinaryType)) else value.cast("string"))
+        content = F.octet_length(value.cast("string"))
     return F.coalesce(content, F.lit(0)) + 2 * _WORD_BYTES
 
 

@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabrisk.functions.columns import constant_array
+from tabrisk.functions.columns import column, constant_array
 from tabrisk.functions.draws import DEFAULT_SEED, random_bits
 from tabrisk.session import shuffle_partitions
 from tabrisk.workspace import checkpointed
@@ -91,6 +91,6 @@ def with_random_index(
 
     sizes = dict(sliced.groupBy("_slice").count().collect())
     starts = list(accumulate((sizes.get(number, 0) for number in range(2**bits)), initial=0))
-    place = F.row_number().over(Window.partitionBy("_slice").orderBy("_draw", *key)) - 1
+    place = F.row_number().over(Window.partitionBy("_slice").orderBy("_draw", *map(column, key))) - 1
     index = F.get(constant_array(starts, "bigint"), "_slice") + place
     return sliced.withColumn(name, index).drop("_draw", "_slice")

@@ -1,7 +1,7 @@
 """Random train/test splits and folds that depend only on each row's unique key and the seed.
 
 Every row gets a 64-bit draw from its key. An exact split needs the draw at which the test side is full.
-That is found like a digit at a time, by counting rows per leading bits of the draw and looking closer
+That is found a few bits at a time, by counting rows per leading bits of the draw and looking closer
 only at the range that holds the cut. The rows themselves are never sorted or shuffled: their side is a
 comparison with a constant.
 """
@@ -16,6 +16,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tabrisk.functions.columns import column
 from tabrisk.functions.draws import DEFAULT_SEED, random_bits, random_fraction
@@ -90,11 +91,19 @@ def _find_cuts(draws: DataFrame, cut_after: Callable[[int], Sequence[int]]) -> l
     return cuts
 
 
+def _stratum(rows: DataFrame, stratify_by: str | None) -> Column:
+    """A row's class as a whole number or as text, either of which reaches Python and returns unchanged."""
+    if stratify_by is None:
+        return F.lit(0)
+    is_whole = isinstance(rows.schema[stratify_by].dataType, IntegralType)
+    return column(stratify_by).cast("bigint" if is_whole else "string")
+
+
 def _part_number(
     rows: DataFrame, draw: Column, stratify_by: str | None, cut_after: Callable[[int], Sequence[int]]
 ) -> Column:
     """The number of its stratum's cuts that lie before a row."""
-    stratum = F.lit(0) if stratify_by is None else column(stratify_by).cast("string")
+    stratum = _stratum(rows, stratify_by)
     cuts = _find_cuts(rows.select(stratum.alias("stratum"), draw.alias("draw")), cut_after)
     passed = [(stratum.eqNullSafe(cut.stratum) & (draw > cut.high)).cast("int") for cut in cuts]
     return reduce(operator.add, passed, F.lit(0))

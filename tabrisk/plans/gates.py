@@ -14,6 +14,8 @@ from tabrisk.sources.delimited import validate_records
 from tabrisk.sources.files import read_back
 from tabrisk.workspace import staged
 
+_QUARANTINE_COLUMNS = ("file_name", "line_no", "line_text", "reason", "bad_field")
+
 
 class QualityError(RuntimeError):
     """A feed failed checks that the run was told to insist on."""
@@ -24,6 +26,7 @@ def run_quality_gate(
     results_path: str,
     columns: Sequence[str] = LOAN_FIELDS,
     limits: QualityLimits = QualityLimits(),
+    *,
     enforce: bool = False,
 ) -> DataFrame:
     """Check a feed and store the results. With ``enforce``, failed checks then end the run."""
@@ -45,7 +48,7 @@ def run_quarantine(lines: DataFrame, accepted_path: str, quarantine_path: str) -
     rejected = F.col("reason").isNotNull()
     validated = validate_records(lines.where(is_record()), "line_text", LOAN_RECORD)
     with staged(validated.withColumn("line_text", F.when(rejected, F.col("line_text")))) as records:
-        quarantined = records.where(rejected).select("file_name", "line_no", "line_text", "reason", "bad_field")
+        quarantined = records.where(rejected).select(*_QUARANTINE_COLUMNS)
         write_files(records.where(~rejected).select(*LOAN_FIELDS), accepted_path)
         write_files(quarantined, quarantine_path)
     return read_back(lines.sparkSession, quarantine_path, schema=quarantined.schema)

@@ -1,4 +1,4 @@
-"""The regression jobs: profile a numeric table and fit a line to it, then value the rows without a target."""
+"""The regression jobs: profile and fit a numeric table, then value its rows without a target."""
 
 from collections.abc import Sequence
 
@@ -23,6 +23,7 @@ from tabrisk.sources.files import read_back
 from tabrisk.sources.model_input import read_model_input
 
 TARGET = "target"
+TEST_SHARE = 0.2
 
 
 def log_profile(rows: DataFrame, numeric_columns: Sequence[str]) -> None:
@@ -41,8 +42,9 @@ def run_regression(
     input_path: str,
     model_path: str,
     file_format: str = "parquet",
+    *,
     target: str = TARGET,
-    test_share: float = 0.2,
+    test_share: float = TEST_SHARE,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Log a profile of the table, fit ``target`` to its other columns on a train side, and save the model.
@@ -68,7 +70,8 @@ def run_valuation(
     """Apply a saved regression to the rows without a finite target. Returns the stored predictions."""
     spark = rows.sparkSession
     unvalued = rows.where(finite_or_null(column(target)).isNull())
-    predictions = predict(ModelRegistry(spark, model_path).load(version), unvalued).select(ROW_ID, "prediction")
+    model = ModelRegistry(spark, model_path).load(version)
+    predictions = predict(model, unvalued).select(ROW_ID, "prediction")
     with logged_stage("predict", path=output_path):
         write_files(predictions, output_path)
     return read_back(spark, output_path, schema=predictions.schema)

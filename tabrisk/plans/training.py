@@ -1,24 +1,27 @@
-"""The training jobs of the default model: split, balance, fit, report and save."""
+"""The training jobs of the default model: split, balance, fit, report and save.
+
+A model's features are the purpose and the numeric columns named in ``measures``.
+"""
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tabrisk.concurrency import map_concurrently, run_concurrently
+from tabrisk.concurrency import run_concurrently
 from tabrisk.events import log_event, log_table, logged_stage
 from tabrisk.folders import child_path
+from tabrisk.functions.columns import column
 from tabrisk.functions.draws import DEFAULT_SEED
 from tabrisk.models.features import FeatureEncoder
-from tabrisk.models.forest import ForestSettings, TrainingSet, fit_forest, prepare_training, score
+from tabrisk.models.forest import ForestSettings, TrainingSet, encoder_of, prepare_training, score
 from tabrisk.models.registry import ModelRegistry
-from tabrisk.models.tuning import Trial, assess_trials, best_trial, held_out_scores
 from tabrisk.operators.balancing import class_sizes, oversample, synthesize_minority
 from tabrisk.operators.bounded import spread
-from tabrisk.operators.cleaning import clean_loans, keep_labelled, stack
-from tabrisk.operators.evaluation import class_figures, class_report, confusion_cells, curve_areas, outcome_counts
+from tabrisk.operators.cleaning import clean_loans, keep_labelled
+from tabrisk.operators.evaluation import class_report, confusion_cells, curve_areas
 from tabrisk.operators.ordering import with_random_index
 from tabrisk.operators.splitting import TEST, TRAIN, side, with_exact_split
 from tabrisk.schemas import LABEL, LOAN_RECORD, MEASURES, PURPOSE, ROW_ID
@@ -41,9 +44,12 @@ class TrainingRun:
     roc_auc: float | None
 
 
-def read_staged_loans(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+def read_staged_loans(
+    spark: SparkSession, path: str, file_format: str = "parquet", measures: Sequence[str] = MEASURES
+) -> DataFrame:
     """What training needs of the labelled loans in a staged table."""
-    return keep_labelled(read_model_input(spark, path, file_format)).select(ROW_ID, PURPOSE, *MEASURES, LABEL)
+    labelled = keep_labelled(read_model_input(spark, path, file_format))
+    return labelled.select(ROW_ID, PURPOSE, *map(column, measures), LABEL)
 
 
 def split_by_class(loans: DataFrame, test_share: float = TEST_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -51,24 +57,26 @@ def split_by_class(loans: DataFrame, test_share: float = TEST_SHARE, seed: int =
     return with_exact_split(keep_labelled(loans), [ROW_ID], test_share, seed, stratify_by=LABEL)
 
 
-def balance(train: DataFrame, method: str, seed: int = DEFAULT_SEED) -> TrainingSet:
+def balance(
+    train: DataFrame, method: str, seed: int = DEFAULT_SEED, measures: Sequence[str] = MEASURES
+) -> TrainingSet:
     """Prepare the train side under one of ``BALANCING_METHODS``. The encoder learns from real rows only."""
     if method not in BALANCING_METHODS:
         raise ValueError(f"Unknown balancing method {method!r}; choose from {', '.join(BALANCING_METHODS)}")
-    encoder = FeatureEncoder.learn(train)
+    encoder = FeatureEncoder.learn(train, measures)
     rows, key = train, [ROW_ID]
     if method == "oversample":
         rows, key = checkpointed(oversample(train, ROW_ID, seed=seed)), ["row_index"]
     elif method == "smote":
         real = encoder.fill(train)
-        synthetic = checkpointed(synthesize_minority(real, ROW_ID, MEASURES, seed=seed))
+        synthetic = checkpointed(synthesize_minority(real, ROW_ID, measures, seed=seed))
         rows, key = real.unionByName(synthetic, allowMissingColumns=True), [ROW_ID, "synthetic_no"]
-    return prepare_training(rows, weighted=method != "none", key=key, encoder=encoder)
+    return prepare_training(rows, encoder, weighted=method != "none", key=key)
 
 
 def _report_and_save(model: PipelineModel, sided: DataFrame, model_path: str) -> TrainingRun:
     spark = sided.sparkSession
-    scores = checkpointed(score(model, spread(sided)).drop(PURPOSE, *MEASURES))
+    scores = checkpointed(score(model, spread(sided)).drop(*encoder_of(model).input_columns()))
     test = side(scores, TEST).withColumnRenamed(LABEL, "label")
     version, (areas,), *_ = run_concurrently(
         spark,
@@ -86,14 +94,17 @@ def run_training(
     model_path: str,
     method: str = "weights",
     settings: ForestSettings = LARGE_FOREST,
+    *,
     test_share: float = TEST_SHARE,
     file_format: str = "parquet",
+    measures: Sequence[str] = MEASURES,
 ) -> TrainingRun:
     """Split by class, balance the train side only, fit a forest, log its test figures and save it."""
+    loans = read_staged_loans(spark, staged_path, file_format, measures)
     with logged_stage("split"):
-        sided = split_by_class(read_staged_loans(spark, staged_path, file_format), test_share, settings.seed)
+        sided = split_by_class(loans, test_share, settings.seed)
     with logged_stage("balance", method=method):
-        training_set = balance(side(sided, TRAIN), method, settings.seed)
+        training_set = balance(side(sided, TRAIN), method, settings.seed, measures)
     with logged_stage("fit", **asdict(settings)):
         model = training_set.fit(settings)
     return _report_and_save(model, sided, model_path)
@@ -104,28 +115,34 @@ def run_training_balanced_first(
     staged_path: str,
     model_path: str,
     settings: ForestSettings = ForestSettings(),
+    *,
     test_share: float = TEST_SHARE,
     file_format: str = "parquet",
+    measures: Sequence[str] = MEASURES,
 ) -> TrainingRun:
     """Oversample defaults, then split, fit, report and save.
 
     Copies of one loan land on both sides, which flatters the test figures. For honest ones use
     ``run_training`` with the method "oversample".
     """
-    loans = read_staged_loans(spark, staged_path, file_format)
+    loans = read_staged_loans(spark, staged_path, file_format, measures)
     with logged_stage("balance", method="oversample"):
         balanced = checkpointed(oversample(loans, ROW_ID, seed=settings.seed))
         log_event("class_sizes", before=class_sizes(loans), after=class_sizes(balanced))
     with logged_stage("split"):
         sided = with_exact_split(balanced, ["row_index"], test_share, settings.seed)
     with logged_stage("fit", **asdict(settings)):
-        model = prepare_training(side(sided, TRAIN), weighted=False, key=["row_index"]).fit(settings)
+        train = side(sided, TRAIN)
+        encoder = FeatureEncoder.learn(train, measures)
+        model = prepare_training(train, encoder, weighted=False, key=["row_index"]).fit(settings)
     return _report_and_save(model, sided, model_path)
 
 
-def stage_training_loans(spark: SparkSession, input_path: str, staged_path: str) -> None:
+def stage_training_loans(
+    spark: SparkSession, input_path: str, staged_path: str, schema: StructType = LOAN_RECORD
+) -> None:
     """Clean loan CSV files and store them as Parquet, with a ``row_id`` that follows from their contents."""
-    cleaned = checkpointed(clean_loans(read_files(spark, input_path, "csv", LOAN_RECORD)))
+    cleaned = checkpointed(clean_loans(read_files(spark, input_path, "csv", schema)))
     write_files(with_random_index(cleaned, cleaned.columns, name=ROW_ID), staged_path)
 
 
@@ -135,65 +152,14 @@ def run_csv_to_model(
     staged_path: str,
     model_path: str,
     settings: ForestSettings = ForestSettings(),
+    *,
+    schema: StructType = LOAN_RECORD,
+    measures: Sequence[str] = MEASURES,
 ) -> TrainingRun:
     """Both halves in one run: stage the cleaned CSV files, then train a class-weighted forest on them."""
     with logged_stage("stage", path=staged_path):
-        stage_training_loans(spark, input_path, staged_path)
-    return run_training(spark, staged_path, model_path, "weights", settings)
-
-
-def compare_balancing_methods(
-    loans: DataFrame, settings: ForestSettings = ForestSettings(), test_share: float = TEST_SHARE
-) -> DataFrame:
-    """One row per balancing method: how an otherwise equal forest does on the same test side."""
-    sided = split_by_class(loans.select(ROW_ID, PURPOSE, *MEASURES, LABEL), test_share, settings.seed)
-    by = ["method", "train_rows"]
-    columns = [*by, "label", "probability", "prediction"]
-
-    def test_scores(method: str) -> DataFrame:
-        training_set = balance(side(sided, TRAIN), method, settings.seed)
-        scored = score(training_set.fit(settings), side(sided, TEST)).withColumnRenamed(LABEL, "label")
-        labels = {"method": F.lit(method), "train_rows": F.lit(training_set.size).cast("bigint")}
-        return checkpointed(scored.withColumns(labels).select(*columns))
-
-    scores = stack(map_concurrently(loans.sparkSession, test_scores, BALANCING_METHODS), columns)
-    defaults = class_figures(1)
-    return outcome_counts(scores, by).join(curve_areas(scores, by), by).select(
-        *by,
-        (F.col("positives") + F.col("negatives")).alias("test_rows"),
-        defaults["support"].alias("test_defaults"),
-        defaults["predicted"].alias("flagged"),
-        defaults["correct"].alias("caught"),
-        defaults["precision"].alias("precision"),
-        defaults["recall"].alias("recall"),
-        "roc_auc",
-    )
-
-
-def run_cross_validation(
-    loans: DataFrame, settings: ForestSettings = ForestSettings(), folds: int = 5
-) -> DataFrame:
-    """Every labelled loan's ``fold`` and held-out ``probability``. Logs each fold's ROC AUC and the mean."""
-    scores = held_out_scores(loans, [settings], folds, settings.seed)
-    (trial,) = assess_trials(scores, [settings])
-    log_event("cross_validation", fold_roc_auc=trial.fold_roc_auc, mean_roc_auc=trial.mean_roc_auc)
-    return scores.select(ROW_ID, F.col("label").alias(LABEL), "fold", "probability")
-
-
-def run_search(
-    loans: DataFrame,
-    model_path: str,
-    candidates: Sequence[ForestSettings],
-    folds: int = 3,
-    seed: int = DEFAULT_SEED,
-) -> list[Trial]:
-    """Cross-validate every candidate, then refit the best on all labelled loans and save it."""
-    with logged_stage("search", candidates=len(candidates), folds=folds):
-        trials = assess_trials(held_out_scores(loans, candidates, folds, seed), candidates)
-    best = best_trial(trials)
-    with logged_stage("refit", mean_roc_auc=best.mean_roc_auc, **asdict(best.settings)):
-        ModelRegistry(loans.sparkSession, model_path).save(fit_forest(loans, best.settings, weighted=True))
-    return trials
+        stage_training_loans(spark, input_path, staged_path, schema)
+    return run_training(spark, staged_path, model_path, "weights", settings, measures=measures)
 
 
 def export_training_data(

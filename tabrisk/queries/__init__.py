@@ -1,6 +1,6 @@
 """Ready-made runs over a data folder of the lender's tables.
 
 Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. Queries that store
-something do so in a new folder of the shared workspace. Where plain SQL can state the result, a
-``*_SQL`` constant beside the query does so in DuckDB's dialect, and the tests compare the two.
+something do so in a new folder of the shared workspace. Where plain SQL can state the result, a file in
+the folder ``sql`` does so, and the tests compare the two.
 """

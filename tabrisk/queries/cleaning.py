@@ -2,16 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabrisk.operators.cleaning import clean_as_written, clean_loans, drop_incomplete, fill_missing, keep_latest
-from tabrisk.operators.conversion import convert_text
-from tabrisk.queries.common import (
-    CLEANED_LOANS_SQL,
-    LOAN_FIELDS_SQL,
-    cleaned_loans,
-    real_purposes_sql,
-    typed_loans_sql,
+from tabrisk.operators.cleaning import (
+    clean_as_written,
+    clean_loans,
+    drop_incomplete,
+    fill_missing,
+    keep_latest,
 )
-from tabrisk.schemas import LOAN_FEED, LOAN_FIELDS, LOAN_RECORD, RATE
+from tabrisk.operators.conversion import convert_text
+from tabrisk.queries.common import cleaned_loans
+from tabrisk.schemas import LOAN_FIELDS, LOAN_RECORD, RATE
 from tabrisk.sources.tables import load_table
 
 ESSENTIAL_COLUMNS = ("id", "purpose", "installment", "int_rate", "not_fully_paid")
@@ -30,63 +30,31 @@ def clean_basic(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_as_written(load_table(spark, data_dir, "loans"))
 
 
-CLEAN_BASIC_SQL = "SELECT DISTINCT * FROM loans WHERE purpose <> 'null'"
-
-
 def clean_robust(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct loans that have a real purpose, with that purpose normalised."""
     return cleaned_loans(spark, data_dir)
 
 
-CLEAN_ROBUST_SQL = f"SELECT * FROM {CLEANED_LOANS_SQL}"
-
-
 def clean_merge_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Robust cleaning that also merges rows differing only in spelling, so a second run changes nothing."""
     return clean_loans(load_table(spark, data_dir, "loans"), merge_spellings=True)
 
 
-CLEAN_MERGE_SPELLINGS_SQL = f"SELECT DISTINCT * FROM {real_purposes_sql('loans')}"
-
-
 def dedup_latest_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of each loan."""
     return keep_latest(load_table(spark, data_dir, "loans"), "id", "updated_at")
 
 
-_LATEST_FIRST = ", ".join(f"{name} DESC NULLS LAST" for name in ["updated_at", *LOAN_FEED.names])
-DEDUP_LATEST_BY_ID_SQL = f"""
-    SELECT * FROM loans WHERE id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY {_LATEST_FIRST}) = 1"""
-
-
 def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine loan fields of the loans whose essential columns are all filled."""
     return drop_incomplete(load_table(spark, data_dir, "loans"), ESSENTIAL_COLUMNS).select(*LOAN_FIELDS)
 
 
-DROP_INCOMPLETE_ROWS_SQL = f"""
-    SELECT {LOAN_FIELDS_SQL} FROM loans
-    WHERE id IS NOT NULL AND purpose IS NOT NULL AND not_fully_paid IS NOT NULL
-      AND NOT isnan(installment) AND NOT isnan(int_rate)"""
-
-
 def fill_numeric_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine loan fields with a default in place of each missing measure, and how many were filled."""
     return fill_missing(load_table(spark, data_dir, "loans").select(*LOAN_FIELDS), MEASURE_DEFAULTS)
 
 
-FILL_NUMERIC_DEFAULTS_SQL = f"""
-    SELECT id, purpose,
-           {", ".join(f"if(NOT isnan(l.{m}), l.{m}, {value}) AS {m}" for m, value in MEASURE_DEFAULTS.items())},
-           not_fully_paid,
-           {" + ".join(f"if(NOT isnan(l.{m}), 0, 1)" for m in MEASURE_DEFAULTS)} AS filled_count
-    FROM loans l"""
-
-
 def cast_text_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-keyed loans with their numbers converted, and percent rates turned into fractions."""
     return convert_text(load_table(spark, data_dir, "loan_intake"), LOAN_RECORD, [RATE])
-
-
-CAST_TEXT_FIELDS_SQL = f"SELECT * FROM {typed_loans_sql('loan_intake', 'mixed')}"

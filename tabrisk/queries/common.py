@@ -1,4 +1,4 @@
-"""Inputs and result helpers that several queries share, with their counterparts in SQL."""
+"""Inputs and result helpers that several queries share."""
 
 from collections.abc import Iterable, Sequence
 
@@ -8,7 +8,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tabrisk.operators.cleaning import clean_loans
-from tabrisk.schemas import DOUBLE, INT, LOAN_FIELDS, LOAN_RECORD, RATE
 from tabrisk.sources.archive import restore_csv_files
 from tabrisk.sources.tables import load_table
 from tabrisk.workspace import new_folder
@@ -31,67 +30,3 @@ def report_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema:
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
-
-
-def number_sql(text: str, sql_type: str) -> str:
-    """SQL for strictly reading ``text`` as a number."""
-    pattern = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?" if sql_type == "DOUBLE" else "[+-]?[0-9]+"
-    trimmed = f"trim({text}, ' ')"
-    return f"CASE WHEN regexp_full_match({trimmed}, '{pattern}') THEN TRY_CAST({trimmed} AS {sql_type}) END"
-
-
-def typed_loans_sql(source: str, rates: str) -> str:
-    """SQL that types the nine text fields of ``source``. ``rates`` are "text", "fractions" or "mixed"."""
-    types = {INT: "INTEGER", DOUBLE: "DOUBLE"}
-    fields = {f.name: number_sql(f.name, types[f.dataType]) for f in LOAN_RECORD if f.dataType in types}
-    if rates == "text":
-        del fields[RATE]
-    elif rates == "mixed":
-        number = number_sql("replace(int_rate, '%', '')", "DOUBLE")
-        fields[RATE] = f"{number} / if(contains(int_rate, '%'), 100, 1)"
-    return f"(SELECT * REPLACE ({', '.join(f'{sql} AS {name}' for name, sql in fields.items())}) FROM {source})"
-
-
-def real_purposes_sql(source: str) -> str:
-    """SQL for the rows of ``source`` with a real purpose, normalised."""
-    return f"""(SELECT * FROM (SELECT * REPLACE ({PURPOSE_SQL} AS purpose) FROM {source})
-                WHERE purpose NOT IN ('', 'null'))"""
-
-
-def cleaned_sql(source: str) -> str:
-    """SQL for the robust cleaning of ``source``."""
-    return real_purposes_sql(f"(SELECT DISTINCT * FROM {source})")
-
-
-def rounded_rate_sql(decimals: int) -> str:
-    """An SQL aggregate: the default rate, rounded half up in whole-number arithmetic."""
-    scale, defaults = 10**decimals, "sum(not_fully_paid)"
-    return f"sign({defaults}) * ((2 * {scale} * abs({defaults}) + count(*)) // (2 * count(*))) / {scale}e0"
-
-
-def watched_features_sql(source: str) -> str:
-    """SQL for the risk features of the watched purposes in ``source``."""
-    return f"""
-        SELECT *, log_annual_inc / nullif(installment, 0) AS income_to_installment_ratio,
-               {RATE_BAND_SQL} AS int_rate_category, {HIGH_RISK_SQL} AS high_risk_borrower
-        FROM {source} WHERE purpose IN ('educational', 'small_business')"""
-
-
-LOAN_FIELDS_SQL = ", ".join(LOAN_FIELDS)
-PURPOSE_SQL = "trim(lower(purpose), ' ')"
-RATE_BAND_SQL = "CASE WHEN int_rate < 0.1 THEN 'low' WHEN int_rate < 0.15 THEN 'medium' ELSE 'high' END"
-HIGH_RISK_SQL = "CASE WHEN dti > 20 OR fico < 700 OR revol_util > 80 THEN 1 ELSE 0 END"
-CLEANED_LOANS_SQL = cleaned_sql("loans")
-RATE_WITH_COUNTS_SQL = (
-    f"{rounded_rate_sql(4)} AS default_rate, sum(not_fully_paid)::BIGINT AS num_defaults, count(*) AS num_loans"
-)
-
-# The archived records with their place, their number of fields and the nine fields as text.
-CSV_RECORDS_SQL = f"""(
-    SELECT file_name, line_no, line_text, len(fields) AS field_count,
-           {", ".join(f"nullif(fields[{place}], '') AS {name}" for place, name in enumerate(LOAN_FIELDS, 1))}
-    FROM (SELECT *, [if(f LIKE '"%"', replace(f[2:-2], '""', '"'), f)
-                     FOR f IN regexp_extract_all(',' || line_text, ',((?:"[^"]*")+|[^,]*)', 1)] AS fields
-          FROM loan_csv_lines WHERE line_no <> 1 AND trim(line_text, ' ') <> ''))"""
-CSV_TEXT_SQL = f"(SELECT {LOAN_FIELDS_SQL} FROM {CSV_RECORDS_SQL})"
-CSV_LOANS_SQL = typed_loans_sql(CSV_TEXT_SQL, "fractions")

@@ -10,19 +10,12 @@ from tabrisk.operators.cleaning import keep_labelled, normalize_category
 from tabrisk.operators.encoding import CategoryNumbering, TargetEncoding, indicator_names, merge_rare, one_hot
 from tabrisk.operators.scaling import Standardizer
 from tabrisk.plans.scoring import distinct_applications
-from tabrisk.queries.common import PURPOSE_SQL
 from tabrisk.schemas import APPLICATION_ID, LABEL, MEASURES, PURPOSE, ROW_ID
 from tabrisk.sinks.files import write_files
 from tabrisk.sources.files import read_back
 from tabrisk.sources.tables import load_table
 from tabrisk.workspace import new_folder
 
-_WITH_PURPOSES = f"""
-    WITH normalized AS (SELECT * REPLACE ({PURPOSE_SQL} AS purpose) FROM staged_loans),
-    staged AS (SELECT *, (SELECT coalesce(list_sort(list(DISTINCT purpose)), []) FROM normalized
-                          WHERE purpose IS NOT NULL) AS purposes
-               FROM normalized)"""
-
 
 def one_hot_purpose(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the staged loans with one 0/1 column per purpose, and return these columns packed in an array."""
@@ -39,11 +32,6 @@ def one_hot_purpose(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed.withColumn("hot_column", F.get(names, F.array_position("indicators", 1).cast("int") - 1))
 
 
-ONE_HOT_PURPOSE_SQL = f"""{_WITH_PURPOSES}
-    SELECT row_id, [if(p = purpose, 1, 0) FOR p IN purposes] AS indicators, 'purpose_' || purpose AS hot_column
-    FROM staged"""
-
-
 def one_hot_sparse_broker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged loan's broker as a sparse vector, under a numbering that is stored for later data."""
     loans = load_table(spark, data_dir, "staged_loans").select(ROW_ID, "broker_id")
@@ -51,24 +39,12 @@ def one_hot_sparse_broker(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbering.apply(loans).select(ROW_ID, "broker_id", "vector_size", "hot_index")
 
 
-ONE_HOT_SPARSE_BROKER_SQL = """
-    SELECT row_id, broker_id, count(DISTINCT broker_id) OVER () AS vector_size,
-           if(broker_id IS NULL, NULL, dense_rank() OVER (ORDER BY broker_id NULLS LAST) - 1) AS hot_index
-    FROM staged_loans"""
-
-
 def rare_purposes_to_other(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged loan's purpose, with those under 1% of the rows merged into "other"."""
     loans = load_table(spark, data_dir, "staged_loans").select(ROW_ID, PURPOSE)
     return merge_rare(normalize_category(loans), PURPOSE, min_share=0.01)
 
 
-RARE_PURPOSES_TO_OTHER_SQL = f"""
-    SELECT row_id, if(was_rare, 'other', p) AS purpose, was_rare
-    FROM (SELECT *, p IS NOT NULL AND 100 * count(*) OVER (PARTITION BY p) < count(p) OVER () AS was_rare
-          FROM (SELECT row_id, {PURPOSE_SQL} AS p FROM staged_loans))"""
-
-
 def target_encode_broker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application's broker as a smoothed default rate, learned from the staged loans and stored."""
     loans = load_table(spark, data_dir, "staged_loans")
@@ -78,16 +54,6 @@ def target_encode_broker(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select(APPLICATION_ID, "broker_id", "train_rows", "encoded")
 
 
-TARGET_ENCODE_BROKER_SQL = """
-    WITH learning AS (SELECT * FROM staged_loans WHERE not_fully_paid IN (0, 1))
-    SELECT application_id, broker_id, coalesce(n, 0) AS train_rows,
-           (coalesce(defaults, 0) + 20 * (SELECT avg(not_fully_paid) FROM learning)) / (train_rows + 20)
-               AS encoded
-    FROM (SELECT DISTINCT application_id, broker_id FROM applications)
-    LEFT JOIN (SELECT broker_id, count(*) AS n, sum(not_fully_paid) AS defaults FROM learning GROUP BY ALL)
-    USING (broker_id)"""
-
-
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged loan's measures scaled to mean 0 and deviation 1, by figures stored for later data."""
     loans = load_table(spark, data_dir, "staged_loans").select(ROW_ID, *MEASURES)
@@ -96,17 +62,6 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaler.apply(loans)
 
 
-_SCALED_MEASURES = ", ".join(
-    f"""CASE WHEN min({m}) OVER () < max({m}) OVER () THEN ({m} - avg({m}) OVER ()) / stddev_samp({m}) OVER ()
-             WHEN {m} IS NOT NULL THEN 0 END AS {m}"""
-    for m in MEASURES
-)
-STANDARDIZE_FEATURES_SQL = f"""
-    SELECT row_id, {_SCALED_MEASURES}
-    FROM (SELECT row_id, {", ".join(f"if(isfinite({m}), {m}::DOUBLE, NULL) AS {m}" for m in MEASURES)}
-          FROM staged_loans)"""
-
-
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled loan's label and feature vector, with 0 for a missing measure.
 
@@ -116,10 +71,3 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     encoder = FeatureEncoder.of(dict.fromkeys(MEASURES, 0.0), list_purposes(loans))
     log_event("feature_names", names=encoder.feature_names())
     return encoder.with_features(keep_labelled(loans)).select(ROW_ID, F.col(LABEL).alias("label"), FEATURES)
-
-
-FEATURE_MATRIX_SQL = f"""{_WITH_PURPOSES}
-    SELECT row_id, not_fully_paid AS label,
-           [{", ".join(f"if(isfinite({m}), {m}::DOUBLE, 0)" for m in MEASURES)}]
-               || [if(p = purpose, 1e0, 0e0) FOR p IN purposes] AS features
-    FROM staged WHERE not_fully_paid IN (0, 1)"""

@@ -16,9 +16,6 @@ from tabrisk.sources.tables import load_table
 
 SCORECARD = ("scorecard",)
 
-_VERDICTS = "(SELECT * FROM backtest_scores WHERE label IN (0, 1) AND prediction IN (0, 1))"
-_RANKED = "(SELECT * FROM backtest_scores WHERE label IN (0, 1) AND isfinite(probability))"
-
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "backtest_scores")
@@ -29,53 +26,16 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return confusion_cells(_scores(spark, data_dir), SCORECARD)
 
 
-CONFUSION_MATRIX_SQL = " UNION ALL ".join(
-    f"""SELECT scorecard, {actual} AS label, {predicted} AS prediction,
-               count(*) FILTER (v.label = {actual} AND v.prediction = {predicted}) AS row_count
-        FROM {_VERDICTS} v GROUP BY scorecard"""
-    for actual in (0, 1)
-    for predicted in (0, 1)
-)
-
-
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scorecard's precision, recall, F1 and support per class, with accuracy and averages."""
     return class_report(_scores(spark, data_dir), SCORECARD)
 
 
-CLASSIFICATION_REPORT_SQL = f"""
-    WITH classes AS (
-        SELECT scorecard, class,
-               coalesce(avg((label = class)::INT) FILTER (prediction = class), 0) AS p,
-               coalesce(avg((prediction = class)::INT) FILTER (label = class), 0) AS r,
-               if(p + r = 0, 0, 2 * p * r / (p + r)) AS f, count(*) FILTER (label = class) AS n
-        FROM (SELECT *, unnest([0, 1]) AS class FROM {_VERDICTS}) GROUP BY scorecard, class)
-    SELECT scorecard, class::VARCHAR AS entry, p AS "precision", r AS recall, f AS f1, n AS support FROM classes
-    UNION ALL
-    SELECT scorecard, 'macro avg', avg(p), avg(r), avg(f), sum(n)::BIGINT FROM classes GROUP BY scorecard
-    UNION ALL
-    SELECT scorecard, 'weighted avg', sum(p * n) / sum(n), sum(r * n) / sum(n), sum(f * n) / sum(n),
-           sum(n)::BIGINT
-    FROM classes GROUP BY scorecard
-    UNION ALL
-    SELECT scorecard, 'accuracy', avg(correct), avg(correct), avg(correct), count(*)
-    FROM (SELECT scorecard, (label = prediction)::INT AS correct FROM {_VERDICTS}) GROUP BY scorecard"""
-
-
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scorecard's exact area under the ROC curve."""
     return curve_areas(_scores(spark, data_dir), SCORECARD).drop("pr_auc")
 
 
-ROC_AUC_SQL = f"""
-    SELECT scorecard, count(*) FILTER (label = 1) AS positives, count(*) FILTER (label = 0) AS negatives,
-           (sum(mid_rank * label) - positives * (positives + 1) / 2) / nullif(positives * negatives, 0)
-               AS roc_auc
-    FROM (SELECT *, (rank() OVER upwards + count(*) OVER upwards) / 2 AS mid_rank FROM {_RANKED}
-          WINDOW upwards AS (PARTITION BY scorecard ORDER BY probability))
-    GROUP BY scorecard"""
-
-
 def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scorecard's area under the ROC curve to within 0.0012, from one pass."""
     return estimate_roc_auc(_scores(spark, data_dir), SCORECARD)
@@ -84,15 +44,8 @@ def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def pr_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scorecard's average precision, the measure that suits rare defaults."""
     row_count = (F.col("positives") + F.col("negatives")).alias("row_count")
-    return curve_areas(_scores(spark, data_dir), SCORECARD).select(*SCORECARD, row_count, "positives", "pr_auc")
-
-
-PR_AUC_SQL = f"""
-    SELECT scorecard, count(*) AS row_count, count(*) FILTER (label = 1) AS positives,
-           avg(precision_here) FILTER (label = 1) AS pr_auc
-    FROM (SELECT *, avg(label) OVER (PARTITION BY scorecard ORDER BY probability DESC) AS precision_here
-          FROM {_RANKED})
-    GROUP BY scorecard"""
+    areas = curve_areas(_scores(spark, data_dir), SCORECARD)
+    return areas.select(*SCORECARD, row_count, "positives", "pr_auc")
 
 
 def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,21 +53,6 @@ def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return threshold_points(_scores(spark, data_dir), SCORECARD)
 
 
-THRESHOLD_CURVE_SQL = f"""
-    SELECT DISTINCT scorecard, probability AS threshold,
-           (sum(label) OVER above)::BIGINT AS true_positives,
-           (sum(1 - label) OVER above)::BIGINT AS false_positives,
-           avg(label) OVER above AS "precision",
-           true_positives / nullif(sum(label) OVER whole, 0) AS recall,
-           false_positives / nullif(sum(1 - label) OVER whole, 0) AS false_positive_rate
-    FROM {_RANKED}
-    WINDOW above AS (PARTITION BY scorecard ORDER BY probability DESC), whole AS (PARTITION BY scorecard)"""
-
-
 def mean_squared_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scorecard's mean squared difference between label and probability."""
     return squared_error(keep_labelled(_scores(spark, data_dir), "label"), "label", "probability", SCORECARD)
-
-
-MEAN_SQUARED_ERROR_SQL = f"""
-    SELECT scorecard, count(*) AS row_count, avg((label - probability) ** 2) AS mse FROM {_RANKED} GROUP BY ALL"""

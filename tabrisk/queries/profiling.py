@@ -9,8 +9,8 @@ from tabrisk.operators.profiling import approximate_quartiles, column_overview,
 from tabrisk.operators.quality import check_deliveries
 from tabrisk.plans.gates import run_quality_gate
 from tabrisk.plans.loan_etl import run_measured_cleaning
-from tabrisk.queries.common import CSV_RECORDS_SQL, PURPOSE_SQL, number_sql, report_table, typed_loans_sql
-from tabrisk.schemas import DOUBLE, INT, LABEL, LOAN_FEED, LOAN_FIELDS, LOAN_RECORD, MEASURES, PURPOSE, RATE, ROW_ID
+from tabrisk.queries.common import report_table
+from tabrisk.schemas import LABEL, LOAN_RECORD, MEASURES, PURPOSE, RATE, ROW_ID
 from tabrisk.sources.archive import is_record
 from tabrisk.sources.delimited import parse_records
 from tabrisk.sources.tables import load_table
@@ -19,38 +19,21 @@ from tabrisk.workspace import new_folder
 NUMERIC_FIELDS = (*MEASURES, LABEL)
 COUNTED_COLUMNS = (PURPOSE, LABEL, "broker_id")
 
-_VALUES_SQL = {
-    f.name: f"count(*) FILTER (NOT isnan({f.name}))" if f.dataType == DOUBLE else f"count({f.name})"
-    for f in LOAN_FEED
-}
-_NULL_SHARE_SQL = {name: f"(count(*) - {sql}) / nullif(count(*), 0)" for name, sql in _VALUES_SQL.items()}
-
 
 def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five appraisals."""
     return first_rows(load_table(spark, data_dir, "appraisals"), [ROW_ID])
 
 
-HEAD_ROWS_SQL = "SELECT * FROM appraisals ORDER BY row_id LIMIT 5"
-
-
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summary statistics of the raw feed's numeric fields."""
     return describe(load_table(spark, data_dir, "loans"), NUMERIC_FIELDS)
 
 
-DESCRIBE_NUMERIC_SQL = " UNION ALL ".join(
-    f"""SELECT '{name}' AS column_name, count(v) AS value_count, avg(v) AS mean, stddev_samp(v) AS std,
-               min(v) AS minimum, quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50,
-               quantile_cont(v, 0.75) AS p75, max(v) AS maximum
-        FROM (SELECT {name}::DOUBLE AS v FROM loans) WHERE isfinite(v)"""
-    for name in NUMERIC_FIELDS
-)
-
-
 def quartiles_by_purpose_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of each measure per purpose, over the raw feed."""
-    return approximate_quartiles(keep_real_category(load_table(spark, data_dir, "loans")), [PURPOSE], MEASURES)
+    loans = keep_real_category(load_table(spark, data_dir, "loans"))
+    return approximate_quartiles(loans, [PURPOSE], MEASURES)
 
 
 def table_info(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,75 +41,27 @@ def table_info(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_overview(load_table(spark, data_dir, "loans"))
 
 
-TABLE_INFO_SQL = " UNION ALL ".join(
-    f"""SELECT '{f.name}' AS column_name, {number} AS column_no, '{f.dataType.simpleString()}' AS data_type,
-               {_VALUES_SQL[f.name]} AS non_null, {_NULL_SHARE_SQL[f.name]} AS null_share
-        FROM loans"""
-    for number, f in enumerate(LOAN_FEED, 1)
-)
-
-
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked value counts of the raw feed's purpose, label and broker."""
     return count_values(load_table(spark, data_dir, "loans"), COUNTED_COLUMNS)
 
 
-VALUE_COUNTS_SQL = " UNION ALL ".join(
-    f"""SELECT '{name}' AS column_name, {name}::VARCHAR AS value_text, count(*) AS row_count,
-               row_number() OVER (ORDER BY count(*) DESC, {name}::VARCHAR) AS value_rank
-        FROM loans WHERE {name} IS NOT NULL GROUP BY {name}"""
-    for name in COUNTED_COLUMNS
-)
-
-
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored results of checking the raw feed's row count and null shares."""
     return run_quality_gate(load_table(spark, data_dir, "loans"), new_folder(spark, "quality"))
 
 
-QUALITY_GATE_SQL = """
-    SELECT 'row_count' AS check_name, count(*)::DOUBLE AS observed, 1000e0 AS threshold,
-           count(*) >= 1000 AS passed
-    FROM loans""" + "".join(
-    f""" UNION ALL SELECT 'null_share_{name}', {_NULL_SHARE_SQL[name]} AS share, 0.02e0,
-                          coalesce(share <= 0.02e0, false) FROM loans"""
-    for name in LOAN_FIELDS
-)
-
-
 def quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered CSV file's record count and null shares, to find the broken deliveries."""
     lines = load_table(spark, data_dir, "loan_csv_lines")
     return check_deliveries(parse_records(lines, "line_text", LOAN_RECORD), is_record())
 
 
-QUALITY_BY_FILE_SQL = f"""
-    SELECT file_name, coalesce(records, 0) AS record_count, no_purpose_share, no_label_share,
-           coalesce(no_purpose_share <= 0.2e0 AND no_label_share <= 0.2e0, false) AS passed
-    FROM (SELECT DISTINCT file_name FROM loan_csv_lines)
-    LEFT JOIN (SELECT file_name, count(*) AS records,
-                      count(*) FILTER (coalesce({PURPOSE_SQL}, '') IN ('', 'null')) / records AS no_purpose_share,
-                      count(*) FILTER (not_fully_paid IS NULL) / records AS no_label_share
-               FROM {typed_loans_sql(CSV_RECORDS_SQL, "fractions")} GROUP BY file_name) USING (file_name)"""
-
-
 def conversion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many hand-keyed values of each numeric field are blank, plain, percents or unreadable."""
     return audit_conversion(load_table(spark, data_dir, "loan_intake"), LOAN_RECORD, [RATE])
 
 
-_PERCENT_RATES = f"""count({number_sql("replace(int_rate, '%', '')", "DOUBLE")}) FILTER (contains(int_rate, '%'))"""
-CONVERSION_AUDIT_SQL = " UNION ALL ".join(
-    f"""SELECT '{name}' AS column_name, count(*) FILTER (coalesce(trim({name}, ' '), '') = '') AS blank_rows,
-               count({number_sql(name, "INTEGER" if LOAN_RECORD[name].dataType == INT else "DOUBLE")})
-                   AS plain_rows,
-               {_PERCENT_RATES if name == RATE else "0::BIGINT"} AS percent_rows,
-               count(*) - blank_rows - plain_rows - percent_rows AS failed_rows
-        FROM loan_intake"""
-    for name in NUMERIC_FIELDS
-)
-
-
 def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cleaned loans and return the run's row counts, default rate and duration."""
     metrics = run_measured_cleaning(load_table(spark, data_dir, "loans"), new_folder(spark, "cleaned"))

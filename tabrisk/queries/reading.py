@@ -8,8 +8,8 @@ from tabrisk.formats import FILE_FORMATS
 from tabrisk.operators.cleaning import stack
 from tabrisk.operators.conversion import infer_column_types
 from tabrisk.plans.gates import run_quarantine
-from tabrisk.queries.common import CSV_LOANS_SQL, CSV_RECORDS_SQL, CSV_TEXT_SQL, number_sql, restored_deliveries
-from tabrisk.schemas import BRANCH_RECORD, INT, LEDGER, LOAN_FIELDS, LOAN_RECORD, TEXT
+from tabrisk.queries.common import restored_deliveries
+from tabrisk.schemas import BRANCH_RECORD, LEDGER, LOAN_RECORD
 from tabrisk.sinks.files import write_files
 from tabrisk.sources.delimited import CsvDialect, parse_files
 from tabrisk.sources.files import read_back, read_csv_text, read_files
@@ -24,30 +24,16 @@ def csv_read_declared(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_files(spark, restored_deliveries(spark, data_dir), "csv", LOAN_RECORD)
 
 
-CSV_READ_DECLARED_SQL = f"SELECT * FROM {CSV_LOANS_SQL}"
-
-
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sound delivered records and the malformed ones apart, and return the malformed ones."""
     lines = load_table(spark, data_dir, "loan_csv_lines")
     return run_quarantine(lines, new_folder(spark, "accepted"), new_folder(spark, "quarantine"))
 
 
-_FIRST_BAD_FIELD = " ".join(
-    f"WHEN {f.name} IS NOT NULL AND {number_sql(f.name, 'INTEGER' if f.dataType == INT else 'DOUBLE')} IS NULL"
-    f" THEN '{f.name}'"
-    for f in LOAN_RECORD
-    if f.dataType != TEXT
-)
-CSV_QUARANTINE_SQL = f"""
-    SELECT file_name, line_no, line_text, if(field_count = 9, 'bad_number', 'field_count') AS reason,
-           CASE WHEN field_count <> 9 THEN NULL {_FIRST_BAD_FIELD} END AS bad_field
-    FROM {CSV_RECORDS_SQL} WHERE field_count <> 9 OR bad_field IS NOT NULL"""
-
-
 def csv_read_multiline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the branches' semicolon-separated exports, whose notes may span lines."""
-    return parse_files(load_table(spark, data_dir, "branch_exports"), "file_text", BRANCH_RECORD, BRANCH_DIALECT)
+    exports = load_table(spark, data_dir, "branch_exports")
+    return parse_files(exports, "file_text", BRANCH_RECORD, BRANCH_DIALECT)
 
 
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,19 +41,6 @@ def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_column_types(read_csv_text(spark, restored_deliveries(spark, data_dir)))
 
 
-CSV_INFER_TYPES_SQL = f"WITH records AS {CSV_TEXT_SQL} " + " UNION ALL ".join(
-    f"""SELECT {number} AS column_no, '{name}' AS column_name,
-               CASE count({name}) WHEN 0 THEN 'string'
-                    WHEN count({number_sql(name, "INTEGER")}) THEN 'int'
-                    WHEN count({number_sql(name, "BIGINT")}) THEN 'bigint'
-                    WHEN count({number_sql(name, "DOUBLE")}) THEN 'double'
-                    ELSE 'string' END AS inferred_type,
-               count({name}) AS non_null
-        FROM records"""
-    for number, name in enumerate(LOAN_FIELDS, 1)
-)
-
-
 def format_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ledger in each file format, and return control totals of what each gives back."""
     ledger = load_table(spark, data_dir, "amounts")
@@ -86,10 +59,3 @@ def format_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
     totals = map_concurrently(spark, totals_after, FILE_FORMATS)
     return stack(totals, totals[0].columns)
-
-
-FORMAT_ROUND_TRIP_SQL = f"""
-    SELECT unnest({list(FILE_FORMATS)}) AS file_format, count(*) AS row_count,
-           count(DISTINCT id) AS distinct_ids, count(*) FILTER (name <> '') AS named_rows,
-           coalesce(sum(length(name)), 0)::BIGINT AS name_chars, coalesce(sum(amount), 0)::BIGINT AS amount_sum
-    FROM amounts"""

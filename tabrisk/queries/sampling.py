@@ -56,12 +56,6 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_class_weights(_staged(spark, data_dir))
 
 
-CLASS_WEIGHTS_SQL = """
-    SELECT row_id, not_fully_paid, count(*) OVER (PARTITION BY not_fully_paid) AS class_size,
-           count(*) OVER () / (count(DISTINCT not_fully_paid) OVER () * class_size) AS weight
-    FROM staged_loans WHERE not_fully_paid IN (0, 1)"""
-
-
 def minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each defaulted loan's five nearest defaulted loans, exactly."""
     _, defaults = split_classes(_measured(spark, data_dir))

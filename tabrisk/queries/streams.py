@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabrisk.queries.common import CSV_TEXT_SQL, real_purposes_sql, typed_loans_sql, watched_features_sql
 from tabrisk.queries.training import saved_default_model
 from tabrisk.sinks.versions import VersionedTable
 from tabrisk.sources.archive import restore_csv_files
@@ -34,22 +33,11 @@ def stream_csv_risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_back(spark, replay(lines, start_risk_features, write=restore_csv_files))
 
 
-STREAM_CSV_RISK_FEATURES_SQL = watched_features_sql(real_purposes_sql(typed_loans_sql(CSV_TEXT_SQL, "mixed")))
-
-
 def stream_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily feed metrics that the monitor published last."""
     return VersionedTable(spark, replay(load_table(spark, data_dir, "loans"), start_feed_monitor)).read()
 
 
-STREAM_QUALITY_METRICS_SQL = """
-    SELECT make_timestamp(epoch_us(updated_at))::DATE AS feed_day, count(*) AS row_count,
-           avg((purpose IS NULL)::INT) AS null_purpose_share,
-           avg((not_fully_paid IS NULL)::INT) AS null_label_share,
-           sum(not_fully_paid) / count(*) AS default_rate
-    FROM loans WHERE updated_at IS NOT NULL GROUP BY ALL"""
-
-
 def stream_score_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores that a saved default model gave the applications as they arrived."""
     model_path = saved_default_model(spark, data_dir)

@@ -14,12 +14,11 @@ from tabrisk.operators.balancing import class_sizes
 from tabrisk.operators.cleaning import stack
 from tabrisk.operators.evaluation import class_figures, outcome_counts
 from tabrisk.operators.splitting import TEST, TRAIN, side
+from tabrisk.plans.model_selection import compare_balancing_methods, run_cross_validation, run_search
 from tabrisk.plans.scoring import distinct_applications, run_scoring
 from tabrisk.plans.training import (
-    compare_balancing_methods,
-    run_cross_validation,
+    read_staged_loans,
     run_csv_to_model,
-    run_search,
     run_training,
     run_training_balanced_first,
 )
@@ -41,7 +40,8 @@ def _train(spark: SparkSession, data_dir: str, method: str) -> DataFrame:
 
 def train_forest_oversampled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Oversample, split and fit 100 trees. Returns the score of every row of the balanced set."""
-    run = run_training_balanced_first(spark, table_path(data_dir, "staged_loans"), new_folder(spark, "models"))
+    staged_path = table_path(data_dir, "staged_loans")
+    run = run_training_balanced_first(spark, staged_path, new_folder(spark, "models"))
     return run.scores.select("row_index", *_SCORE_COLUMNS)
 
 
@@ -65,7 +65,12 @@ def csv_to_model(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = restored_deliveries(spark, data_dir)
     run = run_csv_to_model(spark, deliveries, new_folder(spark, "staged"), new_folder(spark, "models"))
     entries = (
-        {"label": label, "train_rows": F.lit(size).cast("bigint"), **class_figures(label), "roc_auc": run.roc_auc}
+        {
+            "label": label,
+            "train_rows": F.lit(size).cast("bigint"),
+            **class_figures(label),
+            "roc_auc": run.roc_auc,
+        }
         for label, size in class_sizes(side(run.scores, TRAIN)).items()
     )
     test = side(run.scores, TEST).withColumnRenamed(LABEL, "label")
@@ -74,7 +79,8 @@ def csv_to_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_balancing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test figures of four forests that differ only in their remedy for class imbalance."""
-    return compare_balancing_methods(load_table(spark, data_dir, "staged_loans"), ForestSettings(num_trees=50))
+    loans = read_staged_loans(spark, table_path(data_dir, "staged_loans"))
+    return compare_balancing_methods(loans, ForestSettings(num_trees=50))
 
 
 def forest_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +115,7 @@ def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_random_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-validate four random settings of ``SEARCH_SPACE``, save the best forest, and return all results."""
+    """Cross-validate four random settings of ``SEARCH_SPACE``, save the best, and return all results."""
     return _search(spark, data_dir, random_settings(SEARCH_SPACE, count=4))
 
 
@@ -130,7 +136,8 @@ def model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     def compared(version: int) -> DataFrame:
         before = score(fitted[version], applications).withColumnRenamed("probability", "probability_fitted")
         after = score(registry.load(version), before).withColumnRenamed("probability", "probability_loaded")
-        return after.withColumns({"version": F.lit(version), "is_latest": F.lit(version == registry.latest())})
+        is_latest = version == registry.latest()
+        return after.withColumns({"version": F.lit(version), "is_latest": F.lit(is_latest)})
 
     columns = ["version", APPLICATION_ID, "probability_fitted", "probability_loaded", "is_latest"]
     return stack(map_concurrently(spark, compared, fitted), columns)

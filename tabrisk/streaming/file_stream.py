@@ -20,6 +20,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# By default Spark passes over a file that is dated a week before the newest, such as one moved in late.
+_ANY_FILE_AGE = "36500d"
 _SUMMARY_VERSIONS_KEPT = 20
 
 
@@ -44,7 +46,8 @@ class FileStream:
         self, schema: StructType, file_format: str = "parquet", options: Mapping[str, str] | None = None
     ) -> DataFrame:
         """The rows of the files that land in the input folder."""
-        reader = self.spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, **(options or {}))
+        pace = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": _ANY_FILE_AGE}
+        reader = self.spark.readStream.options(**pace, **(options or {}))
         return reader.load(require_path(self.input_path), require_format(file_format), schema)
 
     def append(self, rows: DataFrame) -> StreamingQuery:

@@ -4,7 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from tabrisk.models.forest import encoder_of
 from tabrisk.models.registry import ModelRegistry
 from tabrisk.operators.cleaning import keep_real_category, normalize_category
 from tabrisk.operators.conversion import convert_text
@@ -12,7 +14,7 @@ from tabrisk.operators.quality import daily_feed_metrics
 from tabrisk.operators.rates import default_rates
 from tabrisk.operators.risk import RiskRules, watched_loan_features
 from tabrisk.plans.scoring import application_scores
-from tabrisk.schemas import APPLICATION, APPLICATION_ID, LABEL, LOAN_FEED, LOAN_RECORD, MEASURES, PURPOSE, RATE, as_text
+from tabrisk.schemas import APPLICATION, APPLICATION_ID, LABEL, LOAN_FEED, LOAN_RECORD, PURPOSE, RATE, as_text
 from tabrisk.sources.delimited import CsvDialect
 from tabrisk.streaming.file_stream import FileStream
 from tabrisk.streaming.repeats import first_arrivals, row_digest
@@ -35,7 +37,7 @@ def start_default_rates(stream: FileStream) -> StreamingQuery:
 
 
 def start_feed_monitor(stream: FileStream) -> StreamingQuery:
-    """Keep a table of daily feed metrics up to date. The state is one row per day, so nothing is too late."""
+    """Keep a table of daily feed metrics up to date. Its state is a row per day, so no row is too late."""
     return stream.keep_up_to_date(daily_feed_metrics(stream.read(LOAN_FEED)))
 
 
@@ -46,8 +48,10 @@ def start_risk_features(stream: FileStream, rules: RiskRules = RiskRules()) -> S
     return stream.append(watched_loan_features(loans, rules))
 
 
-def start_scoring(stream: FileStream, model_path: str, version: int | None = None) -> StreamingQuery:
+def start_scoring(
+    stream: FileStream, model_path: str, version: int | None = None, schema: StructType = APPLICATION
+) -> StreamingQuery:
     """Append a score for each new application, from a saved model that is loaded before the start."""
     model = ModelRegistry(stream.spark, model_path).load(version)
-    applications = stream.read(APPLICATION).select(APPLICATION_ID, PURPOSE, *MEASURES)
+    applications = stream.read(schema).select(APPLICATION_ID, *encoder_of(model).input_columns())
     return stream.append(application_scores(model, first_arrivals(applications, APPLICATION_ID)))

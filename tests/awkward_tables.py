@@ -85,13 +85,16 @@ def _awkward_rows() -> dict[str, list[tuple]]:
     mostly_sound = [*NUMBER_TEXTS, *["0", "1"] * 40]
 
     lines = [("header only.csv", 1, ",".join(LOAN_FIELDS))]
-    records = [_record(chooser, r, ",") for r in _respelt(_draw(chooser, 150, IDS, PURPOSES, *[mostly_sound] * 7))]
-    for name, body in {"a.csv": records, "b/é.csv": [*records[::5], "", "   ", ",,,,,,,,"], "c": [""]}.items():
+    delivered = _respelt(_draw(chooser, 150, IDS, PURPOSES, *[mostly_sound] * 7))
+    records = [_record(chooser, fields, ",") for fields in delivered]
+    files = {"a.csv": records, "b/é.csv": [*records[::5], "", "   ", ",,,,,,,,"], "c": [""]}
+    for name, body in files.items():
         lines += [(name, number, text) for number, text in enumerate([",".join(LOAN_FIELDS), *body], 1)]
 
     exports = [("empty", ""), ("header only", ";".join(BRANCH_RECORD.names))]
     for number, (ending, last) in enumerate([("\n", "\n"), ("\r\n", "\r\n"), ("\n", ""), ("\r\n", "")]):
-        body = [_record(chooser, r, ";") for r in _draw(chooser, 40, IDS, PURPOSES, *[mostly_sound] * 7, TEXTS)]
+        exported = _draw(chooser, 40, IDS, PURPOSES, *[mostly_sound] * 7, TEXTS)
+        body = [_record(chooser, fields, ";") for fields in exported]
         text = ending.join([";".join(BRANCH_RECORD.names), "", "  ", ";" * 9, body[0], *body])
         exports.append((f"branch {number}", text + last))
 
@@ -103,8 +106,13 @@ def _awkward_rows() -> dict[str, list[tuple]]:
     applications = [(number, *request) for number, request in enumerate(requests)]
     probabilities = [None, NAN, INF, -0.0, 0.0, 0.25, 0.5, 0.5 + 1e-15, 1.0, 3.0]
     scores = _draw(chooser, 300, [1, 2], ["a", "A", " a", ""], LABELS, [None, -1, 0, 1], probabilities)
-    one_sided = [(1, "no defaults", 0, 0, 0.1), (1, "only defaults", 1, 0, 0.1), (1, "unusable", None, 1, 0.1)]
-    ledger = _draw(chooser, 120, [None, -(2**63), 1, 2, 2**63 - 1], TEXTS, [None, -(2**31), 100, 101, 2**31 - 1])
+    one_sided = [
+        (1, "no defaults", 0, 0, 0.1),
+        (1, "only defaults", 1, 0, 0.1),
+        (1, "unusable", None, 1, 0.1),
+    ]
+    entries, amounts = [None, -(2**63), 1, 2, 2**63 - 1], [None, -(2**31), 100, 101, 2**31 - 1]
+    ledger = _draw(chooser, 120, entries, TEXTS, amounts)
     sizes, counts = [None, NAN, INF, *[10.0 + 3.7 * n for n in range(60)]], [None, *range(1, 40)]
     appraisals = _with_repeats(chooser, _draw(chooser, 90, sizes, sizes, counts, counts, sizes, sizes, sizes))
     return {

@@ -83,7 +83,8 @@ def largest_partition_share(rows: DataFrame) -> float:
 
 def roc_auc_by_ranks(labels: pd.Series, probabilities: pd.Series) -> float:
     positives, negatives = (labels == 1).sum(), (labels == 0).sum()
-    return (probabilities.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+    rank_sum = probabilities.rank()[labels == 1].sum()
+    return (rank_sum - positives * (positives + 1) / 2) / (positives * negatives)
 
 
 def data_files(folder: Path) -> list[Path]:

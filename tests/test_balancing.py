@@ -36,7 +36,8 @@ def test_oversampling_keeps_the_majority_and_matches_it_with_copies(spark, reque
 
 
 def test_draws_are_independent_rather_than_dealt_out_evenly(spark):
-    copies = oversample(classes(spark, 8_000, 1_000), "id").where(f"{LABEL} = 1").toPandas()["id"].value_counts()
+    balanced = oversample(classes(spark, 8_000, 1_000), "id")
+    copies = balanced.where(f"{LABEL} = 1").toPandas()["id"].value_counts()
     assert copies.var() == pytest.approx(8, rel=0.2)
 
 

@@ -1,16 +1,20 @@
 """Every subcommand, from arguments to stored output."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from tabrisk.cli import main
+from tabrisk.cli import data_jobs, main, model_jobs, stream_jobs
+from tabrisk.models.forest import encoder_of
 from tabrisk.models.registry import ModelRegistry
 from tabrisk.plans.gates import QualityError
+from tabrisk.queries.cleaning import clean_robust, dedup_latest_by_id
 from tabrisk.queries.common import restored_deliveries
-from tabrisk.queries.etl import loan_etl_main
+from tabrisk.queries.etl import loan_etl_main, loan_etl_text_risk
 from tabrisk.queries.risk import default_rate_by_purpose
+from tabrisk.sinks.embedded import embedded_warehouse
 from tabrisk.sinks.files import write_files
+from tabrisk.sinks.monthly import MONTH_COLUMNS, read_by_month
 from tabrisk.sinks.versions import VersionedTable
-from tabrisk.sinks.warehouse import embedded_warehouse
 from tabrisk.sources.files import read_back
 from tabrisk.sources.tables import load_table, table_path
 from tests.support import assert_rows, data_files
@@ -33,6 +37,52 @@ def test_loan_jobs(spark, small, tmp_path):
         run("check", deliveries, tmp_path / "checks", "--format", "csv", "--enforce")
 
 
+def test_feed_jobs(spark, small, tmp_path):
+    def stored(*names):
+        return read_back(spark, str(tmp_path.joinpath(*names)))
+
+    feed = table_path(small, "loans")
+    run("clean", feed, tmp_path / "cleaned")
+    assert_rows(stored("cleaned"), clean_robust(spark, small))
+    run("resumable-etl", feed, tmp_path / "run")
+    assert_rows(stored("run", "result_2"), default_rate_by_purpose(spark, small))
+    run("text-risk", table_path(small, "loan_intake"), tmp_path / "risk")
+    assert_rows(stored("risk"), loan_etl_text_risk(spark, small))
+    run("quarantine", table_path(small, "loan_csv_lines"), tmp_path / "sound", tmp_path / "malformed")
+    assert stored("sound").count() > stored("malformed").count() > 0
+
+
+def test_tables_are_kept_up_to_date(spark, small, tmp_path):
+    feed, history = table_path(small, "loans"), str(tmp_path / "history")
+    write_files(load_table(spark, small, "loans").where("year(issued_on) = 2023"), history)
+    for delivery, options in [(history, []), (feed, ["--add"])]:
+        run("store-by-month", delivery, tmp_path / "months", *options)
+        run("merge-latest", delivery, tmp_path / "latest")
+    by_month = read_by_month(spark, str(tmp_path / "months"))
+    assert_rows(by_month.drop(*MONTH_COLUMNS), clean_robust(spark, small))
+    latest = VersionedTable(spark, str(tmp_path / "latest")).read()
+    assert_rows(latest.drop("merge_action"), dedup_latest_by_id(spark, small))
+
+
+def test_loans_with_columns_of_their_own(spark, small, tmp_path):
+    def widened(table):
+        return load_table(spark, small, table).withColumn("revol.bal", F.col("revol_util") * 100)
+
+    loans, applications = widened("staged_loans").drop("row_id"), widened("applications")
+    write_files(loans, str(tmp_path / "loans"), "csv")
+    write_files(applications, str(tmp_path / "queue"))
+    schema, models = ["--schema", loans.schema.toDDL()], tmp_path / "models"
+
+    run("loan-etl", tmp_path / "loans", tmp_path / "out", *schema)
+    assert "revol.bal" in read_back(spark, str(tmp_path / "out" / "result_1")).columns
+    features = ["--measures", "fico", "revol.bal", "--trees", 3]
+    run("csv-to-model", tmp_path / "loans", tmp_path / "staged", models, *schema, *features)
+    run("train", tmp_path / "staged", models, "--balancing", "smote", *features)
+    assert encoder_of(ModelRegistry(spark, str(models)).load()).measure_names() == ["fico", "revol.bal"]
+    run("score", tmp_path / "queue", models, tmp_path / "scores", "--schema", applications.schema.toDDL())
+    assert read_back(spark, str(tmp_path / "scores")).select("probability").distinct().count() > 1
+
+
 def test_ledger_and_warehouse_jobs(spark, small, tmp_path, monkeypatch):
     ledger, size = table_path(small, "amounts"), load_table(spark, small, "amounts").count()
     run("ledger-export", ledger, tmp_path / "ledger", "--output-format", "orc")
@@ -44,6 +94,12 @@ def test_ledger_and_warehouse_jobs(spark, small, tmp_path, monkeypatch):
         run("basic-rates", restored_deliveries(spark, small), tmp_path / "basic")
         assert warehouse.count("fees") == size and warehouse.count("result_2") > 0
 
+        monkeypatch.setenv("WAREHOUSE_JDBC_CLASS", "org.apache.derby.jdbc.EmbeddedDriver")
+        monkeypatch.setenv("WAREHOUSE_COPY", warehouse.copy_command.statement)
+        monkeypatch.setenv("WAREHOUSE_COPY_FORMAT", "csv")
+        run("bulk-load", ledger, "entries", tmp_path / "staging", "--mode", "replace")
+        assert warehouse.count("entries") == size
+
 
 def test_model_jobs(spark, small, tmp_path):
     staged, models = table_path(small, "staged_loans"), tmp_path / "models"
@@ -58,6 +114,23 @@ def test_model_jobs(spark, small, tmp_path):
     assert_rows(read_back(spark, str(tmp_path / "batch")), read_back(spark, str(tmp_path / "live")))
 
 
+def test_jobs_around_the_choice_of_a_model(spark, small, tmp_path, events):
+    staged = table_path(small, "staged_loans")
+    run("compare-balancing", staged, "--trees", 2, "--depth", 2)
+    assert len(events("balancing_methods")[0]["rows"]) == 4
+    run("train", staged, tmp_path / "models", "--trees", 2, "--depth", 2, "--balancing", "oversample-first")
+    assert events("class_sizes")
+    run("export-training", staged, tmp_path, "--test-share", 0.1)
+    assert {file.parent.name for file in data_files(tmp_path / "training_data")} == {"train", "test"}
+
+
+def test_every_subcommand_has_help(capsys):
+    for command in [*data_jobs.commands, *model_jobs.commands, *stream_jobs.commands]:
+        with pytest.raises(SystemExit, match="0"):
+            run(command.name, "--help")
+        assert command.summary.split()[0] in capsys.readouterr().out
+
+
 def test_regression_jobs(spark, small, tmp_path):
     run("regress", table_path(small, "appraisals"), tmp_path / "models")
     run("predict", table_path(small, "appraisals"), tmp_path / "models", tmp_path / "values")

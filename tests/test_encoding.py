@@ -35,14 +35,16 @@ def test_a_share_exactly_on_the_limit_is_not_rare(spark):
 def test_a_stored_numbering_encodes_later_data(spark, tmp_path):
     path = str(tmp_path / "numbering")
     CategoryNumbering.learn(spark.createDataFrame([(10,), (9,), (9,), (None,)], "broker int"), "broker", path)
-    numbering, later = CategoryNumbering.load(spark, path), spark.createDataFrame([(10,), (11,)], "broker int")
+    numbering = CategoryNumbering.load(spark, path)
+    later = spark.createDataFrame([(10,), (11,)], "broker int")
     assert_rows(numbering.apply(later), [(10, 2, 1), (11, 2, None)])
     vectors = dict(numbering.apply_as_vector(later, "vector").collect())
     assert vectors == {10: SparseVector(2, {1: 1.0}), 11: SparseVector(2, {})}
 
 
 def test_a_stored_target_encoding_encodes_later_data(spark, tmp_path):
-    past = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), ("b", 0), (None, 0)], "broker string, label int")
+    outcomes = [("a", 1), ("a", 1), ("a", 2), ("b", 0), (None, 0)]
+    past = spark.createDataFrame(outcomes, "broker string, label int")
     TargetEncoding.learn(past, "broker", "label", str(tmp_path / "rates"))
     later = spark.createDataFrame([("a",), ("new",), (None,)], "broker string")
     encoded = TargetEncoding.load(spark, str(tmp_path / "rates")).apply(later, smoothing=2)

@@ -69,6 +69,9 @@ def test_estimated_roc_auc_of_crowded_tied_and_lopsided_scores(spark):
         "constant": (label, np.zeros(len(label))),
         "three defaults": ((np.arange(len(label)) < 3).astype(int), signal),
     }
-    table = pd.concat(pd.DataFrame({"model": n, "label": y, "probability": p}) for n, (y, p) in models.items())
+    table = pd.concat(
+        pd.DataFrame({"model": name, "label": labels, "probability": probabilities})
+        for name, (labels, probabilities) in models.items()
+    )
     scores = spark.createDataFrame(table).repartition(11)
     assert_rows(estimate_roc_auc(scores, ["model"]), curve_areas(scores, ["model"]).drop("pr_auc"), AUC_ERROR)

@@ -42,7 +42,8 @@ def test_readable_doubles(maps):
 
 def test_readable_ints(maps):
     readable = {"+7": 7, " 007 ": 7, "-2147483648": -(2**31)}
-    maps(lambda text: parse_as(text, INT), "string", {**readable, "712.5": None, "2147483648": None, "1e2": None})
+    unreadable = ["712.5", "2147483648", "1e2"]
+    maps(lambda text: parse_as(text, INT), "string", {**readable, **dict.fromkeys(unreadable)})
 
 
 def test_only_rates_with_a_percent_sign_are_divided(maps):
@@ -75,7 +76,8 @@ def test_dates_ignore_the_session_time_zone(spark, maps):
     moments = [datetime(2025, 3, 1, 0, 30, tzinfo=UTC), datetime(1969, 12, 31, 23, 59, 59, 999_999, UTC)]
     with temporary_settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
         maps(utc_date, "timestamp", {moment: moment.date() for moment in moments})
-        maps(month_label, "date", {date(2025, 3, 1): "2025-03", date(987, 12, 31): "0987-12", None: "unknown"})
+        months = {date(2025, 3, 1): "2025-03", date(987, 12, 31): "0987-12", None: "unknown"}
+        maps(month_label, "date", months)
 
 
 def test_odd_column_names_and_constants_need_no_escaping(spark):

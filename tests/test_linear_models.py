@@ -50,7 +50,8 @@ def test_the_job_fits_the_train_side_and_reports_the_test_error(spark, data_dir,
     rows = complete(data_dir, "appraisals", [*FEATURES, "target"]).merge(result, how="outer")
     test = rows[rows["side"] == "test"]
     assert len(rows) == len(result) and len(test) == math.ceil(len(rows) / 5)
-    assert np.allclose(rows["prediction"], design(rows[FEATURES]) @ least_squares(rows.drop(test.index)), 1e-8)
+    solution = least_squares(rows.drop(test.index))
+    assert np.allclose(rows["prediction"], design(rows[FEATURES]) @ solution, 1e-8)
     assert np.allclose(rows["test_mse"], np.mean((test["target"] - test["prediction"]) ** 2))
     reports = ["first_rows", "summary_statistics", "column_overview", "test_error"]
     assert [len(events(name)[0]["rows"]) for name in reports] == [5, 7, 8, 1]
@@ -60,7 +61,8 @@ def test_the_job_gives_the_same_from_csv_with_inferred_types(spark, data_dir, tm
     write_files(load_table(spark, data_dir, "appraisals"), str(tmp_path / "csv"), "csv", files=3)
     from_csv = run_regression(spark, str(tmp_path / "csv"), str(tmp_path / "models"), "csv")
     assert_rows(from_csv, queries.regression_train_evaluate(spark, data_dir), tolerance=1e-8)
-    assert list(coefficients(ModelRegistry(spark, str(tmp_path / "models")).load())) == ["intercept", *FEATURES]
+    saved = ModelRegistry(spark, str(tmp_path / "models")).load()
+    assert list(coefficients(saved)) == ["intercept", *FEATURES]
 
 
 def test_rows_without_a_target_get_the_saved_models_prediction(spark, data_dir):
@@ -74,7 +76,7 @@ def test_rows_without_a_target_get_the_saved_models_prediction(spark, data_dir):
 @pytest.mark.parametrize("size", [1, 2, 200])
 def test_collinear_and_constant_features_still_give_a_best_fit(spark, size):
     x = F.sqrt("id")
-    rows = spark.range(size).select(x.alias("a"), (2 * x).alias("b"), F.lit(3).alias("c"), (5 * x + 1).alias("y"))
+    rows = spark.range(size).withColumns({"a": x, "b": 2 * x, "c": F.lit(3), "y": 5 * x + 1})
     fitted = predict(fit_least_squares(rows, ["a", "b", "c"], "y"), rows)
     assert_rows(fitted.select("prediction"), fitted.select("y"), tolerance=1e-7)
 

@@ -19,7 +19,9 @@ _random = np.random.default_rng(5)
 CLOUDS = {
     "ball": _random.normal(size=(4_500, 6)),
     "lattice_full_of_ties": _random.integers(0, 14, size=(4_000, 3)).astype(float),
-    "a_third_on_one_spot": np.vstack([_random.normal(size=(2_400, 4)), np.zeros((600, 4)), -np.zeros((600, 4))]),
+    "a_third_on_one_spot": np.vstack(
+        [_random.normal(size=(2_400, 4)), np.zeros((600, 4)), -np.zeros((600, 4))]
+    ),
     "dense_knot_and_far_outliers": np.vstack(
         [_random.normal(size=(1_500, 3)) * 1e-9, _random.standard_cauchy(size=(1_500, 3)) ** 3]
     ),
@@ -96,7 +98,9 @@ def test_approximate_neighbours_among_defaulted_loans(spark, medium):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.tuples(st.integers(-3, 3), st.integers(-3, 3)), min_size=8, max_size=60), st.integers(0, 5))
+@given(
+    st.lists(st.tuples(st.integers(-3, 3), st.integers(-3, 3)), min_size=8, max_size=60), st.integers(0, 5)
+)
 def test_a_tree_is_balanced_and_never_rules_out_a_leaf_within_the_radius(pairs, radius):
     points, ids = np.array(pairs, float), np.arange(len(pairs))
     tree = KdTree.fit(ids, points, depth=3)

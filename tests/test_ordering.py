@@ -27,12 +27,14 @@ def skewed(spark):
 def test_running_totals_equal_a_plain_window(skewed, by):
     group = Window.partitionBy(*by)
     running, total = F.sum("amount").over(group.orderBy(F.desc("id"))), F.sum("amount").over(group)
-    assert_rows(with_running_totals(skewed, by, [F.desc("id")], ["amount"]), skewed.select("*", running, total))
+    sliced = with_running_totals(skewed, by, [F.desc("id")], ["amount"])
+    assert_rows(sliced, skewed.select("*", running, total))
 
 
 def test_a_huge_group_is_ranked_by_many_tasks(skewed):
     ranked = with_rank(skewed, ["team"], ["amount", "id"], "place")
-    assert_rows(ranked, skewed.select("*", F.row_number().over(Window.partitionBy("team").orderBy("amount", "id"))))
+    place = F.row_number().over(Window.partitionBy("team").orderBy("amount", "id"))
+    assert_rows(ranked, skewed.select("*", place))
     assert largest_partition_share(ranked) < 0.2
 
 

@@ -13,7 +13,8 @@ from tests.support import assert_rows
 
 
 @pytest.mark.parametrize(
-    "size, share, expected", [(0, 0.4, 0), (1, 0.4, 1), (5, 0.4, 2), (100, 0.07, 7), (3_000_001, 0.2, 600_001)]
+    "size, share, expected",
+    [(0, 0.4, 0), (1, 0.4, 1), (5, 0.4, 2), (100, 0.07, 7), (3_000_001, 0.2, 600_001)],
 )
 def test_the_test_side_has_the_exact_size(spark, size, share, expected):
     assert with_exact_split(spark.range(size), ["id"], share).where("side = 'test'").count() == expected

@@ -1,5 +1,9 @@
 """The streaming jobs give the batch results for any batching, across restarts and replayed batches."""
 
+import itertools
+import math
+import os
+
 import pytest
 
 from tabrisk.models.forest import ForestSettings, fit_forest
@@ -15,8 +19,9 @@ from tabrisk.sources.files import read_back
 from tabrisk.sources.tables import load_table
 from tabrisk.streaming.file_stream import FileStream
 from tabrisk.streaming.jobs import start_cleaning, start_default_rates, start_scoring
+from tabrisk.streaming.repeats import row_digest
 from tabrisk.streaming.replay import replay
-from tests.support import assert_rows
+from tests.support import assert_rows, data_files
 
 
 @pytest.fixture
@@ -26,7 +31,8 @@ def loans(spark, awkward):
 
 @pytest.fixture
 def stream(spark, tmp_path):
-    return FileStream(spark, *(str(tmp_path / name) for name in ("in", "out", "progress")), state_partitions=2)
+    paths = [str(tmp_path / name) for name in ("in", "out", "progress")]
+    return FileStream(spark, *paths, state_partitions=2)
 
 
 def forget_the_last_commit(tmp_path):
@@ -91,3 +97,23 @@ def test_streamed_scores_equal_the_same_versions_batch_scores(spark, awkward, tm
 
 def test_the_scoring_queries_agree(spark, small):
     assert_rows(stream_score_applications(spark, small), score_applications(spark, small), tolerance=0)
+
+
+def test_a_file_with_an_old_date_is_not_passed_over(spark, loans, stream, tmp_path):
+    write_files(loans.where("fico >= 700"), stream.input_path)
+    start_cleaning(stream).awaitTermination()
+    write_files(loans, str(tmp_path / "late"))
+    for file in data_files(tmp_path / "late"):
+        os.utime(file, (10**9, 10**9))
+        file.rename(tmp_path / "in" / file.name)
+    start_cleaning(stream).awaitTermination()
+    assert_rows(read_back(spark, stream.output_path), clean_loans(loans))
+
+
+def test_rows_share_a_digest_exactly_when_they_are_equal(spark):
+    texts = [None, "", ",", "0:", "1:,", "a", "a,1:b", "b"]
+    numbers = [None, 0.0, -0.0, 1.0, math.nan, -math.nan]
+    combinations = list(itertools.product(texts, texts, numbers, numbers))
+    rows = spark.createDataFrame(combinations, "a string, b string, x double, y double")
+    digested = rows.withColumn("digest", row_digest(rows.schema))
+    assert digested.distinct().count() == digested.select("digest").distinct().count() == 8 * 8 * 4 * 4

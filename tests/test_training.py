@@ -1,6 +1,7 @@
 """The default model: held-out quality, repeatability, freedom from leaks, and storage."""
 
 import math
+from dataclasses import replace
 
 import pandas as pd
 import pytest
@@ -8,12 +9,13 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tabrisk.models.forest import ForestSettings, fit_forest, score
+from tabrisk.models.joining import JoinableForestRegressor
 from tabrisk.models.registry import ModelRegistry
 from tabrisk.models.tuning import Trial, best_trial, grid_settings, random_settings
+from tabrisk.operators.balancing import class_sizes
+from tabrisk.plans.model_selection import run_cross_validation, run_search
 from tabrisk.plans.training import (
     BALANCING_METHODS,
-    run_cross_validation,
-    run_search,
     run_training,
     run_training_balanced_first,
     split_by_class,
@@ -56,7 +58,8 @@ def test_forests_rank_held_out_loans_well(spark, medium, events, query):
 
     assert events("curve_areas")[0]["rows"][0]["roc_auc"] == pytest.approx(area_on_test_side(scores))
     report = {row["entry"]: row for row in events("classification_report")[0]["rows"]}
-    assert report["1"]["recall"] == pytest.approx(scores.query(f"side == 'test' & {LABEL} == 1").prediction.mean())
+    tested_defaults = scores.query(f"side == 'test' & {LABEL} == 1")
+    assert report["1"]["recall"] == pytest.approx(tested_defaults["prediction"].mean())
     assert events("confusion_matrix") and events("version_published")
 
 
@@ -88,8 +91,8 @@ def test_neither_test_rows_nor_file_layout_affect_the_model(spark, awkward, tmp_
 
 def test_training_from_a_csv_file_without_a_key(spark, medium, tmp_path):
     write_files(load_table(spark, medium, "staged_loans").drop("row_id"), str(tmp_path / "csv"), "csv")
-    settings = ForestSettings(num_trees=20)
-    run = run_training(spark, str(tmp_path / "csv"), str(tmp_path / "m"), settings=settings, file_format="csv")
+    settings, models = ForestSettings(num_trees=20), str(tmp_path / "models")
+    run = run_training(spark, str(tmp_path / "csv"), models, settings=settings, file_format="csv")
     assert run.scores.count() == len(labelled(medium)) and run.roc_auc >= GOOD_AUC
 
 
@@ -108,7 +111,8 @@ def test_training_needs_both_classes_and_a_known_method(spark, small, tmp_path):
 def test_from_csv_files_to_a_model(spark, medium):
     report = queries.csv_to_model(spark, medium).toPandas()
     assert report["label"].tolist() == [0, 1]
-    assert report["support"].tolist() == [math.ceil(n * 2 / 5) for n in report["support"] + report["train_rows"]]
+    sizes = report["support"] + report["train_rows"]
+    assert report["support"].tolist() == [math.ceil(size * 2 / 5) for size in sizes]
     assert report["predicted"].sum() == report["support"].sum()
     assert report["precision"].tolist() == pytest.approx((report["correct"] / report["predicted"]).tolist())
     assert report["recall"].tolist() == pytest.approx((report["correct"] / report["support"]).tolist())
@@ -148,7 +152,8 @@ def test_cross_validation_finds_nothing_in_random_labels(spark, medium):
 def test_a_search_marks_its_best_setting(spark, medium, query):
     trials = query(spark, medium).toPandas()
     assert len(trials) == 4 and set(trials["rows_validated"]) == {len(labelled(medium))}
-    assert trials["mean_roc_auc"].tolist() == pytest.approx([sum(areas) / 3 for areas in trials["fold_roc_auc"]])
+    means = [sum(areas) / 3 for areas in trials["fold_roc_auc"]]
+    assert trials["mean_roc_auc"].tolist() == pytest.approx(means)
     (best,) = trials.loc[trials["is_best"], "mean_roc_auc"]
     assert best == trials["mean_roc_auc"].max() >= GOOD_AUC
 
@@ -162,7 +167,8 @@ def test_a_search_saves_the_best_setting_refitted_on_all_loans(spark, small, tmp
 
 
 def test_ties_between_settings_go_to_the_smaller_forest():
-    trials = [Trial(settings, 10, [0.8]) for settings in grid_settings({"max_depth": [8, 4], "num_trees": [9, 3]})]
+    grid = grid_settings({"max_depth": [8, 4], "num_trees": [9, 3]})
+    trials = [Trial(settings, 10, [0.8]) for settings in grid]
     assert best_trial(trials).settings == ForestSettings(max_depth=4, num_trees=3)
 
 
@@ -190,7 +196,8 @@ def test_applications_are_scored_once_and_sensibly(spark, medium):
 
 def test_spelling_does_not_matter_and_unseen_purposes_count_as_none(spark, small):
     model = fit_forest(load_table(spark, small, "staged_loans"), ForestSettings(num_trees=20), weighted=True)
-    purposes = spark.createDataFrame([("small_business",), (" SMALL_business ",), ("new",), (None,)], ["purpose"])
+    spellings = [("small_business",), (" SMALL_business ",), ("new",), (None,)]
+    purposes = spark.createDataFrame(spellings, ["purpose"])
     gaps = purposes.withColumns(dict.fromkeys(MEASURES, F.lit(math.nan)))
     scores = dict(score(model, gaps).select("purpose", "probability").collect())
     assert scores["small_business"] == scores[" SMALL_business "] != scores["new"] == scores[None]
@@ -206,3 +213,41 @@ def test_feature_importances_add_up_and_favour_the_measures(spark, medium):
     importances = dict(queries.forest_feature_importances(spark, medium).collect())
     assert sum(importances.values()) == pytest.approx(1)
     assert max(importances, key=importances.get) in MEASURES
+
+
+@pytest.mark.parametrize(
+    "sizes, shares",
+    [((2_600, 400), 1), ((26_000, 4_000), 4), ((10**7, 2_500), 2), ((10**12, 10**11), 200)],
+    ids=["small", "medium", "few defaults", "huge"],
+)
+def test_shares_grow_with_the_table_and_keep_enough_of_each_class(sizes, shares):
+    trees = ForestSettings(num_trees=200).trees_per_share(dict(enumerate(sizes)))
+    assert len(trees) == shares and sum(trees) == 200 and max(trees) - min(trees) <= 1
+
+
+def test_a_forest_grown_in_shares_is_as_good_as_one_grown_on_all_rows(spark, large, tmp_path):
+    sided = split_by_class(load_table(spark, large, "staged_loans"))
+    train, in_shares = sided.where("side = 'train'"), ForestSettings(num_trees=80)
+    assert len(in_shares.trees_per_share(class_sizes(train))) == 3
+    model = fit_forest(train, in_shares, weighted=True)
+    whole = fit_forest(train, replace(in_shares, min_class_rows=10**9), weighted=True)
+    area, area_of_whole = (area_on_test_side(score(each, sided).toPandas()) for each in (model, whole))
+    assert area >= area_of_whole - 0.005 >= GOOD_AUC
+
+    registry = ModelRegistry(spark, str(tmp_path))
+    registry.save(fit_forest(train.repartition(5), in_shares, weighted=True))
+    refitted = registry.load()
+    assert len(refitted.stages[-1].trees) == refitted.stages[-1].getNumTrees == 80
+    assert_rows(*[score(each, sided).select("row_id", "probability") for each in (model, refitted)], 0)
+
+
+def test_every_row_informs_exactly_one_share(spark, large, monkeypatch):
+    seen, fit = [], JoinableForestRegressor.fit
+
+    def note_and_fit_a_stump(forest, examples):
+        seen.extend(examples.select("row_id").toPandas()["row_id"])
+        return fit(forest.setMaxDepth(0), examples)
+
+    monkeypatch.setattr(JoinableForestRegressor, "fit", note_and_fit_a_stump)
+    fit_forest(load_table(spark, large, "staged_loans"), ForestSettings(num_trees=50), weighted=False)
+    assert sorted(seen) == sorted(labelled(large)["row_id"])

@@ -18,7 +18,8 @@ def session_without_setting(master):
 
 def test_new_folders_are_distinct_and_lie_in_the_configured_one(spark):
     paths = {Path(new_folder(spark, "job")) for _ in range(2)}
-    assert len(paths) == 2 and {path.parent for path in paths} == {Path(spark.conf.get(SHARED_FOLDER_SETTING))}
+    assert len(paths) == 2
+    assert {path.parent for path in paths} == {Path(spark.conf.get(SHARED_FOLDER_SETTING))}
 
 
 def test_a_cluster_without_a_shared_folder_is_an_error():
