@@ -15,7 +15,7 @@ from tabrisk.functions.columns import column
 from tabrisk.functions.numeric import finite_or_null
 from tabrisk.functions.text import normalized
 from tabrisk.operators.cleaning import normalize_category
-from tabrisk.operators.encoding import indicator_names, list_categories
+from tabrisk.operators.encoding import indicator_array, indicator_names, list_categories
 from tabrisk.schemas import MEASURES, PURPOSE
 
 FEATURES = "features"
@@ -74,10 +74,9 @@ class FeatureEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
 
     def with_features(self, loans: DataFrame) -> DataFrame:
         """Add ``features`` as an array of doubles, with the feature names as the column's metadata."""
-        measures, purpose = self._filled_measures().values(), F.col("_purpose")
-        indicators = [purpose.eqNullSafe(value).cast("double") for value in self.getOrDefault(self.purposes)]
-        features = F.array(*measures, *indicators).alias(FEATURES, metadata={"names": self.feature_names()})
-        return loans.withColumn("_purpose", normalized(F.col(PURPOSE))).select("*", features).drop("_purpose")
+        indicators = indicator_array(normalized(F.col(PURPOSE)), self.getOrDefault(self.purposes))
+        features = F.concat(F.array(*self._filled_measures().values()), indicators)
+        return loans.select("*", features.alias(FEATURES, metadata={"names": self.feature_names()}))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.with_features(dataset).withColumn(FEATURES, array_to_vector(FEATURES))

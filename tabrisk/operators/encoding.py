@@ -7,10 +7,10 @@ from fractions import Fraction
 from typing import Self
 
 from pyspark.ml.feature import OneHotEncoder
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabrisk.functions.columns import column
+from tabrisk.functions.columns import column, constant_array
 from tabrisk.operators.bounded import collect_at_most
 from tabrisk.operators.cleaning import keep_labelled
 from tabrisk.operators.lookup import join_lookup
@@ -35,6 +35,18 @@ def indicator_names(category: str, values: Sequence[str]) -> list[str]:
     return [f"{category}_{value}" for value in values]
 
 
+def indicator_array(text: Column, values: Sequence[str]) -> Column:
+    """One double per value: 1 for the one that ``text`` equals, else 0. Null and other text give all zeros.
+
+    The array is cut from a constant strip with a single 1 in its middle, so the plan stays small however
+    many values there are. Without a match, the cut starts just after the 1.
+    """
+    zeros = [0.0] * len(values)
+    strip, after_the_one = constant_array([*zeros, 1.0, *zeros], "double"), len(values) + 2
+    place = F.coalesce(F.array_position(constant_array(values, "string"), text).cast("int"), F.lit(0))
+    return F.slice(strip, after_the_one - place, len(values))
+
+
 def one_hot(rows: DataFrame, category: str, values: Sequence[str]) -> DataFrame:
     """Replace a column by one 0/1 column per value, placed last. Null and other values give all zeros."""
     source = column(category)

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -42,8 +43,12 @@ def start_feed_monitor(stream: FileStream) -> StreamingQuery:
 
 
 def start_risk_features(stream: FileStream, rules: RiskRules = RiskRules()) -> StreamingQuery:
-    """Append the risk features of each loan CSV file that lands. Rates may be percents; repeats stay."""
+    """Append the risk features of each loan CSV file that lands. Repeats stay.
+
+    A rate that ends in a percent sign is a percent. One with the sign anywhere else is unreadable.
+    """
     text = stream.read(as_text(LOAN_RECORD), "csv", CsvDialect().file_options())
+    text = text.withColumn(RATE, F.when(~F.col(RATE).rlike("%."), F.col(RATE)))
     loans = convert_text(normalize_category(text), LOAN_RECORD, [RATE])
     return stream.append(watched_loan_features(loans, rules))
 

@@ -13,12 +13,13 @@ from tabrisk.operators.rates import default_rates
 from tabrisk.plans.scoring import run_scoring
 from tabrisk.queries.streams import stream_score_applications
 from tabrisk.queries.training import score_applications
+from tabrisk.schemas import LOAN_FIELDS
 from tabrisk.sinks.files import write_files
 from tabrisk.sinks.versions import VersionedTable
 from tabrisk.sources.files import read_back
 from tabrisk.sources.tables import load_table
 from tabrisk.streaming.file_stream import FileStream
-from tabrisk.streaming.jobs import start_cleaning, start_default_rates, start_scoring
+from tabrisk.streaming.jobs import start_cleaning, start_default_rates, start_risk_features, start_scoring
 from tabrisk.streaming.repeats import row_digest
 from tabrisk.streaming.replay import replay
 from tests.support import assert_rows, data_files
@@ -117,3 +118,13 @@ def test_rows_share_a_digest_exactly_when_they_are_equal(spark):
     rows = spark.createDataFrame(combinations, "a string, b string, x double, y double")
     digested = rows.withColumn("digest", row_digest(rows.schema))
     assert digested.distinct().count() == digested.select("digest").distinct().count() == 8 * 8 * 4 * 4
+
+
+def test_only_a_percent_sign_at_the_end_makes_a_landed_rate_a_percent(spark, stream, tmp_path):
+    # These loans are made up for the test.
+    rates = {"12%": 0.12, "0.12": 0.12, "%12": None, "12%%": None}
+    (tmp_path / "in").mkdir()
+    lines = [",".join(LOAN_FIELDS), *[f"{rate},Educational,200,11,{rate},5,720,10,0" for rate in rates]]
+    (tmp_path / "in" / "loans.csv").write_text("\n".join(lines))
+    start_risk_features(stream).awaitTermination()
+    assert_rows(read_back(spark, stream.output_path).select("id", "int_rate"), rates.items())
