@@ -11,10 +11,14 @@ def collect_at_most(rows: DataFrame, limit: int, complaint: str) -> list[Row]:
     return collected
 
 
-def spread(scan: DataFrame, partitions: int | None = None) -> DataFrame:
-    """``scan`` in at least ``partitions`` partitions, by default one per core.
+def spread(scan: DataFrame, at_least: int | None = None) -> DataFrame:
+    """``scan`` divided evenly over ``at_least`` partitions or more, by default over one per core.
 
-    For costly row-by-row work on an input of few files. A large input is returned as it is.
+    For costly row-by-row work. Spark cuts a small input into up to one piece per core, but Parquet divides
+    only between row groups, so all rows may lie in one piece. Such an input is shuffled, which is cheap at
+    that size. A large input is returned as it is.
     """
-    wanted = partitions or scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= wanted else scan.repartition(wanted)
+    cores, pieces = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    wanted = max(at_least or cores, pieces)
+    is_large = pieces > max(at_least or 0, cores)
+    return scan if is_large or wanted == 1 else scan.repartition(wanted)

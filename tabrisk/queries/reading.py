@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tabrisk.concurrency import map_concurrently
 from tabrisk.formats import FILE_FORMATS
+from tabrisk.operators.bounded import spread
 from tabrisk.operators.cleaning import stack
 from tabrisk.operators.conversion import infer_column_types
 from tabrisk.plans.gates import run_quarantine
@@ -32,7 +33,7 @@ def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_read_multiline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the branches' semicolon-separated exports, whose notes may span lines."""
-    exports = load_table(spark, data_dir, "branch_exports")
+    exports = spread(load_table(spark, data_dir, "branch_exports"), at_least=1)
     return parse_files(exports, "file_text", BRANCH_RECORD, BRANCH_DIALECT)
 
 

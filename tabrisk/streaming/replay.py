@@ -10,7 +10,7 @@ from tabrisk.folders import Folder, child_path
 from tabrisk.operators.bounded import spread
 from tabrisk.session import shuffle_partitions
 from tabrisk.streaming.file_stream import FileStream
-from tabrisk.workspace import new_folder
+from tabrisk.workspace import new_folder, scratch_folder
 
 _ROW_GROUP_BYTES = 4 * 2**20
 
@@ -33,23 +33,23 @@ def replay(
     a time. The job works off each portion, stops, and resumes from its saved progress for the next.
     """
     spark = history.sparkSession
-    root = new_folder(spark, "replay")
-    waiting, inbox = Folder(spark, child_path(root, "waiting")), Folder(spark, child_path(root, "inbox"))
-    write(spread(history, batches), waiting.path)
-    inbox.create()
-
-    files = waiting.names()
-    stream = FileStream(
-        spark,
-        inbox.path,
-        child_path(root, "output"),
-        child_path(root, "progress"),
-        files_per_batch=math.ceil(len(files) / batches),
-        state_partitions=min(len(files), shuffle_partitions(spark)),
-    )
-    portion = math.ceil(len(files) * batches_per_run / batches)
-    for first in range(0, len(files), portion):
-        for name in files[first : first + portion]:
-            waiting.move(name, inbox)
-        start_job(stream).awaitTermination()
+    with scratch_folder(spark, "history") as copy:
+        waiting, inbox = Folder(spark, child_path(copy, "waiting")), Folder(spark, child_path(copy, "inbox"))
+        write(spread(history, at_least=batches), waiting.path)
+        inbox.create()
+
+        files = waiting.names()
+        stream = FileStream(
+            spark,
+            inbox.path,
+            new_folder(spark, "replay-output"),
+            new_folder(spark, "replay-progress"),
+            files_per_batch=math.ceil(len(files) / batches),
+            state_partitions=min(len(files), shuffle_partitions(spark)),
+        )
+        portion = math.ceil(len(files) * batches_per_run / batches)
+        for first in range(0, len(files), portion):
+            for name in files[first : first + portion]:
+                waiting.move(name, inbox)
+            start_job(stream).awaitTermination()
     return stream.output_path

@@ -45,6 +45,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint(eager=True)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """Like ``new_folder``, but removed with all its contents when the block ends."""
+    workspace, own_name = Folder(spark, shared_folder(spark)), _unused_name(name)
+    try:
+        yield child_path(workspace.path, own_name)
+    finally:
+        workspace.remove(own_name)
+
+
 @contextmanager
 def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Hold ``rows`` as a Parquet table for the length of the block.
@@ -52,12 +62,7 @@ def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFr
     Suits a wide result that is read several times: each reader gets only the columns and the
     ``partition_by`` folders that it needs, and counting the rows reads no column at all.
     """
-    spark = rows.sparkSession
-    workspace, name = Folder(spark, shared_folder(spark)), _unused_name("staged")
-    path = child_path(workspace.path, name)
-    try:
-        arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
+    arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
+    with scratch_folder(rows.sparkSession, "staged") as path:
         arranged.write.parquet(path, partitionBy=list(partition_by))
-        yield spark.read.schema(rows.schema).parquet(path)
-    finally:
-        workspace.remove(name)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -14,12 +14,19 @@ from tabrisk.plans.scoring import run_scoring
 from tabrisk.queries.streams import stream_score_applications
 from tabrisk.queries.training import score_applications
 from tabrisk.schemas import LOAN_FIELDS
+from tabrisk.session import temporary_settings
 from tabrisk.sinks.files import write_files
 from tabrisk.sinks.versions import VersionedTable
 from tabrisk.sources.files import read_back
 from tabrisk.sources.tables import load_table
 from tabrisk.streaming.file_stream import FileStream
-from tabrisk.streaming.jobs import start_cleaning, start_default_rates, start_risk_features, start_scoring
+from tabrisk.streaming.jobs import (
+    start_cleaning,
+    start_default_rates,
+    start_feed_monitor,
+    start_risk_features,
+    start_scoring,
+)
 from tabrisk.streaming.repeats import row_digest
 from tabrisk.streaming.replay import replay
 from tests.support import assert_rows, data_files
@@ -50,6 +57,11 @@ def test_the_summary_is_published_after_every_batch(spark, loans):
     assert_rows(table.read(), default_rates(clean_loans(loans)))
 
 
+def test_history_in_one_row_group_still_arrives_in_several_batches(spark, loans):
+    with temporary_settings(spark, {"spark.sql.files.openCostInBytes": "1"}):
+        assert VersionedTable(spark, replay(loans, start_feed_monitor)).latest() >= 3
+
+
 @pytest.mark.parametrize(
     "start, stored, expected",
     [
