@@ -1,72 +1,115 @@
-"""A balanced k-d tree over NumPy arrays. It cuts a table into cells, and a cell into small leaves."""
+"""K-d trees over NumPy arrays. One cuts a table into cells, and others cut each cell into small leaves."""
 
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 
 _LEAF_POINTS = 48
+_IGNORED_EXTREMES = 3
 _QUERIES_AT_ONCE = 16_384
 # Keeps a rounding error in the distance to a box from ruling out a point on its edge.
 _SLACK = 1 + 1e-12
 
+# An axis, a value on it, and the id from which points with exactly that value lie beyond the cut.
+_Cut = tuple[int, float, int]
+
+
+def _beyond(values: np.ndarray, ids: np.ndarray, cut: np.ndarray, cut_id: np.ndarray) -> np.ndarray:
+    return (values > cut) | ((values == cut) & (ids >= cut_id))
+
 
 @dataclass(frozen=True)
 class KdTree:
-    """Median splits in heap order: node ``n`` has the children ``2n`` and ``2n + 1``.
-
-    Points with the same value on a split's axis are divided by id, so ties cannot unbalance the tree.
-    """
+    """One array entry per node. ``links`` holds a node's first child of two, or ``~number`` for a leaf."""
 
-    depth: int
     axes: np.ndarray
     cuts: np.ndarray
     cut_ids: np.ndarray
+    links: np.ndarray
 
     @classmethod
     def fit(cls, ids: np.ndarray, points: np.ndarray, depth: int) -> Self:
-        """Halve the points ``depth`` times, each part along its widest axis."""
-        leaves = 2**depth
-        tree = cls(depth, np.zeros(leaves, np.intp), np.zeros(leaves), np.zeros(leaves, np.int64))
-        members = {1: np.argsort(ids)}
-        for node in range(1, leaves):
-            rows = members.pop(node)
+        """A balanced tree: the points are halved ``depth`` times, each part along its widest axis."""
+
+        def at_median(rows: np.ndarray, level: int) -> _Cut | None:
+            if level == depth:
+                return None
             part = points[rows]
             axis = np.abs(part - part.mean(axis=0)).sum(axis=0).argmax()
-            rows = rows[np.lexsort((ids[rows], part[:, axis]))]
-            half = len(rows) // 2
-            median = rows[half]
-            tree.axes[node], tree.cuts[node], tree.cut_ids[node] = axis, points[median, axis], ids[median]
-            members[2 * node], members[2 * node + 1] = rows[:half], rows[half:]
-        return tree
+            median = rows[np.lexsort((ids[rows], part[:, axis]))[len(rows) // 2]]
+            return axis, points[median, axis], ids[median]
+
+        return cls._grow(ids, points, at_median)
+
+    @classmethod
+    def fit_compact(cls, ids: np.ndarray, points: np.ndarray, leaf_points: int) -> Self:
+        """A tree of compact boxes: parts above ``leaf_points`` are cut in the middle of their widest range.
+
+        Medians would slice through a dense cluster again and again, and leave all its points near borders.
+        Midpoints close in on it instead (Maneewongvatana and Mount 1999).
+        """
+
+        def at_midpoint(rows: np.ndarray, _level: int) -> _Cut | None:
+            if len(rows) <= max(leaf_points, 2 * _IGNORED_EXTREMES):
+                return None
+            low, high = np.sort(points[rows], axis=0)[[_IGNORED_EXTREMES, -1 - _IGNORED_EXTREMES]]
+            axis = (high - low).argmax()
+            middle = max(low[axis] / 2 + high[axis] / 2, np.nextafter(low[axis], np.inf))
+            return (axis, middle, ids[rows].min()) if low[axis] < high[axis] else None
+
+        return cls._grow(ids, points, at_midpoint)
+
+    @classmethod
+    def _grow(
+        cls, ids: np.ndarray, points: np.ndarray, choose_cut: Callable[[np.ndarray, int], _Cut | None]
+    ) -> Self:
+        waiting, nodes, leaves = deque([(np.argsort(ids), 0)]), [], 0
+        while waiting:
+            rows, level = waiting.popleft()
+            if cut := choose_cut(rows, level):
+                axis, value, cut_id = cut
+                beyond = _beyond(points[rows, axis], ids[rows], value, cut_id)
+                nodes.append((*cut, len(nodes) + len(waiting) + 1))
+                waiting.extend([(rows[~beyond], level + 1), (rows[beyond], level + 1)])
+            else:
+                nodes.append((0, 0.0, 0, ~leaves))
+                leaves += 1
+        return cls(*map(np.array, zip(*nodes)))
 
     def leaf_of(self, ids: np.ndarray, points: np.ndarray) -> np.ndarray:
         """The leaf that each point belongs to, from 0."""
-        rows, node = np.arange(len(ids)), np.ones(len(ids), np.int64)
-        for _ in range(self.depth):
-            value, cut = points[rows, self.axes[node]], self.cuts[node]
-            node = 2 * node + ((value > cut) | ((value == cut) & (ids >= self.cut_ids[node])))
-        return node - 2**self.depth
+        reached = np.zeros(len(ids), np.int64)
+        while len(rows := np.flatnonzero(self.links[reached] >= 0)):
+            node = reached[rows]
+            beyond = _beyond(points[rows, self.axes[node]], ids[rows], self.cuts[node], self.cut_ids[node])
+            reached[rows] = self.links[node] + beyond
+        return ~self.links[reached]
 
     def leaves_near(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All pairs of a row of ``points`` and a leaf whose box lies within that row's radius."""
-        rows, node = np.arange(len(points)), np.ones(len(points), np.int64)
-        gaps = np.zeros_like(points)
-        for _ in range(self.depth):
-            axis = self.axes[node]
+        rows, node = np.arange(len(points)), np.zeros(len(points), np.int64)
+        gaps, pairs = np.zeros_like(points), []
+        while len(rows):
+            inner = self.links[node] >= 0
+            pairs.append((rows[~inner], ~self.links[node[~inner]]))
+            rows, node, gaps = rows[inner], node[inner], gaps[inner]
+
+            axis, first_child = self.axes[node], self.links[node]
             offset = points[rows, axis] - self.cuts[node]
-            near = 2 * node + (offset >= 0)
+            near, far = first_child + (offset >= 0), first_child + (offset < 0)
             far_gaps = gaps.copy()
             far_gaps[np.arange(len(rows)), axis] = offset
             crosses = np.sqrt(np.einsum("ij,ij->i", far_gaps, far_gaps)) <= radius[rows] * _SLACK
             rows = np.concatenate([rows, rows[crosses]])
-            node = np.concatenate([near, near[crosses] ^ 1])
+            node = np.concatenate([near, far[crosses]])
             gaps = np.concatenate([gaps, far_gaps[crosses]])
-        return rows, node - 2**self.depth
+        return tuple(map(np.concatenate, zip(*pairs)))
 
 
-def depth_for(points: int, leaf_points: int) -> int:
+def _depth_for(points: int, leaf_points: int) -> int:
     """The greatest depth at which every leaf still has ``leaf_points`` points."""
     return max(points // leaf_points, 1).bit_length() - 1
 
@@ -90,7 +133,7 @@ class PointIndex:
 
     def __init__(self, ids: np.ndarray, points: np.ndarray, k: int) -> None:
         self.ids, self.points, self.k = ids, points, k
-        self.tree = KdTree.fit(ids, points, depth_for(len(ids), max(_LEAF_POINTS, k + 1)))
+        self.tree = KdTree.fit(ids, points, _depth_for(len(ids), max(_LEAF_POINTS, k + 1)))
         self.members = dict(_grouped(np.arange(len(ids)), self.tree.leaf_of(ids, points)))
 
     def leaf_radius(self) -> np.ndarray:

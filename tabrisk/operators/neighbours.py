@@ -2,8 +2,8 @@
 
 1. Of rows at one and the same spot only the ``k + 1`` with the smallest ids can be anyone's neighbour.
    The others are set aside, so that any number of copies costs no search.
-2. A k-d tree, fitted on a bounded sample, cuts space into cells of even size. Spark shuffles the points
-   to their cells, and each cell finds the nearest among its own points.
+2. A k-d tree, fitted on a bounded sample, cuts space into cells of bounded size. Spark shuffles the
+   points to their cells, and each cell finds the nearest among its own points.
 3. A point whose ``k``-th distance reaches into other cells is sent to just those, and what they find is
    merged with what it has.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tabrisk.functions.columns import column
 from tabrisk.functions.draws import DEFAULT_SEED, random_fraction
 from tabrisk.operators import kdtree
-from tabrisk.operators.kdtree import KdTree, PointIndex, depth_for
+from tabrisk.operators.kdtree import KdTree, PointIndex
 from tabrisk.operators.lookup import join_lookup
 from tabrisk.workspace import checkpointed
 
@@ -31,10 +31,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 EXACT_REACH = 1.0
 APPROXIMATE_REACH = 0.5
 
-_WANTED_CELLS = 64
-_MIN_CELL_POINTS, _MAX_CELL_POINTS = 512, 32_768
-_MAX_DEPTH = 15
-_SAMPLE_PER_CELL = 32
+_WANTED_CELLS = 32
+_MIN_CELL_POINTS, _MAX_CELL_POINTS = 1_024, 65_536
+_SAMPLE_PER_CELL, _MAX_SAMPLE = 48, 1_000_000
 
 
 def _arrays(points: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -60,12 +59,10 @@ _FOUND = "found array<struct<distance: double, neighbour_id: bigint>>"
 def _fit_cells(points: DataFrame, count: int, seed: int) -> KdTree:
     """A tree whose leaves are the cells. Its sample stays near a million points at most."""
     cell_points = min(max(count // _WANTED_CELLS, _MIN_CELL_POINTS), _MAX_CELL_POINTS)
-    depth = min(depth_for(count, cell_points), _MAX_DEPTH)
-    if depth == 0:
-        return KdTree.fit(np.empty(0, np.int64), np.empty((0, 0)), depth)
-    share = _SAMPLE_PER_CELL * 2**depth / count
+    share = min(_SAMPLE_PER_CELL / cell_points, _MAX_SAMPLE / max(count, 1))
     sample = points.where(random_fraction(["id"], seed, "cell sample") < share).toArrow()
-    return KdTree.fit(*_arrays(sample), depth)
+    ids, coordinates = _arrays(sample) if sample.num_rows else (np.empty(0, np.int64), np.empty((0, 0)))
+    return KdTree.fit_compact(ids, coordinates, _SAMPLE_PER_CELL)
 
 
 def _search_own_cell(points: DataFrame, cells: KdTree, k: int, reach: float) -> DataFrame:

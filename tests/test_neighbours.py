@@ -110,3 +110,24 @@ def test_a_tree_is_balanced_and_never_rules_out_a_leaf_within_the_radius(pairs,
     opened = set(zip(*tree.leaves_near(points, np.full(len(ids), float(radius)))))
     asking, within = np.nonzero(np.linalg.norm(points[:, None] - points[None], axis=2) <= radius)
     assert set(zip(asking, leaves[within])) <= opened
+
+
+@pytest.mark.parametrize("cloud", ["ball", "dense_knot_and_far_outliers", "on_a_line_with_a_constant_column"])
+def test_compact_cells_are_neither_oversized_nor_nearly_empty(cloud):
+    points, ids = CLOUDS[cloud], np.arange(len(CLOUDS[cloud]))
+    sizes = np.bincount(KdTree.fit_compact(ids, points, leaf_points=48).leaf_of(ids, points))
+    assert sizes.min() >= 4 and sizes.max() <= 48
+
+
+def test_points_of_a_dense_cluster_seldom_visit_other_cells():
+    points = np.random.default_rng(2).normal(size=(150_000, 4)) * [200, 40, 25, 0.5]
+    points[:50_000, :3] = 0
+    ids = np.arange(len(points))
+    cells = KdTree.fit_compact(ids[::20], points[::20], leaf_points=48)
+    cell_of, asking = cells.leaf_of(ids, points), ids[:50_000:100]
+
+    def fifth_distance(row):
+        return np.sort(np.linalg.norm(points[cell_of == cell_of[row]] - points[row], axis=1))[5]
+
+    visits, _ = cells.leaves_near(points[asking], np.array([fifth_distance(row) for row in asking]))
+    assert len(visits) < 1.1 * len(asking)
