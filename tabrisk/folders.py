@@ -27,9 +27,11 @@ class Folder:
         return self._hadoop_path(child_path(self.path, *names))
 
     def exists(self) -> bool:
+        """True if there is anything at the path."""
         return self._fs.exists(self._entry())
 
     def contains(self, *names: str) -> bool:
+        """True if the folder has the entry that ``names`` lead to."""
         return self._fs.exists(self._entry(*names))
 
     def uri(self) -> str:
@@ -43,6 +45,7 @@ class Folder:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def create(self) -> None:
+        """Create the folder and its parents, unless they exist."""
         self._fs.mkdirs(self._entry())
 
     def mark(self, *names: str) -> bool:
@@ -50,6 +53,7 @@ class Folder:
         return self._fs.createNewFile(self._entry(*names))
 
     def move(self, name: str, target: "Folder") -> None:
+        """Move an entry into another folder on the same file system."""
         if not self._fs.rename(self._entry(name), target._entry(name)):
             raise OSError(f"Could not move {name} from {self.path} to {target.path}")
 

@@ -34,6 +34,7 @@ class Trial:
 
     @property
     def mean_roc_auc(self) -> float:
+        """The plain mean over the folds."""
         return fmean(self.fold_roc_auc)
 
 

@@ -1,6 +1,7 @@
 """Guards for the two ends of the size range: collecting small results and spreading small inputs."""
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 
 def collect_at_most(rows: DataFrame, limit: int, complaint: str) -> list[Row]:
@@ -12,13 +13,16 @@ def collect_at_most(rows: DataFrame, limit: int, complaint: str) -> list[Row]:
 
 
 def spread(scan: DataFrame, at_least: int | None = None) -> DataFrame:
-    """``scan`` divided evenly over ``at_least`` partitions or more, by default over one per core.
+    """``scan`` divided over ``at_least`` partitions or more, by default over one per core.
 
     For costly row-by-row work. Spark cuts a small input into up to one piece per core, but Parquet divides
-    only between row groups, so all rows may lie in one piece. Such an input is shuffled, which is cheap at
-    that size. A large input is returned as it is.
+    only between row groups, so pieces may be empty. An input with too few pieces or with empty ones is
+    shuffled, which is cheap at that size. Any other is returned as it is.
     """
     cores, pieces = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
-    wanted = max(at_least or cores, pieces)
-    is_large = pieces > max(at_least or 0, cores)
-    return scan if is_large or wanted == 1 else scan.repartition(wanted)
+    wanted = at_least or cores
+    if pieces < wanted:
+        return scan.repartition(wanted)
+    if 1 < pieces <= cores and scan.select(F.spark_partition_id()).distinct().count() < pieces:
+        return scan.repartition(pieces)
+    return scan

@@ -78,6 +78,7 @@ class _StoredEncoding:
 
     @property
     def category(self) -> str:
+        """The name of the encoded column."""
         return self.table.columns[0]
 
     @classmethod

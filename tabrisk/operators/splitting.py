@@ -54,6 +54,7 @@ class _Cut:
             self.rows_wanted -= rows
 
     def covers(self) -> Column:
+        """True for the draws among which the cut still has to be found."""
         return F.col("stratum").eqNullSafe(self.stratum) & F.col("draw").between(self.low, self.high)
 
 
