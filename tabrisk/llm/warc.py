@@ -134,7 +134,7 @@ def _header_fields(stream: BinaryIO) -> dict[str, str]:
     fields, name = {}, ""
     while line := stream.readline(MOST_LINE_BYTES).decode(errors="replace").rstrip("\r\n"):
         if line[0] in " \t" and name:
-            fields[name] += " " + line.strip()
+            fields[name] = f"{fields[name]} {line.strip()}".strip()
         else:
             name, _, value = line.partition(":")
             fields[name := name.lower()] = value.strip()
