@@ -1,7 +1,7 @@
 """K-d trees over NumPy arrays. One cuts a table into cells, and others cut each cell into small leaves."""
 
 from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import Self
 
@@ -79,6 +79,18 @@ class KdTree:
                 leaves += 1
         return cls(*map(np.array, zip(*nodes)))
 
+    def grafted(self, subtrees: Mapping[int, Self]) -> Self:
+        """The tree with some leaves, given by number, cut further. All leaves are numbered anew."""
+        parts = [self, *subtrees.values()]
+        starts = np.cumsum([0, *(len(part.links) for part in parts)])
+        axes, cuts, cut_ids, links = map(np.concatenate, zip(*(vars(part).values() for part in parts)))
+        links = np.where(links >= 0, links + np.repeat(starts[:-1], np.diff(starts)), -1)
+        replaced, roots = np.flatnonzero(self.links < 0)[list(subtrees)], starts[1:-1]
+        for values in (axes, cuts, cut_ids, links):
+            values[replaced] = values[roots]
+        links[links < 0] = ~np.arange((links < 0).sum())
+        return type(self)(axes, cuts, cut_ids, links)
+
     def leaf_of(self, ids: np.ndarray, points: np.ndarray) -> np.ndarray:
         """The leaf that each point belongs to, from 0."""
         reached = np.zeros(len(ids), np.int64)

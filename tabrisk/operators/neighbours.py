@@ -2,8 +2,9 @@
 
 1. Of rows at one and the same spot only the ``k + 1`` with the smallest ids can be anyone's neighbour.
    The others are set aside, so that any number of copies costs no search.
-2. A k-d tree, fitted on a bounded sample, cuts space into cells of bounded size. Spark shuffles the
-   points to their cells, and each cell finds the nearest among its own points.
+2. A k-d tree, fitted on a bounded sample, cuts space into cells. The points of each are counted, and
+   executors cut oversized cells again until none is left. Spark shuffles the points to their cells, and
+   each cell finds the nearest among its own points.
 3. A point whose ``k``-th distance reaches into other cells is sent to just those, and what they find is
    merged with what it has.
 """
@@ -14,7 +15,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabrisk.functions.columns import column
@@ -31,9 +32,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 EXACT_REACH = 1.0
 APPROXIMATE_REACH = 0.5
 
+MAX_CELL_POINTS = 262_144
+MAX_SAMPLE = 1_000_000
+
 _WANTED_CELLS = 32
-_MIN_CELL_POINTS, _MAX_CELL_POINTS = 1_024, 65_536
-_SAMPLE_PER_CELL, _MAX_SAMPLE = 48, 1_000_000
+_MIN_CELL_POINTS = 1_024
+_SAMPLE_PER_CELL = 48
+# Cells are aimed this far below their bound, so that the sample's error seldom makes one oversized.
+_HEADROOM = 4
 
 
 def _arrays(points: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -53,25 +59,56 @@ def _found_lists(found: tuple[np.ndarray, ...], row_count: int) -> pa.ListArray:
     return _lists(rows, pa.StructArray.from_arrays([distances, ids], ["distance", "neighbour_id"]), row_count)
 
 
+_PLACED = "id bigint, point array<double>, cell bigint"
+_SUBTREE = "cell bigint, axes array<bigint>, cuts array<double>, cut_ids array<bigint>, links array<bigint>"
 _FOUND = "found array<struct<distance: double, neighbour_id: bigint>>"
 
 
-def _fit_cells(points: DataFrame, count: int, seed: int) -> KdTree:
-    """A tree whose leaves are the cells. Its sample stays near a million points at most."""
-    cell_points = min(max(count // _WANTED_CELLS, _MIN_CELL_POINTS), _MAX_CELL_POINTS)
-    share = min(_SAMPLE_PER_CELL / cell_points, _MAX_SAMPLE / max(count, 1))
+def _placed(points: DataFrame, cells: KdTree) -> DataFrame:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("cell", pa.array(cells.leaf_of(*_arrays(batch))))
+
+    return points.mapInArrow(place, _PLACED)
+
+
+def _cut_again(placed: DataFrame, oversized: DataFrame, cell_points: int, max_sample: int, draw: Column) -> dict:
+    """A subtree for each oversized cell, fitted by a task on a bounded sample of the cell's own points."""
+
+    def fit(sample: pa.Table) -> pa.Table:
+        leaves = min(2 * sample["count"][0].as_py() // cell_points, sample.num_rows)
+        tree = KdTree.fit(*_arrays(sample), depth=leaves.bit_length() - 1)
+        return pa.table({"cell": sample["cell"][:1], **{name: [values] for name, values in vars(tree).items()}})
+
+    share = F.least(F.lit(_SAMPLE_PER_CELL / cell_points), max_sample / F.col("count"))
+    samples = join_lookup(placed, oversized, "cell").where(F.col("count").isNotNull() & (draw < share))
+    subtrees = samples.groupBy("cell").applyInArrow(fit, _SUBTREE)
+    return {cell: KdTree(*map(np.array, nodes)) for cell, *nodes in subtrees.collect()}
+
+
+def fit_cells(points: DataFrame, count: int, seed: int, max_cell_points: int, max_sample: int) -> KdTree:
+    """A tree whose leaves each hold at most ``max_cell_points`` of the ``count`` rows of (id, point).
+
+    No process holds more than about ``max_sample`` points for it.
+    """
+    cell_points = min(max(count // _WANTED_CELLS, _MIN_CELL_POINTS), max_cell_points // _HEADROOM)
+    share = min(_SAMPLE_PER_CELL / cell_points, max_sample / max(count, 1))
     sample = points.where(random_fraction(["id"], seed, "cell sample") < share).toArrow()
     ids, coordinates = _arrays(sample) if sample.num_rows else (np.empty(0, np.int64), np.empty((0, 0)))
-    return KdTree.fit_compact(ids, coordinates, _SAMPLE_PER_CELL)
+    cells, level = KdTree.fit_compact(ids, coordinates, _SAMPLE_PER_CELL), 0
+    while count > max_cell_points:
+        placed, level = _placed(points, cells), level + 1
+        oversized = checkpointed(placed.groupBy("cell").count().where(F.col("count") > max_cell_points))
+        if oversized.isEmpty():
+            break
+        draw = random_fraction(["id"], seed, f"cell sample {level}")
+        cells = cells.grafted(_cut_again(placed, oversized, cell_points, max_sample, draw))
+    return cells
 
 
 def _search_own_cell(points: DataFrame, cells: KdTree, k: int, reach: float) -> DataFrame:
     """Each point with its cell, the nearest points in it, and the other cells that may hold nearer ones."""
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("cell", pa.array(cells.leaf_of(*_arrays(batch))))
-
     def search(cell: pa.Table) -> pa.Table:
         ids, coordinates = _arrays(cell)
         index = PointIndex(ids, coordinates, k)
@@ -88,9 +125,8 @@ def _search_own_cell(points: DataFrame, cells: KdTree, k: int, reach: float) ->
             .append_column("other_cells", _lists(asking[elsewhere], near[elsewhere], len(ids)))
         )
 
-    placed = "id bigint, point array<double>, cell bigint"
-    searched = f"{placed}, {_FOUND}, radius double, other_cells array<bigint>"
-    return points.mapInArrow(place, placed).groupBy("cell").applyInArrow(search, searched)
+    searched = f"{_PLACED}, {_FOUND}, radius double, other_cells array<bigint>"
+    return _placed(points, cells).groupBy("cell").applyInArrow(search, searched)
 
 
 def _search_other_cells(searched: DataFrame, k: int, reach: float) -> DataFrame:
@@ -133,6 +169,8 @@ def nearest_neighbours(
     k: int = 5,
     reach: float = EXACT_REACH,
     seed: int = DEFAULT_SEED,
+    max_cell_points: int = MAX_CELL_POINTS,
+    max_sample: int = MAX_SAMPLE,
 ) -> DataFrame:
     """For each row, its ``k`` nearest others: ``key``, ``neighbour_rank``, ``neighbour_id``, ``distance``.
 
@@ -141,10 +179,13 @@ def nearest_neighbours(
 
     At a ``reach`` of 1 the result is exact and the seed plays no part in it. A smaller reach looks only
     into regions within that fraction of the distance found so far. That is faster and misses few
-    neighbours; the distances returned are true either way.
+    neighbours; the distances returned are true either way. The last two arguments bound memory; see
+    ``fit_cells``.
     """
     if k < 1 or not 0 < reach <= 1:
         raise ValueError("The search needs k of at least 1 and a reach above 0 and up to 1")
+    if min(max_cell_points, max_sample) < _HEADROOM:
+        raise ValueError(f"Cells and samples need room for at least {_HEADROOM} points")
     point = F.array(*[column(name).cast("double") for name in columns])
     points = rows.select(column(key).cast("bigint").alias("id"), point.alias("point"))
 
@@ -154,7 +195,8 @@ def nearest_neighbours(
     count, crowded_spots = numbered.agg(F.count("*"), F.count_if(F.col("copy_no") > k)).first()
     first_copies = numbered.drop("copy_no")
 
-    searched = checkpointed(_search_own_cell(first_copies, _fit_cells(first_copies, count, seed), k, reach))
+    cells = fit_cells(first_copies, count, seed, max_cell_points, max_sample)
+    searched = checkpointed(_search_own_cell(first_copies, cells, k, reach))
     lists = _search_other_cells(searched, k, reach)
     if crowded_spots:
         lists = lists.union(_surplus_copies(points, first_copies, k))

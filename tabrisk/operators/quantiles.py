@@ -16,7 +16,7 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 # A sketch of this size takes 240 kB at most. Its ranks are off by under 0.03% with 99% confidence.
 _SKETCH_SIZE = 10_000
-_TASKS_ALWAYS_ALLOWED = 512
+_TASKS_MERGED_AT_ONCE = 512
 
 
 def quantile_of_counts(value: str, count: str, fraction: float) -> Column:
@@ -55,13 +55,14 @@ def sketched_quantiles(
 
     It holds their exact ``value_count`` without nulls and, unless that is 0, the estimated ``quantiles``.
     Each task sums up its rows in KLL sketches (Karnin, Lang and Liberty 2016), and only these are shuffled.
-    A large table gets longer tasks rather than more, so the number of sketches does not grow with it. Up
+    They are merged in two levels, so that no task receives the sketches of all the scan's tasks. Up
     to 10,000 values are kept whole. Beyond that, estimates vary from run to run within their error.
     """
-    most_tasks = max(2 * rows.sparkSession.sparkContext.defaultParallelism, _TASKS_ALWAYS_ALLOWED)
-    measured = rows.select(*by, *[value.alias(name) for name, value in values.items()])
+    batch = F.floor(F.spark_partition_id() / _TASKS_MERGED_AT_ONCE).alias("_batch")
+    measured = rows.select(*by, batch, *[value.alias(name) for name, value in values.items()])
     sketches = [F.kll_sketch_agg_double(column(name), _SKETCH_SIZE).alias(name) for name in values]
-    merged = measured.coalesce(most_tasks).groupBy(*by).agg(*sketches)
+    merges = [F.kll_merge_agg_double(column(name), _SKETCH_SIZE).alias(name) for name in values]
+    merged = measured.groupBy(*by, "_batch").agg(*sketches).groupBy(*by).agg(*merges)
 
     def summary(sketch: Column) -> Column:
         count = F.kll_sketch_get_n_double(sketch)

@@ -12,7 +12,6 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,21 +57,27 @@ class _Cut:
         return F.col("stratum").eqNullSafe(self.stratum) & F.col("draw").between(self.low, self.high)
 
 
-def _count_ranges(draws: DataFrame, shift: int, limit: int) -> _RangeCounts:
+def _combined(combine: Callable[[Column, Column], Column], parts: Sequence[Column]) -> Column:
+    """``parts`` combined in a balanced tree. A chain of thousands would be too deep for the planner."""
+    half = len(parts) // 2
+    return combine(_combined(combine, parts[:half]), _combined(combine, parts[half:])) if half else parts[0]
+
+
+def _count_ranges(draws: DataFrame, shift: int, limit: int, max_strata: int) -> _RangeCounts:
     """Per stratum, the number of rows for each value of the draws' leading bits, in ascending order."""
     counted = draws.groupBy("stratum", F.shiftright("draw", shift)).count()
-    complaint = f"A split can keep the shares of at most {MAX_STRATA} classes"
+    complaint = f"A split keeps the shares of at most {max_strata} classes; raise max_strata for more"
     counts = defaultdict(list)
     for stratum, leading_bits, rows in collect_at_most(counted, limit, complaint):
         counts[stratum].append((leading_bits, rows))
-    if len(counts) > MAX_STRATA:
+    if len(counts) > max_strata:
         raise ValueError(complaint)
     return {stratum: sorted(ranges) for stratum, ranges in counts.items()}
 
 
-def _find_cuts(draws: DataFrame, cut_after: Callable[[int], Sequence[int]]) -> list[_Cut]:
+def _find_cuts(draws: DataFrame, cut_after: Callable[[int], Sequence[int]], max_strata: int) -> list[_Cut]:
     """Settle, for a stratum of ``n`` rows, one cut after each of ``cut_after(n)`` rows."""
-    counts = _count_ranges(draws, _SHIFTS[0], MAX_STRATA * 2 ** (64 - _SHIFTS[0]))
+    counts = _count_ranges(draws, _SHIFTS[0], max_strata * 2 ** (64 - _SHIFTS[0]), max_strata)
     cuts = [
         _Cut(stratum, rows_wanted)
         for stratum, ranges in counts.items()
@@ -85,8 +90,8 @@ def _find_cuts(draws: DataFrame, cut_after: Callable[[int], Sequence[int]]) -> l
         pending = [cut for cut in pending if not cut.settled]
         if not pending or finer is None:
             break
-        undecided = draws.where(reduce(operator.or_, [cut.covers() for cut in pending]))
-        counts = _count_ranges(undecided, finer, len(pending) * 2 ** (shift - finer))
+        undecided = draws.where(_combined(operator.or_, [cut.covers() for cut in pending]))
+        counts = _count_ranges(undecided, finer, len(pending) * 2 ** (shift - finer), max_strata)
     if pending:
         raise ValueError("An exact split needs a key that no two rows share")
     return cuts
@@ -101,13 +106,13 @@ def _stratum(rows: DataFrame, stratify_by: str | None) -> Column:
 
 
 def _part_number(
-    rows: DataFrame, draw: Column, stratify_by: str | None, cut_after: Callable[[int], Sequence[int]]
+    rows: DataFrame, draw: Column, stratify_by: str | None, cut_after: Callable[[int], Sequence[int]], max_strata: int
 ) -> Column:
     """The number of its stratum's cuts that lie before a row."""
     stratum = _stratum(rows, stratify_by)
-    cuts = _find_cuts(rows.select(stratum.alias("stratum"), draw.alias("draw")), cut_after)
+    cuts = _find_cuts(rows.select(stratum.alias("stratum"), draw.alias("draw")), cut_after, max_strata)
     passed = [(stratum.eqNullSafe(cut.stratum) & (draw > cut.high)).cast("int") for cut in cuts]
-    return reduce(operator.add, passed, F.lit(0))
+    return _combined(operator.add, passed or [F.lit(0)])
 
 
 def _exact_share(test_share: float) -> Fraction:
@@ -123,13 +128,15 @@ def with_exact_split(
     test_share: float,
     seed: int = DEFAULT_SEED,
     stratify_by: str | None = None,
+    max_strata: int = MAX_STRATA,
 ) -> DataFrame:
     """Add ``side``: "test" for a random ``ceil(test_share * n)`` rows and "train" for the rest.
 
-    With ``stratify_by`` that holds within each class, so both sides keep the class shares.
+    With ``stratify_by`` that holds within each class, so both sides keep the class shares. More than
+    ``max_strata`` classes raise an error, as each adds to the plan.
     """
-    share = _exact_share(test_share)
-    part = _part_number(rows, random_bits(key, seed, "split"), stratify_by, lambda n: [math.ceil(share * n)])
+    share, draw = _exact_share(test_share), random_bits(key, seed, "split")
+    part = _part_number(rows, draw, stratify_by, lambda size: [math.ceil(share * size)], max_strata)
     return rows.withColumn("side", F.when(part == 0, TEST).otherwise(TRAIN))
 
 
@@ -142,7 +149,12 @@ def with_stable_split(
 
 
 def with_folds(
-    rows: DataFrame, key: Sequence[str], folds: int, seed: int = DEFAULT_SEED, stratify_by: str | None = None
+    rows: DataFrame,
+    key: Sequence[str],
+    folds: int,
+    seed: int = DEFAULT_SEED,
+    stratify_by: str | None = None,
+    max_strata: int = MAX_STRATA,
 ) -> DataFrame:
     """Add ``fold``, from 0 to ``folds - 1``. Within a class, fold sizes differ by at most one row."""
     if folds < 2:
@@ -151,7 +163,7 @@ def with_folds(
     def cut_after(size: int) -> list[int]:
         return [math.ceil(Fraction(number * size, folds)) for number in range(1, folds)]
 
-    return rows.withColumn("fold", _part_number(rows, random_bits(key, seed, "fold"), stratify_by, cut_after))
+    return rows.withColumn("fold", _part_number(rows, random_bits(key, seed, "fold"), stratify_by, cut_after, max_strata))
 
 
 def side(rows: DataFrame, name: str) -> DataFrame:

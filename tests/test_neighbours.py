@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tabrisk.operators.kdtree import KdTree
-from tabrisk.operators.neighbours import APPROXIMATE_REACH, nearest_neighbours
+from tabrisk.operators.neighbours import APPROXIMATE_REACH, fit_cells, nearest_neighbours
 from tabrisk.queries.sampling import minority_neighbours, minority_neighbours_approx
 from tabrisk.schemas import LABEL, MEASURES
 from tabrisk.sources.tables import table_path
@@ -72,6 +72,15 @@ def test_the_exact_search_equals_brute_force(spark, cloud):
     assert_rows(found, by_brute_force(ids, CLOUDS[cloud]), tolerance=0)
 
 
+@pytest.mark.parametrize("cloud", ["lattice_full_of_ties", "dense_knot_and_far_outliers"])
+def test_a_tiny_sample_leaves_no_cell_oversized_and_the_search_exact(spark, cloud):
+    points, bounds = CLOUDS[cloud], {"max_cell_points": 150, "max_sample": 12}
+    ids, found = search(spark, points, **bounds)
+    assert_rows(found, by_brute_force(ids, points), tolerance=0)
+    rows = spark.createDataFrame(zip(ids.tolist(), points.tolist()), "id bigint, point array<double>")
+    assert np.bincount(fit_cells(rows, len(ids), seed=1, **bounds).leaf_of(ids, points)).max() <= 150
+
+
 @pytest.mark.parametrize("k", [1, 70])
 def test_k_is_a_parameter(spark, k):
     points = CLOUDS["lattice_full_of_ties"][:1_500]
