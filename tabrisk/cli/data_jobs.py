@@ -5,16 +5,21 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from tabrisk.cli.options import (
+    DIALECT,
     FORMAT,
     INPUT,
     OUTPUT,
     READING,
     RULES,
     SCHEMA,
+    WAREHOUSE,
     Commands,
     Option,
+    chosen_dialect,
     chosen_rules,
     chosen_schema,
+    chosen_warehouse,
+    dialect_options,
     read_input,
 )
 from tabrisk.formats import FILE_FORMATS
@@ -22,23 +27,27 @@ from tabrisk.operators.cleaning import clean_loans
 from tabrisk.operators.quality import QualityLimits
 from tabrisk.plans import gates, ledger_etl, loan_etl
 from tabrisk.schemas import LOAN_FEED, LOAN_RECORD, as_text
+from tabrisk.sinks.buckets import BucketedTable
 from tabrisk.sinks.monthly import add_delivery, write_by_month
 from tabrisk.sinks.upsert import create_current_rows, merge_delivery
-from tabrisk.sinks.versions import VersionedTable
-from tabrisk.sinks.warehouse import APPEND, REPLACE, Warehouse
+from tabrisk.sinks.warehouse import APPEND, REPLACE
 from tabrisk.sources.files import read_files
 
 commands = Commands()
 
 _TABLE = Option("table", "name of the warehouse table")
 _LOAD_ID = Option("--load-id", "a name for this load, so that running it again changes nothing")
+_LEDGER_READING = (FORMAT, *dialect_options(ledger_etl.LEDGER_DIALECT))
 
 
-@commands.add("loan-etl", INPUT, OUTPUT, SCHEMA, *RULES)
+def _layout(args: Namespace) -> dict[str, object]:
+    return {"schema": chosen_schema(args, LOAN_RECORD), "dialect": chosen_dialect(args)}
+
+
+@commands.add("loan-etl", INPUT, OUTPUT, SCHEMA, *DIALECT, *RULES)
 def _loan_etl(spark: SparkSession, args: Namespace) -> None:
     """Clean loan CSV files and store risk features and default rates as Parquet."""
-    schema = chosen_schema(args, LOAN_RECORD)
-    loan_etl.run_loan_etl(spark, args.input, args.output, chosen_rules(args), schema=schema)
+    loan_etl.run_loan_etl(spark, args.input, args.output, chosen_rules(args), **_layout(args))
 
 
 @commands.add("text-risk", INPUT, OUTPUT, *READING, *RULES)
@@ -52,22 +61,20 @@ def _text_risk(spark: SparkSession, args: Namespace) -> None:
     INPUT,
     OUTPUT,
     SCHEMA,
+    *DIALECT,
     *RULES,
     Option("--single-file", "write one CSV file instead of one per task", action="store_true"),
 )
 def _basic_risk(spark: SparkSession, args: Namespace) -> None:
     """Store the risk features of loan CSV files as CSV, taking purposes as written."""
-    rules, schema = chosen_rules(args), chosen_schema(args, LOAN_RECORD)
-    loan_etl.run_basic_risk(
-        spark, args.input, args.output, rules, single_file=args.single_file, schema=schema
-    )
+    rules = chosen_rules(args)
+    loan_etl.run_basic_risk(spark, args.input, args.output, rules, single_file=args.single_file, **_layout(args))
 
 
-@commands.add("basic-rates", INPUT, OUTPUT, SCHEMA)
+@commands.add("basic-rates", INPUT, OUTPUT, SCHEMA, *DIALECT, *WAREHOUSE)
 def _basic_rates(spark: SparkSession, args: Namespace) -> None:
     """Store the default rates of loan CSV files as CSV and in the warehouse."""
-    warehouse, schema = Warehouse.from_environment(spark), chosen_schema(args, LOAN_RECORD)
-    loan_etl.run_basic_rates(spark, args.input, args.output, warehouse, schema=schema)
+    loan_etl.run_basic_rates(spark, args.input, args.output, chosen_warehouse(spark, args), **_layout(args))
 
 
 @commands.add("resumable-etl", INPUT, Option("output", "a folder for this input alone"), *READING, *RULES)
@@ -121,31 +128,40 @@ def _store_by_month(spark: SparkSession, args: Namespace) -> None:
     store(clean_loans(read_input(spark, args, LOAN_FEED)), args.output)
 
 
-@commands.add("merge-latest", INPUT, Option("output", "folder of the versioned table"), *READING)
+@commands.add(
+    "merge-latest",
+    INPUT,
+    Option("output", "folder of the versioned table"),
+    *READING,
+    Option("--buckets", "the hash buckets of a new table; a merge rewrites only those that change", type=int),
+)
 def _merge_latest(spark: SparkSession, args: Namespace) -> None:
     """Merge a loan feed into a table that keeps the latest row of each loan."""
-    table = VersionedTable(spark, args.output)
-    store = create_current_rows if table.latest() is None else merge_delivery
-    store(table, read_input(spark, args, LOAN_FEED), "id", "updated_at")
+    table, feed = BucketedTable(spark, args.output), read_input(spark, args, LOAN_FEED)
+    if table.latest() is None:
+        create_current_rows(table, feed, "id", "updated_at", args.buckets)
+    else:
+        merge_delivery(table, feed, "id", "updated_at")
 
 
 @commands.add(
     "ledger-export",
     INPUT,
     OUTPUT,
-    FORMAT,
+    *_LEDGER_READING,
     Option("--output-format", "file format of the output", choices=FILE_FORMATS, default="parquet"),
 )
 def _ledger_export(spark: SparkSession, args: Namespace) -> None:
     """Enrich a ledger and write it to a folder."""
-    ledger_etl.run_ledger_to_files(spark, args.input, args.output, args.format, args.output_format)
+    formats = args.format, args.output_format
+    ledger_etl.run_ledger_to_files(spark, args.input, args.output, *formats, chosen_dialect(args))
 
 
-@commands.add("ledger-load", INPUT, _TABLE, FORMAT, _LOAD_ID)
+@commands.add("ledger-load", INPUT, _TABLE, *_LEDGER_READING, *WAREHOUSE, _LOAD_ID)
 def _ledger_load(spark: SparkSession, args: Namespace) -> None:
     """Enrich a ledger and append it to a warehouse table."""
-    ledger = ledger_etl.read_ledger(spark, args.input, args.format)
-    ledger_etl.run_ledger_to_warehouse(ledger, Warehouse.from_environment(spark), args.table, args.load_id)
+    ledger = ledger_etl.read_ledger(spark, args.input, args.format, chosen_dialect(args))
+    ledger_etl.run_ledger_to_warehouse(ledger, chosen_warehouse(spark, args), args.table, args.load_id)
 
 
 @commands.add(
@@ -155,9 +171,10 @@ def _ledger_load(spark: SparkSession, args: Namespace) -> None:
     Option("staging", "folder that the warehouse can read"),
     *READING,
     Option("--mode", "what becomes of the table's rows", choices=(APPEND, REPLACE), required=True),
+    *WAREHOUSE,
     _LOAD_ID,
 )
 def _bulk_load(spark: SparkSession, args: Namespace) -> None:
     """Stage any table as files with a manifest, and have the warehouse copy them in."""
     rows = read_input(spark, args, None)
-    Warehouse.from_environment(spark).bulk_load(rows, args.table, args.mode, args.staging, args.load_id)
+    chosen_warehouse(spark, args).bulk_load(rows, args.table, args.mode, args.staging, args.load_id)

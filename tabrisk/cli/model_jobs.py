@@ -1,10 +1,12 @@
 """Subcommands that train, choose and apply models."""
 
 from argparse import Namespace
+from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tabrisk.cli.options import (
+    DIALECT,
     FORMAT,
     INPUT,
     MODELS,
@@ -14,20 +16,41 @@ from tabrisk.cli.options import (
     VERSION,
     Commands,
     Option,
+    chosen_dialect,
     chosen_schema,
     read_input,
 )
 from tabrisk.events import log_table
+from tabrisk.models.categories import Category
+from tabrisk.models.features import Features
 from tabrisk.models.forest import ForestSettings
+from tabrisk.models.registry import ModelRegistry
 from tabrisk.models.tuning import grid_settings, random_settings
-from tabrisk.plans import model_selection, regression, scoring, training
-from tabrisk.schemas import APPLICATION, LOAN_RECORD, MEASURES
+from tabrisk.plans import model_selection, promotion, regression, scoring, training
+from tabrisk.schemas import APPLICATION, LOAN_FEED, LOAN_RECORD, MEASURES
 from tabrisk.sources.model_input import read_model_input
 
 commands = Commands()
 
+
+def _category(text: str) -> Category:
+    name, encoding, *numbers = text.split(":")
+    return Category(name, encoding, *map(float, numbers))
+
+
 _OVERSAMPLE_FIRST = "oversample-first"
-_MEASURES = Option("--measures", "the numeric columns to learn from", nargs="+", default=MEASURES)
+_STAGED = (FORMAT, *DIALECT)
+_FEATURES = (
+    Option("--measures", "the numeric columns to learn from", nargs="+", default=MEASURES),
+    Option(
+        "--categories",
+        "columns to encode by rate or indicators, as in broker_id:rate purpose:indicators:0.01",
+        nargs="+",
+        type=_category,
+        metavar="COLUMN:ENCODING[:MIN_SHARE[:SMOOTHING]]",
+    ),
+    Option("--max-purposes", "the most purposes with dense indicators", type=int, default=Features.max_purposes),
+)
 _TEST_SHARE = Option("--test-share", "share of the rows held out", type=float, default=training.TEST_SHARE)
 _TARGET = Option("--target", "the column to predict", default=regression.TARGET)
 _FOREST = (
@@ -41,12 +64,20 @@ def _chosen_forest(args: Namespace) -> ForestSettings:
     return ForestSettings(max_depth=args.depth, num_trees=args.trees, seed=args.seed)
 
 
+def _chosen_features(args: Namespace) -> Features:
+    return Features(args.measures, args.categories or (), args.max_purposes)
+
+
+def _staged_loans(spark: SparkSession, args: Namespace) -> DataFrame:
+    return training.read_staged_loans(spark, args.input, args.format, _chosen_features(args), chosen_dialect(args))
+
+
 @commands.add(
     "train",
     INPUT,
     MODELS,
-    FORMAT,
-    _MEASURES,
+    *_STAGED,
+    *_FEATURES,
     _TEST_SHARE,
     *_FOREST,
     Option(
@@ -55,14 +86,49 @@ def _chosen_forest(args: Namespace) -> ForestSettings:
         choices=[*training.BALANCING_METHODS, _OVERSAMPLE_FIRST],
         default="weights",
     ),
+    Option("--stratify", f"with {_OVERSAMPLE_FIRST}, split by class, as the other remedies do", action="store_true"),
 )
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train, evaluate and save a default model from staged loans."""
-    details = {"test_share": args.test_share, "file_format": args.format, "measures": args.measures}
+    details = {
+        "settings": _chosen_forest(args),
+        "test_share": args.test_share,
+        "file_format": args.format,
+        "dialect": chosen_dialect(args),
+        "features": _chosen_features(args),
+    }
     if args.balancing == _OVERSAMPLE_FIRST:
-        training.run_training_balanced_first(spark, args.input, args.models, _chosen_forest(args), **details)
+        training.run_training_balanced_first(spark, args.input, args.models, stratify=args.stratify, **details)
     else:
-        training.run_training(spark, args.input, args.models, args.balancing, _chosen_forest(args), **details)
+        training.run_training(spark, args.input, args.models, args.balancing, **details)
+
+
+@commands.add(
+    "retrain",
+    INPUT,
+    MODELS,
+    *READING,
+    *_FEATURES,
+    *_FOREST,
+    Option("--train-before", "learn from loans issued before this day", type=date.fromisoformat, required=True),
+    Option("--judge-from", "judge on loans issued from this day on, if it is a later one", type=date.fromisoformat),
+)
+def _retrain(spark: SparkSession, args: Namespace) -> None:
+    """Train on a loan feed, and put the new version in use only if it beats the current one on later loans."""
+    feed, days = read_input(spark, args, LOAN_FEED), (args.train_before, args.judge_from or args.train_before)
+    promotion.run_retraining(feed, args.models, *days, _chosen_forest(args), _chosen_features(args))
+
+
+@commands.add("promote", MODELS, Option("version", "the version to use from now on", type=int))
+def _promote(spark: SparkSession, args: Namespace) -> None:
+    """Put a saved model version in use, for instance to go back to an earlier one."""
+    ModelRegistry(spark, args.models).promote(args.version)
+
+
+@commands.add("export-cleaned", INPUT, OUTPUT, *READING, Option("--files", "the number of files", type=int))
+def _export_cleaned(spark: SparkSession, args: Namespace) -> None:
+    """Store the purpose, measures and label of a feed's cleaned loans as CSV, ready for training."""
+    training.export_cleaned_csv(read_input(spark, args, LOAN_FEED), args.output, args.files)
 
 
 @commands.add(
@@ -71,21 +137,22 @@ def _train(spark: SparkSession, args: Namespace) -> None:
     Option("staging", "folder for the cleaned loans"),
     MODELS,
     SCHEMA,
-    _MEASURES,
+    *DIALECT,
+    *_FEATURES,
     *_FOREST,
 )
 def _csv_to_model(spark: SparkSession, args: Namespace) -> None:
     """Clean and stage loan CSV files, then train and save a default model."""
-    columns = {"schema": chosen_schema(args, LOAN_RECORD), "measures": args.measures}
-    training.run_csv_to_model(spark, args.input, args.staging, args.models, _chosen_forest(args), **columns)
+    paths, features = (args.input, args.staging, args.models), _chosen_features(args)
+    layout = {"schema": chosen_schema(args, LOAN_RECORD), "dialect": chosen_dialect(args)}
+    training.run_csv_to_model(spark, *paths, _chosen_forest(args), features=features, **layout)
 
 
-@commands.add("compare-balancing", INPUT, FORMAT, _MEASURES, _TEST_SHARE, *_FOREST)
+@commands.add("compare-balancing", INPUT, *_STAGED, *_FEATURES, _TEST_SHARE, *_FOREST)
 def _compare_balancing(spark: SparkSession, args: Namespace) -> None:
     """Log how each remedy for rare defaults does on one split of staged loans."""
-    loans = training.read_staged_loans(spark, args.input, args.format, args.measures)
-    settings = _chosen_forest(args)
-    figures = model_selection.compare_balancing_methods(loans, settings, args.test_share, args.measures)
+    loans, settings = _staged_loans(spark, args), _chosen_forest(args)
+    figures = model_selection.compare_balancing_methods(loans, settings, args.test_share, _chosen_features(args))
     log_table("balancing_methods", figures)
 
 
@@ -93,8 +160,8 @@ def _compare_balancing(spark: SparkSession, args: Namespace) -> None:
     "tune",
     INPUT,
     MODELS,
-    FORMAT,
-    _MEASURES,
+    *_STAGED,
+    *_FEATURES,
     Option("--depths", "depths to try", nargs="+", type=int, default=[4, 8]),
     Option("--trees", "numbers of trees to try", nargs="+", type=int, default=[20, 50]),
     Option("--leaf-rows", "smallest leaf sizes to try", nargs="+", type=int, default=[1]),
@@ -105,14 +172,14 @@ def _tune(spark: SparkSession, args: Namespace) -> None:
     """Cross-validate forest settings on staged loans and save the best model."""
     space = {"max_depth": args.depths, "num_trees": args.trees, "min_leaf_rows": args.leaf_rows}
     candidates = random_settings(space, args.trials) if args.trials else grid_settings(space)
-    loans = training.read_staged_loans(spark, args.input, args.format, args.measures)
-    model_selection.run_search(loans, args.models, candidates, args.folds, measures=args.measures)
+    loans = _staged_loans(spark, args)
+    model_selection.run_search(loans, args.models, candidates, args.folds, features=_chosen_features(args))
 
 
-@commands.add("export-training", INPUT, OUTPUT, FORMAT, _TEST_SHARE)
+@commands.add("export-training", INPUT, OUTPUT, *_STAGED, _TEST_SHARE)
 def _export_training(spark: SparkSession, args: Namespace) -> None:
     """Write a stratified split of staged loans as CSV, for training elsewhere."""
-    loans = read_model_input(spark, args.input, args.format)
+    loans = read_model_input(spark, args.input, args.format, chosen_dialect(args))
     training.export_training_data(loans, args.output, args.test_share)
 
 
@@ -126,19 +193,18 @@ def _score(spark: SparkSession, args: Namespace) -> None:
     "regress",
     INPUT,
     MODELS,
-    FORMAT,
+    *_STAGED,
     _TARGET,
     Option("--test-share", "share of the rows held out", type=float, default=regression.TEST_SHARE),
 )
 def _regress(spark: SparkSession, args: Namespace) -> None:
     """Profile a numeric table, then fit, evaluate and save a linear regression."""
-    regression.run_regression(
-        spark, args.input, args.models, args.format, target=args.target, test_share=args.test_share
-    )
+    details = {"dialect": chosen_dialect(args), "target": args.target, "test_share": args.test_share}
+    regression.run_regression(spark, args.input, args.models, args.format, **details)
 
 
-@commands.add("predict", INPUT, MODELS, OUTPUT, FORMAT, _TARGET, VERSION)
+@commands.add("predict", INPUT, MODELS, OUTPUT, *_STAGED, _TARGET, VERSION)
 def _predict(spark: SparkSession, args: Namespace) -> None:
     """Apply a saved linear regression to the rows that have no target."""
-    rows = read_model_input(spark, args.input, args.format)
+    rows = read_model_input(spark, args.input, args.format, chosen_dialect(args))
     regression.run_valuation(rows, args.models, args.output, args.target, args.version)

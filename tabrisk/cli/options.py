@@ -1,15 +1,16 @@
 """Declaring subcommands, and the options that several of them take."""
 
 import inspect
-from argparse import Namespace
+from argparse import BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tabrisk.formats import FILE_FORMATS
 from tabrisk.operators.risk import RiskRules
+from tabrisk.sinks.warehouse import Warehouse
 from tabrisk.sources.delimited import CsvDialect
 from tabrisk.sources.files import read_files
 
@@ -47,17 +48,38 @@ class Commands(list[Command]):
         return register
 
 
+def key_value(text: str) -> tuple[str, str]:
+    """Both sides of ``KEY=VALUE``."""
+    key, value = text.split("=", 1)
+    return key, value
+
+
+_KEY_VALUES = {"type": key_value, "action": "append", "metavar": "KEY=VALUE"}
+
+
+def dialect_options(usual: CsvDialect) -> tuple[Option, ...]:
+    """The options that describe CSV input, with the defaults of a ``usual`` dialect."""
+    spanning = {"action": BooleanOptionalAction, "default": usual.multi_line}
+    return (
+        Option("--separator", "between the fields of CSV input", default=usual.separator),
+        Option("--quote", "around the fields of CSV input", default=usual.quote),
+        Option("--multi-line", "quoted fields may hold line breaks; each file is then read by one task", **spanning),
+        Option("--csv-option", "a further option of Spark's reader, such as encoding", **_KEY_VALUES),
+    )
+
+
 INPUT = Option("input", "file or folder to read")
 OUTPUT = Option("output", "folder to write")
 MODELS = Option("models", "folder of numbered model versions")
-VERSION = Option("--version", "the model version to use instead of the latest", type=int)
+VERSION = Option("--version", "the model version to use instead of the current one", type=int)
 FORMAT = Option("--format", "file format of the input", choices=FILE_FORMATS, default="parquet")
 SCHEMA = Option("--schema", 'the input\'s columns if not the usual ones, as in "id string, fico int"')
-READING = (
-    FORMAT,
-    SCHEMA,
-    Option("--separator", "between the fields of CSV input", default=CsvDialect.separator),
-    Option("--multi-line", "quoted CSV fields may hold line breaks", action="store_true"),
+DIALECT = dialect_options(CsvDialect())
+READING = (FORMAT, SCHEMA, *DIALECT)
+WAREHOUSE = (
+    Option("--column-types", 'database types for a new table, as in "name VARCHAR(2000)"'),
+    Option("--jdbc-option", "a JDBC property; credentials belong in the environment", **_KEY_VALUES),
+    Option("--connections", "the most connections at once", type=int, default=Warehouse.connections),
 )
 RULES = (
     Option("--purposes", "the purposes to watch", nargs="+", default=RiskRules.purposes),
@@ -73,10 +95,21 @@ def chosen_schema(args: Namespace, usual: StructType | None) -> StructType | Non
     return StructType.fromDDL(args.schema) if args.schema else usual
 
 
+def chosen_dialect(args: Namespace) -> CsvDialect:
+    """The dialect that the ``DIALECT`` options give."""
+    return CsvDialect(args.separator, args.quote, args.multi_line, dict(args.csv_option or []))
+
+
+def chosen_warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    """The warehouse that the environment names, adjusted by the ``WAREHOUSE`` options."""
+    named = Warehouse.from_environment(spark)
+    options = {**named.options, **dict(args.jdbc_option or [])}
+    return replace(named, options=options, column_types=args.column_types, connections=args.connections)
+
+
 def read_input(spark: SparkSession, args: Namespace, usual: StructType | None) -> DataFrame:
     """The input, read as the ``READING`` options say."""
-    dialect = CsvDialect(separator=args.separator, multi_line=args.multi_line)
-    return read_files(spark, args.input, args.format, chosen_schema(args, usual), dialect=dialect)
+    return read_files(spark, args.input, args.format, chosen_schema(args, usual), dialect=chosen_dialect(args))
 
 
 def chosen_rules(args: Namespace) -> RiskRules:

@@ -33,11 +33,13 @@ _PROGRESS = (
     Option("progress", "folder in which the job saves how far it has got"),
     Option("--interval", 'time between batches, such as "1 minute"; without it, stop when caught up'),
     Option("--files-per-batch", "the most files in one batch", type=int, default=FileStream.files_per_batch),
+    Option("--state-partitions", "parts of the job's state, fixed by its first start", type=int),
 )
 
 
 def _file_stream(spark: SparkSession, args: Namespace) -> FileStream:
-    return FileStream(spark, args.input, args.output, args.progress, args.files_per_batch, args.interval)
+    paths = args.input, args.output, args.progress
+    return FileStream(spark, *paths, args.files_per_batch, args.interval, args.state_partitions)
 
 
 @commands.add(

@@ -13,7 +13,7 @@ _MOST_AT_ONCE = 16
 
 
 def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int | None = None
 ) -> list[Result]:
     """``action`` for each item, in order. After a failure, items that are still waiting are not started."""
 
@@ -22,7 +22,7 @@ def map_concurrently(
         spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
         return action(item)
 
-    pool = ThreadPoolExecutor(min(spark.sparkContext.defaultParallelism, _MOST_AT_ONCE))
+    pool = ThreadPoolExecutor(at_once or min(spark.sparkContext.defaultParallelism, _MOST_AT_ONCE))
     try:
         # Each call gets its own copy of the caller's job group and other local properties.
         futures = [pool.submit(inheritable_thread_target(spark)(in_session), item) for item in items]

@@ -1,5 +1,8 @@
 """Folder operations on any file system that Spark can reach."""
 
+import json
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -52,6 +55,16 @@ class Folder:
         """Create an empty marker file. False if it was there already."""
         return self._fs.createNewFile(self._entry(*names))
 
+    def write_json(self, name: str, document: dict) -> None:
+        """Create a small JSON file. It must not exist yet."""
+        with closing(self._fs.create(self._entry(name), False)) as file:
+            file.write(json.dumps(document).encode())
+
+    def read_json(self, name: str) -> dict:
+        """The contents of a small JSON file."""
+        with closing(self._fs.open(self._entry(name))) as file:
+            return json.loads(file.readAllBytes())
+
     def move(self, name: str, target: "Folder") -> None:
         """Move an entry into another folder on the same file system."""
         if not self._fs.rename(self._entry(name), target._entry(name)):

@@ -1,10 +1,11 @@
-"""From a loan to a model's features: its numeric measures, then one indicator per purpose."""
+"""From a loan to a model's features: its numeric measures, one indicator per purpose, and encoded categories."""
 
-import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from typing import Self
 
 from pyspark.ml import Transformer
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -14,25 +15,44 @@ from pyspark.sql import functions as F
 from tabrisk.functions.columns import column
 from tabrisk.functions.numeric import finite_or_null
 from tabrisk.functions.text import normalized
+from tabrisk.models.categories import Category
 from tabrisk.operators.cleaning import normalize_category
-from tabrisk.operators.encoding import indicator_array, indicator_names, list_categories
+from tabrisk.operators.encoding import MAX_DENSE_CATEGORIES, indicator_array, indicator_names, list_categories
 from tabrisk.schemas import MEASURES, PURPOSE
 
 FEATURES = "features"
 
 
-def list_purposes(loans: DataFrame) -> list[str]:
-    """The distinct normalised purposes, in code point order."""
-    return list_categories(normalize_category(loans), PURPOSE)
+@dataclass(frozen=True)
+class Features:
+    """What a default model learns from: numeric ``measures``, the purpose, and further ``categories``.
+
+    Unless it is among the ``categories``, the purpose gets a dense indicator for each of its values. More
+    than ``max_purposes`` of those raise an error.
+    """
+
+    measures: Sequence[str] = MEASURES
+    categories: Sequence[Category] = ()
+    max_purposes: int = MAX_DENSE_CATEGORIES
+
+    @property
+    def has_dense_purposes(self) -> bool:
+        """True unless the purpose has an encoding of its own."""
+        return all(category.column != PURPOSE for category in self.categories)
+
+    def input_columns(self) -> list[Column]:
+        """The columns of a loan that these features are made from."""
+        names = [PURPOSE, *self.measures, *(category.column for category in self.categories)]
+        return list(map(column, dict.fromkeys(names)))
 
 
-def _settled(mean: float | None) -> float:
-    """A mean cut to six digits, because its last digits vary with the order of the rows."""
-    return float(f"{mean:.6g}") if mean is not None and math.isfinite(mean) else 0.0
+def list_purposes(loans: DataFrame, limit: int = MAX_DENSE_CATEGORIES) -> list[str]:
+    """The distinct normalised purposes, in code point order. More than ``limit`` raise an error."""
+    return list_categories(normalize_category(loans), PURPOSE, limit)
 
 
 class FeatureEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """The fitted preprocessing of a default model, as a pipeline stage that is saved along with it.
+    """The pipeline stage that makes the feature vector. It is saved along with the model.
 
     A null or non-finite measure gets its fill. A null or unseen purpose sets no indicator.
     """
@@ -40,28 +60,28 @@ class FeatureEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     measures = Param(Params._dummy(), "measures", "the numeric input columns", TypeConverters.toListString)
     fills = Param(Params._dummy(), "fills", "the fill of each measure", TypeConverters.toListFloat)
     purposes = Param(Params._dummy(), "purposes", "purposes with an indicator", TypeConverters.toListString)
+    encoded = Param(Params._dummy(), "encoded", "features made by earlier stages", TypeConverters.toListString)
 
-    @classmethod
-    def of(cls, fills: Mapping[str, float], purposes: Sequence[str]) -> Self:
-        """An encoder for the measures that ``fills`` names, in that order, and the given purposes."""
-        return cls()._set(measures=list(fills), fills=list(fills.values()), purposes=list(purposes))
+    def __init__(self) -> None:
+        super().__init__()
+        self._setDefault(encoded=[])
 
     @classmethod
-    def learn(cls, loans: DataFrame, measures: Sequence[str] = MEASURES) -> Self:
-        """An encoder that knows the purposes of ``loans`` and fills gaps with their means."""
-        means = loans.agg(*[F.avg(finite_or_null(column(name))) for name in measures]).first()
-        return cls.of(dict(zip(measures, map(_settled, means))), list_purposes(loans))
+    def of(cls, fills: Mapping[str, float], purposes: Sequence[str], encoded: Sequence[str] = ()) -> Self:
+        """An encoder for the measures that ``fills`` names, then the purposes, then the ``encoded`` columns."""
+        lists = {"measures": fills, "fills": fills.values(), "purposes": purposes, "encoded": encoded}
+        return cls()._set(**{name: list(values) for name, values in lists.items()})
 
     def measure_names(self) -> list[str]:
         """The numeric columns that the encoder reads."""
         return self.getOrDefault(self.measures)
 
-    def input_columns(self) -> list[Column]:
-        """All columns that the encoder reads."""
-        return [F.col(PURPOSE), *map(column, self.measure_names())]
+    def input_names(self) -> list[str]:
+        """All columns of a loan that the encoder reads."""
+        return [PURPOSE, *self.measure_names()]
 
     def feature_names(self) -> list[str]:
-        """The name of each entry of the feature vector, in order."""
+        """The names of the measures and purpose indicators, with which the feature vector starts."""
         return [*self.measure_names(), *indicator_names(PURPOSE, self.getOrDefault(self.purposes))]
 
     def _filled_measures(self) -> dict[str, Column]:
@@ -72,11 +92,17 @@ class FeatureEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         """``loans`` with every measure a finite double."""
         return loans.withColumns(self._filled_measures())
 
-    def with_features(self, loans: DataFrame) -> DataFrame:
-        """Add ``features`` as an array of doubles, with the feature names as the column's metadata."""
+    def _as_array(self) -> Column:
         indicators = indicator_array(normalized(F.col(PURPOSE)), self.getOrDefault(self.purposes))
-        features = F.concat(F.array(*self._filled_measures().values()), indicators)
-        return loans.select("*", features.alias(FEATURES, metadata={"names": self.feature_names()}))
+        return F.concat(F.array(*self._filled_measures().values()), indicators)
+
+    def with_features(self, loans: DataFrame) -> DataFrame:
+        """Add the measures and purpose indicators as the array ``features``, with their names as metadata."""
+        return loans.select("*", self._as_array().alias(FEATURES, metadata={"names": self.feature_names()}))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.with_features(dataset).withColumn(FEATURES, array_to_vector(FEATURES))
+        own, encoded = array_to_vector(self._as_array()), self.getOrDefault(self.encoded)
+        if not encoded:
+            return dataset.withColumn(FEATURES, own)
+        sized = dataset.select("*", own.alias("_own", metadata={"ml_attr": {"num_attrs": len(self.feature_names())}}))
+        return VectorAssembler(inputCols=["_own", *encoded], outputCol=FEATURES).transform(sized).drop("_own")

@@ -1,70 +1,69 @@
-"""The default model: a random forest behind its preprocessing.
+"""The default model: one MLlib random forest, fitted on all training rows, behind its preprocessing.
 
 The trees are regression trees on the 0/1 label. Variance then picks the same splits as Gini impurity, and
 the forest's mean is the probability of default (Malley et al. 2012). MLlib's classifier would merge leaves
 that vote alike, which blurs the probabilities of a rare class.
-
-MLlib visits every row once for every tree, and caches a bootstrap count for each such pair. A large table
-is therefore dealt at random into shares, each of which grows its own part of the trees (Chawla et al.
-2004). Every row is used, and on the largest tables the whole forest costs as many visits as one tree.
 """
 
 import math
 from collections.abc import Mapping, Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabrisk.concurrency import map_concurrently
-from tabrisk.functions.draws import DEFAULT_SEED, random_below
-from tabrisk.models.features import FEATURES, FeatureEncoder
-from tabrisk.models.joining import JoinableForest, JoinableForestRegressor
-from tabrisk.operators.balancing import balanced_weights, class_sizes, per_class, require_both_classes
+from tabrisk.functions.columns import column
+from tabrisk.functions.draws import DEFAULT_SEED
+from tabrisk.functions.numeric import finite_or_null
+from tabrisk.functions.text import normalized
+from tabrisk.models.categories import CategoryEncoder
+from tabrisk.models.features import FEATURES, FeatureEncoder, Features
+from tabrisk.operators.balancing import balanced_weights, per_class, require_both_classes
+from tabrisk.operators.bounded import collect_at_most
 from tabrisk.operators.cleaning import keep_labelled
-from tabrisk.schemas import LABEL, MEASURES, ROW_ID
-from tabrisk.workspace import staged
+from tabrisk.schemas import LABEL, PURPOSE, ROW_ID
 
 CUT_OFF = 0.5
 
-_VISITS_PER_TASK = 250_000
+# A task gets between this few and this many rows, and a fit is cut into at least 16 tasks where that allows.
+_TASK_ROWS, _WANTED_TASKS = (4_000, 100_000), 16
 # Weights are multiples of this. Their sums are then exact, whatever the order in which tasks finish.
 _WEIGHT_STEP = 2.0**-16
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of a forest. Each level of depth costs a pass over the training rows.
-
-    No share of the rows is made so small that it has fewer than about ``min_class_rows`` of either class.
-    Raise that for very deep trees. Above the size of the table, every tree draws from all rows.
-    """
+    """The size of a forest. Each level of depth costs a pass over the training rows."""
 
     max_depth: int = 6
     num_trees: int = 100
     min_leaf_rows: int = 1
-    min_class_rows: int = 1_000
     seed: int = DEFAULT_SEED
 
-    def trees_per_share(self, sizes: Mapping[int, int]) -> list[int]:
-        """The number of trees that each share grows, for a training set with these class sizes.
 
-        More shares mean fewer visits but more Spark jobs. The square root keeps the two costs level.
-        """
-        worthwhile = math.isqrt(sum(sizes.values()) * self.num_trees // _VISITS_PER_TASK)
-        shares = max(min(worthwhile, min(sizes.values()) // self.min_class_rows, self.num_trees), 1)
-        return [len(range(share, self.num_trees, shares)) for share in range(shares)]
+class _Forest(RandomForestRegressionModel):
+    # As a cached property this is read on construction, which takes a hundred JVM calls for every tree.
+    trees = property(RandomForestRegressionModel.trees.func)
+
+
+class _ForestRegressor(RandomForestRegressor):
+    def _create_model(self, java_model: object) -> _Forest:
+        return _Forest(java_model)
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Weighted rows with a unique ``key``, their class sizes, and the encoder that suits them."""
+    """Labelled rows with a unique ``key``, their class sizes, and the preprocessing that suits them."""
 
     rows: DataFrame
     key: Sequence[str]
     sizes: Mapping[int, int]
+    weighted: bool
+    categories: Sequence[CategoryEncoder]
     encoder: FeatureEncoder
 
     @property
@@ -73,67 +72,76 @@ class TrainingSet:
         return sum(self.sizes.values())
 
     def fit(self, settings: ForestSettings) -> PipelineModel:
-        """A pipeline of the encoder and a newly grown forest."""
-        spark, trees = self.rows.sparkSession, settings.trees_per_share(self.sizes)
-        shares = len(trees)
-        dealt = self.rows.withColumn("share", random_below(shares, self.key, settings.seed, "share"))
-        with staged(dealt, partition_by=["share"]) if shares > 1 else nullcontext(dealt) as table:
-            examples = self.encoder.transform(table).select("share", *self.key, FEATURES, LABEL, "weight")
-
-            def grow(share: int) -> JoinableForest:
-                forest = JoinableForestRegressor(
-                    featuresCol=FEATURES,
-                    labelCol=LABEL,
-                    weightCol="weight",
-                    maxDepth=settings.max_depth,
-                    numTrees=trees[share],
-                    minInstancesPerNode=settings.min_leaf_rows,
-                    featureSubsetStrategy="sqrt",
-                    seed=settings.seed + share,
-                )
-                visits = self.size * trees[share] / shares
-                return forest.fit(self._laid_out(examples.where(F.col("share") == share), visits))
-
-            forests = map_concurrently(spark, grow, range(shares))
-        return PipelineModel([self.encoder, JoinableForest.join(forests).setPredictionCol("probability")])
-
-    def _laid_out(self, examples: DataFrame, visits: float) -> DataFrame:
+        """A pipeline of the preprocessing and a forest whose every tree draws from all rows."""
+        weights = balanced_weights(self.sizes) if self.weighted else dict.fromkeys(self.sizes, 1.0)
+        weight = per_class({label: round(value / _WEIGHT_STEP) * _WEIGHT_STEP for label, value in weights.items()})
+        preprocessing = [*self.categories, self.encoder]
+        examples = PipelineModel(preprocessing).transform(self.rows).withColumn("weight", weight)
+        forest = _ForestRegressor(
+            featuresCol=FEATURES,
+            labelCol=LABEL,
+            weightCol="weight",
+            predictionCol="probability",
+            maxDepth=settings.max_depth,
+            numTrees=settings.num_trees,
+            minInstancesPerNode=settings.min_leaf_rows,
+            featureSubsetStrategy="sqrt",
+            seed=settings.seed,
+        )
+        return PipelineModel([*preprocessing, forest.fit(self._laid_out(examples))])
+
+    def _laid_out(self, examples: DataFrame) -> DataFrame:
         """The rows in partitions and an order that follow from their keys alone.
 
         MLlib draws its bootstrap samples by position. This way the forest depends on neither file layout
         nor cluster size, and a task that is lost midway reads the same rows in the same order again.
         """
-        tasks = math.ceil(visits / _VISITS_PER_TASK)
-        return examples.repartition(tasks, *self.key).sortWithinPartitions(*self.key)
+        task_rows = min(max(self.size / _WANTED_TASKS, min(_TASK_ROWS)), max(_TASK_ROWS))
+        narrow = examples.select(*self.key, FEATURES, LABEL, "weight")
+        return narrow.repartition(math.ceil(self.size / task_rows), *self.key).sortWithinPartitions(*self.key)
+
+
+def _settled_mean(sums: Sequence[float | None], counts: Sequence[int]) -> float:
+    """A mean cut to six digits, because its last digits vary with the order of the rows."""
+    mean = sum(filter(None, sums)) / max(sum(counts), 1)
+    return float(f"{mean:.6g}") if math.isfinite(mean) else 0.0
 
 
 def prepare_training(
-    loans: DataFrame, encoder: FeatureEncoder, *, weighted: bool, key: Sequence[str] = (ROW_ID,)
+    loans: DataFrame, features: Features = Features(), *, weighted: bool, key: Sequence[str] = (ROW_ID,)
 ) -> TrainingSet:
-    """Make the labelled ``loans`` ready for fitting, optionally with balanced class weights."""
-    sizes = require_both_classes(class_sizes(loans))
-    weights = balanced_weights(sizes) if weighted else dict.fromkeys(sizes, 1.0)
-    stepped = {label: round(weight / _WEIGHT_STEP) * _WEIGHT_STEP for label, weight in weights.items()}
-    weight = per_class(stepped).alias("weight")
-    rows = keep_labelled(loans).select(*key, *encoder.input_columns(), LABEL, weight)
-    return TrainingSet(rows, key, sizes, encoder)
+    """Learn the preprocessing from the labelled ``loans``. One pass gives purposes, class sizes and means."""
+    labelled, values = keep_labelled(loans), [finite_or_null(column(name)) for name in features.measures]
+    purpose = F.when(F.lit(features.has_dense_purposes), normalized(F.col(PURPOSE)))
+    by_purpose = labelled.groupBy(purpose.alias(PURPOSE)).agg(
+        F.array(*[F.count_if(F.col(LABEL) == label) for label in (0, 1)]).alias("sizes"),
+        F.array(*map(F.sum, values)).alias("sums"),
+        F.array(*map(F.count, values)).alias("counts"),
+    )
+    complaint = f"There are over {features.max_purposes} purposes; raise max_purposes or make purpose a Category"
+    groups = collect_at_most(by_purpose, features.max_purposes, complaint)
+    sizes = require_both_classes({label: sum(group.sizes[label] for group in groups) for label in (0, 1)})
+    means = map(_settled_mean, zip(*(group.sums for group in groups)), zip(*(group.counts for group in groups)))
+    purposes = sorted(group.purpose for group in groups if group.purpose is not None)
+
+    categories = map_concurrently(
+        loans.sparkSession, lambda category: CategoryEncoder.learn(labelled, category), features.categories
+    )
+    encoded = [category.output_name() for category in categories]
+    encoder = FeatureEncoder.of(dict(zip(features.measures, means)), purposes, encoded)
+    return TrainingSet(labelled, key, sizes, weighted, categories, encoder)
 
 
 def fit_forest(
-    loans: DataFrame,
-    settings: ForestSettings = ForestSettings(),
-    *,
-    weighted: bool,
-    measures: Sequence[str] = MEASURES,
+    loans: DataFrame, settings: ForestSettings = ForestSettings(), *, weighted: bool, features: Features = Features()
 ) -> PipelineModel:
     """Fit the preprocessing and a forest on the labelled ``loans``, optionally with balanced weights."""
-    encoder = FeatureEncoder.learn(keep_labelled(loans), measures)
-    return prepare_training(loans, encoder, weighted=weighted).fit(settings)
+    return prepare_training(loans, features, weighted=weighted).fit(settings)
 
 
-def encoder_of(model: PipelineModel) -> FeatureEncoder:
-    """The preprocessing of a fitted or loaded default model."""
-    return model.stages[0]
+def input_names(model: PipelineModel) -> list[str]:
+    """The columns of a loan that a fitted or loaded default model reads."""
+    return list(dict.fromkeys(name for stage in model.stages[:-1] for name in stage.input_names()))
 
 
 def score(model: PipelineModel, loans: DataFrame) -> DataFrame:
@@ -143,6 +151,8 @@ def score(model: PipelineModel, loans: DataFrame) -> DataFrame:
 
 
 def feature_importances(model: PipelineModel) -> dict[str, float]:
-    """Each feature's share in the impurity that the forest's splits remove."""
-    encoder, forest = model.stages
-    return dict(zip(encoder.feature_names(), forest.featureImportances.toArray().tolist()))
+    """Each feature's share in the impurity that the forest's splits remove. A ``Category`` counts as one."""
+    *categories, encoder, forest = model.stages
+    shares = iter(forest.featureImportances.toArray().tolist())
+    widths = dict.fromkeys(encoder.feature_names(), 1) | {each.output_name(): each.width() for each in categories}
+    return {name: sum(islice(shares, width)) for name, width in widths.items()}

@@ -1,17 +1,38 @@
-"""Fitted pipelines stored as numbered versions."""
+"""Fitted pipelines stored as numbered versions, with their figures and the choice of the one in use."""
 
 from pyspark.ml import PipelineModel
+from pyspark.sql import SparkSession
 
-from tabrisk.sinks.versions import VersionedFolder
+from tabrisk.events import log_event
+from tabrisk.folders import child_path
+from tabrisk.sinks.versions import VersionedDocument, VersionedFolder
 
 
 class ModelRegistry(VersionedFolder):
     """A folder of models, each with its preprocessing. Saving one never touches those before it."""
 
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        self._promoted = VersionedDocument(spark, child_path(path, "promoted"))
+
     def save(self, model: PipelineModel) -> int:
         """Store ``model`` as the next version and return its number."""
         return self.publish(model.save)
 
+    def current(self) -> int | None:
+        """The version in use: the one promoted last or, where none ever was, the latest."""
+        return self._promoted.read()["version"] if self._promoted.latest() else self.latest()
+
+    def promote(self, version: int) -> None:
+        """Put a stored version in use. It stays so, whatever is saved later, until another is promoted."""
+        path = self.path_of(version)
+        self._promoted.replace({"version": version})
+        log_event("model_promoted", path=path, version=version)
+
     def load(self, version: int | None = None) -> PipelineModel:
-        """A stored version, by default the latest."""
-        return PipelineModel.load(self.path_of(version))
+        """A stored version, by default the current one."""
+        return PipelineModel.load(self.path_of(self.current() if version is None else version))
+
+    def figures(self, version: int) -> VersionedDocument:
+        """How a version fared each time that it was judged."""
+        return VersionedDocument(self.spark, child_path(self.path_of(version), "figures"))

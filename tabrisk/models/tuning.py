@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from tabrisk.concurrency import map_concurrently
 from tabrisk.functions.draws import DEFAULT_SEED
-from tabrisk.models.features import FeatureEncoder
+from tabrisk.models.features import Features
 from tabrisk.models.forest import ForestSettings, TrainingSet, prepare_training, score
 from tabrisk.operators.cleaning import keep_labelled, stack
 from tabrisk.operators.evaluation import curve_areas
 from tabrisk.operators.splitting import with_folds
-from tabrisk.schemas import LABEL, MEASURES, ROW_ID
+from tabrisk.schemas import LABEL, ROW_ID
 from tabrisk.workspace import checkpointed
 
 
@@ -55,7 +55,7 @@ def held_out_scores(
     candidates: Sequence[ForestSettings],
     folds: int,
     seed: int = DEFAULT_SEED,
-    measures: Sequence[str] = MEASURES,
+    features: Features = Features(),
 ) -> DataFrame:
     """Score every labelled loan, for each candidate, by a weighted forest that never saw its fold.
 
@@ -68,7 +68,7 @@ def held_out_scores(
 
     def prepare(fold: int) -> TrainingSet:
         others = assigned.where(F.col("fold") != fold)
-        return prepare_training(others, FeatureEncoder.learn(others, measures), weighted=True)
+        return prepare_training(others, features, weighted=True)
 
     training_sets = map_concurrently(spark, prepare, range(folds))
 

@@ -7,6 +7,7 @@ from fractions import Fraction
 from typing import Self
 
 from pyspark.ml.feature import OneHotEncoder
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,8 @@ from tabrisk.operators.ordering import with_rank
 from tabrisk.workspace import checkpointed
 
 MAX_DENSE_CATEGORIES = 10_000
+OTHER = "other"
+SMOOTHING = 20
 
 
 def _distinct_values(rows: DataFrame, category: str) -> DataFrame:
@@ -26,7 +29,7 @@ def _distinct_values(rows: DataFrame, category: str) -> DataFrame:
 
 def list_categories(rows: DataFrame, category: str, limit: int = MAX_DENSE_CATEGORIES) -> list[str]:
     """The distinct non-null values of a column in ascending order, for an encoding with a slot for each."""
-    complaint = f"{category} has over {limit} values; use CategoryNumbering or TargetEncoding for it"
+    complaint = f"{category} has over {limit} values; raise the limit, or encode it sparsely or by its rate"
     return sorted(row[0] for row in collect_at_most(_distinct_values(rows, category), limit, complaint))
 
 
@@ -58,7 +61,24 @@ def one_hot(rows: DataFrame, category: str, values: Sequence[str]) -> DataFrame:
     return rows.select(*others, *indicators)
 
 
-def merge_rare(rows: DataFrame, category: str, min_share: float = 0.01, other: str = "other") -> DataFrame:
+def with_sparse_indicators(rows: DataFrame, slot: Column, size: int, output: str) -> DataFrame:
+    """Add an MLlib sparse vector of ``size`` entries with a 1 at ``slot``. The slot ``size`` gives all zeros."""
+    if not size:
+        no_slots = array_to_vector(F.array().cast("array<double>"))
+        return rows.select("*", no_slots.alias(output, metadata={"ml_attr": {"num_attrs": 0}}))
+    # The encoder drops its last slot. Declaring the slots saves it a pass.
+    slots = {"ml_attr": {"type": "nominal", "num_vals": size + 1}}
+    indexed = rows.select("*", slot.cast("double").alias("_slot", metadata=slots))
+    encoder = OneHotEncoder(inputCol="_slot", outputCol=output, dropLast=True)
+    return encoder.fit(indexed).transform(indexed).drop("_slot")
+
+
+def smoothed_rate(label_sum: Column, rows: Column, prior: Column, smoothing: float) -> Column:
+    """A category's mean label, as if it had ``smoothing`` further rows with the mean ``prior``."""
+    return (label_sum + smoothing * prior) / (rows + smoothing)
+
+
+def merge_rare(rows: DataFrame, category: str, min_share: float = 0.01, other: str = OTHER) -> DataFrame:
     """Replace values with less than ``min_share`` of the non-null rows by ``other``; add ``was_rare``."""
     value = column(category)
     counts = checkpointed(rows.where(value.isNotNull()).groupBy(value).agg(F.count("*").alias("_rows")))
@@ -109,12 +129,9 @@ class CategoryNumbering(_StoredEncoding):
     def apply_as_vector(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the encoding as an MLlib sparse vector, which is all zeros for a null or unseen category."""
         size = self.table.count()
-        # Unmatched rows go to one slot more, which the encoder drops. Declaring the slots saves it a pass.
-        slots = {"ml_attr": {"type": "nominal", "num_vals": size + 1}}
-        slot = F.coalesce("hot_index", F.lit(size)).cast("double").alias("_slot", metadata=slots)
-        indexed = join_lookup(rows, self.table, self.category).select(*map(column, rows.columns), slot)
-        encoder = OneHotEncoder(inputCol="_slot", outputCol=output, dropLast=True)
-        return encoder.fit(indexed).transform(indexed).drop("_slot")
+        indexed = join_lookup(rows, self.table, self.category)
+        encoded = with_sparse_indicators(indexed, F.coalesce("hot_index", F.lit(size)), size, output)
+        return encoded.select(*map(column, rows.columns), output)
 
 
 class TargetEncoding(_StoredEncoding):
@@ -126,13 +143,13 @@ class TargetEncoding(_StoredEncoding):
         counts = keep_labelled(rows, label).groupBy(column(category))
         return cls._store(counts.agg(F.count("*").alias("train_rows"), F.sum(label).alias("label_sum")), path)
 
-    def apply(self, rows: DataFrame, smoothing: float = 20) -> DataFrame:
+    def apply(self, rows: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
         """Add ``train_rows`` and ``encoded``. A null or unseen category gets the overall mean.
 
         ``smoothing`` is the number of rows of average label that each category is credited with.
         """
         overall = self.table.agg(F.try_divide(F.sum("label_sum"), F.sum("train_rows"))).first()[0]
         prior = F.lit(overall).cast("double")
-        smoothed = (F.col("label_sum") + smoothing * prior) / (F.col("train_rows") + smoothing)
+        smoothed = smoothed_rate(F.col("label_sum"), F.col("train_rows"), prior, smoothing)
         encoded = {"train_rows": F.coalesce("train_rows", F.lit(0)), "encoded": F.coalesce(smoothed, prior)}
         return join_lookup(rows, self.table, self.category).withColumns(encoded).drop("label_sum")

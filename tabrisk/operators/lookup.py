@@ -63,8 +63,9 @@ def join_lookup(
     """Left-join ``rows`` to ``lookup``, which should be stored or checkpointed as it is read twice.
 
     The lookup is measured first. Up to ``broadcast_bytes`` it is broadcast and ``rows`` stay where they
-    are. A larger one is joined by a shuffle in which hot keys are spread over several tasks.
+    are. A larger one is joined by a shuffle in which hot keys are spread over several tasks. A stream's
+    hot keys cannot be counted beforehand; there the size of a batch bounds them.
     """
     if _measured_bytes(lookup) <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), key, "left")
-    return _salted_join(rows, lookup, key)
+    return rows.join(lookup, key, "left") if rows.isStreaming else _salted_join(rows, lookup, key)

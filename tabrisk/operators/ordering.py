@@ -18,6 +18,7 @@ from tabrisk.workspace import checkpointed
 
 _RANDOM_SLICES_PER_PARTITION = 16
 _MAX_RANDOM_SLICE_BITS = 16
+_COPIES_AT_ONCE = 10_000
 
 
 def first_rows(rows: DataFrame, key: Sequence[str], count: int = 5) -> DataFrame:
@@ -94,3 +95,18 @@ def with_random_index(
     place = F.row_number().over(Window.partitionBy("_slice").orderBy("_draw", *map(column, key))) - 1
     index = F.get(constant_array(starts, "bigint"), "_slice") + place
     return sliced.withColumn(name, index).drop("_draw", "_slice")
+
+
+def with_content_index(rows: DataFrame, name: str) -> DataFrame:
+    """Number rows that have no key from 0, in an order that depends only on their contents.
+
+    Equal rows are counted before the shuffle and made anew after it. The copies of a much-repeated row are
+    made in batches by many tasks.
+    """
+    counted = checkpointed(rows.groupBy(*map(column, rows.columns)).agg(F.count("*").alias("_copies")))
+    later_starts = F.sequence(F.lit(_COPIES_AT_ONCE), F.col("_copies") - 1, F.lit(_COPIES_AT_ONCE))
+    later = counted.where(F.col("_copies") > _COPIES_AT_ONCE).withColumn("_start", F.explode(later_starts))
+    dealt = later.repartition(shuffle_partitions(rows.sparkSession), *map(column, later.columns))
+    numbers = F.sequence("_start", F.least(F.col("_start") + _COPIES_AT_ONCE, F.col("_copies")) - 1)
+    copies = counted.withColumn("_start", F.lit(0)).union(dealt).withColumn("_copy", F.explode(numbers))
+    return with_random_index(copies.drop("_copies", "_start"), [*rows.columns, "_copy"], name=name).drop("_copy")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tabrisk.concurrency import map_concurrently
 from tabrisk.events import log_event, logged_stage
 from tabrisk.functions.draws import DEFAULT_SEED
+from tabrisk.models.features import Features
 from tabrisk.models.forest import ForestSettings, fit_forest, score
 from tabrisk.models.registry import ModelRegistry
 from tabrisk.models.tuning import Trial, assess_trials, best_trial, held_out_scores
@@ -16,7 +17,7 @@ from tabrisk.operators.cleaning import stack
 from tabrisk.operators.evaluation import class_figures, curve_areas, outcome_counts
 from tabrisk.operators.splitting import TEST, TRAIN, side
 from tabrisk.plans.training import BALANCING_METHODS, TEST_SHARE, balance, split_by_class
-from tabrisk.schemas import LABEL, MEASURES, ROW_ID
+from tabrisk.schemas import LABEL, ROW_ID
 from tabrisk.workspace import checkpointed
 
 
@@ -24,7 +25,7 @@ def compare_balancing_methods(
     loans: DataFrame,
     settings: ForestSettings = ForestSettings(),
     test_share: float = TEST_SHARE,
-    measures: Sequence[str] = MEASURES,
+    features: Features = Features(),
 ) -> DataFrame:
     """One row per balancing method: how an otherwise equal forest does on the same test side."""
     sided = split_by_class(loans, test_share, settings.seed)
@@ -32,7 +33,7 @@ def compare_balancing_methods(
     columns = [*by, "label", "probability", "prediction"]
 
     def test_scores(method: str) -> DataFrame:
-        training_set = balance(side(sided, TRAIN), method, settings.seed, measures)
+        training_set = balance(side(sided, TRAIN), method, settings.seed, features)
         scored = score(training_set.fit(settings), side(sided, TEST)).withColumnRenamed(LABEL, "label")
         labels = {"method": F.lit(method), "train_rows": F.lit(training_set.size).cast("bigint")}
         return checkpointed(scored.withColumns(labels).select(*columns))
@@ -60,10 +61,10 @@ def run_cross_validation(
     loans: DataFrame,
     settings: ForestSettings = ForestSettings(),
     folds: int = 5,
-    measures: Sequence[str] = MEASURES,
+    features: Features = Features(),
 ) -> DataFrame:
     """Every labelled loan's ``fold`` and held-out ``probability``. Logs each fold's ROC AUC and the mean."""
-    scores = held_out_scores(loans, [settings], folds, settings.seed, measures)
+    scores = held_out_scores(loans, [settings], folds, settings.seed, features)
     (trial,) = assess_trials(scores, [settings])
     _log_trial(trial)
     return scores.select(ROW_ID, F.col("label").alias(LABEL), "fold", "probability")
@@ -76,15 +77,15 @@ def run_search(
     folds: int = 3,
     *,
     seed: int = DEFAULT_SEED,
-    measures: Sequence[str] = MEASURES,
+    features: Features = Features(),
 ) -> list[Trial]:
     """Cross-validate and log every candidate, then refit the best on all labelled loans and save it."""
     with logged_stage("search", candidates=len(candidates), folds=folds):
-        trials = assess_trials(held_out_scores(loans, candidates, folds, seed, measures), candidates)
+        trials = assess_trials(held_out_scores(loans, candidates, folds, seed, features), candidates)
     for trial in trials:
         _log_trial(trial)
     best = best_trial(trials)
     with logged_stage("refit", mean_roc_auc=best.mean_roc_auc, **asdict(best.settings)):
-        model = fit_forest(loans, best.settings, weighted=True, measures=measures)
+        model = fit_forest(loans, best.settings, weighted=True, features=features)
         ModelRegistry(loans.sparkSession, model_path).save(model)
     return trials

@@ -19,6 +19,7 @@ from tabrisk.operators.profiling import column_overview, describe
 from tabrisk.operators.splitting import TEST, TRAIN, side, with_exact_split
 from tabrisk.schemas import ROW_ID
 from tabrisk.sinks.files import write_files
+from tabrisk.sources.delimited import CsvDialect
 from tabrisk.sources.files import read_back
 from tabrisk.sources.model_input import read_model_input
 
@@ -43,6 +44,7 @@ def run_regression(
     model_path: str,
     file_format: str = "parquet",
     *,
+    dialect: CsvDialect = CsvDialect(),
     target: str = TARGET,
     test_share: float = TEST_SHARE,
     seed: int = DEFAULT_SEED,
@@ -51,7 +53,7 @@ def run_regression(
 
     Returns each complete row's ``side`` and ``prediction``, with the error on the test side.
     """
-    rows = read_model_input(spark, input_path, file_format)
+    rows = read_model_input(spark, input_path, file_format, dialect)
     features = [name for name in rows.columns if name not in (ROW_ID, target)]
     log_profile(rows, [*features, target])
     with logged_stage("fit"):

@@ -24,7 +24,7 @@ def application_scores(model: PipelineModel, applications: DataFrame) -> DataFra
 def run_scoring(
     applications: DataFrame, model_path: str, output_path: str, version: int | None = None
 ) -> DataFrame:
-    """Score each application once with a saved model, by default the latest. Returns the stored scores."""
+    """Score each application once with a saved model, by default the current one. Returns the stored scores."""
     spark = applications.sparkSession
     model = ModelRegistry(spark, model_path).load(version)
     scores = application_scores(model, distinct_applications(applications))

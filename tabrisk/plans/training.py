@@ -1,13 +1,11 @@
-"""The training jobs of the default model: split, balance, fit, report and save.
-
-A model's features are the purpose and the numeric columns named in ``measures``.
-"""
+"""The training jobs of the default model: split, balance, fit, report and save."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabrisk.concurrency import run_concurrently
@@ -15,8 +13,9 @@ from tabrisk.events import log_event, log_table, logged_stage
 from tabrisk.folders import child_path
 from tabrisk.functions.columns import column
 from tabrisk.functions.draws import DEFAULT_SEED
-from tabrisk.models.features import FeatureEncoder
-from tabrisk.models.forest import ForestSettings, TrainingSet, encoder_of, prepare_training, score
+from tabrisk.functions.numeric import is_finite
+from tabrisk.models.features import Features
+from tabrisk.models.forest import ForestSettings, TrainingSet, input_names, prepare_training, score
 from tabrisk.models.registry import ModelRegistry
 from tabrisk.operators.balancing import class_sizes, oversample, synthesize_minority
 from tabrisk.operators.bounded import spread
@@ -24,9 +23,10 @@ from tabrisk.operators.cleaning import clean_loans, keep_labelled
 from tabrisk.operators.evaluation import class_report, confusion_cells, curve_areas
 from tabrisk.operators.ordering import with_random_index
 from tabrisk.operators.splitting import TEST, TRAIN, side, with_exact_split
+from tabrisk.plans.loan_etl import read_delivery
 from tabrisk.schemas import LABEL, LOAN_RECORD, MEASURES, PURPOSE, ROW_ID
 from tabrisk.sinks.files import write_files
-from tabrisk.sources.files import read_files
+from tabrisk.sources.delimited import CsvDialect
 from tabrisk.sources.model_input import read_model_input
 from tabrisk.workspace import checkpointed
 
@@ -45,11 +45,15 @@ class TrainingRun:
 
 
 def read_staged_loans(
-    spark: SparkSession, path: str, file_format: str = "parquet", measures: Sequence[str] = MEASURES
+    spark: SparkSession,
+    path: str,
+    file_format: str = "parquet",
+    features: Features = Features(),
+    dialect: CsvDialect = CsvDialect(),
 ) -> DataFrame:
     """What training needs of the labelled loans in a staged table."""
-    labelled = keep_labelled(read_model_input(spark, path, file_format))
-    return labelled.select(ROW_ID, PURPOSE, *map(column, measures), LABEL)
+    labelled = keep_labelled(read_model_input(spark, path, file_format, dialect))
+    return labelled.select(ROW_ID, *features.input_columns(), LABEL)
 
 
 def split_by_class(loans: DataFrame, test_share: float = TEST_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -57,26 +61,25 @@ def split_by_class(loans: DataFrame, test_share: float = TEST_SHARE, seed: int =
     return with_exact_split(keep_labelled(loans), [ROW_ID], test_share, seed, stratify_by=LABEL)
 
 
-def balance(
-    train: DataFrame, method: str, seed: int = DEFAULT_SEED, measures: Sequence[str] = MEASURES
-) -> TrainingSet:
-    """Prepare the train side under one of ``BALANCING_METHODS``. The encoder learns from real rows only."""
+def balance(train: DataFrame, method: str, seed: int = DEFAULT_SEED, features: Features = Features()) -> TrainingSet:
+    """Prepare the train side under one of ``BALANCING_METHODS``. Preprocessing is learned from real rows only."""
     if method not in BALANCING_METHODS:
         raise ValueError(f"Unknown balancing method {method!r}; choose from {', '.join(BALANCING_METHODS)}")
-    encoder = FeatureEncoder.learn(train, measures)
-    rows, key = train, [ROW_ID]
+    real = prepare_training(train, features, weighted=method != "none")
     if method == "oversample":
         rows, key = checkpointed(oversample(train, ROW_ID, seed=seed)), ["row_index"]
     elif method == "smote":
-        real = encoder.fill(train)
-        synthetic = checkpointed(synthesize_minority(real, ROW_ID, measures, seed=seed))
-        rows, key = real.unionByName(synthetic, allowMissingColumns=True), [ROW_ID, "synthetic_no"]
-    return prepare_training(rows, encoder, weighted=method != "none", key=key)
+        filled = real.encoder.fill(real.rows)
+        synthetic = checkpointed(synthesize_minority(filled, ROW_ID, features.measures, seed=seed))
+        rows, key = filled.unionByName(synthetic, allowMissingColumns=True), [ROW_ID, "synthetic_no"]
+    else:
+        return real
+    return replace(real, rows=rows, key=key, sizes=class_sizes(rows))
 
 
-def _report_and_save(model: PipelineModel, sided: DataFrame, model_path: str) -> TrainingRun:
+def _report_and_save(model: PipelineModel, sided: DataFrame, model_path: str, *, keep_inputs: bool) -> TrainingRun:
     spark = sided.sparkSession
-    scores = checkpointed(score(model, spread(sided)).drop(*encoder_of(model).input_columns()))
+    scores = checkpointed(score(model, spread(sided)).drop(*([] if keep_inputs else input_names(model))))
     test = side(scores, TEST).withColumnRenamed(LABEL, "label")
     version, (areas,), *_ = run_concurrently(
         spark,
@@ -97,17 +100,18 @@ def run_training(
     *,
     test_share: float = TEST_SHARE,
     file_format: str = "parquet",
-    measures: Sequence[str] = MEASURES,
+    dialect: CsvDialect = CsvDialect(),
+    features: Features = Features(),
 ) -> TrainingRun:
     """Split by class, balance the train side only, fit a forest, log its test figures and save it."""
-    loans = read_staged_loans(spark, staged_path, file_format, measures)
+    loans = read_staged_loans(spark, staged_path, file_format, features, dialect)
     with logged_stage("split"):
         sided = split_by_class(loans, test_share, settings.seed)
     with logged_stage("balance", method=method):
-        training_set = balance(side(sided, TRAIN), method, settings.seed, measures)
+        training_set = balance(side(sided, TRAIN), method, settings.seed, features)
     with logged_stage("fit", **asdict(settings)):
         model = training_set.fit(settings)
-    return _report_and_save(model, sided, model_path)
+    return _report_and_save(model, sided, model_path, keep_inputs=False)
 
 
 def run_training_balanced_first(
@@ -116,33 +120,47 @@ def run_training_balanced_first(
     model_path: str,
     settings: ForestSettings = ForestSettings(),
     *,
+    stratify: bool = False,
+    weighted: bool = False,
     test_share: float = TEST_SHARE,
     file_format: str = "parquet",
-    measures: Sequence[str] = MEASURES,
+    dialect: CsvDialect = CsvDialect(),
+    features: Features = Features(),
 ) -> TrainingRun:
-    """Oversample defaults, then split, fit, report and save.
+    """Oversample defaults, then split, by class if ``stratify`` is set, and fit, report and save.
 
     Copies of one loan land on both sides, which flatters the test figures. For honest ones use
     ``run_training`` with the method "oversample".
     """
-    loans = read_staged_loans(spark, staged_path, file_format, measures)
+    loans = read_staged_loans(spark, staged_path, file_format, features, dialect)
     with logged_stage("balance", method="oversample"):
         balanced = checkpointed(oversample(loans, ROW_ID, seed=settings.seed))
         log_event("class_sizes", before=class_sizes(loans), after=class_sizes(balanced))
     with logged_stage("split"):
-        sided = with_exact_split(balanced, ["row_index"], test_share, settings.seed)
+        sided = with_exact_split(balanced, ["row_index"], test_share, settings.seed, LABEL if stratify else None)
     with logged_stage("fit", **asdict(settings)):
-        train = side(sided, TRAIN)
-        encoder = FeatureEncoder.learn(train, measures)
-        model = prepare_training(train, encoder, weighted=False, key=["row_index"]).fit(settings)
-    return _report_and_save(model, sided, model_path)
+        model = prepare_training(side(sided, TRAIN), features, weighted=weighted, key=["row_index"]).fit(settings)
+    return _report_and_save(model, sided, model_path, keep_inputs=True)
+
+
+def export_cleaned_csv(
+    loans: DataFrame, path: str, files: int | None = None, measures: Sequence[str] = MEASURES
+) -> CsvDialect:
+    """Store what a model needs of the cleaned ``loans`` as CSV without a key. Non-finite measures become null.
+
+    Returns the dialect to read it with. Unless a purpose holds a line break, many tasks can share a file.
+    """
+    finite = [F.when(is_finite(column(name)), column(name)).alias(name) for name in measures]
+    seen, line_breaks = Observation(), F.count_if(F.col(PURPOSE).contains("\n")).alias("line_breaks")
+    cleaned = clean_loans(loans).select(PURPOSE, *finite, LABEL)
+    write_files((cleaned.repartition(files) if files else cleaned).observe(seen, line_breaks), path, "csv")
+    log_event("cleaned_csv_exported", path=path, **seen.get)
+    return CsvDialect(multi_line=seen.get["line_breaks"] > 0)
 
 
-def stage_training_loans(
-    spark: SparkSession, input_path: str, staged_path: str, schema: StructType = LOAN_RECORD
-) -> None:
-    """Clean loan CSV files and store them as Parquet, with a ``row_id`` that follows from their contents."""
-    cleaned = checkpointed(clean_loans(read_files(spark, input_path, "csv", schema)))
+def stage_training_loans(delivered: DataFrame, staged_path: str) -> None:
+    """Clean loans and store them as Parquet, with a ``row_id`` that follows from their contents."""
+    cleaned = checkpointed(clean_loans(delivered))
     write_files(with_random_index(cleaned, cleaned.columns, name=ROW_ID), staged_path)
 
 
@@ -154,12 +172,13 @@ def run_csv_to_model(
     settings: ForestSettings = ForestSettings(),
     *,
     schema: StructType = LOAN_RECORD,
-    measures: Sequence[str] = MEASURES,
+    dialect: CsvDialect = CsvDialect(),
+    features: Features = Features(),
 ) -> TrainingRun:
     """Both halves in one run: stage the cleaned CSV files, then train a class-weighted forest on them."""
     with logged_stage("stage", path=staged_path):
-        stage_training_loans(spark, input_path, staged_path, schema)
-    return run_training(spark, staged_path, model_path, "weights", settings, measures=measures)
+        stage_training_loans(read_delivery(spark, input_path, schema, dialect), staged_path)
+    return run_training(spark, staged_path, model_path, "weights", settings, features=features)
 
 
 def export_training_data(

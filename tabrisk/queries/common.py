@@ -1,6 +1,7 @@
 """Inputs and result helpers that several queries share."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 from tabrisk.operators.cleaning import clean_loans
 from tabrisk.sources.archive import restore_csv_files
 from tabrisk.sources.tables import load_table
-from tabrisk.workspace import new_folder
+from tabrisk.workspace import new_folder, scratch_folder
 
 
 def cleaned_loans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +26,14 @@ def restored_deliveries(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_deliveries(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """Like ``restored_deliveries``, but the files are removed when the block ends."""
+    with scratch_folder(spark, "deliveries") as path:
+        restore_csv_files(load_table(spark, data_dir, "loan_csv_lines"), path)
+        yield path
+
+
 def report_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
     """A job's few summary rows as a DataFrame. Going through Arrow starts no Python worker."""
     fields = StructType.fromDDL(schema)

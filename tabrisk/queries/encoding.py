@@ -7,7 +7,14 @@ from tabrisk.events import log_event
 from tabrisk.functions.columns import constant_array
 from tabrisk.models.features import FEATURES, FeatureEncoder, list_purposes
 from tabrisk.operators.cleaning import keep_labelled, normalize_category
-from tabrisk.operators.encoding import CategoryNumbering, TargetEncoding, indicator_names, merge_rare, one_hot
+from tabrisk.operators.encoding import (
+    MAX_DENSE_CATEGORIES,
+    CategoryNumbering,
+    TargetEncoding,
+    indicator_names,
+    merge_rare,
+    one_hot,
+)
 from tabrisk.operators.scaling import Standardizer
 from tabrisk.plans.scoring import distinct_applications
 from tabrisk.schemas import APPLICATION_ID, LABEL, MEASURES, PURPOSE, ROW_ID
@@ -17,10 +24,10 @@ from tabrisk.sources.tables import load_table
 from tabrisk.workspace import new_folder
 
 
-def one_hot_purpose(spark: SparkSession, data_dir: str) -> DataFrame:
+def one_hot_purpose(spark: SparkSession, data_dir: str, max_purposes: int = MAX_DENSE_CATEGORIES) -> DataFrame:
     """Store the staged loans with one 0/1 column per purpose, and return these columns packed in an array."""
     loans = load_table(spark, data_dir, "staged_loans")
-    purposes = list_purposes(loans)
+    purposes = list_purposes(loans, max_purposes)
     wide, path = one_hot(normalize_category(loans), PURPOSE, purposes), new_folder(spark, "one-hot")
     write_files(wide, path)
 
@@ -62,12 +69,12 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaler.apply(loans)
 
 
-def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_matrix(spark: SparkSession, data_dir: str, max_purposes: int = MAX_DENSE_CATEGORIES) -> DataFrame:
     """Each labelled loan's label and feature vector, with 0 for a missing measure.
 
     The feature names are logged, and are kept in order in the metadata of the ``features`` column.
     """
     loans = load_table(spark, data_dir, "staged_loans")
-    encoder = FeatureEncoder.of(dict.fromkeys(MEASURES, 0.0), list_purposes(loans))
+    encoder = FeatureEncoder.of(dict.fromkeys(MEASURES, 0.0), list_purposes(loans, max_purposes))
     log_event("feature_names", names=encoder.feature_names())
     return encoder.with_features(keep_labelled(loans)).select(ROW_ID, F.col(LABEL).alias("label"), FEATURES)

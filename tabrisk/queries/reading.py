@@ -9,13 +9,13 @@ from tabrisk.operators.bounded import spread
 from tabrisk.operators.cleaning import stack
 from tabrisk.operators.conversion import infer_column_types
 from tabrisk.plans.gates import run_quarantine
-from tabrisk.queries.common import restored_deliveries
+from tabrisk.queries.common import restored_deliveries, temporary_deliveries
 from tabrisk.schemas import BRANCH_RECORD, LEDGER, LOAN_RECORD
 from tabrisk.sinks.files import write_files
 from tabrisk.sources.delimited import CsvDialect, parse_files
 from tabrisk.sources.files import read_back, read_csv_text, read_files
 from tabrisk.sources.tables import load_table
-from tabrisk.workspace import new_folder
+from tabrisk.workspace import checkpointed, new_folder
 
 BRANCH_DIALECT = CsvDialect(separator=";", quote='"', multi_line=True)
 
@@ -39,7 +39,8 @@ def csv_read_multiline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types that the delivered loan CSV files would get without a declared schema."""
-    return infer_column_types(read_csv_text(spark, restored_deliveries(spark, data_dir)))
+    with temporary_deliveries(spark, data_dir) as deliveries:
+        return checkpointed(infer_column_types(read_csv_text(spark, deliveries)))
 
 
 def format_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,34 +1,43 @@
 """Training, tuning, versioning and applying the default model."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabrisk.concurrency import map_concurrently
 from tabrisk.functions.columns import as_rows
-from tabrisk.models.forest import ForestSettings, feature_importances, fit_forest, score
+from tabrisk.models.categories import INDICATORS, RATE, Category
+from tabrisk.models.features import Features
+from tabrisk.models.forest import ForestSettings, feature_importances, fit_forest, input_names, score
 from tabrisk.models.registry import ModelRegistry
 from tabrisk.models.tuning import best_trial, grid_settings, random_settings
 from tabrisk.operators.balancing import class_sizes
+from tabrisk.operators.bounded import spread
 from tabrisk.operators.cleaning import stack
 from tabrisk.operators.evaluation import class_figures, outcome_counts
 from tabrisk.operators.splitting import TEST, TRAIN, side
 from tabrisk.plans.model_selection import compare_balancing_methods, run_cross_validation, run_search
+from tabrisk.plans.promotion import run_retraining
 from tabrisk.plans.scoring import distinct_applications, run_scoring
 from tabrisk.plans.training import (
+    LARGE_FOREST,
+    export_cleaned_csv,
     read_staged_loans,
     run_csv_to_model,
     run_training,
     run_training_balanced_first,
+    split_by_class,
 )
-from tabrisk.queries.common import report_table, restored_deliveries
-from tabrisk.schemas import APPLICATION_ID, LABEL, ROW_ID
+from tabrisk.queries.common import report_table, temporary_deliveries
+from tabrisk.schemas import APPLICATION_ID, LABEL, MEASURES, PURPOSE, ROW_ID
 from tabrisk.sources.tables import load_table, table_path
-from tabrisk.workspace import new_folder
+from tabrisk.workspace import new_folder, scratch_folder
 
 GRID = {"max_depth": (4, 8), "num_trees": (20, 50)}
 SEARCH_SPACE = {"max_depth": (4, 6, 8, 10), "num_trees": (20, 35, 50), "min_leaf_rows": (1, 5, 20)}
+BROKER_FEATURES = Features(categories=(Category("broker_id", RATE), Category(PURPOSE, INDICATORS, min_share=0.01)))
 
 _SCORE_COLUMNS = (ROW_ID, LABEL, "side", "probability", "prediction")
 
@@ -62,8 +71,8 @@ def train_forest_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_to_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the delivered CSV files to a saved model, and return its test figures per class."""
-    deliveries = restored_deliveries(spark, data_dir)
-    run = run_csv_to_model(spark, deliveries, new_folder(spark, "staged"), new_folder(spark, "models"))
+    with temporary_deliveries(spark, data_dir) as deliveries:
+        run = run_csv_to_model(spark, deliveries, new_folder(spark, "staged"), new_folder(spark, "models"))
     entries = (
         {
             "label": label,
@@ -77,6 +86,65 @@ def csv_to_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcome_counts(test).select(as_rows(entries)).drop("f1")
 
 
+def train_from_cleaned_csv(spark: SparkSession, data_dir: str, files: int | None = 1) -> DataFrame:
+    """Hand the cleaned loans over as CSV without a key; then oversample, split by class and fit 200 trees.
+
+    Returns every row of the balanced set with its side and score. The number of ``files`` changes nothing.
+    """
+    loans, models = load_table(spark, data_dir, "loans"), new_folder(spark, "models")
+    with scratch_folder(spark, "cleaned-csv") as path:
+        dialect = export_cleaned_csv(loans, path, files)
+        run = run_training_balanced_first(
+            spark, path, models, LARGE_FOREST, stratify=True, weighted=True, file_format="csv", dialect=dialect
+        )
+    stored = [F.col(name).cast(loans.schema[name].dataType) for name in (PURPOSE, *MEASURES, LABEL)]
+    return run.scores.select("row_index", *stored, "side", "probability", "prediction")
+
+
+def train_score_broker_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a forest that knows each broker's default rate and groups rare purposes, and score with it as loaded.
+
+    Returns the encodings and score of every labelled loan and of every application.
+    """
+    models = new_folder(spark, "models")
+    run_training(spark, table_path(data_dir, "staged_loans"), models, features=BROKER_FEATURES)
+    loans = split_by_class(load_table(spark, data_dir, "staged_loans")).withColumn("source", F.lit("loan"))
+    applications = distinct_applications(load_table(spark, data_dir, "applications")).withColumns(
+        {"source": F.lit("application"), ROW_ID: F.col(APPLICATION_ID), LABEL: F.lit(None), "side": F.lit("new")}
+    )
+    model, described = ModelRegistry(spark, models).load(), ["source", ROW_ID, LABEL, "side"]
+    scored = score(model, stack([spread(loans), applications], [*described, *input_names(model)]))
+    results = scored.select(*described, "broker_rate", "purpose_group", "probability", "prediction")
+    return results.withColumnRenamed(ROW_ID, "record_id")
+
+
+def retrain_and_promote(
+    spark: SparkSession, data_dir: str, train_before: Sequence[date] = (date(2024, 1, 1), date(2025, 1, 1))
+) -> DataFrame:
+    """Train on the loans issued before one date and retrain on those before a later one; keep the better model.
+
+    Returns both versions' scores for the loans issued since, with their stored figures and which is current.
+    """
+    loans, models = load_table(spark, data_dir, "loans"), new_folder(spark, "models")
+    *_, judgements = (run_retraining(loans, models, day, judge_from=max(train_before)) for day in train_before)
+    registry = ModelRegistry(spark, models)
+
+    def described(version: int) -> DataFrame:
+        figures = registry.figures(version).read()
+        return judgements[version].scores.select(
+            F.lit(version).alias("version"),
+            "id",
+            F.col("label").alias(LABEL),
+            "probability",
+            F.lit(figures["train_rows"]).cast("bigint").alias("train_rows"),
+            F.lit(figures["roc_auc"]).alias("roc_auc"),
+            F.lit(version == registry.current()).alias("is_current"),
+        )
+
+    versions = list(map(described, judgements))
+    return stack(versions, versions[0].columns)
+
+
 def compare_balancing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test figures of four forests that differ only in their remedy for class imbalance."""
     loans = read_staged_loans(spark, table_path(data_dir, "staged_loans"))

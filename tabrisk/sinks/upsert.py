@@ -6,15 +6,17 @@ from pyspark.sql import functions as F
 from tabrisk.events import log_event
 from tabrisk.functions.columns import column
 from tabrisk.operators.cleaning import keep_latest, recency
-from tabrisk.sinks.versions import VersionedTable
+from tabrisk.sinks.buckets import BucketedTable
 from tabrisk.workspace import staged
 
 ACTION = "merge_action"
 
 
-def create_current_rows(table: VersionedTable, rows: DataFrame, key: str, version: str) -> None:
+def create_current_rows(
+    table: BucketedTable, rows: DataFrame, key: str, version: str, buckets: int | None = None
+) -> None:
     """Fill the table with each key's latest row, marked "kept" until a merge replaces it."""
-    table.replace(keep_latest(rows, key, version).withColumn(ACTION, F.lit("kept")))
+    table.create(keep_latest(rows, key, version).withColumn(ACTION, F.lit("kept")), key, buckets)
 
 
 def _changes(stored: DataFrame, delivered: DataFrame, key: str, version: str) -> DataFrame:
@@ -32,23 +34,24 @@ def _changes(stored: DataFrame, delivered: DataFrame, key: str, version: str) ->
     return winners.drop("_rival").fillna({ACTION: "inserted"})
 
 
-def merge_delivery(table: VersionedTable, delivery: DataFrame, key: str, version: str) -> int:
+def merge_delivery(table: BucketedTable, delivery: DataFrame, key: str, version: str) -> int:
     """Insert new keys and update those for which the delivery has a later row. Returns their number.
 
     ``merge_action`` records how each row got there. A delivery that brings nothing later, such as one
     merged before, leaves the table as it is.
 
-    All joins are on unique keys. The delivery's side is staged so that Spark knows its true size: a small
-    one is broadcast and the stored table is only scanned, a large one is joined by a shuffle.
+    Only the buckets of the delivered keys are read, and only those with a change are rewritten. All joins
+    are on unique keys. The delivery's side is staged so that Spark knows its true size: a small one is
+    broadcast, a large one is joined by a shuffle.
     """
-    stored = table.read()
     with (
         staged(keep_latest(delivery, key, version)) as delivered,
-        staged(_changes(stored, delivered, key, version)) as changes,
+        staged(_changes(table.read(buckets=table.buckets_of(delivered)), delivered, key, version)) as changes,
     ):
-        changed = changes.count()
+        changed, touched = changes.count(), table.buckets_of(changes)
         if changed:
+            stored = table.read(buckets=touched)
             merged = stored.join(changes, key, "left_anti").unionByName(changes)
-            table.replace(merged.select(*map(column, stored.columns)))
-    log_event("delivery_merged", changed_rows=changed)
+            table.replace_buckets(touched, merged.to(stored.schema))
+    log_event("delivery_merged", changed_rows=changed, rewritten_buckets=len(touched))
     return changed

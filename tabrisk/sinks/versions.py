@@ -14,6 +14,7 @@ from tabrisk.events import log_event
 from tabrisk.folders import Folder, child_path
 
 _CLAIMED, _PUBLISHED = "_CLAIMED", "_PUBLISHED"
+_DOCUMENT = "document.json"
 _VERSION_NAME = re.compile(r"v([0-9]{6,})")
 
 
@@ -80,3 +81,19 @@ class VersionedTable(VersionedFolder):
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows``, which may be computed from this very table, its new contents."""
         return self.publish(rows.write.parquet)
+
+
+class VersionedDocument(VersionedFolder):
+    """A small JSON document with its history."""
+
+    def read(self, version: int | None = None) -> dict:
+        """A version, by default the latest."""
+        return Folder(self.spark, self.path_of(version)).read_json(_DOCUMENT)
+
+    def replace(self, document: dict) -> int:
+        """Make ``document`` the latest version."""
+        return self.publish(lambda path: Folder(self.spark, path).write_json(_DOCUMENT, document))
+
+    def update(self, changes: dict) -> int:
+        """Publish the latest version, if there is one, with ``changes`` applied."""
+        return self.replace((self.read() if self.latest() else {}) | changes)

@@ -5,7 +5,8 @@ gives the same value on every path. Empty and missing fields are null; surplus f
 """
 
 import re
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from tabrisk.functions.text import is_blank, parse_as
 from tabrisk.operators.conversion import convert_text
 from tabrisk.schemas import TEXT, as_text
 
-_MISCOUNTED = "_miscounted"
+_MISCOUNTED, _RAW = "_miscounted", "_raw"
 
 
 @dataclass(frozen=True)
@@ -24,27 +25,33 @@ class CsvDialect:
     """How a sender writes CSV. A doubled quote stands for a quote; a backslash is an ordinary character.
 
     With ``multi_line`` a quoted field may hold line breaks. Spark then cannot split one file among
-    several tasks, so leave it off where records never span lines.
+    several tasks, so leave it off where records never span lines. ``options`` are further options of
+    Spark's reader, such as ``encoding``, ``nullValue`` or ``pathGlobFilter``.
     """
 
     separator: str = ","
     quote: str = '"'
     multi_line: bool = False
+    options: Mapping[str, str] = field(default_factory=dict, hash=False)
 
     def field_options(self) -> dict[str, str]:
         """Options for splitting one record into fields."""
-        return {"sep": self.separator, "quote": self.quote, "escape": self.quote}
+        return {"sep": self.separator, "quote": self.quote, "escape": self.quote, **self.options}
 
     def file_options(self) -> dict[str, str]:
-        """Options for reading whole files that start with a header."""
-        return {**self.field_options(), "header": "true", "multiLine": str(self.multi_line).lower()}
+        """Options for Spark's reader of whole multi-line files that start with a header.
+
+        Left to detect the line ending, it would also rewrite the line breaks inside quotes.
+        """
+        reading = {"header": "true", "multiLine": "true", "lineSep": "\n", "columnNameOfCorruptRecord": _RAW}
+        return {**self.field_options(), **reading}
 
     def record_pattern(self) -> str:
         """A regular expression whose first group is the next record of a file, without its ending."""
         separator, quote = re.escape(self.separator), re.escape(self.quote)
         quoted = f"(?:{quote}[^{quote}]*+{quote})*+" if self.multi_line else ""
-        field = rf"{quoted}(?:[^{separator}\r\n]++|\r(?!\n))*+"
-        return rf"({field}(?:{separator}{field})*+)(?:\r?\n|\z)"
+        value = rf"{quoted}(?:[^{separator}\r\n]++|\r(?!\n))*+"
+        return rf"({value}(?:{separator}{value})*+)(?:\r?\n|\z)"
 
 
 def _fields(record: Column, schema: StructType, dialect: CsvDialect) -> Column:
@@ -66,6 +73,30 @@ def parse_records(
     return convert_text(fields.drop(_MISCOUNTED), schema)
 
 
+def parse_lines(lines: DataFrame, schema: StructType, dialect: CsvDialect = CsvDialect()) -> DataFrame:
+    """The typed fields of each of the ``marked_lines`` that is neither a header nor blank."""
+    records = lines.where(~F.col("is_first") & ~is_blank(F.col("line"))).select(F.col("line").alias("_record"))
+    return parse_records(records, "_record", schema, dialect).drop("_record")
+
+
+def multi_line_layout(schema: StructType) -> StructType:
+    """The schema to scan under ``file_options``. Its spare field makes Spark hand over each record's raw text."""
+    return as_text(schema).add("_spare", TEXT).add(_RAW, TEXT)
+
+
+def multi_line_fields(scan: DataFrame, schema: StructType, dialect: CsvDialect) -> DataFrame:
+    """The text fields of a scan under ``multi_line_layout``, whether records end in LF or in CRLF.
+
+    The scan leaves the CR of a CRLF in a record's last field, and takes a line of spaces for a record. The
+    raw text, which has no line ending, sets both right.
+    """
+    fields, raw = list(map(column, schema.names)), F.col(_RAW)
+    doubtful = raw.isNotNull() & F.array_contains(F.array(*[value.endswith("\r") for value in fields]), True)
+    split_again = F.from_csv(raw, as_text(schema).toDDL(), dialect.field_options())
+    records = scan.where(raw.isNull() | ~is_blank(raw))
+    return records.select(F.inline(F.array(F.when(doubtful, split_again).otherwise(F.struct(*fields)))))
+
+
 def validate_records(
     rows: DataFrame, record_column: str, schema: StructType, dialect: CsvDialect = CsvDialect()
 ) -> DataFrame:

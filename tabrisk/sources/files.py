@@ -1,39 +1,67 @@
 """Reading folders and files by format name."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabrisk.folders import require_path
 from tabrisk.formats import read_back_options, require_format
+from tabrisk.functions.columns import column
 from tabrisk.operators.conversion import convert_text, infer_schema
 from tabrisk.schemas import as_text
-from tabrisk.sources.delimited import CsvDialect
+from tabrisk.sources.delimited import CsvDialect, multi_line_fields, multi_line_layout, parse_lines
+from tabrisk.sources.lines import LINE, LINE_OPTIONS, marked_lines
+
+
+class LayoutError(ValueError):
+    """Delivered files do not have the declared layout."""
 
 
 def _scan(
     spark: SparkSession, path: str, file_format: str, schema: StructType | None, options: Mapping[str, str]
 ) -> DataFrame:
     try:
-        return spark.read.load(require_path(path), require_format(file_format), schema, **options)
+        return spark.read.load(require_path(path), file_format, schema, **options)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"There is no input at {path}") from error
         raise
 
 
+def _read_lines(spark: SparkSession, path: str, dialect: CsvDialect) -> DataFrame:
+    options = {**LINE_OPTIONS, **dialect.options}
+    return marked_lines(_scan(spark, path, "text", LINE, options), options.get("encoding"))
+
+
 def read_csv_text(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | None = None,
-    dialect: CsvDialect = CsvDialect(),
-    options: Mapping[str, str] | None = None,
+    spark: SparkSession, path: str, schema: StructType | None = None, dialect: CsvDialect = CsvDialect()
 ) -> DataFrame:
-    """CSV files with every field as text, named by position after ``schema`` or else by the header."""
-    layout = None if schema is None else as_text(schema)
-    return _scan(spark, path, "csv", layout, {**dialect.file_options(), **(options or {})})
+    """CSV files with every field as text, named by position after ``schema`` or else by the header.
+
+    Records end in LF or CRLF. Lines that are empty or all spaces are skipped.
+    """
+    layout = as_text(schema or _scan(spark, path, "csv", None, dialect.file_options()).schema)
+    if dialect.multi_line:
+        scan = _scan(spark, path, "csv", multi_line_layout(layout), dialect.file_options())
+        return multi_line_fields(scan, layout, dialect)
+    return parse_lines(_read_lines(spark, path, dialect), layout, dialect)
+
+
+def require_header(spark: SparkSession, path: str, schema: StructType, dialect: CsvDialect = CsvDialect()) -> None:
+    """Refuse CSV files of which none has a header with the declared number of fields, or more.
+
+    Such a delivery has another separator or layout, and would be read as rows of nulls. The search stops at
+    the first header that fits.
+    """
+    headers = _read_lines(spark, path, dialect).where("is_first").withColumn("is_first", F.lit(False))
+    if parse_lines(headers, as_text(schema), dialect).where(column(schema.names[-1]).isNotNull()).isEmpty():
+        if headers.isEmpty():
+            raise FileNotFoundError(f"There are no files with content at {path}")
+        raise LayoutError(f"No header at {path} splits into {len(schema)} fields at {dialect.separator!r}")
 
 
 def read_files(
@@ -56,7 +84,7 @@ def read_files(
         return _scan(spark, path, file_format, schema, options or {})
     if schema is None and not infer_types:
         raise ValueError("CSV input needs a schema, or infer_types=True")
-    text = read_csv_text(spark, path, schema, dialect, options)
+    text = read_csv_text(spark, path, schema, replace(dialect, options={**dialect.options, **(options or {})}))
     return convert_text(text, infer_schema(text) if schema is None else schema)
 
 

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tabrisk.folders import require_path
-from tabrisk.formats import require_format
 from tabrisk.session import temporary_settings
 from tabrisk.sinks.versions import VersionedTable
 
@@ -48,7 +47,7 @@ class FileStream:
         """The rows of the files that land in the input folder."""
         pace = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": _ANY_FILE_AGE}
         reader = self.spark.readStream.options(**pace, **(options or {}))
-        return reader.load(require_path(self.input_path), require_format(file_format), schema)
+        return reader.load(require_path(self.input_path), file_format, schema)
 
     def append(self, rows: DataFrame) -> StreamingQuery:
         """Start appending ``rows`` to the output folder as Parquet."""

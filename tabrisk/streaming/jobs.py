@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tabrisk.models.forest import encoder_of
+from tabrisk.functions.columns import column
+from tabrisk.models.forest import input_names
 from tabrisk.models.registry import ModelRegistry
 from tabrisk.operators.cleaning import keep_real_category, normalize_category
 from tabrisk.operators.conversion import convert_text
@@ -16,7 +16,8 @@ from tabrisk.operators.rates import default_rates
 from tabrisk.operators.risk import RiskRules, watched_loan_features
 from tabrisk.plans.scoring import application_scores
 from tabrisk.schemas import APPLICATION, APPLICATION_ID, LABEL, LOAN_FEED, LOAN_RECORD, PURPOSE, RATE, as_text
-from tabrisk.sources.delimited import CsvDialect
+from tabrisk.sources.delimited import parse_lines
+from tabrisk.sources.lines import LINE, LINE_OPTIONS, marked_lines
 from tabrisk.streaming.file_stream import FileStream
 from tabrisk.streaming.repeats import first_arrivals, row_digest
 
@@ -43,12 +44,8 @@ def start_feed_monitor(stream: FileStream) -> StreamingQuery:
 
 
 def start_risk_features(stream: FileStream, rules: RiskRules = RiskRules()) -> StreamingQuery:
-    """Append the risk features of each loan CSV file that lands. Repeats stay.
-
-    A rate that ends in a percent sign is a percent. One with the sign anywhere else is unreadable.
-    """
-    text = stream.read(as_text(LOAN_RECORD), "csv", CsvDialect().file_options())
-    text = text.withColumn(RATE, F.when(~F.col(RATE).rlike("%."), F.col(RATE)))
+    """Append the risk features of each loan CSV file that lands. Repeats stay, and rates may be percents."""
+    text = parse_lines(marked_lines(stream.read(LINE, "text", LINE_OPTIONS)), as_text(LOAN_RECORD))
     loans = convert_text(normalize_category(text), LOAN_RECORD, [RATE])
     return stream.append(watched_loan_features(loans, rules))
 
@@ -58,5 +55,5 @@ def start_scoring(
 ) -> StreamingQuery:
     """Append a score for each new application, from a saved model that is loaded before the start."""
     model = ModelRegistry(stream.spark, model_path).load(version)
-    applications = stream.read(schema).select(APPLICATION_ID, *encoder_of(model).input_columns())
+    applications = stream.read(schema).select(APPLICATION_ID, *map(column, input_names(model)))
     return stream.append(application_scores(model, first_arrivals(applications, APPLICATION_ID)))

@@ -6,9 +6,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tabrisk.events import log_event
 from tabrisk.folders import Folder, child_path
 from tabrisk.operators.bounded import spread
-from tabrisk.session import shuffle_partitions
 from tabrisk.streaming.file_stream import FileStream
 from tabrisk.workspace import new_folder, scratch_folder
 
@@ -26,11 +26,13 @@ def replay(
     write: Callable[[DataFrame, str], None] = _write_divisible,
     batches: int = 3,
     batches_per_run: int = 2,
+    state_partitions: int | None = None,
 ) -> str:
     """Feed all of ``history`` to a job in about ``batches`` batches, and return the job's output path.
 
     ``write`` turns the history into files, which are then moved into the job's input folder a portion at
     a time. The job works off each portion, stops, and resumes from its saved progress for the next.
+    ``state_partitions`` defaults to the session's shuffle partitions.
     """
     spark = history.sparkSession
     with scratch_folder(spark, "history") as copy:
@@ -45,11 +47,13 @@ def replay(
             new_folder(spark, "replay-output"),
             new_folder(spark, "replay-progress"),
             files_per_batch=math.ceil(len(files) / batches),
-            state_partitions=min(len(files), shuffle_partitions(spark)),
+            state_partitions=state_partitions,
         )
         portion = math.ceil(len(files) * batches_per_run / batches)
         for first in range(0, len(files), portion):
             for name in files[first : first + portion]:
                 waiting.move(name, inbox)
-            start_job(stream).awaitTermination()
+            job = start_job(stream)
+            job.awaitTermination()
+            log_event("replay_stopped", rows_by_batch=[batch.numInputRows for batch in job.recentProgress])
     return stream.output_path

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import os
 from collections.abc import Callable, Iterator
 
 import pytest
@@ -15,7 +16,7 @@ from tests.support import data_folder
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": f"local[{os.environ.get('TEST_CORES', '*')}]",
         "spark.driver.memory": "4g",
         # The tests run many tiny jobs, on which the JVM's optimising compiler costs more than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

@@ -1,14 +1,16 @@
 """Helpers for comparing results."""
 
+import json
 import math
 import os
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tabrisk.schemas import TABLES
@@ -76,6 +78,50 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def _walk(node: dict) -> Iterator[dict]:
+    yield node
+    for child in node["children"]:
+        yield from _walk(child)
+
+
+def executed_nodes(spark: SparkSession, action: Callable[[], object], log_folder: Path) -> list[dict]:
+    """The nodes of every plan that ``action`` runs, those before checkpoints included, from an event log."""
+    context, jvm = spark._jsc.sc(), spark._jvm
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "plans",
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(log_folder.as_uri()),
+        context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false"),
+        context.hadoopConfiguration(),
+    )
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    logged = map(json.loads, (log_folder / "plans").read_bytes().splitlines())
+    final_plans = {event["executionId"]: event["sparkPlanInfo"] for event in logged if "sparkPlanInfo" in event}
+    return [node for plan in final_plans.values() for node in _walk(plan)]
+
+
+def bottlenecks(nodes: Iterable[dict]) -> list[str]:
+    """Cross joins, and shuffles into one task of more than a total or a few rows from each task."""
+    found = []
+    for node in nodes:
+        if "Exchange SinglePartition" in node["simpleString"]:
+            sources = (each["simpleString"] for each in _walk(node["children"][0]))
+            source = next(text for text in sources if not text.startswith("WholeStageCodegen"))
+            if not re.match(r"LocalLimit|\w+Aggregate\(keys?=\[\]", source):
+                found.append(source)
+        elif re.search("Cartesian|NestedLoop", node["nodeName"]):
+            found.append(node["simpleString"])
+    return found
+
+
 def largest_partition_share(rows: DataFrame) -> float:
     sizes = rows.rdd.glom().map(len).collect()
     return max(sizes) / sum(sizes)

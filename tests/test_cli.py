@@ -4,18 +4,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabrisk.cli import data_jobs, main, model_jobs, stream_jobs
-from tabrisk.models.forest import encoder_of
+from tabrisk.models.forest import input_names
 from tabrisk.models.registry import ModelRegistry
 from tabrisk.plans.gates import QualityError
 from tabrisk.queries.cleaning import clean_robust, dedup_latest_by_id
 from tabrisk.queries.common import restored_deliveries
 from tabrisk.queries.etl import loan_etl_main, loan_etl_text_risk
 from tabrisk.queries.risk import default_rate_by_purpose
+from tabrisk.schemas import LOAN_FIELDS
+from tabrisk.sinks.buckets import BucketedTable
 from tabrisk.sinks.embedded import embedded_warehouse
 from tabrisk.sinks.files import write_files
+from tabrisk.sinks.jdbc import Database
 from tabrisk.sinks.monthly import MONTH_COLUMNS, read_by_month
 from tabrisk.sinks.versions import VersionedTable
-from tabrisk.sources.files import read_back
+from tabrisk.sources.files import LayoutError, read_back
 from tabrisk.sources.tables import load_table, table_path
 from tests.support import assert_rows, data_files
 
@@ -37,6 +40,28 @@ def test_loan_jobs(spark, small, tmp_path):
         run("check", deliveries, tmp_path / "checks", "--format", "csv", "--enforce")
 
 
+def test_a_semicolon_delivery_needs_its_separator(spark, tmp_path):
+    # This loan is made up for the test.
+    (tmp_path / "in.csv").write_bytes(f'{";".join(LOAN_FIELDS)}\n1;"café\nbar";200;11;12%;5;720;10;1'.encode("latin-1"))
+    dialect = ["--separator", ";", "--multi-line", "--csv-option", "encoding=ISO-8859-1"]
+    run("loan-etl", tmp_path / "in.csv", tmp_path / "out", *dialect)
+    for command in ("loan-etl", "basic-risk"):
+        with pytest.raises(LayoutError, match="9 fields"):
+            run(command, tmp_path / "in.csv", tmp_path / "out")
+    assert_rows(read_back(spark, str(tmp_path / "out" / "result_2")), [("café\nbar", 1.0, 1, 1)])
+
+
+def test_hand_over_retraining_and_going_back(spark, small, tmp_path):
+    feed, models = table_path(small, "loans"), tmp_path / "models"
+    run("export-cleaned", feed, tmp_path / "csv", "--files", 1)
+    balancing = ["--balancing", "oversample-first", "--stratify"]
+    run("train", tmp_path / "csv", models, "--format", "csv", *balancing, "--trees", 1, "--depth", 0)
+    run("retrain", feed, models, "--train-before", "2025-01-01", "--trees", 5)
+    assert ModelRegistry(spark, str(models)).current() == 2
+    run("promote", models, 1)
+    assert ModelRegistry(spark, str(models)).current() == 1
+
+
 def test_feed_jobs(spark, small, tmp_path):
     def stored(*names):
         return read_back(spark, str(tmp_path.joinpath(*names)))
@@ -60,7 +85,7 @@ def test_tables_are_kept_up_to_date(spark, small, tmp_path):
         run("merge-latest", delivery, tmp_path / "latest")
     by_month = read_by_month(spark, str(tmp_path / "months"))
     assert_rows(by_month.drop(*MONTH_COLUMNS), clean_robust(spark, small))
-    latest = VersionedTable(spark, str(tmp_path / "latest")).read()
+    latest = BucketedTable(spark, str(tmp_path / "latest")).read()
     assert_rows(latest.drop("merge_action"), dedup_latest_by_id(spark, small))
 
 
@@ -75,10 +100,10 @@ def test_loans_with_columns_of_their_own(spark, small, tmp_path):
 
     run("loan-etl", tmp_path / "loans", tmp_path / "out", *schema)
     assert "revol.bal" in read_back(spark, str(tmp_path / "out" / "result_1")).columns
-    features = ["--measures", "fico", "revol.bal", "--trees", 3]
+    features = ["--measures", "fico", "revol.bal", "--categories", "broker_id:rate:0:5", "--trees", 3]
     run("csv-to-model", tmp_path / "loans", tmp_path / "staged", models, *schema, *features)
     run("train", tmp_path / "staged", models, "--balancing", "smote", *features)
-    assert encoder_of(ModelRegistry(spark, str(models)).load()).measure_names() == ["fico", "revol.bal"]
+    assert input_names(ModelRegistry(spark, str(models)).load()) == ["broker_id", "purpose", "fico", "revol.bal"]
     run("score", tmp_path / "queue", models, tmp_path / "scores", "--schema", applications.schema.toDDL())
     assert read_back(spark, str(tmp_path / "scores")).select("probability").distinct().count() > 1
 
@@ -90,7 +115,10 @@ def test_ledger_and_warehouse_jobs(spark, small, tmp_path, monkeypatch):
     with embedded_warehouse(spark) as warehouse:
         monkeypatch.setenv("WAREHOUSE_URL", warehouse.url)
         for _ in range(2):
-            run("ledger-load", ledger, "fees", "--load-id", "january")
+            types = ["--column-types", "name VARCHAR(3000)", "--jdbc-option", "batchsize=7"]
+            run("ledger-load", ledger, "fees", "--load-id", "january", *types)
+        # Derby can compare VARCHAR values, but not those of its default type for text.
+        assert Database(spark, warehouse.url, {}).numbers('SELECT COUNT(DISTINCT "name") FROM fees')[0] > 1
         run("basic-rates", restored_deliveries(spark, small), tmp_path / "basic")
         assert warehouse.count("fees") == size and warehouse.count("result_2") > 0
 

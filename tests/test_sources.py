@@ -10,11 +10,12 @@ from pyspark.sql.types import StructType
 
 from tabrisk.queries.reading import BRANCH_DIALECT, csv_read_multiline
 from tabrisk.schemas import BRANCH_RECORD, INT, LEDGER, TEXT
+from tabrisk.session import temporary_settings
 from tabrisk.sources.delimited import CsvDialect, parse_files
 from tabrisk.sources.files import read_back, read_files
 from tabrisk.sources.model_input import read_model_input
 from tabrisk.sources.tables import table_path
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, largest_partition_share, tuples
 
 
 def branch_exports(data_dir):
@@ -48,11 +49,60 @@ def test_multi_line_exports_read_as_in_pythons_csv_module(spark, request, folder
     assert_rows(csv_read_multiline(spark, data_dir), expected)
 
 
-def test_exports_read_alike_from_a_table_and_from_real_files(spark, medium, tmp_path):
-    for name, text in branch_exports(medium):
+@pytest.mark.parametrize("folder", ["medium", "awkward"])
+def test_exports_read_alike_from_a_table_and_from_real_files(spark, request, tmp_path, folder):
+    data_dir = request.getfixturevalue(folder)
+    for name, text in branch_exports(data_dir):
         (tmp_path / name).write_bytes(text.encode())
     from_files = read_files(spark, str(tmp_path), "csv", BRANCH_RECORD, dialect=BRANCH_DIALECT)
-    assert_rows(from_files, csv_read_multiline(spark, medium).drop("file_name"))
+    assert_rows(from_files, csv_read_multiline(spark, data_dir).drop("file_name"))
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"], ids=["LF", "CRLF"])
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_files_and_tables_agree_on_odd_lines(spark, tmp_path, ending, multi_line):
+    schema, dialect = StructType.fromDDL("a string, b string"), CsvDialect(multi_line=multi_line)
+    records = {
+        '"lone\rreturn",x': ("lone\rreturn", "x"),
+        'bare\rreturn,"ends in\r"': ("bare\rreturn", "ends in\r"),
+        "   ": None,
+        "\t": ("\t", None),
+        "": None,
+        " ,": (" ", None),
+        '" "': (" ", None),
+        "a,b": ("a", "b"),
+        **({'"a\r\nb","\n  \n"': ("a\r\nb", "\n  \n")} if multi_line else {}),
+        "#last, ": ("#last", " "),
+    }
+    text = ending.join(["a,b", *records])
+    (tmp_path / "a.csv").write_bytes(text.encode())
+    expected = list(filter(None, records.values()))
+    assert_rows(read_files(spark, str(tmp_path), "csv", schema, dialect=dialect), expected)
+    assert read_files(spark, str(tmp_path), "csv", schema, dialect=dialect).count() == len(expected)
+    assert_rows(parse_files(spark.createDataFrame([(text,)], "text string"), "text", schema, dialect), expected)
+
+
+def test_long_crlf_records_survive_the_readers_buffer_boundaries(spark, tmp_path):
+    rows = [(number, "a\r\nb " * (number * 37 % 900 + 1), number) for number in range(2_000)]
+    with open(tmp_path / "a.csv", "w", newline="") as file:
+        csv.writer(file).writerows([LEDGER.names, *rows])
+    assert_rows(read_files(spark, str(tmp_path), "csv", LEDGER, dialect=CsvDialect(multi_line=True)), rows)
+
+
+def test_one_file_is_shared_by_many_tasks_and_loses_only_its_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("row_id,size\n" + "".join(f"{number},1\n" for number in range(5_000)))
+    small_pieces = {"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.execution.arrow.maxRecordsPerBatch": "50"}
+    with temporary_settings(spark, small_pieces):
+        rows = read_model_input(spark, str(tmp_path), "csv")
+    assert largest_partition_share(rows) < 0.1
+    assert_rows(rows, [(number, 1) for number in range(5_000)])
+
+
+def test_a_much_repeated_row_gets_its_keys_from_many_tasks(spark, many_partitions, tmp_path):
+    spark.range(60_000).selectExpr("greatest(id, 25000) AS size").write.parquet(str(tmp_path / "rows"))
+    rows = read_model_input(spark, str(tmp_path / "rows"))
+    assert_rows(rows.select("row_id"), zip(range(60_000)))
+    assert rows.where("size = 25000").count() == 25_001 and largest_partition_share(rows) < 0.25
 
 
 def test_separator_and_quote_are_options(spark):

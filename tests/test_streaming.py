@@ -11,12 +11,13 @@ from tabrisk.models.registry import ModelRegistry
 from tabrisk.operators.cleaning import clean_loans
 from tabrisk.operators.rates import default_rates
 from tabrisk.plans.scoring import run_scoring
-from tabrisk.queries.streams import stream_score_applications
-from tabrisk.queries.training import score_applications
+from tabrisk.queries import streams
+from tabrisk.queries.training import BROKER_FEATURES, score_applications
 from tabrisk.schemas import LOAN_FIELDS
 from tabrisk.session import temporary_settings
 from tabrisk.sinks.files import write_files
 from tabrisk.sinks.versions import VersionedTable
+from tabrisk.sources.archive import restore_csv_files
 from tabrisk.sources.files import read_back
 from tabrisk.sources.tables import load_table
 from tabrisk.streaming.file_stream import FileStream
@@ -83,6 +84,36 @@ def test_a_crash_and_a_redelivery_change_nothing(spark, loans, stream, tmp_path,
     assert_rows(stored(spark, stream.output_path), expected(loans))
 
 
+def test_risk_features_survive_a_crash(spark, awkward, stream, tmp_path):
+    lines = load_table(spark, awkward, "loan_csv_lines")
+    (tmp_path / "in").mkdir()
+    for half in (0, 1):
+        restore_csv_files(lines.where(f"line_no % 2 = {half}"), str(tmp_path / f"half {half}"))
+        for file in data_files(tmp_path / f"half {half}"):
+            file.rename(tmp_path / "in" / file.name)
+        start_risk_features(stream).awaitTermination()
+        forget_the_last_commit(tmp_path)
+    assert_rows(read_back(spark, stream.output_path), streams.stream_csv_risk_features(spark, awkward))
+
+
+def test_scoring_with_encoded_categories_survives_a_crash(spark, awkward, stream, tmp_path):
+    past, applications = (load_table(spark, awkward, name) for name in ("staged_loans", "applications"))
+    models, settings = str(tmp_path / "models"), ForestSettings(num_trees=5)
+    ModelRegistry(spark, models).save(fit_forest(past, settings, weighted=True, features=BROKER_FEATURES))
+    for delivery in (applications.where("fico >= 700"), applications):
+        write_files(delivery, stream.input_path, append=True)
+        start_scoring(stream, models).awaitTermination()
+        forget_the_last_commit(tmp_path)
+    assert_rows(read_back(spark, stream.output_path), run_scoring(applications, models, str(tmp_path / "batch")))
+
+
+@pytest.mark.parametrize("name", [name for name in vars(streams) if name.startswith("stream_")])
+def test_every_query_reads_records_before_and_after_its_restart(spark, small, events, name):
+    getattr(streams, name)(spark, small)
+    before, after = (sum(run["rows_by_batch"]) for run in events("replay_stopped"))
+    assert min(before, after) > (before + after) / 5
+
+
 def test_a_stream_keeps_running_at_an_interval_and_leaves_the_session_as_it_was(spark, loans, stream):
     settings = spark.conf.getAll
     write_files(loans.where("fico >= 700"), stream.input_path)
@@ -109,7 +140,7 @@ def test_streamed_scores_equal_the_same_versions_batch_scores(spark, awkward, tm
 
 
 def test_the_scoring_queries_agree(spark, small):
-    assert_rows(stream_score_applications(spark, small), score_applications(spark, small), tolerance=0)
+    assert_rows(streams.stream_score_applications(spark, small), score_applications(spark, small), tolerance=0)
 
 
 def test_a_file_with_an_old_date_is_not_passed_over(spark, loans, stream, tmp_path):
@@ -132,9 +163,9 @@ def test_rows_share_a_digest_exactly_when_they_are_equal(spark):
     assert digested.distinct().count() == digested.select("digest").distinct().count() == 8 * 8 * 4 * 4
 
 
-def test_only_a_percent_sign_at_the_end_makes_a_landed_rate_a_percent(spark, stream, tmp_path):
+def test_a_percent_sign_anywhere_makes_a_landed_rate_a_percent(spark, stream, tmp_path):
     # These loans are made up for the test.
-    rates = {"12%": 0.12, "0.12": 0.12, "%12": None, "12%%": None}
+    rates = {"12%": 0.12, "0.12": 0.12, "%12": 0.12, "12%%": 0.12, "%": None}
     (tmp_path / "in").mkdir()
     lines = [",".join(LOAN_FIELDS), *[f"{rate},Educational,200,11,{rate},5,720,10,0" for rate in rates]]
     (tmp_path / "in" / "loans.csv").write_text("\n".join(lines))

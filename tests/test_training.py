@@ -1,33 +1,43 @@
 """The default model: held-out quality, repeatability, freedom from leaks, and storage."""
 
 import math
-from dataclasses import replace
+from datetime import date
 
 import pandas as pd
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from tabrisk.models.forest import ForestSettings, fit_forest, score
-from tabrisk.models.joining import JoinableForestRegressor
+from tabrisk.models.categories import INDICATORS, RATE, Category
+from tabrisk.models.features import Features
+from tabrisk.models.forest import ForestSettings, feature_importances, fit_forest, score
 from tabrisk.models.registry import ModelRegistry
 from tabrisk.models.tuning import Trial, best_trial, grid_settings, random_settings
-from tabrisk.operators.balancing import class_sizes
 from tabrisk.plans.model_selection import run_cross_validation, run_search
+from tabrisk.plans.promotion import run_retraining
 from tabrisk.plans.training import (
     BALANCING_METHODS,
+    export_cleaned_csv,
     run_training,
     run_training_balanced_first,
     split_by_class,
 )
 from tabrisk.queries import training as queries
+from tabrisk.queries.sql import load_sql, with_shared_tables
 from tabrisk.schemas import LABEL, MEASURES
 from tabrisk.sinks.files import write_files
 from tabrisk.sources.tables import load_table, table_path
-from tests.support import assert_rows, roc_auc_by_ranks
+from tests.support import assert_rows, roc_auc_by_ranks, run_sql
 
 GOOD_AUC = 0.75
 TINY_FOREST = ForestSettings(max_depth=3, num_trees=5)
+DELIVERED_CLASS_SIZES = f"""
+    SELECT count(*) AS size
+    FROM (SELECT DISTINCT id, purpose, {", ".join(MEASURES)}, {LABEL} FROM typed_loans WHERE source = 'csv')
+    WHERE trim(lower(purpose), ' ') NOT IN ('', 'null') AND {LABEL} IN (0, 1)
+    GROUP BY {LABEL} ORDER BY {LABEL}
+"""
 
 
 def labelled(data_dir):
@@ -112,6 +122,8 @@ def test_from_csv_files_to_a_model(spark, medium):
     report = queries.csv_to_model(spark, medium).toPandas()
     assert report["label"].tolist() == [0, 1]
     sizes = report["support"] + report["train_rows"]
+    assert sizes.tolist() == run_sql(with_shared_tables(DELIVERED_CLASS_SIZES), medium)["size"].to_pylist()
+    assert report.equals(queries.csv_to_model(spark, medium).toPandas())
     assert report["support"].tolist() == [math.ceil(size * 2 / 5) for size in sizes]
     assert report["predicted"].sum() == report["support"].sum()
     assert report["precision"].tolist() == pytest.approx((report["correct"] / report["predicted"]).tolist())
@@ -215,39 +227,105 @@ def test_feature_importances_add_up_and_favour_the_measures(spark, medium):
     assert max(importances, key=importances.get) in MEASURES
 
 
-@pytest.mark.parametrize(
-    "sizes, shares",
-    [((2_600, 400), 1), ((26_000, 4_000), 4), ((10**7, 2_500), 2), ((10**12, 10**11), 200)],
-    ids=["small", "medium", "few defaults", "huge"],
-)
-def test_shares_grow_with_the_table_and_keep_enough_of_each_class(sizes, shares):
-    trees = ForestSettings(num_trees=200).trees_per_share(dict(enumerate(sizes)))
-    assert len(trees) == shares and sum(trees) == 200 and max(trees) - min(trees) <= 1
+def test_one_fit_gets_every_row_and_grows_every_tree(spark, large, monkeypatch):
+    fits, fit = [], RandomForestRegressor.fit
 
+    def note_and_fit(forest, examples):
+        row_ids = sorted(examples.select("row_id").toPandas()["row_id"])
+        fits.append((forest.getNumTrees(), forest.getSubsamplingRate(), row_ids))
+        return fit(forest, examples)
 
-def test_a_forest_grown_in_shares_is_as_good_as_one_grown_on_all_rows(spark, large, tmp_path):
-    sided = split_by_class(load_table(spark, large, "staged_loans"))
-    train, in_shares = sided.where("side = 'train'"), ForestSettings(num_trees=80)
-    assert len(in_shares.trees_per_share(class_sizes(train))) == 3
-    model = fit_forest(train, in_shares, weighted=True)
-    whole = fit_forest(train, replace(in_shares, min_class_rows=10**9), weighted=True)
-    area, area_of_whole = (area_on_test_side(score(each, sided).toPandas()) for each in (model, whole))
-    assert area >= area_of_whole - 0.005 >= GOOD_AUC
+    monkeypatch.setattr(RandomForestRegressor, "fit", note_and_fit)
+    model = fit_forest(load_table(spark, large, "staged_loans"), ForestSettings(1, num_trees=200), weighted=False)
+    assert fits == [(200, 1.0, sorted(labelled(large)["row_id"]))] and model.stages[-1].getNumTrees == 200
 
-    registry = ModelRegistry(spark, str(tmp_path))
-    registry.save(fit_forest(train.repartition(5), in_shares, weighted=True))
-    refitted = registry.load()
-    assert len(refitted.stages[-1].trees) == refitted.stages[-1].getNumTrees == 80
-    assert_rows(*[score(each, sided).select("row_id", "probability") for each in (model, refitted)], 0)
 
+def test_the_hand_over_as_cleaned_csv(spark, medium, events):
+    scores = queries.train_from_cleaned_csv(spark, medium).toPandas()
+    stored = ["purpose", *MEASURES, LABEL]
+    cleaned = run_sql(load_sql("clean_robust"), medium).to_pandas()[stored].replace([math.inf, -math.inf], math.nan)
+    repaid = cleaned[cleaned[LABEL] == 0]
+    assert_rows(scores[scores[LABEL] == 0][stored].values.tolist(), repaid.values.tolist(), tolerance=0)
+    assert sorted(scores["row_index"]) == list(range(2 * len(repaid)))
+    assert scores[scores["side"] == "test"][LABEL].value_counts().tolist() == [math.ceil(len(repaid) * 2 / 5)] * 2
+    assert scores.groupby(stored[:-1], dropna=False)["probability"].nunique().max() == 1
+    assert_sound_scores(scores)
+    assert area_on_test_side(scores) >= GOOD_AUC and events("cleaned_csv_exported")[0]["line_breaks"] == 0
+
+
+def test_the_number_of_cleaned_files_changes_nothing(spark, awkward, tmp_path):
+    loans = load_table(spark, awkward, "loans").replace("misc.", "two\r\nlines", "purpose")
+
+    def scores_from(files):
+        path, models = str(tmp_path / f"{files} files"), str(tmp_path / "models")
+        layout = {"file_format": "csv", "dialect": export_cleaned_csv(loans, path, files)}
+        return run_training_balanced_first(spark, path, models, TINY_FOREST, stratify=True, **layout).scores
+
+    scores = scores_from(1)
+    assert_rows(scores, scores_from(3), tolerance=0)
+    assert {"two\r\nlines", "nan"} <= set(scores.toPandas()["purpose"])
 
-def test_every_row_informs_exactly_one_share(spark, large, monkeypatch):
-    seen, fit = [], JoinableForestRegressor.fit
 
-    def note_and_fit_a_stump(forest, examples):
-        seen.extend(examples.select("row_id").toPandas()["row_id"])
-        return fit(forest.setMaxDepth(0), examples)
+def test_encodings_come_from_the_train_side_and_are_saved_with_the_model(spark, medium):
+    scores = queries.train_score_broker_encoded(spark, medium).toPandas()
+    applications = pd.read_parquet(table_path(medium, "applications")).drop_duplicates("application_id")
+    given = pd.concat(
+        [
+            labelled(medium).rename(columns={"row_id": "record_id"}).assign(source="loan"),
+            applications.rename(columns={"application_id": "record_id"}).assign(source="application"),
+        ]
+    )
+    rows = given.merge(scores.drop(columns=LABEL), validate="1:1")
+    rows["purpose"] = rows["purpose"].str.lower().str.strip(" ")
+    assert len(rows) == len(given) == len(scores)
+
+    train = rows[rows["side"] == "train"]
+    prior, brokers = train[LABEL].mean(), train.groupby("broker_id")[LABEL]
+    rates = rows["broker_id"].map((brokers.sum() + 20 * prior) / (brokers.size() + 20))
+    assert rates[rows["broker_id"].notna()].isna().any()
+    assert rows["broker_rate"].tolist() == pytest.approx(rates.fillna(prior).tolist())
+    common = rows["purpose"].map(train["purpose"].value_counts(normalize=True)) >= 0.01
+    assert rows["purpose_group"].equals(rows["purpose"].where(common | rows["purpose"].isna(), "other"))
+    assert_sound_scores(scores)
+    assert area_on_test_side(scores) >= 0.72
+
+
+def test_any_column_takes_either_encoding(spark, awkward, tmp_path):
+    loans = load_table(spark, awkward, "staged_loans").withColumn("blank", F.lit(None).cast("string"))
+    categories = [Category("broker_id", INDICATORS), Category("purpose", RATE, 0.1, 0), Category("blank", INDICATORS)]
+    with pytest.raises(ValueError, match="over 3 purposes"):
+        fit_forest(loans, TINY_FOREST, weighted=True, features=Features(max_purposes=3))
+    model = fit_forest(loans, TINY_FOREST, weighted=True, features=Features(MEASURES, categories, max_purposes=3))
+    registry = ModelRegistry(spark, str(tmp_path))
+    registry.save(model)
+    assert_rows(*[score(each, loans).select("row_id", "probability") for each in (model, registry.load())], 0)
+    importances = feature_importances(model)
+    assert list(importances) == [*MEASURES, "broker_indicators", "purpose_rate", "blank_indicators"]
+    assert sum(importances.values()) == pytest.approx(1)
 
-    monkeypatch.setattr(JoinableForestRegressor, "fit", note_and_fit_a_stump)
-    fit_forest(load_table(spark, large, "staged_loans"), ForestSettings(num_trees=50), weighted=False)
-    assert sorted(seen) == sorted(labelled(large)["row_id"])
+
+def test_both_versions_are_judged_on_later_loans_and_the_better_is_current(spark, medium):
+    scores = queries.retrain_and_promote(spark, medium).toPandas()
+    latest = run_sql(load_sql("dedup_latest_by_id"), medium).to_pandas(date_as_object=False)
+    years = latest[latest[LABEL].isin([0, 1])].set_index("id")["issued_on"].dt.year
+    for version, rows in scores.groupby("version"):
+        assert sorted(rows["id"]) == sorted(years.index[years >= 2025])
+        assert set(rows["train_rows"]) == {(years < 2023 + version).sum()}
+        assert rows["roc_auc"].unique() == pytest.approx([roc_auc_by_ranks(rows[LABEL], rows["probability"])])
+    old, new = scores.groupby("version").first().itertuples()
+    assert (old.is_current, new.is_current) == (new.roc_auc <= old.roc_auc, new.roc_auc > old.roc_auc)
+    assert new.roc_auc >= GOOD_AUC
+
+
+def test_only_a_strictly_better_version_is_promoted(spark, small, tmp_path):
+    loans, registry, day = load_table(spark, small, "loans"), ModelRegistry(spark, str(tmp_path)), date(2025, 1, 1)
+    registry.save(fit_forest(load_table(spark, small, "staged_loans"), ForestSettings(0, 1), weighted=True))
+    for _ in range(2):
+        run_retraining(loans, str(tmp_path), day, day, TINY_FOREST)
+    assert (registry.current(), registry.latest()) == (2, 3) and registry.load().uid == registry.load(2).uid
+    assert registry.figures(1).read()["roc_auc"] == 0.5
+    assert {"train_rows", "roc_auc", "pr_auc", "precision", "recall"} <= set(registry.figures(2).read())
+    with pytest.raises(ValueError, match="Both classes"):
+        run_retraining(loans, str(tmp_path), day, date(2030, 1, 1), TINY_FOREST)
+    with pytest.raises(ValueError, match="must not be among"):
+        run_retraining(loans, str(tmp_path), day, date(2024, 1, 1), TINY_FOREST)
