@@ -39,12 +39,6 @@ class GramCounts(NamedTuple):
         return grams.take(distinct.indices.to_numpy())
 
 
-def gram_text(gram: int) -> str:
-    """The characters of an n-gram."""
-    code_points = (gram >> _CODE_POINT_BITS * place & 2**_CODE_POINT_BITS - 1 for place in (2, 1, 0))
-    return "".join(chr(code_point) for code_point in code_points if code_point)
-
-
 def _bits(alphabet: np.ndarray) -> int:
     return (len(alphabet) - 1).bit_length()
 

@@ -7,13 +7,12 @@ import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel, Normalizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabrisk.functions.columns import column
+from tabrisk.functions.columns import column, constant_array
 from tabrisk.llm.frames import whole_text
 from tabrisk.workspace import checkpointed
 
@@ -46,18 +45,30 @@ def host_and_path(url: Column) -> list[Column]:
     return [F.translate(host, string.ascii_uppercase, string.ascii_lowercase).alias("host"), path.alias("path")]
 
 
-def _grams(part: str) -> Column:
-    """The n-grams of a column, tagged with its name. Punctuation reads as a space, as do both ends."""
+def _hashed_grams(part: str, buckets: int) -> Column:
+    """The buckets of a column's n-grams. Punctuation reads as a space, as do both ends."""
     text = F.regexp_replace(F.concat(F.lit(" "), F.lower(part), F.lit(" ")), r"[\p{Punct} ]+", " ")
     grams = [F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))")) for length in GRAM_LENGTHS]
-    return F.transform(F.concat(*grams), lambda gram: F.concat(F.lit(part), gram))
+    return F.transform(F.concat(*grams), lambda gram: F.pmod(F.hash(F.lit(part), gram), buckets))
 
 
-def _with_features(urls: DataFrame, buckets: int) -> DataFrame:
-    """Which buckets a URL's n-grams fall into, scaled to length 1 so that a long URL weighs no more."""
-    grams = urls.withColumn("grams", F.concat(_grams("host"), _grams("path")))
-    hashed = HashingTF(numFeatures=buckets, binary=True, inputCol="grams", outputCol="hashed").transform(grams)
-    return Normalizer(inputCol="hashed", outputCol="features").transform(hashed)
+def _features(buckets: int) -> Column:
+    """The buckets that ``host`` and ``path`` hit. As a vector they have length 1, so a long URL weighs no more."""
+    return F.array_union(_hashed_grams("host", buckets), _hashed_grams("path", buckets))
+
+
+@dataclass(frozen=True)
+class UrlModel:
+    """A logistic regression with one weight per hash bucket."""
+
+    weights: Sequence[float]
+    intercept: float
+
+    def block_probability(self, features: Column) -> Column:
+        """The probability of ``block`` for an array of distinct buckets."""
+        weights = constant_array(self.weights, "double")
+        total = F.aggregate(features, F.lit(0.0), lambda so_far, bucket: so_far + F.get(weights, bucket))
+        return 1 / (1 + F.exp(-self.intercept - total / F.sqrt(F.greatest(F.size(features), F.lit(1)))))
 
 
 def fit_url_model(
@@ -67,7 +78,7 @@ def fit_url_model(
     max_examples: int = MAX_EXAMPLES,
     buckets: int = HASH_BUCKETS,
     regularisation: float = 1e-4,
-) -> LogisticRegressionModel:
+) -> UrlModel:
     """Fit on at most ``max_examples`` distinct labelled URLs, drawn by their hash.
 
     Rows without a host or with a verdict other than ``allow`` and ``block`` teach nothing, and repeats
@@ -76,11 +87,18 @@ def fit_url_model(
     label = (column(verdict_column) == BLOCK).cast("double").alias("label")
     examples = labelled.where(column(verdict_column).isin(ALLOW, BLOCK))
     examples = examples.select(*host_and_path(whole_text(url_column)), label).where(F.col("host") != "")
-    drawn = checkpointed(examples.distinct().orderBy(F.xxhash64("host", "path", "label")).limit(max_examples))
+    sample = examples.distinct().orderBy(F.xxhash64("host", "path", "label")).limit(max_examples)
+    drawn = checkpointed(sample.select("label", _features(buckets).cast("array<string>").alias("buckets")))
     if drawn.select("label").distinct().count() < 2:
         raise ValueError(f"The labelled URLs must include both {ALLOW} and {BLOCK}")
+
+    # Only the buckets that some example hits can get a weight, so only they become dimensions.
+    seen = sorted(row[0] for row in drawn.select(F.explode("buckets")).distinct().collect())
+    hits = CountVectorizerModel.from_vocabulary(seen, "buckets", "hits").transform(drawn)
     regression = LogisticRegression(regParam=regularisation, standardization=False, maxIter=30, tol=1e-4)
-    return regression.fit(_with_features(drawn, buckets))
+    fitted = regression.fit(Normalizer(inputCol="hits", outputCol="features").transform(hits))
+    weights = dict(zip(map(int, seen), fitted.coefficients.toArray().tolist()))
+    return UrlModel([weights.get(bucket, 0.0) for bucket in range(buckets)], fitted.intercept)
 
 
 def _longest_rule(rules: Sequence[UrlRule]) -> Column:
@@ -94,7 +112,7 @@ def _longest_rule(rules: Sequence[UrlRule]) -> Column:
 
 def judge_urls(
     pages: DataFrame,
-    model: LogisticRegressionModel,
+    model: UrlModel,
     rules: Sequence[UrlRule] = (),
     block_from: float = 0.5,
     id_column: str = "page_id",
@@ -108,14 +126,15 @@ def judge_urls(
     through, and other columns are ignored.
     """
     urls = pages.select(column(id_column).alias("id"), *host_and_path(whole_text(url_column)))
-    scored = model.transform(_with_features(urls, model.numFeatures)).withColumn("fitting", _longest_rule(rules))
-    probability = vector_to_array("probability")[1]
-    learned = F.when(probability >= block_from, BLOCK).otherwise(ALLOW)
+    scored = urls.withColumn("features", _features(len(model.weights))).withColumns(
+        {"fitting": _longest_rule(rules), "block_probability": model.block_probability(F.col("features"))}
+    )
+    learned = F.when(F.col("block_probability") >= block_from, BLOCK).otherwise(ALLOW)
     return scored.select(
         F.col("id").alias(id_column),
         "host",
         "path",
         F.col("fitting")[0].alias("rule"),
         F.coalesce(F.col("fitting")[1], learned).alias("verdict"),
-        probability.alias("block_probability"),
+        "block_probability",
     )

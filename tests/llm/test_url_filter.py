@@ -1,6 +1,8 @@
 """URL rules and the n-gram model. All addresses are made up."""
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tabrisk.llm.url_filter import ALLOW, BLOCK, UrlRule, fit_url_model, judge_urls
 from tests.llm.corpora import prose, table
@@ -31,6 +33,12 @@ def test_unseen_sites_are_judged_by_host_and_path(spark, model):
     assert_rows(judged.select("page_id", "verdict"), enumerate(verdicts))
 
 
+def test_urls_are_judged_in_a_session_that_has_observed_metrics(spark, model):
+    pages = table(spark, [(1, "http://casino.example/buy-pills/")], PAGE)
+    pages.observe(Observation(), F.count("*")).collect()
+    assert judge_urls(pages, model).first().verdict == BLOCK
+
+
 def test_the_longest_fitting_rule_overrides_the_model(spark, model):
     rules = [
         UrlRule(ALLOW, "test"),
