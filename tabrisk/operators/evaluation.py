@@ -96,7 +96,7 @@ def _counts_from_the_top(scores: DataFrame, by: Sequence[str]) -> DataFrame:
         .groupBy(*by, "probability")
         .agg(F.count_if(label == 1).alias("positives"), F.count_if(label == 0).alias("negatives"))
     )
-    return with_running_totals(counts, by, [F.desc("probability")], ["positives", "negatives"])
+    return with_running_totals(counts, by, [-F.col("probability")], ["positives", "negatives"])
 
 
 def threshold_points(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -8,14 +8,16 @@ per-slice totals carries the count from one slice to the next.
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tabrisk.functions.columns import column, constant_array
-from tabrisk.functions.draws import DEFAULT_SEED, random_bits
+from tabrisk.functions.draws import DEFAULT_SEED, random_bits, random_fraction
 from tabrisk.session import shuffle_partitions
 from tabrisk.workspace import checkpointed
 
+_SAMPLE_PER_SLICE = 64
 _RANDOM_SLICES_PER_PARTITION = 16
 _MAX_RANDOM_SLICE_BITS = 16
 _COPIES_AT_ONCE = 10_000
@@ -26,23 +28,43 @@ def first_rows(rows: DataFrame, key: Sequence[str], count: int = 5) -> DataFrame
     return rows.orderBy(*key).limit(count)
 
 
-def _carried_between_slices(sliced: DataFrame, amounts: Sequence[str]) -> DataFrame:
-    """For groups that span slices: the sum over the earlier slices and over the whole group.
+def _slice_starts(keys: DataFrame, size: int, slices: int) -> Column:
+    """A constant, sorted array of the keys at which the slices after the first begin, from a bounded sample."""
+    share = _SAMPLE_PER_SLICE * slices / max(size, 1)
+    sample = keys.where(random_fraction(["_key"], DEFAULT_SEED, "slices") < share)
+    in_order = sample.agg(F.sort_array(F.collect_list("_key")).alias("keys"))
+    step = F.ceil(F.size("keys") / slices)
+    starts = F.filter("keys", lambda _, place: (place > 0) & (place % step == 0))
+    as_text = F.lit(in_order.select(F.to_json(starts)).first()[0])
+    return F.sort_array(F.from_json(as_text, ArrayType(keys.schema["_key"].dataType)))
 
-    Only a slice's first and last group can span, so there are at most two rows per slice.
+
+def _slice_number(starts: Column, slices: int) -> Column:
+    """How many of ``starts`` do not lie beyond the row's key, by binary search."""
+    steps = F.lit([2**power for power in reversed(range(slices.bit_length()))])
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(starts, passed + step - 1) <= F.col("_key"), passed + step).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
+def _carried_between_slices(sliced: DataFrame, starts: Column, amounts: Sequence[str]) -> DataFrame:
+    """For groups that may span slices: the sum over the earlier slices and over the whole group.
+
+    These are the groups in which a slice begins, so there are at most two rows per slice.
     """
-    subtotals = sliced.groupBy("_group", "_slice").agg(*[F.sum(name).alias(name) for name in amounts])
+    at_edge = F.col("_group").isin(*[F.get(starts, F.col("_slice") - back)["_group"] for back in (0, 1)])
+    subtotals = sliced.where(at_edge).groupBy("_group", "_slice").agg(*[F.sum(name).alias(name) for name in amounts])
     in_order = Window.partitionBy("_group").orderBy("_slice")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carried = subtotals.select(
+    return subtotals.select(
         "_group",
         "_slice",
-        F.count("*").over(whole).alias("_slices"),
         *[F.sum(name).over(earlier).alias(f"{name}_running") for name in amounts],
         *[F.sum(name).over(whole).alias(f"{name}_total") for name in amounts],
     )
-    return carried.where(F.col("_slices") > 1).drop("_slices")
 
 
 def with_running_totals(
@@ -50,14 +72,16 @@ def with_running_totals(
 ) -> DataFrame:
     """Add ``<amount>_running``, the sum up to and including the row, and ``<amount>_total``, per group.
 
-    ``order`` must not have ties within a group. The slices are Spark's range partitions. Their bounds
-    come from a sample and could differ on recomputation, so they are fixed by a checkpoint.
+    ``order`` ascends, so negate a number to reverse it, and must not have ties within a group. The rows are
+    computed once and shuffled once: a row's slice follows from its key and constant bounds.
     """
-    ranged = rows.repartitionByRange(*by, *order)
+    slices, counted = shuffle_partitions(rows.sparkSession), Observation()
+    kept = checkpointed(rows.observe(counted, F.count("*").alias("rows")))
     # As a struct, the group is one key that also matches on null and exists when ``by`` is empty.
-    labels = {"_group": F.struct(F.lit(True), *by), "_slice": F.spark_partition_id()}
-    sliced = checkpointed(ranged.withColumns(labels))
-    carried = F.broadcast(_carried_between_slices(sliced, amounts))
+    keyed = kept.withColumn("_group", F.struct(F.lit(True), *by)).withColumn("_key", F.struct("_group", *order))
+    starts = _slice_starts(keyed, counted.get["rows"], slices)
+    sliced = keyed.withColumn("_slice", _slice_number(starts, slices)).drop("_key")
+    carried = F.broadcast(_carried_between_slices(sliced, starts, amounts))
 
     in_slice = Window.partitionBy("_slice", *by).orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -66,8 +90,8 @@ def with_running_totals(
     for name in amounts:
         sums[f"{name}_running"] = F.coalesce(f"{name}_running", F.lit(0)) + F.sum(name).over(so_far)
         sums[f"{name}_total"] = F.coalesce(f"{name}_total", F.sum(name).over(whole))
-    slice_per_task = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
-    return slice_per_task.join(carried, list(labels), "left").withColumns(sums).drop(*labels)
+    labels = ["_group", "_slice"]
+    return sliced.repartitionById(slices, "_slice").join(carried, labels, "left").withColumns(sums).drop(*labels)
 
 
 def with_rank(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:

@@ -84,4 +84,4 @@ def count_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy("column_name", F.col("value").alias("value_text"))
         .agg(F.count("*").alias("row_count"))
     )
-    return with_rank(counts, ["column_name"], [F.desc("row_count"), "value_text"], "value_rank")
+    return with_rank(counts, ["column_name"], [-F.col("row_count"), "value_text"], "value_rank")

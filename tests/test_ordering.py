@@ -1,6 +1,7 @@
 """Sliced running totals, ranks, quantiles and random orders, against plain windows and NumPy."""
 
 import math
+from itertools import product
 
 import numpy as np
 import pytest
@@ -27,7 +28,7 @@ def skewed(spark):
 def test_running_totals_equal_a_plain_window(skewed, by):
     group = Window.partitionBy(*by)
     running, total = F.sum("amount").over(group.orderBy(F.desc("id"))), F.sum("amount").over(group)
-    sliced = with_running_totals(skewed, by, [F.desc("id")], ["amount"])
+    sliced = with_running_totals(skewed, by, [-F.col("id")], ["amount"])
     assert_rows(sliced, skewed.select("*", running, total))
 
 
@@ -38,6 +39,16 @@ def test_a_huge_group_is_ranked_by_many_tasks(skewed):
     assert largest_partition_share(ranked) < 0.2
 
 
+def test_slices_may_begin_at_any_value(spark):
+    values = [None, math.nan, math.inf, -math.inf, 0.0, 5e-324, 0.1 + 0.2]
+    teams = [None, "", '"\\', "\U0001f642", "～"]
+    rows = spark.createDataFrame(list(product(teams, values)), "team string, value double")
+    place = F.row_number().over(Window.partitionBy("team").orderBy("value"))
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "35"}):
+        assert_rows(with_rank(rows, ["team"], ["value"], "place"), rows.select("*", place))
+    assert with_rank(rows.limit(0), ["team"], ["value"], "place").isEmpty()
+
+
 def test_quantiles_equal_numpys(skewed):
     fractions = {"lowest": 0.0, "tenth": 0.1, "median": 0.5, "most": 0.999, "highest": 1.0}
     values = skewed.withColumn("value", F.floor(F.sqrt("id") * 9) / 7)
