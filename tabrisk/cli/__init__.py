@@ -5,15 +5,16 @@ import logging
 from collections.abc import Sequence
 
 from tabrisk.cli import data_jobs, model_jobs, stream_jobs
+from tabrisk.cli.options import Command
 from tabrisk.events import logged_stage, logger
 from tabrisk.session import build_session
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all subcommands."""
-    parser = argparse.ArgumentParser(prog="tabrisk", description=__doc__)
+def build_parser(program: str, commands: Sequence[Command]) -> argparse.ArgumentParser:
+    """The parser of a program's subcommands."""
+    parser = argparse.ArgumentParser(prog=program, description=__doc__)
     subparsers = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
-    for command in [*data_jobs.commands, *model_jobs.commands, *stream_jobs.commands]:
+    for command in commands:
         subparser = subparsers.add_parser(command.name, help=command.summary, description=command.summary)
         for option in command.options:
             subparser.add_argument(option.name, **option.settings)
@@ -21,10 +22,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def run_command(program: str, commands: Sequence[Command], argv: Sequence[str] | None) -> None:
     """Run the job that the arguments name, logging its events to standard error."""
-    args = build_parser().parse_args(argv)
+    args = build_parser(program, commands).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     with logged_stage(args.command):
-        args.run(build_session(f"tabrisk {args.command}"), args)
+        args.run(build_session(f"{program} {args.command}"), args)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one of the loan jobs."""
+    run_command("tabrisk", [*data_jobs.commands, *model_jobs.commands, *stream_jobs.commands], argv)
