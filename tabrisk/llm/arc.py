@@ -9,8 +9,8 @@ names the version, which fixes the fields of all header lines:
 
 import re
 import uuid
-from collections.abc import Iterator
-from typing import BinaryIO
+from collections.abc import Iterator, Sequence
+from typing import BinaryIO, NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -21,48 +21,67 @@ ARC_RECORD = (
     "url string, ip string, date string, content_type string, http_head binary, payload binary, "
     "payload_bytes long, payload_digest string, block_digest string, truncated boolean"
 )
-# Old crawlers left spaces in URLs, content types and locations, so the fields are found by their shapes.
-_START = rb"(?P<url>\S.*?) (?P<ip>\S+) (?P<date>\d{8,14}) (?P<content_type>.*?) "
-_END = rb"(?P<length>\d+)\r?\n"
-_HEADER_LINES = {
-    1: re.compile(_START + _END),
-    2: re.compile(_START + rb"(?:\d{1,3}|-) \S+ .* (?:\d+|-) \S+ " + _END),
-}
-_DESCRIPTION = b"filedesc:"
+_DESCRIPTION = "filedesc:"
+_DATE, _CODE, _OFFSET, _LENGTH = map(re.compile, ("[0-9]{8,14}", "[0-9]{1,3}|-", "[0-9]+|-", "[0-9]{1,20}\r?\n"))
 
 
-def _record(archive: str, offset: int, header: re.Match, block: bytes) -> dict:
+class _Header(NamedTuple):
+    url: str
+    ip: str
+    date: str
+    content_type: str
+    length: int
+
+
+def _place_of(shape: re.Pattern, words: Sequence[str], start: int) -> int | None:
+    return next((place for place in range(start, len(words)) if shape.fullmatch(words[place])), None)
+
+
+def _header(line: str, version: int) -> _Header | None:
+    """Old crawlers left spaces in URLs, content types and locations, so fields are found by their shapes."""
+    *words, length = line.split(" ")
+    date = _place_of(_DATE, words[:-1], 2)
+    if date is None or not words[0] or not _LENGTH.fullmatch(length):
+        return None
+    type_end = len(words)
+    if version == 2:
+        type_end = _place_of(_CODE, words[:-4], date + 2)
+        if type_end is None or not _OFFSET.fullmatch(words[-2]):
+            return None
+    url, content_type = " ".join(words[: date - 1]), " ".join(words[date + 1 : type_end])
+    return _Header(url, words[date - 1], words[date], content_type, int(length))
+
+
+def _record(archive: str, offset: int, header: _Header, block: bytes) -> dict:
     """A record under the identifier, type and digests that it has in WARC."""
-    fields = {name: header[name].decode(errors="replace") for name in ("url", "ip", "date", "content_type")}
-    http_head, payload = split_http(block)
-    described, block_digest = header["url"].startswith(_DESCRIPTION), sha1_label(block)
-    return fields | {
+    (http_head, payload), block_digest = split_http(block), sha1_label(block)
+    return header._asdict() | {
         "record_id": f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{archive}#{offset}#{block_digest}').urn}>",
-        "record_type": "warcinfo" if described else "response" if http_head else "resource",
+        "record_type": "warcinfo" if header.url.startswith(_DESCRIPTION) else "response" if http_head else "resource",
         "http_head": http_head,
         "payload": payload,
         "payload_bytes": len(payload),
         "payload_digest": sha1_label(payload) if http_head else block_digest,
         "block_digest": block_digest,
-        "truncated": len(block) < int(header["length"]),
+        "truncated": len(block) < header.length,
     }
 
 
 def _records(archive: str, stream: BinaryIO) -> Iterator[dict]:
     version, skipping = 1, False
-    while line := stream.readline(MOST_LINE_BYTES):
-        offset = stream.tell() - len(line)
+    while raw := stream.readline(MOST_LINE_BYTES):
+        offset, line = stream.tell() - len(raw), raw.decode(errors="replace")
         # The version is told only after the description's header line, but its length is last in both.
-        header = _HEADER_LINES[1 if line.startswith(_DESCRIPTION) else version].fullmatch(line)
+        header = _header(line, 1 if line.startswith(_DESCRIPTION) else version)
         if header is None:
             if line.strip() and not skipping:
                 skipping = True
                 yield {"offset": offset, "problem": f"no header line of ARC version {version}"}
             continue
-        block, skipping = read_block(stream, int(header["length"])), False
+        block, skipping = read_block(stream, header.length), False
         if line.startswith(_DESCRIPTION):
             version = 2 if block.startswith(b"2 ") else 1
-            header = _HEADER_LINES[version].fullmatch(line) or header
+            header = _header(line, version) or header
         yield {"offset": offset, "version": version} | _record(archive, offset, header, block)
 
 
