@@ -2,16 +2,11 @@
 
 import random
 from collections.abc import Sequence
-from pathlib import Path
 
-import duckdb
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from tabrisk.queries.common import report_table
-from tests.support import assert_rows, tuples
 
 DOCUMENT = "doc_id long, text string"
 SYLLABLES = {
@@ -38,12 +33,3 @@ def table(spark: SparkSession, rows: Sequence[Sequence], schema: str = DOCUMENT)
     given = report_table(spark, rows, schema)
     extra = {name: F.lit("extra") for name in [*CLASHING, "a.b"] if name not in given.columns}
     return given.withColumns(extra).repartition(3)
-
-
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    with duckdb.connect() as database:
-        for path in Path(data_dir).glob("*.parquet"):
-            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
-        expected = pa.table(database.sql(sql))
-    assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
-    assert_rows(result, tuples(expected), tolerance=1e-14)

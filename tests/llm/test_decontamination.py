@@ -8,8 +8,8 @@ import pytest
 from tabrisk.llm import queries, sql
 from tabrisk.llm.decontamination import contamination, drop_contaminated
 from tabrisk.llm.positional_index import PositionalIndex
-from tests.llm.corpora import assert_matches_sql, prose, table
-from tests.support import assert_rows
+from tests.llm.corpora import prose, table
+from tests.support import assert_matches_sql, assert_rows
 
 ITEM = "item_id long, text string"
 

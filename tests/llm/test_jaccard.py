@@ -11,8 +11,8 @@ from tabrisk.llm import queries, sql
 from tabrisk.llm.components import connected_components
 from tabrisk.llm.jaccard import JaccardJoin
 from tabrisk.llm.shingles import MOST_MATCHES, matches_to_require
-from tests.llm.corpora import assert_matches_sql, prose, table
-from tests.support import assert_rows
+from tests.llm.corpora import prose, table
+from tests.support import assert_matches_sql, assert_rows
 
 
 def shingles(text, width):

@@ -7,8 +7,8 @@ import pytest
 
 from tabrisk.llm import queries, sql
 from tabrisk.llm.nearest import Block, cosine_bounds, nearest_neighbours
-from tests.llm.corpora import assert_matches_sql, table
-from tests.support import assert_rows
+from tests.llm.corpora import table
+from tests.support import assert_matches_sql, assert_rows
 
 EMBEDDING = "vec_id long, embedding array<double>"
 SMALL_BLOCKS = {"query_block_values": 300, "candidate_block_values": 900}
