@@ -40,7 +40,8 @@ def test_quartiles_per_purpose(spark, request, folder):
     assert_quartiles_within_bound(quartiles_by_purpose_approx(spark, data_dir), loans, MEASURES)
 
 
-def test_quartiles_of_large_groups_merged_from_many_tasks(spark):
+def test_quartiles_of_large_groups_merged_from_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr("tabrisk.operators.quantiles._TASKS_MERGED_AT_ONCE", 5)
     rows = spark.range(400_000, numPartitions=23).select(
         (F.col("id") % 10 == 0).cast("string").alias("purpose"),
         F.col("id").cast("double").alias("ascending"),

@@ -81,3 +81,9 @@ def test_impossible_splits_are_refused(spark):
         with_exact_split(rows, ["id"], 1.0)
     with pytest.raises(ValueError, match="two folds"):
         with_folds(rows, ["id"], 1)
+
+
+def test_the_limit_on_classes_can_be_raised(spark):
+    rows = spark.range(1_000).selectExpr("id", "id % 100 AS class")
+    sided = with_exact_split(rows, ["id"], 0.3, stratify_by="class", max_strata=100)
+    assert_rows(sided.where("side = 'test'").groupBy("class").count(), [(number, 3) for number in range(100)])
