@@ -22,11 +22,13 @@ from tabrisk.workspace import checkpointed
 BAD, GOOD = 0, 1
 MAX_EXAMPLES = 3_000
 MAX_EXAMPLE_BYTES = 16 * 2**20
-DICTIONARY_BYTES = 2**16
+DICTIONARY_BYTES = 2**19
+# Bad text is monotonous. A dictionary as large as the good one would fill up with the ordinary words in it.
+_BAD_DICTIONARY_SHARE = 1 / 8
 # A long text would mostly be compressed against itself, so each block of it is compressed on its own.
 _BLOCK_BYTES = 2_048
 # A few bytes prove little. Every text is judged as if this many bytes of a typical text came with it.
-_PRIOR_BYTES = 200
+_PRIOR_BYTES = 64
 _CALIBRATE_ON_ONE_IN = 3
 _LEVEL = 3
 _BATCH_BYTES = 4 * 2**20
@@ -108,7 +110,8 @@ def _fit(examples: Sequence[Sequence[bytes]], class_sizes: Sequence[int], dictio
         [text for number, text in enumerate(texts) if number % _CALIBRATE_ON_ONE_IN] or texts
         for texts in examples
     )
-    model = QualityModel(_dictionary(bad, good, dictionary_bytes), _dictionary(good, bad, dictionary_bytes))
+    bad_dictionary = _dictionary(bad, good, round(dictionary_bytes * _BAD_DICTIONARY_SHARE))
+    model = QualityModel(bad_dictionary, _dictionary(good, bad, dictionary_bytes))
     model = replace(model, typical_saving=float(np.median(model.savings(unseen[np.argmax(class_sizes)]))))
     slope, intercept = _fit_curve([model.savings(texts) for texts in unseen], class_sizes)
     return replace(model, slope=slope, intercept=intercept)
