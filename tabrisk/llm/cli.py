@@ -3,10 +3,10 @@
 from argparse import Namespace
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tabrisk.cli import run_command
-from tabrisk.cli.options import OUTPUT, Commands, Option
+from tabrisk.cli.options import Commands, Option
 from tabrisk.llm import jaccard, quality, url_filter, warc
 from tabrisk.llm.decontamination import contamination
 from tabrisk.llm.known_licences import read_licences, standard_licences
@@ -16,12 +16,12 @@ from tabrisk.llm.nearest import nearest_neighbours
 from tabrisk.llm.positional_index import WINDOW_WORDS, PositionalIndex
 from tabrisk.llm.token_counts import TokenCountCache, count_tokens
 from tabrisk.llm.tokenizing import decode_tokens, encode_texts, load_bpe
-from tabrisk.sinks.files import write_files
 from tabrisk.sources.files import read_back
 
 commands = Commands()
 
 _DOCUMENTS = Option("documents", "table with doc_id and text")
+_OUTPUT = Option("output", "new folder for the result")
 _TOKENIZER = Option("tokenizer", "tokenizer file")
 _JOIN_RESULTS = {
     "components": jaccard.JaccardJoin.components,
@@ -35,69 +35,72 @@ _JOIN_RESULTS = {
     "nearest",
     Option("queries", "table with vec_id and embedding"),
     Option("candidates", "table with vec_id and embedding"),
-    OUTPUT,
+    _OUTPUT,
     Option("-k", "neighbours per query", type=int, default=5),
 )
 def _nearest(spark: SparkSession, args: Namespace) -> None:
     """Find each query's nearest candidates by cosine."""
     queries, candidates = read_back(spark, args.queries), read_back(spark, args.candidates)
-    write_files(nearest_neighbours(queries, candidates, args.k), args.output)
+    nearest_neighbours(queries, candidates, args.k).write.parquet(args.output)
 
 
-@commands.add("encode", _DOCUMENTS, _TOKENIZER, OUTPUT)
+@commands.add("encode", _DOCUMENTS, _TOKENIZER, _OUTPUT)
 def _encode(spark: SparkSession, args: Namespace) -> None:
     """Replace each text by its BPE token ids."""
-    write_files(encode_texts(read_back(spark, args.documents), load_bpe(args.tokenizer)).drop("text"), args.output)
+    encode_texts(read_back(spark, args.documents), load_bpe(args.tokenizer)).drop("text").write.parquet(args.output)
 
 
-@commands.add("decode", Option("encoded", "table with token_ids"), _TOKENIZER, OUTPUT)
+@commands.add("decode", Option("encoded", "table with token_ids"), _TOKENIZER, _OUTPUT)
 def _decode(spark: SparkSession, args: Namespace) -> None:
     """Replace each list of token ids by its text."""
-    write_files(decode_tokens(read_back(spark, args.encoded), load_bpe(args.tokenizer)).drop("token_ids"), args.output)
+    decoded = decode_tokens(read_back(spark, args.encoded), load_bpe(args.tokenizer))
+    decoded.drop("token_ids").write.parquet(args.output)
 
 
-@commands.add("count-tokens", _DOCUMENTS, _TOKENIZER, Option("cache", "folder of earlier counts"), OUTPUT)
+@commands.add("count-tokens", _DOCUMENTS, _TOKENIZER, Option("cache", "folder of earlier counts"), _OUTPUT)
 def _count_tokens(spark: SparkSession, args: Namespace) -> None:
     """Count each document's tokens, encoding only texts that the cache lacks."""
     cache = TokenCountCache(spark, args.cache, args.tokenizer)
-    write_files(count_tokens(read_back(spark, args.documents), cache), args.output)
+    count_tokens(read_back(spark, args.documents), cache).write.parquet(args.output)
 
 
-@commands.add("licences", _DOCUMENTS, OUTPUT, Option("--catalogue", "folder of further <licence>.txt files"))
+@commands.add("licences", _DOCUMENTS, _OUTPUT, Option("--catalogue", "folder of further <licence>.txt files"))
 def _licences(spark: SparkSession, args: Namespace) -> None:
     """Find the documents that are a licence text or carry a licence notice."""
     known = standard_licences(spark)
     if args.catalogue:
         known = known.union(read_licences(spark, args.catalogue))
-    write_files(scan_licences(read_back(spark, args.documents), known), args.output)
+    scan_licences(read_back(spark, args.documents), known).write.parquet(args.output)
 
 
 @commands.add(
     "quality",
     _DOCUMENTS,
     Option("labels", "table with doc_id and quality, 0 or 1"),
-    OUTPUT,
+    _OUTPUT,
     Option("--max-examples", "the most texts of each class to learn from", type=int, default=quality.MAX_EXAMPLES),
 )
 def _quality(spark: SparkSession, args: Namespace) -> None:
     """Score every document's quality, as learned from the labelled ones."""
     documents = read_back(spark, args.documents)
     model = quality.fit_quality_model(documents, read_back(spark, args.labels), max_examples=args.max_examples)
-    _write_findings(quality.score_quality(documents, model), args, "score", "predicted")
+    findings = quality.score_quality(documents, model)
+    findings.select("doc_id", "score", "predicted").write.parquet(args.output)
 
 
-@commands.add("languages", _DOCUMENTS, Option("examples", "table with text and lang"), OUTPUT)
+@commands.add("languages", _DOCUMENTS, Option("examples", "table with text and lang"), _OUTPUT)
 def _languages(spark: SparkSession, args: Namespace) -> None:
     """Identify every document's language among those of the examples."""
     profiles = fit_language_profiles(read_back(spark, args.examples))
-    _write_findings(identify_language(read_back(spark, args.documents), profiles), args, "lang_pred", "score")
+    findings = identify_language(read_back(spark, args.documents), profiles)
+    findings.select("doc_id", "lang_pred", "score").write.parquet(args.output)
 
 
 @commands.add(
     "urls",
     Option("pages", "table with page_id and url"),
     Option("labels", "table with url and verdict, allow or block"),
-    OUTPUT,
+    _OUTPUT,
     Option("--allow", "rules that override the model", nargs="+", metavar="HOST/PATH"),
     Option("--block", "rules that override the model", nargs="+", metavar="HOST/PATH"),
 )
@@ -109,13 +112,13 @@ def _urls(spark: SparkSession, args: Namespace) -> None:
         for host, slash, path in (rule.partition("/") for rule in getattr(args, verdict) or [])
     ]
     model = url_filter.fit_url_model(read_back(spark, args.labels))
-    write_files(url_filter.judge_urls(read_back(spark, args.pages), model, rules), args.output)
+    url_filter.judge_urls(read_back(spark, args.pages), model, rules).write.parquet(args.output)
 
 
 @commands.add(
     "near-duplicates",
     _DOCUMENTS,
-    OUTPUT,
+    _OUTPUT,
     Option("--width", "words per shingle", type=int, default=jaccard.SHINGLE_WORDS),
     Option("--threshold", "the least Jaccard similarity of a link", type=float, default=jaccard.THRESHOLD),
     Option("--result", "documents keeps one of each group", choices=_JOIN_RESULTS, default="components"),
@@ -123,7 +126,7 @@ def _urls(spark: SparkSession, args: Namespace) -> None:
 def _near_duplicates(spark: SparkSession, args: Namespace) -> None:
     """Link the documents whose shingles are mostly the same."""
     join = jaccard.JaccardJoin(read_back(spark, args.documents), args.width, args.threshold)
-    write_files(_JOIN_RESULTS[args.result](join), args.output)
+    _JOIN_RESULTS[args.result](join).write.parquet(args.output)
 
 
 @commands.add("index", _DOCUMENTS, Option("index", "new folder for the index"))
@@ -136,20 +139,20 @@ def _index(spark: SparkSession, args: Namespace) -> None:
     "contamination",
     Option("index", "folder of a stored index"),
     Option("benchmark", "table with item_id and text"),
-    OUTPUT,
+    _OUTPUT,
     Option("--window", "consecutive words that make a match", type=int, default=WINDOW_WORDS),
     Option("--slack", "other words allowed within a match", type=int, default=0),
 )
 def _contamination(spark: SparkSession, args: Namespace) -> None:
     """Report how much of each indexed document is quoted from a benchmark."""
     index, benchmark = PositionalIndex(spark, args.index), read_back(spark, args.benchmark)
-    write_files(contamination(index, benchmark, args.window, args.slack).withColumnRenamed("id", "doc_id"), args.output)
+    contamination(index, benchmark, args.window, args.slack).withColumnRenamed("id", "doc_id").write.parquet(args.output)
 
 
 @commands.add(
     "arc-to-warc",
     Option("input", "ARC file or folder of them"),
-    Option("output", "new folder for the WARC files"),
+    _OUTPUT,
     Option("--revisit-from", "least bytes of a revisited payload", type=int, default=warc.REVISIT_FROM_BYTES),
     Option("--compression", "of the WARC files", choices=("none", "gzip"), default="none"),
 )
@@ -159,10 +162,6 @@ def _arc_to_warc(spark: SparkSession, args: Namespace) -> None:
     warc.convert_arc(archives, args.output, args.revisit_from, compression=args.compression)
 
 
-def _write_findings(documents: DataFrame, args: Namespace, *findings: str) -> None:
-    write_files(documents.select("doc_id", *findings), args.output)
-
-
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one of the corpus jobs."""
     run_command("tabrisk.llm", commands, argv)
