@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabrisk.events import logged_stage
+from tabrisk.folders import child_path
 from tabrisk.llm.decontamination import drop_contaminated
-from tabrisk.llm.frames import stored, whole_text
+from tabrisk.llm.frames import whole_text
 from tabrisk.llm.jaccard import JaccardJoin
 from tabrisk.llm.language import fit_language_profiles, keep_languages
 from tabrisk.llm.quality import fit_quality_model, keep_good
 from tabrisk.llm.tables import load_corpus_table, load_documents
 from tabrisk.llm.tokenizing import encode_and_decode, load_bpe, tokenizer_path
+from tabrisk.sinks.versions import VersionedTable
+from tabrisk.workspace import new_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,10 +70,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read again by the next."""
-    docs = load_documents(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, run_path: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet and read again by the next.
+
+    The results go to a new shared folder, or to ``run_path``. Started again with the same ``run_path``, a
+    broken run goes on after its last finished stage; new input needs a new one.
+    """
+    docs, run_path = load_documents(spark, sf_dir), run_path or new_folder(spark, "corpus")
     for name, stage in STAGES:
-        with logged_stage(name):
-            docs = stored(stage(spark, docs, sf_dir), name)
+        result = VersionedTable(spark, child_path(run_path, name))
+        if result.latest() is None:
+            with logged_stage(name):
+                result.replace(stage(spark, docs, sf_dir))
+        docs = result.read()
     return docs
