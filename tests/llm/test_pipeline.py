@@ -49,11 +49,14 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data_dir):
         docs = kept
 
 
-def test_a_run_ends_with_the_token_ids_of_the_clean_documents(spark, data_dir):
+def test_a_run_ends_with_the_token_ids_of_the_clean_documents_and_is_not_redone(spark, data_dir, tmp_path, events):
     library = tokenizers.Tokenizer.from_file(tokenizer_path())
     encoded = [(doc_id, library.encode(text).ids) for doc_id, text, _ in CLEAN]
-    result = corpus_pipeline.run(spark, data_dir).select("doc_id", "token_ids", "n_tokens", "lossless")
-    assert_rows(result, [(doc_id, ids, len(ids), True) for doc_id, ids in encoded])
+    for _ in range(2):
+        result = corpus_pipeline.run(spark, data_dir, str(tmp_path))
+        found = result.select("doc_id", "token_ids", "n_tokens", "lossless")
+        assert_rows(found, [(doc_id, ids, len(ids), True) for doc_id, ids in encoded])
+    assert [event["stage"] for event in events("stage_finished")] == list(dict(corpus_pipeline.STAGES))
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
