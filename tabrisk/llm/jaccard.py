@@ -21,6 +21,7 @@ from tabrisk.functions.columns import column
 from tabrisk.llm.frames import join_by_key, stored, text_digest, whole_text
 from tabrisk.llm.prefix_join import PrefixJoin
 from tabrisk.llm.shingles import ANSWER_SCHEMA, PROFILE_SCHEMA, QUESTION_SCHEMA, ChunkProfiler, add_up
+from tabrisk.session import shuffle_partitions
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -35,6 +36,11 @@ def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield from firsts.select(["id_min", "text"]).rename_columns(["id", "text"]).to_batches()
 
 
+def _dealt(rows: DataFrame, number: str) -> DataFrame:
+    """Deal numbered, equally large groups to the partitions in turn. Hashing would give some several times more."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), number)
+
+
 class JaccardJoin:
     """The texts of ``documents``, profiled for links at ``threshold``. The profiles are stored.
 
@@ -68,11 +74,11 @@ class JaccardJoin:
     @staticmethod
     def _profiled(rows: DataFrame, profiler: ChunkProfiler) -> DataFrame:
         """A profile per distinct text. Its unique ``key`` sorts by the text's smallest id, nulls last."""
-        chunk = F.pmod(F.xxhash64("text"), profiler.buckets * _CHUNKS_PER_BUCKET)
-        dealt = rows.mapInArrow(_without_copies, rows.schema).withColumn("chunk", chunk).repartition("chunk")
+        chunk = F.pmod(F.xxhash64("text"), profiler.buckets * _CHUNKS_PER_BUCKET).cast("int")
+        dealt = _dealt(rows.mapInArrow(_without_copies, rows.schema).withColumn("chunk", chunk), "chunk")
         texts = dealt.groupBy("chunk", "text").agg(F.min("id").alias("id"))
         questions = texts.groupBy("chunk").applyInArrow(lambda table: profiler.ask(table), QUESTION_SCHEMA)
-        answers = questions.groupBy("bucket").applyInArrow(add_up, ANSWER_SCHEMA)
+        answers = _dealt(questions, "bucket").groupBy("bucket").applyInArrow(add_up, ANSWER_SCHEMA)
 
         def profile(key: tuple, unsorted: pa.Table, chunk_answers: pa.Table) -> pa.Table:
             table = unsorted.sort_by("digest")
@@ -82,7 +88,7 @@ class JaccardJoin:
 
         schema = StructType([texts.schema["id"], *StructType.fromDDL(f"digest binary, node long, {PROFILE_SCHEMA}")])
         chunks = texts.withColumn("digest", text_digest(F.col("text"))).groupBy("chunk")
-        profiles = chunks.cogroup(answers.groupBy("chunk")).applyInArrow(profile, schema)
+        profiles = chunks.cogroup(_dealt(answers, "chunk").groupBy("chunk")).applyInArrow(profile, schema)
         key = F.struct(F.col("id").isNull().alias("unnamed"), "id", "node")
         return profiles.withColumn("key", key).drop("id", "node")
 

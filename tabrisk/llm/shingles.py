@@ -26,8 +26,8 @@ from tabrisk.llm.arrays import (
 )
 from tabrisk.llm.words import WHITE_SPACE, split_words
 
-QUESTION_SCHEMA = "bucket long, chunk long, fingerprints binary, counts binary"
-ANSWER_SCHEMA = "bucket long, chunk long, frequencies binary"
+QUESTION_SCHEMA = "bucket int, chunk int, fingerprints binary, counts binary"
+ANSWER_SCHEMA = "bucket int, chunk int, frequencies binary"
 PROFILE_SCHEMA = "size long, shared array<long>, frequencies array<long>, matches int, parity array<long>"
 PARITY_WORDS = 4
 MOST_MATCHES = 8
@@ -118,7 +118,7 @@ class ChunkProfiler:
         """The chunk's distinct shingles by bucket. A hash's high half picks it, the low half is sent."""
         hashes, _ = shingle_sets(chunk["text"].combine_chunks(), self.width)
         distinct, counts = np.unique(hashes, return_counts=True)
-        buckets = ((distinct >> 32) * self.buckets >> 32).view(np.int64)
+        buckets = ((distinct >> 32) * self.buckets >> 32).astype(np.int32)
         offsets = run_offsets(buckets)
         return pa.table(
             {
