@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tabrisk.functions.columns import column
 from tabrisk.llm.arrays import text_slices
 from tabrisk.operators.lookup import join_lookup
+from tabrisk.session import temporary_settings
 from tabrisk.workspace import new_folder
 
 
@@ -36,9 +37,13 @@ def text_function(
 
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
-    """``rows`` written to the shared folder and read again, so that each reader scans only its columns."""
+    """``rows`` written to the shared folder and read again, so that each reader scans only its columns.
+
+    The write's shuffle files are released as it ends. Otherwise they stay until the next garbage collection.
+    """
     path = new_folder(rows.sparkSession, name)
-    rows.write.parquet(path)
+    with temporary_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
