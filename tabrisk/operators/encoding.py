@@ -29,7 +29,7 @@ def _distinct_values(rows: DataFrame, category: str) -> DataFrame:
 
 def list_categories(rows: DataFrame, category: str, limit: int = MAX_DENSE_CATEGORIES) -> list[str]:
     """The distinct non-null values of a column in ascending order, for an encoding with a slot for each."""
-    complaint = f"{category} has over {limit} values; raise the limit, or encode it sparsely or by its rate"
+    complaint = f"{category} has over {limit} values; raise the limit, or use CategoryNumbering or TargetEncoding"
     return sorted(row[0] for row in collect_at_most(_distinct_values(rows, category), limit, complaint))
 
 

@@ -115,10 +115,10 @@ def test_ledger_and_warehouse_jobs(spark, small, tmp_path, monkeypatch):
     with embedded_warehouse(spark) as warehouse:
         monkeypatch.setenv("WAREHOUSE_URL", warehouse.url)
         for _ in range(2):
-            types = ["--column-types", "name VARCHAR(3000)", "--jdbc-option", "batchsize=7"]
+            types = ["--column-types", "category VARCHAR(4)", "--jdbc-option", "batchsize=7"]
             run("ledger-load", ledger, "fees", "--load-id", "january", *types)
         # Derby can compare VARCHAR values, but not those of its default type for text.
-        assert Database(spark, warehouse.url, {}).numbers('SELECT COUNT(DISTINCT "name") FROM fees')[0] > 1
+        assert Database(spark, warehouse.url, {}).numbers('SELECT COUNT(DISTINCT "category") FROM fees') == [2]
         run("basic-rates", restored_deliveries(spark, small), tmp_path / "basic")
         assert warehouse.count("fees") == size and warehouse.count("result_2") > 0
 
