@@ -146,7 +146,8 @@ def _index(spark: SparkSession, args: Namespace) -> None:
 def _contamination(spark: SparkSession, args: Namespace) -> None:
     """Report how much of each indexed document is quoted from a benchmark."""
     index, benchmark = PositionalIndex(spark, args.index), read_back(spark, args.benchmark)
-    contamination(index, benchmark, args.window, args.slack).withColumnRenamed("id", "doc_id").write.parquet(args.output)
+    report = contamination(index, benchmark, args.window, args.slack)
+    report.withColumnRenamed("id", "doc_id").write.parquet(args.output)
 
 
 @commands.add(

@@ -28,7 +28,8 @@ WITH RECURSIVE texts AS MATERIALIZED (
 ), placed AS (
     SELECT row_no, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
 ), shingles AS MATERIALIZED (
-    SELECT DISTINCT row_no, concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w) AS shingle
+    SELECT DISTINCT row_no,
+           concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w) AS shingle
     FROM placed
     WINDOW w AS (PARTITION BY row_no ORDER BY place)
     QUALIFY place <= greatest(n_words - 3, 1)
@@ -55,7 +56,8 @@ BENCHMARK_CONTAMINATION = rf"""
 WITH texts AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, is_item, id,
            regexp_extract_all({_FOLDED_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)
 ), placed AS (
     SELECT row_no, is_item, id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place
     FROM texts
