@@ -50,7 +50,7 @@ def _value(name: str) -> Column:
 def _group_counts(loans: DataFrame, category: Category) -> tuple[DataFrame, float]:
     """The loans and defaults of each non-null value, rare ones taken together, and the overall default rate."""
     sums = F.sum("rows").alias("rows"), F.sum("defaults").alias("defaults")
-    values = keep_labelled(loans).select(_value(category.column), F.lit(1).alias("rows"), F.col(LABEL).alias("defaults"))
+    values = keep_labelled(loans).select(_value(category.column), F.lit(1), LABEL).toDF("_value", "rows", "defaults")
     counts, named = checkpointed(values.groupBy("_value").agg(*sums)), F.col("_value").isNotNull()
     rows, defaults, named_rows = counts.agg(*sums, F.sum(F.when(named, F.col("rows")))).first()
     groups = counts.where(named)

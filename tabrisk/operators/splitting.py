@@ -163,7 +163,8 @@ def with_folds(
     def cut_after(size: int) -> list[int]:
         return [math.ceil(Fraction(number * size, folds)) for number in range(1, folds)]
 
-    return rows.withColumn("fold", _part_number(rows, random_bits(key, seed, "fold"), stratify_by, cut_after, max_strata))
+    draw = random_bits(key, seed, "fold")
+    return rows.withColumn("fold", _part_number(rows, draw, stratify_by, cut_after, max_strata))
 
 
 def side(rows: DataFrame, name: str) -> DataFrame:
