@@ -21,6 +21,7 @@ from tabrisk.functions.columns import column
 from tabrisk.llm.frames import join_by_key, stored, text_digest, whole_text
 from tabrisk.llm.prefix_join import PrefixJoin
 from tabrisk.llm.shingles import ANSWER_SCHEMA, PROFILE_SCHEMA, QUESTION_SCHEMA, ChunkProfiler, add_up
+from tabrisk.operators.lookup import join_lookup
 from tabrisk.session import shuffle_partitions
 
 SHINGLE_WORDS = 5
@@ -125,13 +126,16 @@ class JaccardJoin:
         Of rows equal in id and text, the smallest by the hash of all columns stays. Texts without words are
         in no group, so each id keeps its own.
         """
-        names = self._documents.columns
-        rows = self._documents.select(
-            column(self._id_column).alias("id"), text_digest(self._text).alias("digest"), F.struct("*").alias("row")
-        )
         marked = join_by_key(self._members, self._grouped_texts, "digest")
-        leading = F.col("leads") & F.col("id").eqNullSafe(F.col("first_id"))
-        identity = F.struct("id", "digest").alias("identity")
-        staying = marked.where(leading | (F.col("size") == 0)).select(identity)
-        once = rows.groupBy(identity).agg(F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
-        return once.join(staying, "identity", "left_semi").select("row.*").toDF(*names)
+        stays = (F.col("leads") & F.col("id").eqNullSafe(F.col("first_id"))) | (F.col("size") == 0)
+        verdicts = marked.groupBy(F.struct("id", "digest").alias("identity"), stays.alias("stays")).count()
+        exceptions = stored(verdicts.where(~F.col("stays") | (F.col("count") > 1)).drop("count"), "exceptions")
+
+        identity = F.struct(column(self._id_column).alias("id"), text_digest(self._text).alias("digest"))
+        rows = self._documents.select(identity.alias("identity"), F.struct("*").alias("row"))
+        rows = join_lookup(rows, exceptions, "identity")
+        kept = rows.where(F.col("stays").isNull()).select("row")
+        if not exceptions.where("stays").isEmpty():
+            first = F.min_by("row", F.xxhash64(F.col("row").cast("string")))
+            kept = kept.union(rows.where("stays").groupBy("identity").agg(first).drop("identity"))
+        return kept.select("row.*")
