@@ -28,34 +28,34 @@ def first_rows(rows: DataFrame, key: Sequence[str], count: int = 5) -> DataFrame
     return rows.orderBy(*key).limit(count)
 
 
-def _slice_starts(keys: DataFrame, size: int, slices: int) -> Column:
-    """A constant, sorted array of the keys at which the slices after the first begin, from a bounded sample."""
-    share = _SAMPLE_PER_SLICE * slices / max(size, 1)
-    sample = keys.where(random_fraction(["_key"], DEFAULT_SEED, "slices") < share)
-    in_order = sample.agg(F.sort_array(F.collect_list("_key")).alias("keys"))
-    step = F.ceil(F.size("keys") / slices)
-    starts = F.filter("keys", lambda _, place: (place > 0) & (place % step == 0))
-    as_text = F.lit(in_order.select(F.to_json(starts)).first()[0])
-    return F.sort_array(F.from_json(as_text, ArrayType(keys.schema["_key"].dataType)))
-
-
-def _slice_number(starts: Column, slices: int) -> Column:
-    """How many of ``starts`` do not lie beyond the row's key, by binary search."""
-    steps = F.lit([2**power for power in reversed(range(slices.bit_length()))])
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(starts, passed + step - 1) <= F.col("_key"), passed + step).otherwise(passed)
+def _slice_starts(keys: DataFrame, size: int, slices: int) -> tuple[Column, set[int]]:
+    """Where the slices after the first begin, from a bounded sample.
 
-    return F.aggregate(steps, F.lit(0), advance)
-
-
-def _carried_between_slices(sliced: DataFrame, starts: Column, amounts: Sequence[str]) -> DataFrame:
-    """For groups that may span slices: the sum over the earlier slices and over the whole group.
-
-    These are the groups in which a slice begins, so there are at most two rows per slice.
+    Returns their keys as a constant, sorted array, and the hashes of their groups.
     """
-    at_edge = F.col("_group").isin(*[F.get(starts, F.col("_slice") - back)["_group"] for back in (0, 1)])
-    subtotals = sliced.where(at_edge).groupBy("_group", "_slice").agg(*[F.sum(name).alias(name) for name in amounts])
+    share = _SAMPLE_PER_SLICE * slices / max(size, 1)
+    drawn = keys.where(random_fraction(["_key"], DEFAULT_SEED, "slices") < share)
+    # The limit is twice the expected size. It lets Spark sort the sample without a shuffle.
+    in_order = drawn.orderBy("_key").limit(2 * _SAMPLE_PER_SLICE * slices)
+    sample = in_order.select(F.to_json("_key").alias("key"), F.xxhash64("_group").alias("group")).collect()
+    starts = [sample[len(sample) * number // slices] for number in range(1, slices) if sample]
+    as_text = F.lit(f"[{','.join(start.key for start in starts)}]")
+    as_array = F.sort_array(F.from_json(as_text, ArrayType(keys.schema["_key"].dataType)))
+    return as_array, {start.group for start in starts}
+
+
+def _with_slices(keys: DataFrame, starts: Column, slices: int) -> DataFrame:
+    """Add ``_slice``: how many of ``starts`` do not lie beyond the row's key, by binary search."""
+    sliced, passed = keys.withColumn("_slice", F.lit(0)), F.col("_slice")
+    for step in (2**power for power in reversed(range((slices - 1).bit_length()))):
+        reached = F.get(starts, passed + step - 1) <= F.col("_key")
+        sliced = sliced.withColumn("_slice", F.when(reached, passed + step).otherwise(passed))
+    return sliced
+
+
+def _carried_between_slices(sliced: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """For each group and slice: the sum over the earlier slices and over the whole group."""
+    subtotals = sliced.groupBy("_group", "_slice").agg(*[F.sum(name).alias(name) for name in amounts])
     in_order = Window.partitionBy("_group").orderBy("_slice")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -79,9 +79,10 @@ def with_running_totals(
     kept = checkpointed(rows.observe(counted, F.count("*").alias("rows")))
     # As a struct, the group is one key that also matches on null and exists when ``by`` is empty.
     keyed = kept.withColumn("_group", F.struct(F.lit(True), *by)).withColumn("_key", F.struct("_group", *order))
-    starts = _slice_starts(keyed, counted.get["rows"], slices)
-    sliced = keyed.withColumn("_slice", _slice_number(starts, slices)).drop("_key")
-    carried = F.broadcast(_carried_between_slices(sliced, starts, amounts))
+    starts, spanning = _slice_starts(keyed, counted.get["rows"], slices)
+    sliced = _with_slices(keyed, starts, slices).drop("_key")
+    # Only a group in which a slice begins can span several, so this has at most two rows per slice.
+    carried = F.broadcast(_carried_between_slices(sliced.where(F.xxhash64("_group").isin(spanning)), amounts))
 
     in_slice = Window.partitionBy("_slice", *by).orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
