@@ -13,8 +13,8 @@ from tabrisk.formats import read_back_options, require_format
 from tabrisk.functions.columns import column
 from tabrisk.operators.conversion import convert_text, infer_schema
 from tabrisk.schemas import as_text
-from tabrisk.sources.delimited import CsvDialect, multi_line_fields, multi_line_layout, parse_lines
-from tabrisk.sources.lines import LINE, LINE_OPTIONS, marked_lines
+from tabrisk.sources.delimited import CsvDialect, multi_line_fields, multi_line_layout, parse_lines, parse_records
+from tabrisk.sources.lines import LINE, LINE_OPTIONS, any_first_line, marked_lines
 
 
 class LayoutError(ValueError):
@@ -32,9 +32,8 @@ def _scan(
         raise
 
 
-def _read_lines(spark: SparkSession, path: str, dialect: CsvDialect) -> DataFrame:
-    options = {**LINE_OPTIONS, **dialect.options}
-    return marked_lines(_scan(spark, path, "text", LINE, options), options.get("encoding"))
+def _scan_lines(spark: SparkSession, path: str, dialect: CsvDialect) -> DataFrame:
+    return _scan(spark, path, "text", LINE, {**LINE_OPTIONS, **dialect.options})
 
 
 def read_csv_text(
@@ -48,19 +47,28 @@ def read_csv_text(
     if dialect.multi_line:
         scan = _scan(spark, path, "csv", multi_line_layout(layout), dialect.file_options())
         return multi_line_fields(scan, layout, dialect)
-    return parse_lines(_read_lines(spark, path, dialect), layout, dialect)
+    lines = marked_lines(_scan_lines(spark, path, dialect), dialect.options.get("encoding"))
+    return parse_lines(lines, layout, dialect)
 
 
 def require_header(spark: SparkSession, path: str, schema: StructType, dialect: CsvDialect = CsvDialect()) -> None:
     """Refuse CSV files of which none has a header with the declared number of fields, or more.
 
-    Such a delivery has another separator or layout, and would be read as rows of nulls. The search stops at
-    the first header that fits.
+    Such a delivery has another separator or layout, and would be read as rows of nulls. If the first header
+    that is tried fits, no other is read.
     """
-    headers = _read_lines(spark, path, dialect).where("is_first").withColumn("is_first", F.lit(False))
-    if parse_lines(headers, as_text(schema), dialect).where(column(schema.names[-1]).isNotNull()).isEmpty():
-        if headers.isEmpty():
-            raise FileNotFoundError(f"There are no files with content at {path}")
+
+    def any_fits(headers: DataFrame) -> bool:
+        fields = parse_records(headers.toDF("_header"), "_header", as_text(schema), dialect)
+        return fields.agg(F.count(column(schema.names[-1]))).first()[0] > 0
+
+    scan, encoding = _scan_lines(spark, path, dialect), dialect.options.get("encoding")
+    header = any_first_line(scan, encoding)
+    if header is None:
+        raise FileNotFoundError(f"There are no files with content at {path}")
+    if any_fits(spark.range(1, numPartitions=1).select(F.lit(header))):
+        return
+    if not any_fits(marked_lines(scan, encoding).where("is_first").select("line")):
         raise LayoutError(f"No header at {path} splits into {len(schema)} fields at {dialect.separator!r}")
 
 

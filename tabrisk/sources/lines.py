@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +18,21 @@ LINE = StructType().add("value", TEXT)
 LINE_OPTIONS = {"lineSep": "\n"}
 
 
+def _opens_file() -> Column:
+    return F.col("_metadata.file_block_start") == 0
+
+
+def _bare_line(raw: Column, encoding: str | None) -> Column:
+    line = F.decode(raw.cast("binary"), encoding) if encoding else raw.cast("string")
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def any_first_line(scan: DataFrame, encoding: str | None = None) -> str | None:
+    """The first line of one of the files, unless all are empty. One task finds it."""
+    row = scan.where(_opens_file()).select(_bare_line(F.col("value"), encoding)).head()
+    return None if row is None else row[0]
+
+
 def marked_lines(scan: DataFrame, encoding: str | None = None) -> DataFrame:
     """``line``, without its LF or CRLF, and ``is_first`` for a batch or streaming scan under ``LINE_OPTIONS``.
 
@@ -32,8 +47,7 @@ def marked_lines(scan: DataFrame, encoding: str | None = None) -> DataFrame:
             yield pa.record_batch({"line": batch["line"], "is_first": (files[1:] != files[:-1]) & (files[1:] != 0)})
             previous = files[-1:]
 
-    opened_file = F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("_metadata.file_path")).otherwise(0)
+    opened_file = F.when(_opens_file(), F.xxhash64("_metadata.file_path")).otherwise(0)
     raw = scan.select(F.col("value").cast("binary").alias("line"), opened_file.alias("opened_file"))
-    line = F.decode("line", encoding) if encoding else F.col("line").cast("string")
-    bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return raw.mapInArrow(mark, "line binary, is_first boolean").withColumn("line", bare)
+    marked = raw.mapInArrow(mark, "line binary, is_first boolean")
+    return marked.withColumn("line", _bare_line(F.col("line"), encoding))

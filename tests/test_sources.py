@@ -12,7 +12,7 @@ from tabrisk.queries.reading import BRANCH_DIALECT, csv_read_multiline
 from tabrisk.schemas import BRANCH_RECORD, INT, LEDGER, TEXT
 from tabrisk.session import temporary_settings
 from tabrisk.sources.delimited import CsvDialect, parse_files
-from tabrisk.sources.files import read_back, read_files
+from tabrisk.sources.files import LayoutError, read_back, read_files, require_header
 from tabrisk.sources.model_input import read_model_input
 from tabrisk.sources.tables import table_path
 from tests.support import assert_rows, largest_partition_share, tuples
@@ -139,6 +139,15 @@ def test_model_input_gets_a_key_and_keeps_columns_with_gaps_numeric(spark, tmp_p
     assert rows.select("row_id").distinct().count() == 3
 
 
+def test_one_fitting_header_is_enough_and_records_do_not_count(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("id;name;amount\n" + "1;a,b,c,d;2\n" * 900)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        with pytest.raises(LayoutError):
+            require_header(spark, str(tmp_path), LEDGER)
+        (tmp_path / "small.csv").write_text("x,y,z")
+        require_header(spark, str(tmp_path), LEDGER)
+
+
 def test_unusable_requests_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="needs a schema"):
         read_files(spark, str(tmp_path), "csv")
