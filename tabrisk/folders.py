@@ -65,9 +65,9 @@ class Folder:
         with closing(self._fs.open(self._entry(name))) as file:
             return json.loads(file.readAllBytes())
 
-    def move(self, name: str, target: "Folder") -> None:
-        """Move an entry into another folder on the same file system."""
-        if not self._fs.rename(self._entry(name), target._entry(name)):
+    def move(self, name: str, target: "Folder", new_name: str | None = None) -> None:
+        """Move an entry into a folder on the same file system, by default under the name that it has."""
+        if not self._fs.rename(self._entry(name), target._entry(new_name or name)):
             raise OSError(f"Could not move {name} from {self.path} to {target.path}")
 
     def remove(self, name: str) -> None:
