@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tabrisk.functions.columns import column
 from tabrisk.functions.draws import DEFAULT_SEED, random_below, random_fraction
 from tabrisk.operators.cleaning import keep_labelled
-from tabrisk.operators.lookup import join_lookup
 from tabrisk.operators.neighbours import nearest_neighbours
 from tabrisk.operators.ordering import with_random_index
 from tabrisk.schemas import LABEL
@@ -106,12 +105,7 @@ def synthesize_minority(
     choices = max(min(k, sizes[1] - 1), 1)
     minority = checkpointed(split_classes(rows, label)[1])
 
-    far_ends = minority.select(
-        column(key).alias("neighbour_id"),
-        F.array(*[column(name).cast("double") for name in measures]).alias("_far_end"),
-    )
-    neighbours = checkpointed(nearest_neighbours(minority, key, measures, k))
-    segments = join_lookup(neighbours, far_ends, "neighbour_id")
+    segments = nearest_neighbours(minority, key, measures, k, with_points=True)
     draws = _draw(minority, key, sizes[1], wanted, seed).withColumns(
         {
             "neighbour_rank": (random_below(choices, ["draw_no"], seed, "neighbour") + 1).cast("int"),
@@ -119,7 +113,7 @@ def synthesize_minority(
         }
     )
     between = {
-        name: column(name) + F.col("gap") * (F.col("_far_end")[axis] - column(name))
+        name: column(name) + F.col("gap") * (F.col("neighbour_point")[axis] - column(name))
         for axis, name in enumerate(measures)
     }
     synthetic = draws.join(segments, [key, "neighbour_rank"]).withColumns(between)

@@ -14,6 +14,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,14 +55,17 @@ def _lists(rows: np.ndarray, values: pa.Array | np.ndarray, row_count: int) -> p
     return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(row_count + 1)).astype(np.int32), values)
 
 
-def _found_lists(found: tuple[np.ndarray, ...], row_count: int) -> pa.ListArray:
+def _found_lists(found: tuple[np.ndarray, ...], row_count: int, cell: pa.Table, with_points: bool) -> pa.ListArray:
+    """What each row has found in ``cell``. Unless they are asked for, the neighbours' points are null."""
     rows, ids, distances = found
-    return _lists(rows, pa.StructArray.from_arrays([distances, ids], ["distance", "neighbour_id"]), row_count)
+    places = pc.index_in(ids, cell["id"]) if with_points else pa.nulls(len(ids), pa.int32())
+    fields = [distances, ids, cell["point"].combine_chunks().take(places)]
+    return _lists(rows, pa.StructArray.from_arrays(fields, ["distance", "neighbour_id", "neighbour_point"]), row_count)
 
 
 _PLACED = "id bigint, point array<double>, cell bigint"
 _SUBTREE = "cell bigint, axes array<bigint>, cuts array<double>, cut_ids array<bigint>, links array<bigint>"
-_FOUND = "found array<struct<distance: double, neighbour_id: bigint>>"
+_FOUND = "found array<struct<distance: double, neighbour_id: bigint, neighbour_point: array<double>>>"
 
 
 def _placed(points: DataFrame, cells: KdTree) -> DataFrame:
@@ -106,7 +110,7 @@ def fit_cells(points: DataFrame, count: int, seed: int, max_cell_points: int, ma
     return cells
 
 
-def _search_own_cell(points: DataFrame, cells: KdTree, k: int, reach: float) -> DataFrame:
+def _search_own_cell(points: DataFrame, cells: KdTree, k: int, reach: float, with_points: bool) -> DataFrame:
     """Each point with its cell, the nearest points in it, and the other cells that may hold nearer ones."""
 
     def search(cell: pa.Table) -> pa.Table:
@@ -120,7 +124,7 @@ def _search_own_cell(points: DataFrame, cells: KdTree, k: int, reach: float) ->
         elsewhere = np.flatnonzero(near != cell["cell"][0].as_py())
         elsewhere = elsewhere[np.argsort(asking[elsewhere])]
         return (
-            cell.append_column("found", _found_lists(found, len(ids)))
+            cell.append_column("found", _found_lists(found, len(ids), cell, with_points))
             .append_column("radius", pa.array(radius))
             .append_column("other_cells", _lists(asking[elsewhere], near[elsewhere], len(ids)))
         )
@@ -129,7 +133,7 @@ def _search_own_cell(points: DataFrame, cells: KdTree, k: int, reach: float) ->
     return _placed(points, cells).groupBy("cell").applyInArrow(search, searched)
 
 
-def _search_other_cells(searched: DataFrame, k: int, reach: float) -> DataFrame:
+def _search_other_cells(searched: DataFrame, k: int, reach: float, with_points: bool) -> DataFrame:
     """Each point's final ``found`` list. Only points near a cell's border are shuffled to be merged."""
 
     def search(visitors: pa.Table, cell: pa.Table) -> pa.Table:
@@ -137,7 +141,7 @@ def _search_other_cells(searched: DataFrame, k: int, reach: float) -> DataFrame:
         if visitors.num_rows and cell.num_rows:
             index = PointIndex(*_arrays(cell), k)
             found = index.nearest(*_arrays(visitors), visitors["radius"].to_numpy(), reach)
-        return pa.table({"id": visitors["id"], "found": _found_lists(found, visitors.num_rows)})
+        return pa.table({"id": visitors["id"], "found": _found_lists(found, visitors.num_rows, cell, with_points)})
 
     visitors = searched.select(F.explode("other_cells").alias("cell"), "id", "point", "radius")
     residents = searched.select("cell", "id", "point").toDF("cell", "id", "point")
@@ -155,9 +159,10 @@ def _surplus_copies(points: DataFrame, first_copies: DataFrame, k: int) -> DataF
     spots = first_copies.groupBy("point").agg(F.sort_array(F.collect_list("id")).alias("first_ids"))
     crowded = checkpointed(spots.where(F.size("first_ids") > k))
     surplus = join_lookup(points, crowded, "point").where(F.col("id") > F.array_max("first_ids"))
+    same_spot = F.col("point").alias("neighbour_point")
     found = F.transform(
         F.slice("first_ids", 1, k),
-        lambda first: F.struct(F.lit(0.0).alias("distance"), first.alias("neighbour_id")),
+        lambda first: F.struct(F.lit(0.0).alias("distance"), first.alias("neighbour_id"), same_spot),
     )
     return surplus.select("id", found.alias("found"))
 
@@ -171,16 +176,18 @@ def nearest_neighbours(
     seed: int = DEFAULT_SEED,
     max_cell_points: int = MAX_CELL_POINTS,
     max_sample: int = MAX_SAMPLE,
+    with_points: bool = False,
 ) -> DataFrame:
     """For each row, its ``k`` nearest others: ``key``, ``neighbour_rank``, ``neighbour_id``, ``distance``.
 
     ``key`` is a unique whole number and ``columns`` hold finite numbers. Equal distances go to the
-    smaller key. With fewer than ``k`` other rows, all of them are returned.
+    smaller key. With fewer than ``k`` other rows, all of them are returned. ``with_points`` adds the
+    neighbour's ``columns`` as the array ``neighbour_point``, which saves looking them up.
 
     At a ``reach`` of 1 the result is exact and the seed plays no part in it. A smaller reach looks only
     into regions within that fraction of the distance found so far. That is faster and misses few
-    neighbours; the distances returned are true either way. The last two arguments bound memory; see
-    ``fit_cells``.
+    neighbours; the distances returned are true either way. ``max_cell_points`` and ``max_sample`` bound
+    memory; see ``fit_cells``.
     """
     if k < 1 or not 0 < reach <= 1:
         raise ValueError("The search needs k of at least 1 and a reach above 0 and up to 1")
@@ -196,8 +203,8 @@ def nearest_neighbours(
     first_copies = numbered.drop("copy_no")
 
     cells = fit_cells(first_copies, count, seed, max_cell_points, max_sample)
-    searched = checkpointed(_search_own_cell(first_copies, cells, k, reach))
-    lists = _search_other_cells(searched, k, reach)
+    searched = checkpointed(_search_own_cell(first_copies, cells, k, reach, with_points))
+    lists = _search_other_cells(searched, k, reach, with_points)
     if crowded_spots:
         lists = lists.union(_surplus_copies(points, first_copies, k))
     return lists.select("id", F.posexplode("found").alias("place", "neighbour")).select(
@@ -205,4 +212,5 @@ def nearest_neighbours(
         (F.col("place") + 1).alias("neighbour_rank"),
         "neighbour.neighbour_id",
         "neighbour.distance",
+        *(["neighbour.neighbour_point"] if with_points else []),
     )

@@ -72,6 +72,14 @@ def test_the_exact_search_equals_brute_force(spark, cloud):
     assert_rows(found, by_brute_force(ids, CLOUDS[cloud]), tolerance=0)
 
 
+@pytest.mark.parametrize("cloud", ["a_third_on_one_spot", "alone"])
+def test_neighbours_can_bring_their_points_along(spark, cloud):
+    ids, found = search(spark, CLOUDS[cloud], with_points=True)
+    points = dict(zip(ids, CLOUDS[cloud].tolist()))
+    expected = [(*pair, points[pair[2]]) for pair in by_brute_force(ids, CLOUDS[cloud])]
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
 @pytest.mark.parametrize("cloud", ["lattice_full_of_ties", "dense_knot_and_far_outliers"])
 def test_a_tiny_sample_leaves_no_cell_oversized_and_the_search_exact(spark, cloud):
     points, bounds = CLOUDS[cloud], {"max_cell_points": 150, "max_sample": 12}
