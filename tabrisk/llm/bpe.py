@@ -2,6 +2,7 @@
 
 The symbols of all distinct words of a batch lie in one flat array. Each round merges, in every word at once,
 the pair of lowest rank. Ranks are found by binary search over the sorted keys of the vocabulary's pairs.
+A very long word merges in many places at once, so the number of passes does not grow with its length.
 """
 
 import json
@@ -45,6 +46,18 @@ def _require_plain_bpe(definition: dict) -> None:
         raise UnsupportedTokenizer(f"Batched BPE needs {' and '.join(unmet)}")
 
 
+def _lowest_nearby(ranks: np.ndarray, reach: int) -> np.ndarray:
+    """For each place, the lowest rank in a stretch that extends at least ``reach`` places to both sides."""
+    blocks = np.pad(np.minimum.reduceat(ranks, np.arange(0, len(ranks), reach)), 1, "edge")
+    return np.repeat(np.minimum.reduce([blocks[:-2], blocks[1:-1], blocks[2:]]), reach)[: len(ranks)]
+
+
+def _without_overlaps(due: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Equal pairs overlap in a run like "aaa". Every other one merges, once the run's first pair is due."""
+    places = places_in_runs(due - np.arange(len(due)))
+    return due[(places & 1 == 0) & (ranks.take(due - places - 1) != ranks.take(due))]
+
+
 @dataclass(frozen=True, eq=False)
 class ByteBpe:
     """A vocabulary as arrays. It gives the same ids and texts as the tokenizers library."""
@@ -54,6 +67,7 @@ class ByteBpe:
     pair_ranks: np.ndarray
     merged_ids: np.ndarray
     token_bytes: pa.Array
+    longest_token: int
     added_ids: dict[bytes, int]
 
     @classmethod
@@ -87,6 +101,7 @@ class ByteBpe:
             pair_ranks=np.append(ranks[order], np.int32(_NO_MERGE)),
             merged_ids=merged.astype(np.int32),
             token_bytes=pa.array(spellings, pa.large_binary()),
+            longest_token=max(map(len, spellings)),
             added_ids=added,
         )
 
@@ -110,15 +125,18 @@ class ByteBpe:
             offsets = run_offsets(owners)
             ranks[stale] = self._ranks(symbols.take(stale), symbols.take(stale + 1, mode="wrap"))
             ranks[offsets[1:] - 1] = _NO_MERGE
-            lowest = np.repeat(np.minimum.reduceat(ranks, offsets[:-1]), np.diff(offsets))
+            lengths = np.diff(offsets)
+            lowest = np.repeat(np.minimum.reduceat(ranks, offsets[:-1]), lengths)
             going_on = lowest != _NO_MERGE
             done = np.flatnonzero(~going_on)
             done_symbols.append(symbols.take(done))
             done_owners.append(owners.take(done))
 
-            # Equal pairs overlap in a run like "aaa". Every other one merges, from the left.
-            merging = np.flatnonzero((ranks == lowest) & going_on)
-            merging = merging[places_in_runs(merging - np.arange(len(merging))) & 1 == 0]
+            # A token that takes a symbol away from a pair grows out of a lower pair within its own length.
+            # A pair with no lower one that near will merge in any case, and need not wait for its turn.
+            if lengths.max() > 3 * self.longest_token:
+                lowest = np.maximum(lowest, _lowest_nearby(ranks, self.longest_token))
+            merging = _without_overlaps(np.flatnonzero((ranks == lowest) & (ranks != _NO_MERGE)), ranks)
             symbols[merging] = self.merged_ids.take(ranks.take(merging))
             ranks[merging] = ranks[merging - 1] = -1
             going_on[merging + 1] = False

@@ -1,6 +1,8 @@
 """BPE and token counts against the libraries that define the tokenizers."""
 
 import hashlib
+import random
+import string
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tabrisk.llm import queries
-from tabrisk.llm.bpe import UnsupportedTokenizer
+from tabrisk.llm.bpe import ByteBpe, UnsupportedTokenizer
 from tabrisk.llm.token_counts import TokenCountCache, count_tokens
 from tabrisk.llm.tokenizing import decode_tokens, encode_and_decode, encode_texts, load_bpe, tokenizer_path
 from tabrisk.sources.tables import table_path
@@ -49,6 +51,30 @@ def test_every_character_splits_as_in_the_library():
     assert BPE.encode(pa.array([text]))[0].as_py() == ids_of(text)
 
 
+@pytest.mark.parametrize("alphabet", [string.ascii_letters, "aeo", "01", "-=_*.#", "中文字の的"])
+def test_long_unbroken_words_encode_as_in_the_library(alphabet):
+    chooser = random.Random(alphabet)
+    texts = [
+        "".join(chooser.choice(alphabet) * chooser.choice(repeats) for _ in range(runs))
+        for repeats, runs in [([1], 20_000), ([1, 2, 3], 5_000), ([1, 1, 2, 127, 128, 385, 1_001], 200)]
+    ]
+    assert BPE.encode(pa.array(texts)).to_pylist() == list(map(ids_of, texts))
+
+
+def test_a_far_longer_word_takes_few_more_passes(monkeypatch):
+    look_up, passes = ByteBpe._ranks, []
+
+    def counted(*arguments):
+        passes[-1] += 1
+        return look_up(*arguments)
+
+    monkeypatch.setattr(ByteBpe, "_ranks", counted)
+    for length in (2_000, 200_000):
+        passes.append(0)
+        BPE.encode(pa.array(["".join(random.Random(1).choices(string.ascii_letters, k=length))]))
+    assert passes[1] < 2 * passes[0]
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.lists(st.one_of(st.integers(0, 255), st.integers(50_200, 50_300))), min_size=1))
 def test_any_ids_decode_as_in_the_library(lists):
