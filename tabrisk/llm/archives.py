@@ -1,4 +1,4 @@
-"""What reading ARC and WARC files has in common."""
+"""Reading and writing files of web archive records."""
 
 import base64
 import gzip
@@ -7,13 +7,16 @@ import io
 import re
 import zlib
 from collections.abc import Callable, Iterator
-from typing import BinaryIO
+from functools import partial
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tabrisk.concurrency import map_concurrently
+from tabrisk.folders import Folder
 from tabrisk.functions.columns import column
 
 MOST_LINE_BYTES = 2**24
@@ -25,6 +28,21 @@ _END_OF_HEAD = re.compile(rb"\n\r?\n")
 RecordReader = Callable[[str, BinaryIO], Iterator[dict]]
 
 
+class Packing(NamedTuple):
+    """How records are stored: the files' suffix, each record's bytes, and the byte in which a file ends."""
+
+    suffix: str
+    pack: Callable[[bytes], bytes]
+    last_byte: bytes
+
+
+# Each record is a gzip member of its own, so that a reader can start at any record's offset.
+PACKINGS = {
+    "none": Packing(".warc", bytes, b"\n"),
+    "gzip": Packing(".warc.gz", partial(gzip.compress, compresslevel=6, mtime=0), b"\0"),
+}
+
+
 def sha1_label(content: bytes) -> str:
     """A digest as WARC headers spell it."""
     return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
@@ -74,3 +92,39 @@ def parse_archives(
 
     files = archives.select(column(name_column).cast("string"), column(content_column).cast("binary"))
     return files.mapInArrow(parse, schema)
+
+
+def _file_contents(batches: Iterator[pa.RecordBatch], packing: Packing, file_bytes: int) -> Iterator[bytearray]:
+    content = bytearray()
+    for record in (packing.pack(value.as_py()) for batch in batches for value in batch[0]):
+        if content and len(content) + len(record) > file_bytes:
+            yield content
+            content = bytearray()
+        content += record
+    if content:
+        yield content
+
+
+def write_archives(records: DataFrame, path: str, packing: Packing, file_bytes: int) -> None:
+    """Write one binary column of whole records to the new folder ``path``, without a shuffle.
+
+    A file holds up to ``file_bytes`` of records, or a single larger one. The files go through Spark's
+    commit protocol, so a retried task leaves no record twice, and get their suffix once all are there.
+    """
+
+    def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for content in _file_contents(batches, packing, file_bytes):
+            # A gzip member ends in the top byte of its size. Where that is not zero, an empty one follows.
+            if not content.endswith(packing.last_byte):
+                content += packing.pack(b"")
+            yield pa.record_batch({"content": pa.array([memoryview(content)[:-1]], pa.binary())})
+
+    # The text writer passes a string's bytes on unchecked, and supplies each file's last byte as a line end.
+    contents = records.mapInArrow(files, "content binary").select(column("content").cast("string"))
+    contents.write.option("maxRecordsPerFile", 1).text(path, "none", lineSep=packing.last_byte.decode())
+    folder = Folder(records.sparkSession, path)
+
+    def give_suffix(name: str) -> None:
+        folder.move(name, folder, name.removesuffix(".txt") + packing.suffix)
+
+    map_concurrently(records.sparkSession, give_suffix, folder.names())

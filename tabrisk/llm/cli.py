@@ -156,11 +156,12 @@ def _contamination(spark: SparkSession, args: Namespace) -> None:
     _OUTPUT,
     Option("--revisit-from", "least bytes of a revisited payload", type=int, default=warc.REVISIT_FROM_BYTES),
     Option("--compression", "of the WARC files", choices=("none", "gzip"), default="none"),
+    Option("--file-bytes", "most bytes of records in a WARC file", type=int, default=warc.FILE_BYTES),
 )
 def _arc_to_warc(spark: SparkSession, args: Namespace) -> None:
     """Convert legacy ARC web archives to WARC."""
     archives = spark.read.format("binaryFile").load(args.input)
-    warc.convert_arc(archives, args.output, args.revisit_from, compression=args.compression)
+    warc.convert_arc(archives, args.output, args.revisit_from, compression=args.compression, file_bytes=args.file_bytes)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

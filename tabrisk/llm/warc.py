@@ -10,11 +10,20 @@ from pyspark.sql import functions as F
 
 from tabrisk.events import log_event
 from tabrisk.llm.arc import parse_arc
-from tabrisk.llm.archives import MOST_LINE_BYTES, parse_archives, read_block, sha1_label, split_http
+from tabrisk.llm.archives import (
+    MOST_LINE_BYTES,
+    PACKINGS,
+    parse_archives,
+    read_block,
+    sha1_label,
+    split_http,
+    write_archives,
+)
 from tabrisk.operators.lookup import join_lookup
 from tabrisk.workspace import checkpointed, scratch_folder
 
 REVISIT_FROM_BYTES = 1_000
+FILE_BYTES = 16 * 2**20
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _LINE_END = "\r\n"
 _HEADER_COLUMNS = {
@@ -58,7 +67,7 @@ def _uri(url: Column) -> Column:
 
 
 def _serialised(revisit: Column) -> Column:
-    """A record without its two closing line ends. A revisit keeps the HTTP head but not the payload."""
+    """A record's bytes. A revisit keeps the HTTP head but not the payload."""
     info = F.col("record_type") == "warcinfo"
     block = F.when(revisit, F.col("http_head")).otherwise(F.concat("http_head", "payload"))
     media_type = F.regexp_substr("content_type", F.lit(r"^[!-~]+/[ -~]+"))
@@ -82,7 +91,7 @@ def _serialised(revisit: Column) -> Column:
     }
     lines = [F.concat(F.lit(f"{name}: "), value.cast("string")) for name, value in fields.items()]
     header = F.concat_ws(_LINE_END, F.lit("WARC/1.1"), *lines, F.lit(_LINE_END))
-    return F.concat(header.cast("binary"), block)
+    return F.concat(header.cast("binary"), block, F.lit(2 * _LINE_END.encode()))
 
 
 def _with_originals(records: DataFrame, revisit_from_bytes: int, precedence: Column) -> DataFrame:
@@ -101,6 +110,7 @@ def convert_arc(
     revisit_from_bytes: int = REVISIT_FROM_BYTES,
     precedence: Column | None = None,
     compression: str = "none",
+    file_bytes: int = FILE_BYTES,
 ) -> Conversion:
     """Write every record of the ARC files in ``archives`` (path, content) to WARC files in a new folder.
 
@@ -110,9 +120,13 @@ def convert_arc(
     ``ARC_RECORD`` and by default the date; nulls come last, and ties go by the record's identifier.
 
     Payloads of any length and bytes are kept exactly. Damaged places are skipped, counted and logged; see
-    ``parse_arc``. A file given twice is written twice, and no file gives an empty folder. Spark writes one
-    file per task, so a retried task leaves no record twice. ``compression`` may be ``gzip``.
+    ``parse_arc``. A file given twice is written twice, and no file gives no record.
+
+    Readers hold whole files, so a file takes ``file_bytes`` of records at most, or a single larger one.
+    With ``gzip`` as ``compression``, each record is compressed on its own, as replay tools expect.
     """
+    if compression not in PACKINGS:
+        raise ValueError(f"The compression must be {' or '.join(PACKINGS)}")
     spark, counts = archives.sparkSession, Observation()
     with scratch_folder(spark, "records") as staging:
         parse_arc(archives).write.parquet(staging, compression="zstd")
@@ -122,9 +136,7 @@ def convert_arc(
         records = _with_originals(parsed.where(F.col("problem").isNull()), revisit_from_bytes, order)
         revisit = F.coalesce(F.col("original.record_id") != F.col("record_id"), F.lit(False))
         records = records.observe(counts, F.count("*").alias("records"), F.count_if(revisit).alias("revisits"))
-        # The text writer passes a string's bytes on unchecked, so binary payloads survive the cast.
-        lines = records.select(_serialised(revisit).cast("string"))
-        lines.write.text(path, compression=compression, lineSep=2 * _LINE_END)
+        write_archives(records.select(_serialised(revisit).alias("record")), path, PACKINGS[compression], file_bytes)
     conversion = Conversion(**counts.get, problems=problems)
     log_event("arc_converted", logging.WARNING if problems else logging.INFO, **conversion._asdict())
     return conversion

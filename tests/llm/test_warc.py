@@ -3,7 +3,9 @@
 import base64
 import gzip
 import hashlib
+import random
 import re
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,6 +76,40 @@ def test_the_written_bytes_follow_the_standard(spark, tmp_path):
     ) % (payload, block, HEAD)
 
 
+def gzip_members(content):
+    while content:
+        member = zlib.decompressobj(wbits=31)
+        yield member.decompress(content)
+        assert member.eof
+        content = member.unused_data
+
+
+@pytest.mark.parametrize("sizes", [[0, 10, 500], [2**24]], ids=["small", "size beyond three bytes"])
+def test_each_record_is_a_gzip_member(spark, tmp_path, sizes):
+    content = b"".join(record(1, "http://a.example/", HEAD + b"x" * size) for size in sizes)
+    converted(spark, tmp_path, [("old.arc", content)], compression="gzip")
+    members = [member for file in data_files(tmp_path) for member in gzip_members(file.read_bytes()) if member]
+    assert len(members) == len(sizes)
+    for member, size in zip(members, sizes):
+        assert member.startswith(b"WARC/1.1\r\n") and member.endswith(HEAD + b"x" * size + b"\r\n\r\n")
+
+
+@pytest.mark.parametrize("compression, suffix", [("none", ".warc"), ("gzip", ".warc.gz")])
+def test_only_a_lone_record_may_exceed_the_file_size(spark, tmp_path, compression, suffix):
+    payloads = [random.Random(number).randbytes(20_000 if number == 7 else 900) for number in range(30)]
+    content = b"".join(record(1, "http://a.example/", HEAD + payload) for payload in payloads)
+    _, found = converted(spark, tmp_path, [("old.arc", content)], compression=compression, file_bytes=5_000)
+    assert_rows(found.select("payload", "problem"), [(payload, None) for payload in payloads])
+    *others, largest = sorted(file.stat().st_size for file in data_files(tmp_path))
+    assert 2_500 < max(others) <= 5_000 and largest < 20_900
+    assert all(file.name.endswith(suffix) for file in data_files(tmp_path))
+
+
+def test_an_unknown_compression_is_refused_before_any_work(spark, tmp_path):
+    with pytest.raises(ValueError, match="none or gzip"):
+        converted(spark, tmp_path, [], compression="lz4")
+
+
 def test_later_captures_of_a_large_payload_revisit_the_earliest(spark, tmp_path):
     def capture(name, year, payload):
         return (name, record(1, f"http://{name}.example/", HEAD + payload, date=f"{year}0101000000"))
