@@ -32,6 +32,12 @@ def _measured_bytes(table: DataFrame) -> int:
     return sum(size or 0 for size in sizes)
 
 
+def _hashable(field: StructField) -> Column:
+    """Spark hashes nothing that holds a map or a variant, so all but plain values are hashed as text."""
+    value = column(field.name)
+    return value if isinstance(field.dataType, (NumericType, StringType, BinaryType)) else value.cast("string")
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """A shuffle join that cuts hot keys into pieces, each a fraction of one partition's share of the rows.
 
@@ -50,7 +56,8 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
 
     # Every piece meets the same lookup row, but a recomputed task must send a row where it went before.
     # The piece therefore follows from the row's contents, not from its position.
-    piece = F.pmod(F.xxhash64(*map(column, rows.columns)), "_pieces")
+    drawn = F.pmod(F.xxhash64(*map(_hashable, rows.schema)), "_pieces")
+    piece = F.when(F.col("_pieces") > 1, drawn).otherwise(0)
     every_piece = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
     scattered = with_pieces(rows).withColumn("_piece", piece).drop("_pieces")
     repeated = with_pieces(lookup).withColumn("_piece", every_piece).drop("_pieces")

@@ -88,3 +88,11 @@ def test_a_large_lookup_is_joined_with_the_hot_keys_spread_out(skewed_join):
     joined, plain = join_lookup(rows, lookup, "key", broadcast_bytes=1_000), rows.join(lookup, "key", "left")
     assert_rows(joined, plain)
     assert largest_partition_share(joined) < 0.25 < 0.33 < largest_partition_share(plain)
+
+
+@pytest.mark.parametrize("holder", ["map(1, {})", "struct(array(map(1, {})))", "cast({} AS variant)"])
+def test_rows_that_differ_only_in_a_map_or_variant_are_spread_out_too(spark, many_partitions, holder):
+    rows = spark.range(3_000).selectExpr("0L AS key", f"{holder.format('id')} AS held")
+    joined = join_lookup(rows, spark.range(2).selectExpr("id AS key", "id + 5 AS found"), "key", broadcast_bytes=0)
+    assert_rows(joined.groupBy("found").count(), [(5, 3_000)])
+    assert largest_partition_share(joined.select("found")) < 0.25
