@@ -1,5 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -15,8 +17,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``.
 
-    Without that setting a session on one machine gets a temporary folder. A cluster gets an error,
-    because its executors could not see such a folder.
+    Without that setting a session on one machine gets a temporary folder, which lasts until the program
+    ends. A cluster gets an error, because its executors could not see such a folder.
     """
     context = spark.sparkContext
     active = context.getCheckpointDir()
@@ -25,6 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="tabrisk-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if active is None:
         context.setCheckpointDir(folder)
     return folder

@@ -1,5 +1,8 @@
 """Intermediate results go to the shared folder, and only the library's own are removed."""
 
+import os
+import subprocess
+import sys
 from pathlib import Path
 from unittest.mock import MagicMock
 
@@ -35,6 +38,19 @@ def test_one_machine_falls_back_on_a_temporary_folder(tmp_path, monkeypatch):
     session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
 
 
+@pytest.mark.parametrize("configured", [False, True])
+def test_only_a_folder_of_its_own_making_ends_with_the_program(tmp_path, configured):
+    program = f"""
+from tests.test_workspace import Path, session_without_setting, shared_folder
+session = session_without_setting("local")
+session.conf.get.return_value = {str(tmp_path) if configured else None!r}
+Path(shared_folder(session), "result").touch()
+"""
+    environment = {**os.environ, "TMPDIR": str(tmp_path)}
+    subprocess.run([sys.executable, "-c", program], cwd=Path(__file__).parents[1], env=environment, check=True)
+    assert [path.name for path in tmp_path.iterdir()] == (["result"] if configured else [])
+
+
 def test_a_staged_table_is_removed_even_after_an_error(spark):
     workspace = Path(shared_folder(spark))
     before = set(workspace.iterdir())
