@@ -1,5 +1,7 @@
 """The corpus pipeline on planted cases. All documents are made up."""
 
+import math
+
 import pytest
 import tokenizers
 
@@ -49,6 +51,15 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data_dir):
         docs = kept
 
 
+def test_lists_too_long_to_broadcast_remove_the_same_rows(spark, data_dir, many_partitions, monkeypatch):
+    monkeypatch.setattr("tabrisk.operators.lookup._measured_bytes", lambda _table: math.inf)
+    docs = table(spark, [*CLEAN[:10], *REMOVED_BY["near_duplicates"], *REMOVED_BY["decontamination"]], DOCUMENT)
+    docs = docs.selectExpr("*", "map('lang', lang) AS metadata", "parse_json('[1]') AS anything")
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_benchmark_leaks):
+        docs = stored(stage(spark, docs, data_dir), "kept")
+    assert_rows(docs.select("doc_id", "text", "metadata.lang"), CLEAN[:10])
+
+
 def test_a_run_ends_with_the_token_ids_of_the_clean_documents_and_is_not_redone(spark, data_dir, tmp_path, events):
     library = tokenizers.Tokenizer.from_file(tokenizer_path())
     encoded = [(doc_id, library.encode(text).ids) for doc_id, text, _ in CLEAN]
