@@ -1,4 +1,4 @@
-"""Tables of (licence, text) to scan for. Licences go by their SPDX identifiers."""
+"""Catalogues of (licence, digest) to scan for. Licences go by their SPDX identifiers."""
 
 import json
 from importlib.resources import files
@@ -7,8 +7,41 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabrisk.llm.licences import licence_digests
+
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
+# The ``canonical_sha256`` of the long licences' published texts. Where an appendix follows the terms, there
+# are three: of the whole text, of the text up to and with "END OF TERMS AND CONDITIONS", and of the terms alone.
+LONG_LICENCES = {
+    "Apache-2.0": [
+        "01410063fa9c7b110a04b0e386ab53f22dbf8ee2c85381dee899eff4432f8f19",
+        "3279f0d2467dd15399e5598334457112ff54c3757c3c3b1ac07b9007e37fcaa2",
+        "8102e5215a3c901e009aa18c3e889b3c633f2733f4481dcbf279c6aeb300d2f6",
+    ],
+    "CC0-1.0": ["01e64ca0923ff476ef94e63dbb2acfaa43f01492e4bffb50a88d85526fe335c4"],
+    "GFDL-1.2": ["2d76b15f74845ab8535ac3262d27358c27e2e1029061d6cd42f7bc916a2db074"],
+    "GFDL-1.3": ["ce942936118215167c182d76eec955368562234b6761f51c703756bf7798827d"],
+    "GPL-2.0": [
+        "0edff1853a67e6b7f43d6175389df91d96657a60415de8487a857fa86873b21b",
+        "d78f121b15aef3b2a0e616aa3768d4580d5ad36707d8bce820ee4430805993b5",
+        "ee1a449073871efa2f1c27f7abe8011e2c091d6ed8f04753aa2c2dda1ad66eef",
+    ],
+    "GPL-3.0": [
+        "233e11ec1f4f70faf587e90aa61fbbb5169caba217f1707ce7f15919ec31b699",
+        "8d2fce95dc5b09e2605ddc556cd8f1f6243041437ed3c7fcbc44e254c9a5be4d",
+        "72a5723ba98b887eb5a02a9f77d1093e2ab422054bc867cfbe4a5b896e37d0f4",
+    ],
+    "LGPL-2.1": [
+        "3d06bdbecb8e0525a872fcfc93f85b99feee2c183d7340192f19eed1c3bd7ce9",
+        "bd5c0bb0d18c58e2c5a8389d267e58088f495db93431a9ea9378498881358c3c",
+        "bc81bc2f19d6f9d18d3890c93915a84b9548da53ae4e26dc6c931b351fe11012",
+    ],
+    "LGPL-3.0": ["e07e30fb8954c3e92447b814d2968aad75112707794e3d3db44afd247adf0101"],
+    "MPL-1.1": ["e7d411e49e72f27d3795755143348a0f0fd57f4acabc5086d03aab345c60f4fa"],
+    "MPL-2.0": ["b01dcbbb95b7c7f54cb2a67fda70a16d1ceaae29638954c6412986da53e8876a"],
+}
+
 # A one-line notice is a subject, a verb, "under" and a licence's name.
 _SUBJECTS = ("", "This work is", "This file is", "This software is", "This project is")
 _VERBS = ("licensed", "released", "distributed", "available")
@@ -53,17 +86,19 @@ def _table(spark: SparkSession, rows: list[tuple[str, str]]) -> DataFrame:
 
 
 def standard_licences(spark: SparkSession) -> DataFrame:
-    """The full texts of the common short licences, and the usual one-line notices of these and longer ones."""
+    """The common licences' full texts, their usual one-line notices and the Apache licence's file header."""
     folder, names = files(__package__) / "licence_texts", _names()
     texts = [(file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")) for file in folder.iterdir()]
     tags = [(licence, f"SPDX-License-Identifier: {licence}") for licence in dict(names)]
     openings = [F.lit(" ".join(words)) for words in product(_SUBJECTS, _VERBS, ["under"], _ARTICLES)]
     notices = _table(spark, names).withColumn("opening", F.explode(F.array(*openings)))
     notices = notices.select("licence", F.concat_ws(" ", "opening", "text").alias("text"))
-    return _table(spark, [*texts, *tags, (ALL_RIGHTS_RESERVED, "All rights reserved.")]).union(notices)
+    short = _table(spark, [*texts, *tags, (ALL_RIGHTS_RESERVED, "All rights reserved.")]).union(notices)
+    long = _table(spark, [(licence, digest) for licence, digests in LONG_LICENCES.items() for digest in digests])
+    return licence_digests(short).union(long.select("licence", F.unhex("text")))
 
 
 def read_licences(spark: SparkSession, path: str) -> DataFrame:
-    """The texts in a folder of ``<licence>.txt`` files, as the SPDX licence list publishes them."""
+    """The catalogue of a folder of ``<licence>.txt`` files, as the SPDX licence list publishes them."""
     licence = F.regexp_replace("_metadata.file_name", r"\.txt$", "").alias("licence")
-    return spark.read.text(path, wholetext=True).select(licence, F.col("value").alias("text"))
+    return licence_digests(spark.read.text(path, wholetext=True).select(licence, F.col("value").alias("text")))

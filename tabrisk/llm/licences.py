@@ -1,7 +1,7 @@
 """Recognising licences by the digest of their canonical text, with built-in Spark functions only.
 
 The canonical form follows the SPDX matching guidelines: case, white space, punctuation, list markers,
-copyright lines and equivalent spellings make no difference. Any other change of wording does.
+copyright lines, the owner's name and equivalent spellings make no difference. Any other change of wording does.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -43,7 +43,17 @@ _COPYRIGHT_LINE = r"(?:copyright[ \t:]*+(?:\(c\)|©|\d|[<\[{])|©|\(c\)[ \t]*+\d
 _LIST_MARKER = r"(?:\d{1,2}\.|(?:\d{1,2}|[a-z]|[ivx]{2,4})\))[ \t]"
 _IGNORED_AT_LINE_START = rf"\n[^\p{{L}}\p{{N}}\n]*?(?:{_COPYRIGHT_LINE}|{_LIST_MARKER})"
 # A short title such as "The MIT License (MIT)" and the rest of a copyright notice, if more text follows.
-_HEADING = r"\A\n*+(?:[^\n]{0,24}license[^\n]{0,12}\n++)?(?:allrightsreserved\n++)?(?=.)"
+_HEADING = (
+    r"\A\n*+(?:[^\n]{0,24}license[^\n]{0,12}\n++)?(?:copyright[^\n]{1,80}\n++)?(?:(?:all)?rightsreserved\n++)?(?=.)"
+)
+# The words on both sides of the places where the short licences name their owner. All have the disclaimer.
+_DISCLAIMER = "innoeventshall"
+_AROUND_OWNER = {
+    "neitherthenameof": "northenamesof",
+    "thissoftwareisprovidedby": "asisandany",
+    _DISCLAIMER: "beliablefor",
+}
+_OWNER = "|".join(f"(?<={before}).{{1,60}}?(?={after})" for before, after in _AROUND_OWNER.items())
 
 
 def canonical_lines(text: Column) -> Column:
@@ -58,26 +68,31 @@ def canonical_lines(text: Column) -> Column:
 def canonical_text(lines: Column) -> Column:
     """The canonical form of an entire text, from its ``canonical_lines``. Wrapping makes no difference."""
     joined = F.replace(F.regexp_replace(lines, _HEADING, ""), F.lit("\n"))
-    return F.replace(joined, F.lit("copyrightowner"), F.lit("copyrightholder"))
+    ownerless = F.when(joined.contains(_DISCLAIMER), F.regexp_replace(joined, _OWNER, "")).otherwise(joined)
+    return F.replace(ownerless, F.lit("copyrightowner"), F.lit("copyrightholder"))
+
+
+def licence_digests(texts: DataFrame) -> DataFrame:
+    """Rows of (licence, text) as a catalogue: rows of (licence, digest), the SHA-256 of the canonical text."""
+    lines = texts.select("licence", canonical_lines(whole_text("text")).alias("lines"))
+    return lines.select("licence", text_digest(canonical_text(F.col("lines"))).alias("digest"))
 
 
-def licence_digests(known: DataFrame) -> DataFrame:
-    """One row of (digest, licence) per canonical text of ``known``. Of two names, the first is taken."""
-    lines = known.select("licence", canonical_lines(whole_text("text")).alias("lines"))
-    texts = lines.select("licence", text_digest(canonical_text(F.col("lines"))).alias("digest"))
-    digests = checkpointed(texts.groupBy("digest").agg(F.min("licence").alias("licence")))
+def _one_name_per_digest(known: DataFrame) -> DataFrame:
+    digests = checkpointed(known.groupBy("digest").agg(F.min("licence").alias("licence")))
     return digests.where(F.col("digest") != text_digest(F.lit("")))
 
 
 def scan_licences(
     documents: DataFrame, known: DataFrame, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Look up each entire text, and each of its lines, among the texts of ``known`` (licence, text).
+    """Look up each entire text, and each of its lines, in the catalogue ``known`` (licence, digest).
 
     Returns the id, ``canonical_sha256``, ``licence`` (that of the entire text, or null) and ``notices``
     (the sorted licences whose notice is one of the text's lines). Texts count whole. Null and empty ones
-    match nothing, and neither do known rows without a name or text. Rows equal in id and canonical text
-    are one document; a null id is an id like any other. Other columns are ignored.
+    match nothing, and neither do known rows without a name or digest. Of two names for one digest, the
+    first is taken. Rows equal in id and canonical text are one document; a null id is an id like any
+    other. Other columns are ignored.
 
     Texts are never shuffled. The digests of ``known`` are broadcast if they are measured to be small.
     """
@@ -88,7 +103,7 @@ def scan_licences(
     is_entire = F.col("place") == 0
     digest = F.when(is_entire, F.col("entire")).otherwise(text_digest(F.col("line")))
     units = units.where(is_entire | (F.col("line") != "")).select("id", "entire", "place", digest.alias("digest"))
-    found = join_lookup(units, licence_digests(known), "digest").where(is_entire | F.col("licence").isNotNull())
+    found = join_lookup(units, _one_name_per_digest(known), "digest").where(is_entire | F.col("licence").isNotNull())
     summary = found.groupBy("id", "entire").agg(
         F.get(F.collect_set(F.when(is_entire, F.col("licence"))), 0).alias("licence"),
         F.sort_array(F.collect_set(F.when(~is_entire, F.col("licence")))).alias("notices"),

@@ -3,17 +3,20 @@
 import re
 import textwrap
 from importlib.resources import files
+from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from tabrisk.llm import queries
-from tabrisk.llm.known_licences import ALL_RIGHTS_RESERVED, read_licences, standard_licences
+from tabrisk.llm.known_licences import ALL_RIGHTS_RESERVED, LONG_LICENCES, read_licences, standard_licences
 from tabrisk.llm.licences import scan_licences
 from tabrisk.sources.tables import table_path
 from tests.llm.corpora import prose, table
 from tests.support import assert_rows, final_plan, tuples
 
-MIT, BSD = ((files("tabrisk.llm") / "licence_texts" / f"{name}.txt").read_text() for name in ("MIT", "BSD-3-Clause"))
+TEXTS, SYSTEM_TEXTS = files("tabrisk.llm") / "licence_texts", Path("/usr/share/common-licenses")
+MIT, BSD, APACHE_HEADER = ((TEXTS / f"{name}.txt").read_text() for name in ("MIT", "BSD-3-Clause", "Apache-2.0"))
 MIT_TERMS = MIT[MIT.index("Permission") :]
 NOTICES = {
     "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
@@ -46,6 +49,29 @@ def test_form_makes_no_difference_but_wording_does(spark):
     assert_rows(scanned(spark, list(enumerate(texts))).drop("notices"), expected)
 
 
+def test_the_owners_name_makes_no_difference(spark):
+    named = BSD.replace("the copyright holder", "Example Ltd.").replace("THE COPYRIGHT HOLDERS", "THE TRUSTEES")
+    texts = {
+        named.replace("THE COPYRIGHT HOLDER OR CONTRIBUTORS", "EXAMPLE LTD."): "BSD-3-Clause",
+        f"Copyright The Example Authors\n\n{MIT_TERMS}": "MIT",
+        textwrap.indent(APACHE_HEADER.replace("[yyyy] [name of copyright owner]", "2020 Example"), "# "): "Apache-2.0",
+        named.replace("may be used to endorse", "must be used to endorse"): None,
+        named.replace("Example Ltd.", f"Example Ltd., {prose(1, 30)},"): None,
+    }
+    assert_rows(scanned(spark, list(enumerate(texts))).drop("notices"), enumerate(texts.values()))
+
+
+@pytest.mark.skipif(not SYSTEM_TEXTS.is_dir(), reason="this system keeps no copies of the long licences")
+def test_the_long_licences_are_known_with_and_without_their_appendix(spark):
+    texts = {}
+    for licence in LONG_LICENCES:
+        text = (SYSTEM_TEXTS / (licence.removesuffix(".0") if "GPL" in licence else licence)).read_text()
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        texts |= dict.fromkeys([text, terms + end, terms, text.upper().replace("\n", "\r\n")], licence)
+        texts[f"{terms}{end}\nThe software shall not be sold."] = None
+    assert_rows(scanned(spark, list(enumerate(texts))).drop("notices"), enumerate(texts.values()))
+
+
 def test_odd_rows(spark):
     long = f"{prose(1, 300_000)}\n// SPDX-License-Identifier: MPL-2.0\nreleased under GPLv3\nReleased under GPLv3."
     rows = [(1, None), (2, ""), (3, "\n" * 50_000 + "-" * 50_000), (4, long), (5, MIT), (5, MIT), (None, "© 2020")]
