@@ -10,10 +10,11 @@ from tabrisk.cli.options import Commands, Option
 from tabrisk.llm import jaccard, quality, url_filter, warc
 from tabrisk.llm.decontamination import contamination
 from tabrisk.llm.known_licences import read_licences, standard_licences
-from tabrisk.llm.language import fit_language_profiles, identify_language
+from tabrisk.llm.language import LanguageProfiles, fit_language_profiles, identify_language
 from tabrisk.llm.licences import scan_licences
 from tabrisk.llm.nearest import nearest_neighbours
 from tabrisk.llm.positional_index import WINDOW_WORDS, PositionalIndex
+from tabrisk.llm.saved_models import load_model, save_model
 from tabrisk.llm.token_counts import TokenCountCache, count_tokens
 from tabrisk.llm.tokenizing import decode_tokens, encode_texts, load_bpe
 from tabrisk.sources.files import read_back
@@ -22,6 +23,7 @@ commands = Commands()
 
 _DOCUMENTS = Option("documents", "table with doc_id and text")
 _OUTPUT = Option("output", "new folder for the result")
+_MODELS = Option("models", "folder of fitted models, one of each kind")
 _TOKENIZER = Option("tokenizer", "tokenizer file")
 _JOIN_RESULTS = {
     "components": jaccard.JaccardJoin.components,
@@ -74,32 +76,50 @@ def _licences(spark: SparkSession, args: Namespace) -> None:
 
 
 @commands.add(
-    "quality",
+    "fit-quality",
     _DOCUMENTS,
     Option("labels", "table with doc_id and quality, 0 or 1"),
-    _OUTPUT,
+    _MODELS,
     Option("--max-examples", "the most texts of each class to learn from", type=int, default=quality.MAX_EXAMPLES),
 )
+def _fit_quality(spark: SparkSession, args: Namespace) -> None:
+    """Learn from the labelled documents what good and bad text looks like."""
+    documents, labels = read_back(spark, args.documents), read_back(spark, args.labels)
+    save_model(spark, quality.fit_quality_model(documents, labels, max_examples=args.max_examples), args.models)
+
+
+@commands.add("quality", _DOCUMENTS, _MODELS, _OUTPUT)
 def _quality(spark: SparkSession, args: Namespace) -> None:
-    """Score every document's quality, as learned from the labelled ones."""
-    documents = read_back(spark, args.documents)
-    model = quality.fit_quality_model(documents, read_back(spark, args.labels), max_examples=args.max_examples)
-    findings = quality.score_quality(documents, model)
+    """Score every document's quality."""
+    model = load_model(spark, quality.QualityModel, args.models)
+    findings = quality.score_quality(read_back(spark, args.documents), model)
     findings.select("doc_id", "score", "predicted").write.parquet(args.output)
 
 
-@commands.add("languages", _DOCUMENTS, Option("examples", "table with text and lang"), _OUTPUT)
+@commands.add("fit-languages", Option("examples", "table with text and lang"), _MODELS)
+def _fit_languages(spark: SparkSession, args: Namespace) -> None:
+    """Learn the profile of each language among the examples."""
+    save_model(spark, fit_language_profiles(read_back(spark, args.examples)), args.models)
+
+
+@commands.add("languages", _DOCUMENTS, _MODELS, _OUTPUT)
 def _languages(spark: SparkSession, args: Namespace) -> None:
-    """Identify every document's language among those of the examples."""
-    profiles = fit_language_profiles(read_back(spark, args.examples))
+    """Identify every document's language among the learned ones."""
+    profiles = load_model(spark, LanguageProfiles, args.models)
     findings = identify_language(read_back(spark, args.documents), profiles)
     findings.select("doc_id", "lang_pred", "score").write.parquet(args.output)
 
 
+@commands.add("fit-urls", Option("labels", "table with url and verdict, allow or block"), _MODELS)
+def _fit_urls(spark: SparkSession, args: Namespace) -> None:
+    """Learn from labelled URLs which ones to block."""
+    save_model(spark, url_filter.fit_url_model(read_back(spark, args.labels)), args.models)
+
+
 @commands.add(
     "urls",
     Option("pages", "table with page_id and url"),
-    Option("labels", "table with url and verdict, allow or block"),
+    _MODELS,
     _OUTPUT,
     Option("--allow", "rules that override the model", nargs="+", metavar="HOST/PATH"),
     Option("--block", "rules that override the model", nargs="+", metavar="HOST/PATH"),
@@ -111,7 +131,7 @@ def _urls(spark: SparkSession, args: Namespace) -> None:
         for verdict in (url_filter.ALLOW, url_filter.BLOCK)
         for host, slash, path in (rule.partition("/") for rule in getattr(args, verdict) or [])
     ]
-    model = url_filter.fit_url_model(read_back(spark, args.labels))
+    model = load_model(spark, url_filter.UrlModel, args.models)
     url_filter.judge_urls(read_back(spark, args.pages), model, rules).write.parquet(args.output)
 
 

@@ -34,10 +34,13 @@ def test_token_jobs(spark, run, documents, tmp_path):
 
 
 def test_jobs_that_judge_each_document(spark, run, small, documents, tmp_path):
+    models = str(tmp_path / "models")
+    main(["fit-quality", documents, table_path(small, "labels"), models])
+    main(["fit-languages", documents, models])
     run("index", documents)
     findings = {
-        "predicted = 0": run("quality", documents, table_path(small, "labels")),
-        "lang_pred = 'fr'": run("languages", documents, documents),
+        "predicted = 0": run("quality", documents, models),
+        "lang_pred = 'fr'": run("languages", documents, models),
         "size(notices) > 0": run("licences", documents),
         "component_id < doc_id": run("near-duplicates", documents),
         "n_hit > 0": run("contamination", tmp_path / "index", table_path(small, "benchmark"), options=["--slack", "1"]),
@@ -53,7 +56,8 @@ def test_vector_url_and_archive_jobs(spark, run, small, tmp_path):
 
     labels = [("http://casino.example/", "block"), ("http://news.example/", "allow")]
     table(spark, labels, "url string, verdict string").write.parquet(str(tmp_path / "labels"))
-    judged = run("urls", table_path(small, "pages"), tmp_path / "labels", options=["--block", "org", "net/en/"])
+    main(["fit-urls", str(tmp_path / "labels"), str(tmp_path / "models")])
+    judged = run("urls", table_path(small, "pages"), tmp_path / "models", options=["--block", "org", "net/en/"])
     assert_rows(judged.select("rule", "verdict").dropna().distinct(), [("org", "block"), ("net/en/", "block")])
 
     (tmp_path / "old.arc").write_bytes(b"dns:a.example 192.0.2.1 19961104142103 text/dns 2\nhi\n")
