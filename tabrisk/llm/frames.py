@@ -20,7 +20,8 @@ def whole_text(name: str) -> Column:
 
 def text_digest(text: Column) -> Column:
     """The 32 bytes of the text's SHA-256."""
-    return F.unhex(F.sha2(text, 256))
+    # If the digest could be null, a join on it would hash every text a second time to test for that.
+    return F.coalesce(F.unhex(F.sha2(text, 256)), F.lit(b""))
 
 
 def text_function(

@@ -60,7 +60,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether they exceed the context. The cache starts out empty."""
     cache = TokenCountCache(spark, new_folder(spark, "token-cache"), tokenizer_path())
-    counts = count_tokens(load_corpus_table(spark, data_dir, "documents"), cache)
+    counts = count_tokens(load_documents(spark, data_dir), cache)
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 

@@ -19,11 +19,10 @@ from tabrisk.functions.columns import column
 from tabrisk.llm.arrays import text_slices
 from tabrisk.llm.bpe import ByteBpe, UnsupportedTokenizer
 from tabrisk.llm.frames import join_by_key, stored, text_digest, whole_text
+from tabrisk.llm.key_filter import FILTER_WORDS, KeyFilter
 from tabrisk.llm.tokenizing import BATCH_BYTES
 from tabrisk.workspace import checkpointed
 
-MOST_BROADCAST_MISSES = 20_000
-
 
 def _json_counter(content: bytes) -> Callable[[pa.Array], list[int]]:
     try:
@@ -79,13 +78,26 @@ class TokenCountCache:
         texts.mapInArrow(count, "digest binary, n_tokens long").write.mode("append").parquet(self._folder)
 
 
+def _distinct_misses(texts: DataFrame, census: DataFrame, filter_words: int) -> DataFrame:
+    """One row of ``texts`` for each digest that is ``missing`` by the ``census``.
+
+    A text that is certainly neither cached nor repeated stays where it is read, and one that is certainly
+    cached is dropped there. Only the rest is shuffled, to be compared with the exact list.
+    """
+    familiar = KeyFilter(census.where(~F.col("missing") | (F.col("count") > 1)), "digest", filter_words)
+    in_doubt = checkpointed(familiar.possible_members(census.where("missing")).select("digest"))
+    rest = KeyFilter(in_doubt, "digest", filter_words).possible_members(familiar.possible_members(texts))
+    settled = rest.dropDuplicates(["digest"]).join(in_doubt, "digest", "left_semi")
+    return familiar.certain_strangers(texts).unionByName(settled)
+
+
 def count_tokens(
     documents: DataFrame,
     cache: TokenCountCache,
     id_column: str = "doc_id",
     text_column: str = "text",
     normalise: Callable[[Column], Column] | None = None,
-    most_broadcast_misses: int = MOST_BROADCAST_MISSES,
+    filter_words: int = FILTER_WORDS,
 ) -> DataFrame:
     """One row of (id, n_bytes, n_tokens) per input row. Only distinct texts not in ``cache`` are encoded.
 
@@ -93,20 +105,20 @@ def count_tokens(
     unifying line ends; the result is what is hashed, measured and encoded. Texts are counted whole, without
     begin or end tokens. Null and repeated ids pass through, and other columns are ignored.
 
-    Up to ``most_broadcast_misses`` new digests are broadcast, so that only their texts are shuffled.
+    Two filters of at most ``filter_words`` words keep most texts from being shuffled. They lose their effect
+    beyond some twenty digests a word; the counts stay the same.
     """
     text = normalise(whole_text(text_column)) if normalise else whole_text(text_column)
     texts = documents.select(column(id_column).alias("id"), text.alias("text"))
     texts = texts.withColumn("digest", text_digest(F.col("text")))
     keys = stored(texts.select("id", "digest", F.octet_length("text").cast("long").alias("n_bytes")), "digests")
 
-    misses = checkpointed(keys.select("digest").distinct().join(cache.counts(), "digest", "left_anti"))
-    missing = misses.count()
+    looked_up = keys.groupBy("digest").count().join(cache.counts(), "digest", "left")
+    census = checkpointed(looked_up.select("digest", "count", F.col("n_tokens").isNull().alias("missing")))
+    missing = census.where("missing").count()
     log_event("token_cache_misses", texts=missing)
-    if missing > most_broadcast_misses:
-        cache.add(texts.drop("id").dropDuplicates(["digest"]).join(misses, "digest", "left_semi"))
-    elif missing:
-        cache.add(texts.drop("id").join(F.broadcast(misses), "digest", "left_semi").distinct())
+    if missing:
+        cache.add(_distinct_misses(texts.drop("id"), census, filter_words))
 
     counted = join_by_key(keys, cache.counts(), "digest")
     return counted.select(F.col("id").alias(id_column), "n_bytes", "n_tokens")

@@ -19,7 +19,7 @@ from tabrisk.llm.token_counts import TokenCountCache, count_tokens
 from tabrisk.llm.tokenizing import decode_tokens, encode_and_decode, encode_texts, load_bpe, tokenizer_path
 from tabrisk.sources.tables import table_path
 from tests.llm.corpora import prose, table
-from tests.support import assert_rows, final_plan, tuples
+from tests.support import assert_rows, executed_nodes, final_plan, tuples
 
 BPE, LIBRARY = load_bpe(tokenizer_path()), tokenizers.Tokenizer.from_file(tokenizer_path())
 FRAGMENTS = [*"ast'1!é²中😀\x00\x1c\x85\xa0\u3000\u0301\n\t", " ", "  ", "re", "'ll", "aaa", "<|", "<|endoftext|>"]
@@ -116,16 +116,34 @@ def test_the_queries_agree_with_the_library(spark, medium):
     assert_rows(queries.token_counts(spark, medium), counts)
 
 
-@pytest.mark.parametrize("most_broadcast_misses", [0, 100])
-def test_only_distinct_misses_are_encoded(spark, many_partitions, tmp_path, events, most_broadcast_misses):
+@pytest.mark.parametrize("filter_words", [1, 100])
+def test_only_distinct_misses_are_encoded(spark, many_partitions, tmp_path, events, filter_words):
     for rows in ([], ODD_ROWS, [(1, "same"), (2, "new"), (3, "new")], [(4, "new")]):
         cache = TokenCountCache(spark, str(tmp_path), tokenizer_path())
-        counts = count_tokens(table(spark, rows), cache, most_broadcast_misses=most_broadcast_misses)
+        counts = count_tokens(table(spark, rows), cache, filter_words=filter_words)
         assert_rows(counts, [(doc_id, len((text or "").encode()), len(ids_of(text))) for doc_id, text in rows])
     assert [event["texts"] for event in events("token_cache_misses")] == [0, 7, 1, 0]
     assert spark.read.parquet(str(tmp_path)).count() == 8
 
 
+@pytest.mark.parametrize("filter_words", [1, 12, 1_000], ids=["full filters", "crowded filters", "roomy filters"])
+def test_new_repeated_and_cached_texts_are_each_encoded_once(spark, many_partitions, tmp_path, filter_words):
+    texts = [prose(seed, 5) for seed in range(600)]
+    cache = TokenCountCache(spark, str(tmp_path), tokenizer_path())
+    for delivery in (texts[:200], [*texts[100:], *texts[150:400]]):
+        counts = count_tokens(table(spark, list(enumerate(delivery))), cache, filter_words=filter_words)
+        assert_rows(counts.drop("n_bytes"), [(number, len(ids_of(text))) for number, text in enumerate(delivery)])
+    assert spark.read.parquet(str(tmp_path)).count() == len(texts)
+
+
+def test_each_pass_over_the_texts_hashes_them_once(spark, small, many_partitions, tmp_path):
+    documents = spark.read.parquet(table_path(small, "documents"))
+    cache = TokenCountCache(spark, str(tmp_path / "cache"), tokenizer_path())
+    nodes = [node["simpleString"] for node in executed_nodes(spark, lambda: count_tokens(documents, cache), tmp_path)]
+    passes = sum(node.startswith("FileScan") and "text#" in node for node in nodes)
+    assert sum(node.count("sha2(") for node in nodes) == passes == 3
+
+
 def test_each_tokenizer_has_its_own_counts_of_the_normalised_text(spark, tmp_path):
     text = "Unbelievably, 12345 <s> tokens differ"
     words = tokenizers.Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
