@@ -13,7 +13,7 @@ from tabrisk.llm.known_licences import read_licences, standard_licences
 from tabrisk.llm.language import LanguageProfiles, fit_language_profiles, identify_language
 from tabrisk.llm.licences import scan_licences
 from tabrisk.llm.nearest import nearest_neighbours
-from tabrisk.llm.positional_index import WINDOW_WORDS, PositionalIndex
+from tabrisk.llm.positional_index import BLOCK_BYTES, WINDOW_WORDS, PositionalIndex
 from tabrisk.llm.saved_models import load_model, save_model
 from tabrisk.llm.token_counts import TokenCountCache, count_tokens
 from tabrisk.llm.tokenizing import decode_tokens, encode_texts, load_bpe
@@ -142,10 +142,12 @@ def _urls(spark: SparkSession, args: Namespace) -> None:
     Option("--width", "words per shingle", type=int, default=jaccard.SHINGLE_WORDS),
     Option("--threshold", "the least Jaccard similarity of a link", type=float, default=jaccard.THRESHOLD),
     Option("--result", "documents keeps one of each group", choices=_JOIN_RESULTS, default="components"),
+    Option("--chunk-bytes", "text that a task holds at a time", type=int, default=jaccard.CHUNK_BYTES),
 )
 def _near_duplicates(spark: SparkSession, args: Namespace) -> None:
     """Link the documents whose shingles are mostly the same."""
-    join = jaccard.JaccardJoin(read_back(spark, args.documents), args.width, args.threshold)
+    documents = read_back(spark, args.documents)
+    join = jaccard.JaccardJoin(documents, args.width, args.threshold, chunk_bytes=args.chunk_bytes)
     _JOIN_RESULTS[args.result](join).write.parquet(args.output)
 
 
@@ -162,11 +164,12 @@ def _index(spark: SparkSession, args: Namespace) -> None:
     _OUTPUT,
     Option("--window", "consecutive words that make a match", type=int, default=WINDOW_WORDS),
     Option("--slack", "other words allowed within a match", type=int, default=0),
+    Option("--block-bytes", "benchmark text searched in one pass over the index", type=int, default=BLOCK_BYTES),
 )
 def _contamination(spark: SparkSession, args: Namespace) -> None:
     """Report how much of each indexed document is quoted from a benchmark."""
     index, benchmark = PositionalIndex(spark, args.index), read_back(spark, args.benchmark)
-    report = contamination(index, benchmark, args.window, args.slack)
+    report = contamination(index, benchmark, args.window, args.slack, args.block_bytes)
     report.withColumnRenamed("id", "doc_id").write.parquet(args.output)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tabrisk.functions.columns import column
 from tabrisk.llm.frames import text_digest, whole_text
-from tabrisk.llm.positional_index import WINDOW_WORDS, PositionalIndex
+from tabrisk.llm.positional_index import BLOCK_BYTES, WINDOW_WORDS, PositionalIndex
 from tabrisk.operators.lookup import join_lookup
 from tabrisk.workspace import checkpointed, scratch_folder
 
@@ -13,17 +13,22 @@ _DOCUMENT = ["segment", "ordinal"]
 
 
 def contamination(
-    index: PositionalIndex, benchmark: DataFrame, window: int = WINDOW_WORDS, slack: int = 0
+    index: PositionalIndex,
+    benchmark: DataFrame,
+    window: int = WINDOW_WORDS,
+    slack: int = 0,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Per indexed row: ``id``, ``n_words``, ``n_hit`` (words inside any match) and the sorted ``item_ids``.
 
     ``benchmark`` has ``item_id`` and ``text``. A word counts once however many matches cover it, and an
     item id once however many rows have it. An item with a null id hits words but is not listed. Null and
-    empty texts have no words, and an empty benchmark hits nothing.
+    empty texts have no words, and an empty benchmark hits nothing. The index is read once for every
+    ``block_bytes`` of benchmark text.
     """
     earlier = Window.partitionBy(_DOCUMENT).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     newly_hit = F.greatest(F.col("end") - F.greatest("start", F.max("end").over(earlier)), F.lit(0))
-    spans = index.search(benchmark, window, slack).withColumn("newly_hit", newly_hit)
+    spans = index.search(benchmark, window, slack, block_bytes=block_bytes).withColumn("newly_hit", newly_hit)
     hits = spans.groupBy(_DOCUMENT).agg(
         F.sum("newly_hit").alias("n_hit"), F.sort_array(F.collect_set("item_id")).alias("item_ids")
     )
