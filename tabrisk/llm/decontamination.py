@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tabrisk.functions.columns import column
 from tabrisk.llm.frames import text_digest, whole_text
+from tabrisk.llm.key_filter import FILTER_WORDS, KeyFilter
 from tabrisk.llm.positional_index import BLOCK_BYTES, WINDOW_WORDS, PositionalIndex
 from tabrisk.operators.lookup import join_lookup
 from tabrisk.workspace import checkpointed, scratch_folder
@@ -46,14 +47,18 @@ def drop_contaminated(
     window: int = WINDOW_WORDS,
     slack: int = 0,
     text_column: str = "text",
+    filter_words: int = FILTER_WORDS,
 ) -> DataFrame:
     """The rows in which no benchmark window occurs, with all their columns unchanged.
 
-    Rows are judged by their text alone, so ids may be null or repeated. Texts without words stay.
+    Rows are judged by their text alone, so ids may be null or repeated. Texts without words stay. A row
+    that a filter of at most ``filter_words`` words clears is not joined to the exact list, and never shuffled.
     """
     digest = text_digest(whole_text(text_column)).alias("id")
     with scratch_folder(documents.sparkSession, "index") as path:
         index = PositionalIndex.build(documents.select(digest, column(text_column).alias("text")), path, "id")
-        quoting = index.search(benchmark, window, slack).select("id", F.lit(1).alias("hit")).distinct()
-    rows = documents.select(digest, F.struct("*").alias("row"))
-    return join_lookup(rows, checkpointed(quoting), "id").where(F.col("hit").isNull()).select("row.*")
+        quoting = checkpointed(index.search(benchmark, window, slack).select("id", F.lit(1).alias("hit")).distinct())
+    rows, suspects = documents.select(digest, F.struct("*").alias("row")), KeyFilter(quoting, "id", filter_words)
+    examined = join_lookup(checkpointed(suspects.possible_members(rows)), quoting, "id")
+    cleared = examined.where(F.col("hit").isNull()).select("row")
+    return suspects.certain_strangers(rows).select("row").union(cleared).select("row.*")

@@ -87,3 +87,12 @@ def test_the_query_equals_its_sql(spark, medium):
     result = queries.benchmark_contamination(spark, medium)
     assert_matches_sql(result, sql.BENCHMARK_CONTAMINATION, medium)
     assert not result.where("contaminated").isEmpty()
+
+
+@pytest.mark.parametrize("filter_words", [1, 1_000], ids=["full filter", "roomy filter"])
+def test_clean_documents_that_the_filter_suspects_stay(spark, filter_words):
+    leak, clean = prose(0, 12), [(number, prose(number, 20)) for number in range(1, 200)]
+    quoting = [(doc_id, f"{text} {leak}") for doc_id, text in clean]
+    benchmark = table(spark, [(1, leak)], ITEM)
+    kept = drop_contaminated(table(spark, [*clean, *quoting]), benchmark, filter_words=filter_words)
+    assert_rows(kept.select("doc_id", "text"), clean)
