@@ -1,5 +1,6 @@
 """Running independent Spark actions side by side, so that one's tasks fill the cores another leaves idle."""
 
+import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
@@ -10,6 +11,13 @@ from pyspark.sql import SparkSession
 Item, Result = TypeVar("Item"), TypeVar("Result")
 
 _MOST_AT_ONCE = 16
+_TASKS_PER_CORE = 6
+
+
+def actions_at_once(spark: SparkSession, tasks_each: int = 1) -> int:
+    """How many actions of ``tasks_each`` tasks are enough to keep all cores busy."""
+    cores = spark.sparkContext.defaultParallelism
+    return min(math.ceil(cores * _TASKS_PER_CORE / tasks_each), cores, _MOST_AT_ONCE)
 
 
 def map_concurrently(
@@ -22,7 +30,7 @@ def map_concurrently(
         spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
         return action(item)
 
-    pool = ThreadPoolExecutor(at_once or min(spark.sparkContext.defaultParallelism, _MOST_AT_ONCE))
+    pool = ThreadPoolExecutor(at_once or actions_at_once(spark))
     try:
         # Each call gets its own copy of the caller's job group and other local properties.
         futures = [pool.submit(inheritable_thread_target(spark)(in_session), item) for item in items]

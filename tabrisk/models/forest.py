@@ -15,7 +15,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabrisk.concurrency import map_concurrently
+from tabrisk.concurrency import actions_at_once, map_concurrently
 from tabrisk.functions.columns import column
 from tabrisk.functions.draws import DEFAULT_SEED
 from tabrisk.functions.numeric import finite_or_null
@@ -71,6 +71,12 @@ class TrainingSet:
         """The number of rows."""
         return sum(self.sizes.values())
 
+    @property
+    def tasks(self) -> int:
+        """The number of tasks in each pass of a fit."""
+        task_rows = min(max(self.size / _WANTED_TASKS, min(_TASK_ROWS)), max(_TASK_ROWS))
+        return math.ceil(self.size / task_rows)
+
     def fit(self, settings: ForestSettings) -> PipelineModel:
         """A pipeline of the preprocessing and a forest whose every tree draws from all rows."""
         weights = balanced_weights(self.sizes) if self.weighted else dict.fromkeys(self.sizes, 1.0)
@@ -96,9 +102,17 @@ class TrainingSet:
         MLlib draws its bootstrap samples by position. This way the forest depends on neither file layout
         nor cluster size, and a task that is lost midway reads the same rows in the same order again.
         """
-        task_rows = min(max(self.size / _WANTED_TASKS, min(_TASK_ROWS)), max(_TASK_ROWS))
         narrow = examples.select(*self.key, FEATURES, LABEL, "weight")
-        return narrow.repartition(math.ceil(self.size / task_rows), *self.key).sortWithinPartitions(*self.key)
+        return narrow.repartition(self.tasks, *self.key).sortWithinPartitions(*self.key)
+
+
+def fits_at_once(training_sets: Sequence[TrainingSet]) -> int:
+    """How many forests of these training sets to fit side by side.
+
+    Small fits leave cores idle for each other. A large one fills them alone, and since MLlib caches the rows
+    anew for each fit, further ones would only push its rows out of memory.
+    """
+    return actions_at_once(training_sets[0].rows.sparkSession, max(each.tasks for each in training_sets))
 
 
 def _settled_mean(sums: Sequence[float | None], counts: Sequence[int]) -> float:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tabrisk.concurrency import map_concurrently
 from tabrisk.functions.draws import DEFAULT_SEED
 from tabrisk.models.features import Features
-from tabrisk.models.forest import ForestSettings, TrainingSet, prepare_training, score
+from tabrisk.models.forest import ForestSettings, TrainingSet, fits_at_once, prepare_training, score
 from tabrisk.operators.cleaning import keep_labelled, stack
 from tabrisk.operators.evaluation import curve_areas
 from tabrisk.operators.splitting import with_folds
@@ -79,7 +79,7 @@ def held_out_scores(
         return checkpointed(labelled.select(*columns))
 
     runs = itertools.product(range(len(candidates)), range(folds))
-    return stack(map_concurrently(spark, validate, runs), columns)
+    return stack(map_concurrently(spark, validate, runs, fits_at_once(training_sets)), columns)
 
 
 def assess_trials(scores: DataFrame, candidates: Sequence[ForestSettings]) -> list[Trial]:

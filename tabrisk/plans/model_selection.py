@@ -10,7 +10,7 @@ from tabrisk.concurrency import map_concurrently
 from tabrisk.events import log_event, logged_stage
 from tabrisk.functions.draws import DEFAULT_SEED
 from tabrisk.models.features import Features
-from tabrisk.models.forest import ForestSettings, fit_forest, score
+from tabrisk.models.forest import ForestSettings, fit_forest, fits_at_once, score
 from tabrisk.models.registry import ModelRegistry
 from tabrisk.models.tuning import Trial, assess_trials, best_trial, held_out_scores
 from tabrisk.operators.cleaning import stack
@@ -28,17 +28,20 @@ def compare_balancing_methods(
     features: Features = Features(),
 ) -> DataFrame:
     """One row per balancing method: how an otherwise equal forest does on the same test side."""
-    sided = split_by_class(loans, test_share, settings.seed)
+    spark, sided = loans.sparkSession, split_by_class(loans, test_share, settings.seed)
     by = ["method", "train_rows"]
     columns = [*by, "label", "probability", "prediction"]
+    training_sets = map_concurrently(
+        spark, lambda method: balance(side(sided, TRAIN), method, settings.seed, features), BALANCING_METHODS
+    )
 
     def test_scores(method: str) -> DataFrame:
-        training_set = balance(side(sided, TRAIN), method, settings.seed, features)
+        training_set = training_sets[BALANCING_METHODS.index(method)]
         scored = score(training_set.fit(settings), side(sided, TEST)).withColumnRenamed(LABEL, "label")
         labels = {"method": F.lit(method), "train_rows": F.lit(training_set.size).cast("bigint")}
         return checkpointed(scored.withColumns(labels).select(*columns))
 
-    scores = stack(map_concurrently(loans.sparkSession, test_scores, BALANCING_METHODS), columns)
+    scores = stack(map_concurrently(spark, test_scores, BALANCING_METHODS, fits_at_once(training_sets)), columns)
     figures, defaults = outcome_counts(scores, by).join(curve_areas(scores, by), by), class_figures(1)
     return figures.select(
         *by,
