@@ -37,7 +37,7 @@ LARGE_FOREST = ForestSettings(num_trees=200)
 
 @dataclass(frozen=True)
 class TrainingRun:
-    """The saved model's version, its scores for both sides, and its ROC AUC on the test side."""
+    """The saved model's version, its scores (by default for both sides), and its ROC AUC on the test side."""
 
     version: int
     scores: DataFrame
@@ -102,8 +102,12 @@ def run_training(
     file_format: str = "parquet",
     dialect: CsvDialect = CsvDialect(),
     features: Features = Features(),
+    score_train: bool = True,
 ) -> TrainingRun:
-    """Split by class, balance the train side only, fit a forest, log its test figures and save it."""
+    """Split by class, balance the train side only, fit a forest, log its test figures and save it.
+
+    Without ``score_train`` only the test side is scored, which is all that the figures need.
+    """
     loans = read_staged_loans(spark, staged_path, file_format, features, dialect)
     with logged_stage("split"):
         sided = split_by_class(loans, test_share, settings.seed)
@@ -111,7 +115,7 @@ def run_training(
         training_set = balance(side(sided, TRAIN), method, settings.seed, features)
     with logged_stage("fit", **asdict(settings)):
         model = training_set.fit(settings)
-    return _report_and_save(model, sided, model_path, keep_inputs=False)
+    return _report_and_save(model, sided if score_train else side(sided, TEST), model_path, keep_inputs=False)
 
 
 def run_training_balanced_first(

@@ -107,7 +107,7 @@ def train_score_broker_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the encodings and score of every labelled loan and of every application.
     """
     models = new_folder(spark, "models")
-    run_training(spark, table_path(data_dir, "staged_loans"), models, features=BROKER_FEATURES)
+    run_training(spark, table_path(data_dir, "staged_loans"), models, features=BROKER_FEATURES, score_train=False)
     loans = split_by_class(load_table(spark, data_dir, "staged_loans")).withColumn("source", F.lit("loan"))
     applications = distinct_applications(load_table(spark, data_dir, "applications")).withColumns(
         {"source": F.lit("application"), ROW_ID: F.col(APPLICATION_ID), LABEL: F.lit(None), "side": F.lit("new")}
