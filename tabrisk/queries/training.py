@@ -1,6 +1,7 @@
 """Training, tuning, versioning and applying the default model."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,15 @@ from tabrisk.concurrency import map_concurrently
 from tabrisk.functions.columns import as_rows
 from tabrisk.models.categories import INDICATORS, RATE, Category
 from tabrisk.models.features import Features
-from tabrisk.models.forest import ForestSettings, feature_importances, fit_forest, input_names, score
+from tabrisk.models.forest import (
+    ForestSettings,
+    feature_importances,
+    fit_forest,
+    fits_at_once,
+    input_names,
+    prepare_training,
+    score,
+)
 from tabrisk.models.registry import ModelRegistry
 from tabrisk.models.tuning import best_trial, grid_settings, random_settings
 from tabrisk.operators.balancing import class_sizes
@@ -198,7 +207,11 @@ def model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     loans = load_table(spark, data_dir, "staged_loans")
     applications = distinct_applications(load_table(spark, data_dir, "applications"))
     registry = ModelRegistry(spark, new_folder(spark, "models"))
-    models = map_concurrently(spark, lambda weighted: fit_forest(loans, weighted=weighted), (False, True))
+    unweighted = prepare_training(loans, weighted=False)
+    training_sets = [unweighted, replace(unweighted, weighted=True)]
+    models = map_concurrently(
+        spark, lambda each: each.fit(ForestSettings()), training_sets, fits_at_once(training_sets)
+    )
     fitted = {registry.save(model): model for model in models}
 
     def compared(version: int) -> DataFrame:
