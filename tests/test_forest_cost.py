@@ -1,6 +1,7 @@
 """The savings in fitting and applying a forest take effect, and change no score."""
 
 from dataclasses import replace
+from itertools import groupby
 
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
@@ -52,3 +53,19 @@ def test_only_a_large_forest_with_room_in_memory_keeps_its_nodes(loans, nodes_ke
     training_set = training.balance(loans, "weights", features=TWO_MEASURES)
     assert_rows(*scores_with_and_without_room(training_set, loans, monkeypatch), tolerance=0)
     assert nodes_kept == [False, True, False]
+
+
+def test_similar_loans_are_scored_one_after_another(spark, loans, tmp_path, monkeypatch):
+    staged_path, scored = str(tmp_path / "staged"), []
+
+    def note_and_score(model, rows):
+        scored.append((model, rows.selectExpr("spark_partition_id()", "purpose", "dti > 25", "fico > 700").collect()))
+        return forest.score(model, rows)
+
+    monkeypatch.setattr(training, "score", note_and_score)
+    loans.write.parquet(staged_path)
+    models = str(tmp_path / "models")
+    run = training.run_training(spark, staged_path, models, "oversample", SMALL_FOREST, features=TWO_MEASURES)
+    ((model, kinds),) = scored
+    assert_rows(*[each.select("row_id", "probability") for each in (run.scores, forest.score(model, loans))], 0)
+    assert len(list(groupby(kinds))) == len(set(kinds))
