@@ -7,8 +7,9 @@ that vote alike, which blurs the probabilities of a rare class.
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import islice
+from typing import Self
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -27,6 +28,7 @@ from tabrisk.operators.bounded import collect_at_most
 from tabrisk.operators.cleaning import keep_labelled
 from tabrisk.schemas import LABEL, PURPOSE, ROW_ID
 from tabrisk.session import free_cache_bytes
+from tabrisk.workspace import checkpointed
 
 CUT_OFF = 0.5
 
@@ -70,6 +72,7 @@ class TrainingSet:
     weighted: bool
     categories: Sequence[CategoryEncoder]
     encoder: FeatureEncoder
+    kept_examples: DataFrame | None = None
 
     @property
     def size(self) -> int:
@@ -82,12 +85,19 @@ class TrainingSet:
         task_rows = min(max(self.size / _WANTED_TASKS, min(_TASK_ROWS)), max(_TASK_ROWS))
         return math.ceil(self.size / task_rows)
 
+    def encode(self, loans: DataFrame) -> DataFrame:
+        """``loans`` with the feature vector that this set's forests read."""
+        return PipelineModel([*self.categories, self.encoder]).transform(loans)
+
+    def kept(self) -> Self:
+        """This set with its rows encoded, shuffled and sorted now, once for all the fits that follow."""
+        return replace(self, kept_examples=checkpointed(self._laid_out()))
+
     def fit(self, settings: ForestSettings) -> PipelineModel:
         """A pipeline of the preprocessing and a forest whose every tree draws from all rows."""
         weights = balanced_weights(self.sizes) if self.weighted else dict.fromkeys(self.sizes, 1.0)
         weight = per_class({label: round(value / _WEIGHT_STEP) * _WEIGHT_STEP for label, value in weights.items()})
-        preprocessing = [*self.categories, self.encoder]
-        examples = PipelineModel(preprocessing).transform(self.rows).withColumn("weight", weight)
+        examples = self._laid_out() if self.kept_examples is None else self.kept_examples
         forest = _ForestRegressor(
             featuresCol=FEATURES,
             labelCol=LABEL,
@@ -100,7 +110,7 @@ class TrainingSet:
             cacheNodeIds=self._keeps_nodes(settings),
             seed=settings.seed,
         )
-        return PipelineModel([*preprocessing, forest.fit(self._laid_out(examples))])
+        return PipelineModel([*self.categories, self.encoder, forest.fit(examples.withColumn("weight", weight))])
 
     def _keeps_nodes(self, settings: ForestSettings) -> bool:
         """True if the forest is large and the executors have room to cache each row's node in each tree.
@@ -113,13 +123,13 @@ class TrainingSet:
         is_large = settings.num_trees * 2**settings.max_depth >= _MANY_LEAVES
         return is_large and self.size * row_bytes <= free_cache_bytes(self.rows.sparkSession)
 
-    def _laid_out(self, examples: DataFrame) -> DataFrame:
-        """The rows in partitions and an order that follow from their keys alone.
+    def _laid_out(self) -> DataFrame:
+        """The encoded rows in partitions and an order that follow from their keys alone.
 
         MLlib draws its bootstrap samples by position. This way the forest depends on neither file layout
         nor cluster size, and a task that is lost midway reads the same rows in the same order again.
         """
-        narrow = examples.select(*self.key, FEATURES, LABEL, "weight")
+        narrow = self.encode(self.rows).select(*self.key, FEATURES, LABEL)
         return narrow.repartition(self.tasks, *self.key).sortWithinPartitions(*self.key)
 
 

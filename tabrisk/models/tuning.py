@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tabrisk.concurrency import map_concurrently
 from tabrisk.functions.draws import DEFAULT_SEED
-from tabrisk.models.features import Features
-from tabrisk.models.forest import ForestSettings, TrainingSet, fits_at_once, prepare_training, score
+from tabrisk.models.features import FEATURES, Features
+from tabrisk.models.forest import ForestSettings, TrainingSet, fits_at_once, prepare_training
 from tabrisk.operators.cleaning import keep_labelled, stack
 from tabrisk.operators.evaluation import curve_areas
 from tabrisk.operators.splitting import with_folds
@@ -60,21 +60,23 @@ def held_out_scores(
     """Score every labelled loan, for each candidate, by a weighted forest that never saw its fold.
 
     Returns ``trial`` (the candidate's index), ``fold``, ``row_id``, ``label`` and ``probability``. All
-    candidates share the stratified folds, and each fold's preprocessing is learned once.
+    candidates share the stratified folds, and each fold's preprocessing is learned and applied once.
     """
     spark = loans.sparkSession
     assigned = with_folds(keep_labelled(loans), [ROW_ID], folds, seed, stratify_by=LABEL)
     columns = ["trial", "fold", ROW_ID, "label", "probability"]
 
-    def prepare(fold: int) -> TrainingSet:
-        others = assigned.where(F.col("fold") != fold)
-        return prepare_training(others, features, weighted=True)
+    def prepare(fold: int) -> tuple[TrainingSet, DataFrame]:
+        others = prepare_training(assigned.where(F.col("fold") != fold), features, weighted=True)
+        own = others.encode(assigned.where(F.col("fold") == fold)).select("fold", ROW_ID, LABEL, FEATURES)
+        return (others.kept(), checkpointed(own)) if len(candidates) > 1 else (others, own)
 
-    training_sets = map_concurrently(spark, prepare, range(folds))
+    training_sets, held_out = zip(*map_concurrently(spark, prepare, range(folds)))
 
     def validate(run: tuple[int, int]) -> DataFrame:
         trial, fold = run
-        scored = score(training_sets[fold].fit(candidates[trial]), assigned.where(F.col("fold") == fold))
+        *_, forest = training_sets[fold].fit(candidates[trial]).stages
+        scored = forest.transform(held_out[fold])
         labelled = scored.withColumns({"trial": F.lit(trial), "label": F.col(LABEL)})
         return checkpointed(labelled.select(*columns))
 

@@ -7,8 +7,9 @@ import pytest
 from pyspark.ml.regression import RandomForestRegressor
 
 from tabrisk.models import forest
-from tabrisk.models.features import Features
+from tabrisk.models.features import FeatureEncoder, Features
 from tabrisk.models.forest import ForestSettings, fit_forest
+from tabrisk.models.tuning import held_out_scores
 from tabrisk.plans import training
 from tabrisk.schemas import LABEL
 from tests.support import assert_rows
@@ -69,3 +70,17 @@ def test_similar_loans_are_scored_one_after_another(spark, loans, tmp_path, monk
     ((model, kinds),) = scored
     assert_rows(*[each.select("row_id", "probability") for each in (run.scores, forest.score(model, loans))], 0)
     assert len(list(groupby(kinds))) == len(set(kinds))
+
+
+def test_candidates_share_the_encoded_folds_and_score_as_they_do_alone(loans, monkeypatch):
+    candidates, encoded, encode = [SMALL_FOREST, replace(SMALL_FOREST, num_trees=5)], [], FeatureEncoder._transform
+
+    def note_and_encode(encoder, rows):
+        encoded.append(rows)
+        return encode(encoder, rows)
+
+    monkeypatch.setattr(FeatureEncoder, "_transform", note_and_encode)
+    together = held_out_scores(loans, candidates, folds=2, features=TWO_MEASURES)
+    assert len(encoded) == 4
+    alone = held_out_scores(loans, candidates[1:], folds=2, features=TWO_MEASURES)
+    assert_rows(together.where("trial = 1").drop("trial"), alone.drop("trial"), tolerance=0)
