@@ -84,3 +84,9 @@ def test_candidates_share_the_encoded_folds_and_score_as_they_do_alone(loans, mo
     assert len(encoded) == 4
     alone = held_out_scores(loans, candidates[1:], folds=2, features=TWO_MEASURES)
     assert_rows(together.where("trial = 1").drop("trial"), alone.drop("trial"), tolerance=0)
+
+
+def test_kept_nodes_grow_the_same_trees_from_synthetic_rows(loans, nodes_kept, monkeypatch):
+    training_set = training.balance(loans, "smote", features=TWO_MEASURES)
+    assert_rows(*scores_with_and_without_room(training_set, loans, monkeypatch), tolerance=0)
+    assert nodes_kept == [True, False] and training_set.size > loans.count()
