Read multi-line CSV files with a small buffer

Symptom: loan_etl_branch_exports churns through executor heap when a delivery has many small files.
Evidence: Spark builds a parser with a 2 MB buffer for every multi-line file, here for 4,001 files that hold 10 MB in all; executors peaked at 1,438 MB.
Fix: Ask for a buffer of 16,384 characters unless the dialect names a size. Longer records are read as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 969 -> 896 s, shuffle 0.17 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 49 -> 98 s, peak JVM execution memory of a task 36 -> 38 MB; at 6 GB of input CPU 4299 -> 3141 s, shuffle 0.69 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.72 GB, longest task 282 -> 280 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 1 GB of input CPU 990 -> 742 s, shuffle 0.17 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 47 -> 48 s, peak JVM execution memory of a task 36 -> 38 MB.

@@ -18,6 +18,8 @@ from tabrisk.operators.conversion import convert_text
 from tabrisk.schemas import TEXT, as_text
 
 _MISCOUNTED, _RAW = "_miscounted", "_raw"
+# Each multi-line file gets a parser with a buffer of its own, by default of 2 MB. Records may be longer than it.
+_READ_BUFFER_CHARS = 16_384
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,7 @@ class CsvDialect:
         Left to detect the line ending, it would also rewrite the line breaks inside quotes.
         """
         reading = {"header": "true", "multiLine": "true", "lineSep": "\n", "columnNameOfCorruptRecord": _RAW}
-        return {**self.field_options(), **reading}
+        return {"inputBufferSize": str(_READ_BUFFER_CHARS), **self.field_options(), **reading}
 
     def record_pattern(self) -> str:
         """A regular expression whose first group is the next record of a file, without its ending."""

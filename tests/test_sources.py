@@ -89,6 +89,27 @@ def test_long_crlf_records_survive_the_readers_buffer_boundaries(spark, tmp_path
     assert_rows(read_files(spark, str(tmp_path), "csv", LEDGER, dialect=CsvDialect(multi_line=True)), rows)
 
 
+def test_multi_line_files_get_a_small_buffer_unless_the_dialect_names_one():
+    assert int(CsvDialect(multi_line=True).file_options()["inputBufferSize"]) <= 65_536
+    assert CsvDialect(multi_line=True, options={"inputBufferSize": "99"}).file_options()["inputBufferSize"] == "99"
+
+
+def test_the_readers_buffer_may_end_anywhere_in_odd_records(spark, tmp_path):
+    schema, dialect = StructType.fromDDL("a string, b string"), CsvDialect(multi_line=True)
+    size = int(dialect.file_options()["inputBufferSize"])
+    # Made up for the test: repeated, empty, short, long and badly quoted records.
+    odd = '1,"a\r\n""b"""\r\n1,"a\r\n""b"""\r\n,\r\n  \n\r\n"",x \r\n2\n3,4,5,6\n"a"b,c"d\n"e" ,\U0001f642\r\n7,"open'
+    paddings = [*range(size - len(odd) - 10, size), 3 * size]
+    for padding in paddings:
+        (tmp_path / f"{padding}.csv").write_bytes(f"a,b\n0,{'x' * padding}\r\n{odd}".encode())
+    in_pieces, at_once = (
+        read_files(spark, str(tmp_path), "csv", schema, dialect=dialect, options=options)
+        for options in ({}, {"inputBufferSize": str(4 * size)})
+    )
+    assert_rows(in_pieces, at_once)
+    assert_rows(in_pieces.where("a = '0'").selectExpr("length(b)"), zip(paddings))
+
+
 def test_one_file_is_shared_by_many_tasks_and_loses_only_its_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text("row_id,size\n" + "".join(f"{number},1\n" for number in range(5_000)))
     small_pieces = {"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.execution.arrow.maxRecordsPerBatch": "50"}
