Read many small CSV files per task in the main loan job

Symptom: loan_etl_branch_exports spent 47.1 CPU seconds on 10 MB of CSV text, over half of them in Python workers.
Evidence: Spark counts each file as 4 MB larger than it is, so 4,001 files made 1,001 tasks to parse them and 1,001 Python tasks to look for a fitting header. Starting the tasks cost more than their work.
Fix: While run_loan_etl reads a delivery, opening a file counts as 128 KB, unless the session sets its own cost. maxPartitionBytes still bounds each task, so the task count follows the data.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 969 -> 896 s, shuffle 0.17 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 49 -> 98 s, peak JVM execution memory of a task 36 -> 38 MB; at 6 GB of input CPU 4299 -> 3141 s, shuffle 0.69 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.72 GB, longest task 282 -> 280 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 1 GB of input CPU 990 -> 742 s, shuffle 0.17 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 47 -> 48 s, peak JVM execution memory of a task 36 -> 38 MB.

@@ -1,6 +1,7 @@
 """Reading folders and files by format name."""
 
 from collections.abc import Mapping
+from contextlib import AbstractContextManager
 from dataclasses import replace
 
 from pyspark.errors import AnalysisException
@@ -13,14 +14,28 @@ from tabrisk.formats import read_back_options, require_format
 from tabrisk.functions.columns import column
 from tabrisk.operators.conversion import convert_text, infer_schema
 from tabrisk.schemas import as_text
+from tabrisk.session import temporary_settings
 from tabrisk.sources.delimited import CsvDialect, multi_line_fields, multi_line_layout, parse_lines, parse_records
 from tabrisk.sources.lines import LINE, LINE_OPTIONS, any_first_line, marked_lines
 
+_OPEN_COST_SETTING = "spark.sql.files.openCostInBytes"
+# Roughly the CSV text that a task can parse in the time it takes to open a file on remote storage.
+_CSV_OPEN_COST = "128k"
+
 
 class LayoutError(ValueError):
     """Delivered files do not have the declared layout."""
 
 
+def small_files_together(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let the CSV scans that run inside the block read many small files in one task.
+
+    Spark counts every file as 4 MB larger than it is, so it starts a task for every few small files. A task
+    still reads no more than it would of large files, and an open cost that the session has set is kept.
+    """
+    return temporary_settings(spark, {_OPEN_COST_SETTING: spark.conf.get(_OPEN_COST_SETTING, _CSV_OPEN_COST)})
+
+
 def _scan(
     spark: SparkSession, path: str, file_format: str, schema: StructType | None, options: Mapping[str, str]
 ) -> DataFrame:

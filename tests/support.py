@@ -82,8 +82,7 @@ def _walk(node: dict) -> Iterator[dict]:
         yield from _walk(child)
 
 
-def executed_nodes(spark: SparkSession, action: Callable[[], object], log_folder: Path) -> list[dict]:
-    """The nodes of every plan that ``action`` runs, those before checkpoints included, from an event log."""
+def _logged_events(spark: SparkSession, action: Callable[[], object], log_folder: Path) -> Iterator[dict]:
     context, jvm = spark._jsc.sc(), spark._jvm
     log = jvm.org.apache.spark.scheduler.EventLoggingListener(
         "plans",
@@ -101,7 +100,17 @@ def executed_nodes(spark: SparkSession, action: Callable[[], object], log_folder
     finally:
         context.removeSparkListener(log)
         log.stop()
-    logged = map(json.loads, (log_folder / "plans").read_bytes().splitlines())
+    return map(json.loads, (log_folder / "plans").read_bytes().splitlines())
+
+
+def executed_tasks(spark: SparkSession, action: Callable[[], object], log_folder: Path) -> list[dict]:
+    """The metrics of every task that ``action`` runs, from an event log."""
+    return [event["Task Metrics"] for event in _logged_events(spark, action, log_folder) if "Task Metrics" in event]
+
+
+def executed_nodes(spark: SparkSession, action: Callable[[], object], log_folder: Path) -> list[dict]:
+    """The nodes of every plan that ``action`` runs, those before checkpoints included, from an event log."""
+    logged = _logged_events(spark, action, log_folder)
     final_plans = {event["executionId"]: event["sparkPlanInfo"] for event in logged if "sparkPlanInfo" in event}
     return [node for plan in final_plans.values() for node in _walk(plan)]
 
