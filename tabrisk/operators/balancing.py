Shuffle each row's neighbours once when making synthetic rows

Symptom: smote_rows wrote and read 59.0 MB of shuffle for 9 MB of input.
Evidence: Neighbours' coordinates were shuffled to merge the cells' results (11 MB), and again to meet the draws on key and rank. That join read 28 MB, as it also scattered each base row's draws and carried their random gaps.
Fix: nearest_neighbours can return one list per row, already partitioned by key by the merge. Draws join on the key alone, and pick their neighbour and gap afterwards.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 373 -> 340 s, shuffle 0.56 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 86 -> 86 MB; at 6 GB of input CPU 795 -> 730 s, shuffle 3.31 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 185 -> 277 MB; with hot keys, at 1 GB of input CPU 362 -> 283 s, shuffle 0.56 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 86 -> 86 MB.

@@ -105,22 +105,18 @@ def synthesize_minority(
     choices = max(min(k, sizes[1] - 1), 1)
     minority = checkpointed(split_classes(rows, label)[1])
 
-    segments = nearest_neighbours(minority, key, measures, k, with_points=True)
-    draws = _draw(minority, key, sizes[1], wanted, seed).withColumns(
-        {
-            "neighbour_rank": (random_below(choices, ["draw_no"], seed, "neighbour") + 1).cast("int"),
-            "gap": random_fraction(["draw_no"], seed, "gap"),
-        }
+    lists = nearest_neighbours(minority, key, measures, k, with_points=True, as_lists=True)
+    draws = _draw(minority, key, sizes[1], wanted, seed).join(lists.toDF(key, "_neighbours"), key)
+    # The neighbour and the gap follow from the draw's number, so they need not travel through the join.
+    choice = random_below(choices, ["draw_no"], seed, "neighbour").cast("int")
+    segments = draws.where(choice < F.size("_neighbours")).withColumns(
+        {"_neighbour": F.get("_neighbours", choice), "gap": random_fraction(["draw_no"], seed, "gap")}
     )
-    between = {
-        name: column(name) + F.col("gap") * (F.col("neighbour_point")[axis] - column(name))
-        for axis, name in enumerate(measures)
-    }
-    synthetic = draws.join(segments, [key, "neighbour_rank"]).withColumns(between)
-    return synthetic.select(
+    between = {name: column(name) + F.col("gap") * (F.col("_neighbour")[name] - column(name)) for name in measures}
+    return segments.withColumns(between).select(
         F.col("draw_no").alias("synthetic_no"),
         column(key).alias("base_id"),
-        "neighbour_id",
+        "_neighbour.neighbour_id",
         "gap",
         *[column(name) for name in rows.columns if name != key],
     )

@@ -134,7 +134,7 @@ def _search_own_cell(points: DataFrame, cells: KdTree, k: int, reach: float, wit
 
 
 def _search_other_cells(searched: DataFrame, k: int, reach: float, with_points: bool) -> DataFrame:
-    """Each point's final ``found`` list. Only points near a cell's border are shuffled to be merged."""
+    """What the points near a border find elsewhere: a ``found`` list for each visit that finds any."""
 
     def search(visitors: pa.Table, cell: pa.Table) -> pa.Table:
         found = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
@@ -146,12 +146,29 @@ def _search_other_cells(searched: DataFrame, k: int, reach: float, with_points:
     visitors = searched.select(F.explode("other_cells").alias("cell"), "id", "point", "radius")
     residents = searched.select("cell", "id", "point").toDF("cell", "id", "point")
     pairs = visitors.groupBy("cell").cogroup(residents.groupBy("cell"))
-    abroad = pairs.applyInArrow(search, f"id bigint, {_FOUND}")
+    return pairs.applyInArrow(search, f"id bigint, {_FOUND}").where(F.size("found") > 0)
 
-    near_border = F.size("other_cells") > 0
-    nearest = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, k).alias("found")
-    merged = searched.where(near_border).select("id", "found").union(abroad).groupBy("id").agg(nearest)
-    return searched.where(~near_border).select("id", "found").union(merged)
+
+def _merged(lists: DataFrame, k: int) -> DataFrame:
+    """``lists`` shuffled by id, with a point's rows of ``candidates`` merged into one of the ``k`` nearest."""
+    settled = F.col("candidates").isNull()
+    of_point = Window.partitionBy("id").orderBy(settled)
+    whole = of_point.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    nearest = F.slice(F.sort_array(F.flatten(F.collect_list("candidates").over(whole))), 1, k)
+    gathered = lists.withColumns({"candidates": nearest, "kept": settled | (F.row_number().over(of_point) == 1)})
+    return gathered.where("kept").drop("kept")
+
+
+def _lists_by_id(settled: DataFrame, unsettled: DataFrame, k: int, columns: Sequence[str]) -> DataFrame:
+    """Each point's ``neighbours``, partitioned by id. The settled lists share the shuffle that merges the others."""
+
+    def trimmed(found: Column) -> Column:
+        values = [found["neighbour_point"][axis].alias(name) for axis, name in enumerate(columns)]
+        return F.struct(found["neighbour_id"].alias("neighbour_id"), *values)
+
+    ready = settled.select("id", F.transform("found", trimmed).alias("neighbours"))
+    merged = _merged(ready.unionByName(unsettled, allowMissingColumns=True), k)
+    return merged.select("id", F.coalesce("neighbours", F.transform("candidates", trimmed)).alias("neighbours"))
 
 
 def _surplus_copies(points: DataFrame, first_copies: DataFrame, k: int) -> DataFrame:
@@ -177,6 +194,7 @@ def nearest_neighbours(
     max_cell_points: int = MAX_CELL_POINTS,
     max_sample: int = MAX_SAMPLE,
     with_points: bool = False,
+    as_lists: bool = False,
 ) -> DataFrame:
     """For each row, its ``k`` nearest others: ``key``, ``neighbour_rank``, ``neighbour_id``, ``distance``.
 
@@ -184,6 +202,9 @@ def nearest_neighbours(
     smaller key. With fewer than ``k`` other rows, all of them are returned. ``with_points`` adds the
     neighbour's ``columns`` as the array ``neighbour_point``, which saves looking them up.
 
+    ``as_lists`` gives one row per ``key`` instead, with the array ``neighbours``, nearest first. Each has
+    its ``neighbour_id`` and, ``with_points``, its ``columns``. A join on the key does not shuffle these again.
+
     At a ``reach`` of 1 the result is exact and the seed plays no part in it. A smaller reach looks only
     into regions within that fraction of the distance found so far. That is faster and misses few
     neighbours; the distances returned are true either way. ``max_cell_points`` and ``max_sample`` bound
@@ -204,9 +225,15 @@ def nearest_neighbours(
 
     cells = fit_cells(first_copies, count, seed, max_cell_points, max_sample)
     searched = checkpointed(_search_own_cell(first_copies, cells, k, reach, with_points))
-    lists = _search_other_cells(searched, k, reach, with_points)
+    near_border = F.size("other_cells") > 0
+    abroad = _search_other_cells(searched, k, reach, with_points)
+    unsettled = searched.where(near_border).select("id", "found").union(abroad).toDF("id", "candidates")
+    settled = searched.where(~near_border).select("id", "found")
     if crowded_spots:
-        lists = lists.union(_surplus_copies(points, first_copies, k))
+        settled = settled.union(_surplus_copies(points, first_copies, k))
+    if as_lists:
+        return _lists_by_id(settled, unsettled, k, columns if with_points else []).withColumnRenamed("id", key)
+    lists = settled.union(_merged(unsettled, k))
     return lists.select("id", F.posexplode("found").alias("place", "neighbour")).select(
         F.col("id").alias(key),
         (F.col("place") + 1).alias("neighbour_rank"),

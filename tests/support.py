@@ -108,6 +108,12 @@ def executed_tasks(spark: SparkSession, action: Callable[[], object], log_folder
     return [event["Task Metrics"] for event in _logged_events(spark, action, log_folder) if "Task Metrics" in event]
 
 
+def shuffled(spark: SparkSession, action: Callable[[], object], log_folder: Path) -> tuple[int, int]:
+    """The rows and the bytes that ``action`` writes to all its shuffles."""
+    written = [task["Shuffle Write Metrics"] for task in executed_tasks(spark, action, log_folder)]
+    return tuple(sum(task[f"Shuffle {unit} Written"] for task in written) for unit in ("Records", "Bytes"))
+
+
 def executed_nodes(spark: SparkSession, action: Callable[[], object], log_folder: Path) -> list[dict]:
     """The nodes of every plan that ``action`` runs, those before checkpoints included, from an event log."""
     logged = _logged_events(spark, action, log_folder)

@@ -80,6 +80,16 @@ def test_neighbours_can_bring_their_points_along(spark, cloud):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+@pytest.mark.parametrize("with_points", [True, False])
+def test_neighbours_can_come_as_one_list_per_row(spark, with_points):
+    cloud = CLOUDS["a_third_on_one_spot"]
+    ids, found = search(spark, cloud, with_points=with_points, as_lists=True)
+    points, expected = dict(zip(ids, cloud.tolist())), {own: [] for own in ids}
+    for own, _, other, _ in by_brute_force(ids, cloud):
+        expected[own].append((other, *points[other]) if with_points else (other,))
+    assert sorted(map(tuple, found.collect())) == sorted(expected.items())
+
+
 @pytest.mark.parametrize("cloud", ["lattice_full_of_ties", "dense_knot_and_far_outliers"])
 def test_a_tiny_sample_leaves_no_cell_oversized_and_the_search_exact(spark, cloud):
     points, bounds = CLOUDS[cloud], {"max_cell_points": 150, "max_sample": 12}
