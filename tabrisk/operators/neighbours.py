List crowded spots without shuffling all points again

Symptom: smote_rows shuffled every minority row once more as soon as six rows had equal measures.
Evidence: All points were grouped by their coordinates a second time, only to list the first ids of the few crowded spots.
Fix: Note those ids while the copies at each spot are numbered, where they already lie together.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 373 -> 340 s, shuffle 0.56 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 86 -> 86 MB; at 6 GB of input CPU 795 -> 730 s, shuffle 3.31 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 185 -> 277 MB; with hot keys, at 1 GB of input CPU 362 -> 283 s, shuffle 0.56 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 86 -> 86 MB.

@@ -171,10 +171,9 @@ def _lists_by_id(settled: DataFrame, unsettled: DataFrame, k: int, columns: Sequ
     return merged.select("id", F.coalesce("neighbours", F.transform("candidates", trimmed)).alias("neighbours"))
 
 
-def _surplus_copies(points: DataFrame, first_copies: DataFrame, k: int) -> DataFrame:
+def _surplus_copies(points: DataFrame, numbered: DataFrame, k: int) -> DataFrame:
     """The ``found`` lists of the rows that were set aside: the first ``k`` rows of their own spot."""
-    spots = first_copies.groupBy("point").agg(F.sort_array(F.collect_list("id")).alias("first_ids"))
-    crowded = checkpointed(spots.where(F.size("first_ids") > k))
+    crowded = checkpointed(numbered.where(F.col("copy_no") > k).select("point", "first_ids"))
     surplus = join_lookup(points, crowded, "point").where(F.col("id") > F.array_max("first_ids"))
     same_spot = F.col("point").alias("neighbour_point")
     found = F.transform(
@@ -218,10 +217,12 @@ def nearest_neighbours(
     points = rows.select(column(key).cast("bigint").alias("id"), point.alias("point"))
 
     # Spark applies a limit on row_number in each task before the shuffle, so a crowded spot stays small.
-    copy_no = F.row_number().over(Window.partitionBy("point").orderBy("id"))
-    numbered = checkpointed(points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1))
-    count, crowded_spots = numbered.agg(F.count("*"), F.count_if(F.col("copy_no") > k)).first()
-    first_copies = numbered.drop("copy_no")
+    at_spot = Window.partitionBy("point").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    kept = points.withColumn("copy_no", F.row_number().over(at_spot)).where(F.col("copy_no") <= k + 1)
+    fills_spot = F.col("copy_no") > k
+    numbered = checkpointed(kept.withColumn("first_ids", F.when(fills_spot, F.collect_list("id").over(at_spot))))
+    count, crowded_spots = numbered.agg(F.count("*"), F.count_if(fills_spot)).first()
+    first_copies = numbered.select("id", "point")
 
     cells = fit_cells(first_copies, count, seed, max_cell_points, max_sample)
     searched = checkpointed(_search_own_cell(first_copies, cells, k, reach, with_points))
@@ -230,7 +231,7 @@ def nearest_neighbours(
     unsettled = searched.where(near_border).select("id", "found").union(abroad).toDF("id", "candidates")
     settled = searched.where(~near_border).select("id", "found")
     if crowded_spots:
-        settled = settled.union(_surplus_copies(points, first_copies, k))
+        settled = settled.union(_surplus_copies(points, numbered, k))
     if as_lists:
         return _lists_by_id(settled, unsettled, k, columns if with_points else []).withColumnRenamed("id", key)
     lists = settled.union(_merged(unsettled, k))

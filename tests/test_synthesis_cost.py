@@ -20,6 +20,12 @@ def test_a_rows_neighbours_are_shuffled_together_and_once(spark, tmp_path):
     assert rows < 8 * 10_000
 
 
+def test_one_crowded_spot_does_not_shuffle_all_points_again(spark, tmp_path):
+    crowded = classes(spark, 10_001, 10_000).withColumn("x", F.when(F.col("id") % 500 > 0, F.col("x")).otherwise(0))
+    rows, _ = shuffled(spark, lambda: synthesize(crowded), tmp_path)
+    assert rows < 6.5 * 10_000
+
+
 def test_a_draws_gap_is_not_shuffled(spark, tmp_path):
     _, size = shuffled(spark, lambda: synthesize(classes(spark, 100_200, 200)), tmp_path)
     assert size < 18 * 100_000
